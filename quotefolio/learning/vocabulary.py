@@ -1,0 +1,28 @@
+"""Turning the column ``words`` into count vectors for the text models."""
+
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The size of a model. It does not grow with the number of texts.
+MOST_WORDS = 2**16
+
+
+def fit_vocabulary(
+    texts: DataFrame, least_texts: float, most_texts: float = float("inf"), binary: bool = False
+) -> CountVectorizerModel:
+    """A vectorizer from ``words`` to ``features`` that knows the words in that many texts.
+
+    Unlike ``CountVectorizer`` it breaks ties by the word, so a model comes out the same in every
+    run, and it still works if no word qualifies.
+    """
+    common = (
+        texts.select(F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
+        .count()
+        .where(F.col("count").between(least_texts, most_texts))
+        .orderBy(F.desc("count"), "word")
+        .limit(MOST_WORDS)
+    )
+    vocabulary = common.toArrow()["word"].to_pylist() or [""]
+    return CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=binary)
