@@ -37,6 +37,11 @@ def build_positions(warehouse: Warehouse, until: date | None = None) -> DataFram
     """Rebuild the positions table up to ``until``, by default the day of the latest quote."""
     until = until or last_quoted_day(warehouse)
     positions = daily_positions(warehouse.read(schemas.TRADES), F.lit(until).cast("date"))
+    return store_positions(warehouse, positions, until)
+
+
+def store_positions(warehouse: Warehouse, positions: DataFrame, until: date | None) -> DataFrame:
+    """Replace the positions table, and note the day from which ``update_positions`` goes on."""
     return warehouse.table(POSITIONS).replace(positions, _covering(until))
 
 
