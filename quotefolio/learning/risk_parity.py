@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quotefolio import scratch
 from quotefolio.learning.factors import leading_patterns
 from quotefolio.learning.return_matrix import MOST_CELLS, ReturnMatrix, unit_rows
+from quotefolio.operators.positions import traded_tickers
 
 MOST_PASSES = 500
 # Below this predicted improvement, one last step reaches the limit of double precision.
@@ -35,7 +36,7 @@ def risk_parity_weights(
     trades: DataFrame, quotes: DataFrame, most_cells: int = MOST_CELLS
 ) -> DataFrame:
     """The ``volatility`` and ``weight`` of every traded ticker that has enough returns."""
-    matrix = ReturnMatrix.from_quotes(quotes, among=trades.select("ticker").distinct())
+    matrix = ReturnMatrix.from_quotes(quotes, among=traded_tickers(trades))
     columns = "volatility double, weight double"
     if matrix.tickers == 0:
         return quotes.sparkSession.createDataFrame([], f"ticker string, {columns}")

@@ -1,8 +1,8 @@
-"""The recurring topics of the news, by latent Dirichlet allocation."""
+"""The recurring topics of the news, by online latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotefolio import scratch
@@ -11,6 +11,63 @@ from quotefolio.functions.times import month_of
 from quotefolio.learning.vocabulary import fit_vocabulary
 from quotefolio.operators.news_impact import dated_stories
 
+# A word marks a topic if it occurs in between these shares of the stories. Rarer words are names
+# and more common ones are filler, in any language.
+WORD_SHARES = (0.005, 0.2)
+
+TRAINING_STEPS = 20
+# Each step learns from a tenth of the stories, but from this many if there are few.
+LEAST_STORIES_PER_STEP = 1000
+WORDS_PER_TOPIC = 6
+
 
 def news_topics(news: DataFrame, topics: int = 10, seed: int = 0) -> DataFrame:
-    raise NotImplementedError
+    """Per ticker, month and ``topic``: the topic's ``share`` of that month's ``stories``.
+
+    A story counts once, in its latest wording and in the month it first appeared under the ticker.
+    The shares of a ticker and month add up to 1, and ``top_words`` says what a topic is about.
+    """
+    stories = dated_stories(news)
+    texts = scratch.write_and_read(
+        stories.groupBy("id")
+        .agg(F.max(F.struct("published", "title", "summary")).alias("last"))
+        .select("id", words("last.title", "last.summary").alias("words")),
+        "story-words",
+    )
+    mixes, top_words = _topic_mixes(texts, topics, seed)
+    return (
+        stories.groupBy("id", "ticker")
+        .agg(month_of(F.min("published")).alias("month"))
+        .join(mixes, "id")
+        .select("ticker", "month", F.posexplode("mix").alias("topic", "share"))
+        .groupBy("ticker", "month", "topic")
+        .agg(F.count("*").alias("stories"), F.avg("share").alias("share"))
+        .withColumn("top_words", top_words[F.col("topic")])
+    )
+
+
+def _topic_mixes(texts: DataFrame, topics: int, seed: int) -> tuple[DataFrame, Column]:
+    """Each story's ``mix`` of topics, and an array with each topic's top words."""
+    count = texts.count()
+    if count == 0:
+        return texts.select("id", F.lit([1.0]).alias("mix")), F.lit([""])
+    vectorizer = fit_vocabulary(texts, *(share * count for share in WORD_SHARES))
+    counted = vectorizer.transform(texts)
+    model = LDA(
+        k=topics,
+        seed=seed,
+        maxIter=TRAINING_STEPS,
+        subsamplingRate=min(1.0, max(0.1, LEAST_STORIES_PER_STEP / count)),
+        learningOffset=1.0,
+    ).fit(counted)
+    # A story without any known word gets no mix from the model. It counts for all topics alike.
+    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.lit([1 / topics] * topics))
+    mixes = model.transform(counted).select(
+        "id", vector_to_array(F.col("topicDistribution")).alias("mix")
+    )
+    return mixes.withColumn("mix", mix), F.lit(_top_words(model, vectorizer.vocabulary))
+
+
+def _top_words(model: LDAModel, vocabulary: list[str]) -> list[str]:
+    ranked = (-model.topicsMatrix().toArray()).argsort(axis=0, kind="stable")[:WORDS_PER_TOPIC]
+    return [", ".join(vocabulary[word] for word in topic) for topic in ranked.T]

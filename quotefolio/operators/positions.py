@@ -48,25 +48,26 @@ def running_totals(trades: DataFrame) -> DataFrame:
     )
 
 
-def held_spans(trades: DataFrame, end: Column) -> DataFrame:
-    """Each position with shares, from its trade date ``first_day`` to ``last_day``.
+def position_spans(trades: DataFrame, end: Column) -> DataFrame:
+    """Each position from its trade date, ``first_day``, to its ``last_day``.
 
     A span lasts until the day before the ticker's next trade, or until ``end``.
     """
     next_trade = F.lead("transac_date").over(by_ticker("transac_date"))
-    return (
-        running_totals(trades.where(F.col("transac_date") <= end))
-        .select(
-            "ticker",
-            F.col("transac_date").alias("first_day"),
-            F.coalesce(F.date_sub(next_trade, 1), end).alias("last_day"),
-            *TOTALS,
-            "pm",
-        )
-        .where(F.col("total_quantity") > 0)
+    return running_totals(trades.where(F.col("transac_date") <= end)).select(
+        "ticker",
+        F.col("transac_date").alias("first_day"),
+        F.coalesce(F.date_sub(next_trade, 1), end).alias("last_day"),
+        *TOTALS,
+        "pm",
     )
 
 
+def held_spans(trades: DataFrame, end: Column) -> DataFrame:
+    """The spans in which the ticker has shares."""
+    return position_spans(trades, end).where(F.col("total_quantity") > 0)
+
+
 def days_of_spans(spans: DataFrame) -> DataFrame:
     """One positions row for each calendar day of each span."""
     days = each_day(F.col("first_day"), F.col("last_day"))
@@ -113,8 +114,13 @@ def holding_periods(trades: DataFrame, end: Column) -> DataFrame:
     )
 
 
+def traded_tickers(trades: DataFrame) -> DataFrame:
+    """The distinct tickers of the ledger."""
+    return trades.select("ticker").distinct()
+
+
 def flag_owned(rows: DataFrame, trades: DataFrame) -> DataFrame:
     """Add ``owned``: 1 if the row's ticker was ever traded, even if it has been sold since, else 0."""
-    traded = trades.select("ticker").distinct().withColumn("ever_traded", F.lit(True))
+    traded = traded_tickers(trades).withColumn("ever_traded", F.lit(True))
     owned = F.when(F.col("ever_traded").isNotNull(), 1).otherwise(0)
     return look_up(rows, traded, ["ticker"], "left").withColumn("owned", owned).drop("ever_traded")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotefolio import scratch
+from quotefolio.functions.logic import is_not_true
 from quotefolio.operators.columns import conform, merged_schema
 from quotefolio.operators.joins import without_keys
 from quotefolio.sources.manifests import Files, Manifests
@@ -154,6 +155,10 @@ class Table:
         folders = self._write(conform(change(self._read(base, partitions)), base.schema))
         self._publish(base, base.schema, kept | folders, tags)
 
+    def delete_where(self, condition: Column, partitions: PartitionFilter | None = None) -> None:
+        """Drop the rows of the chosen partitions for which ``condition`` is true."""
+        self.rewrite(lambda stored: stored.where(is_not_true(condition)), partitions)
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store ``rows`` in place of those with the same keys, which must determine the partition."""
         if not self.exists():
