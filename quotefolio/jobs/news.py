@@ -41,15 +41,15 @@ class NewsLoad:
 def append_new_news(warehouse: Warehouse, responses: DataFrame, run_at: datetime | None) -> NewsLoad:
     """Stage the listed stocks' stories of the fetch at ``run_at``, then promote them."""
     fetch = of_fetch(responses, NEWS, run_at)
-    assets = warehouse.read(schemas.ASSETS)
+    load_and_set_aside(warehouse, fetch, lambda: stage_news(warehouse, fetch))
+    return promote_staged_news(warehouse)
 
-    def load() -> NewsLoad:
-        stories = stories_of(answers_for_listed_stocks(good_news(fetch), assets, NEWS))
-        batch = conform(number_rows(stories, "ticker", "place"), schemas.NEWS_SCHEMA)
-        warehouse.table(schemas.STAGED_NEWS).replace(batch)
-        return promote_staged_news(warehouse)
 
-    return load_and_set_aside(warehouse, fetch, load)
+def stage_news(warehouse: Warehouse, fetch: DataFrame) -> DataFrame:
+    """Replace the staging table by the stories that a fetch has for the listed stocks."""
+    answers = answers_for_listed_stocks(good_news(fetch), warehouse.read(schemas.ASSETS), NEWS)
+    stories = number_rows(stories_of(answers), "ticker", "place")
+    return warehouse.table(schemas.STAGED_NEWS).replace(conform(stories, schemas.NEWS_SCHEMA))
 
 
 def promote_staged_news(warehouse: Warehouse) -> NewsLoad:

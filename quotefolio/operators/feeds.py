@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotefolio.functions.times import from_epoch, parse_iso
+from quotefolio.operators.records import known_fields
 from quotefolio.operators.responses import HISTORY, NEWS, each_record, good_responses
 from quotefolio.schemas import PRICE_COLUMNS
 
@@ -63,3 +64,12 @@ def stories_of(news_responses: DataFrame) -> DataFrame:
         F.col("record.clickThroughUrl.url").alias("clickthroughurl_url"),
         parse_iso("record.pubDate").alias("published"),
     )
+
+
+def first_companies(company_responses: DataFrame) -> DataFrame:
+    """The known fields of the first record in each good response that has any."""
+    return (
+        company_responses.withColumn("record", F.get("records", 0))
+        .where(F.col("record").isNotNull())
+        .select("response_id", *known_fields(COMPANY_FIELDS), "ticker")
+    )

@@ -32,27 +32,32 @@ def is_after(mark: Column) -> Column:
     return F.coalesce(published > mark, published.isNotNull())
 
 
-def appended_by_fetches(stories: DataFrame, mark: Column) -> DataFrame:
-    """What loading several fetches one after the other appends, with each fetch's own ``index``.
-
-    A load leaves the mark at its newest story, unless the mark was later already. So the mark that
-    a fetch meets is a running maximum over the fetches before it, and all are done in one pass.
-    """
+def number_by_fetch(stories: DataFrame) -> DataFrame:
+    """Add each story's ``index`` in its own fetch, and the ``newest_earlier`` time of any before."""
     numbered = number_rows(stories, "run_at", "ticker", "place")
-    earlier_newest = F.max("newest").over(before(Window.orderBy("run_at")))
+    newest_earlier = F.max("newest").over(before(Window.orderBy("run_at")))
     fetches = (
         numbered.groupBy("run_at")
         .agg(F.min("index").alias("first_index"), F.max("published").alias("newest"))
-        .select("run_at", "first_index", F.greatest(mark, earlier_newest).alias("mark"))
+        .select("run_at", "first_index", newest_earlier.alias("newest_earlier"))
     )
     return (
         numbered.join(fetches, "run_at")
-        .where(is_after(F.col("mark")))
         .withColumn("index", F.col("index") - F.col("first_index"))
-        .select(numbered.columns)
+        .drop("first_index")
     )
 
 
+def appended_by_fetches(stories: DataFrame, mark: Column) -> DataFrame:
+    """What loading several fetches one after the other appends, starting from ``mark``.
+
+    A load leaves the mark at its newest story, unless the mark was later already. So the mark that
+    a fetch meets is a running maximum over the fetches before it, and all are done in one pass.
+    """
+    is_new = is_after(F.greatest(mark, "newest_earlier"))
+    return number_by_fetch(stories).where(is_new).drop("newest_earlier")
+
+
 def promotion_audit(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """One row that says what promoting the staged stories would do."""
     stored_facts = F.struct(F.count("*").alias("rows"), F.max("published").alias("mark"))

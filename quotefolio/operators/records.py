@@ -11,7 +11,7 @@ from quotefolio import scratch
 from quotefolio.functions.json_values import json_kind, value_as
 from quotefolio.functions.money import or_zero
 from quotefolio.operators.columns import stack
-from quotefolio.operators.responses import FEEDS, OPEN_RECORD, each_record, good_responses
+from quotefolio.operators.responses import OPEN_RECORD, all_records
 
 # Beyond this many columns, the rarest fields are kept together as JSON in one further column.
 MOST_COLUMNS = 1000
@@ -106,20 +106,17 @@ def flat_records(leaf_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def field_census(responses: DataFrame) -> DataFrame:
     """Per fetch, top-level field and JSON kind: how many records have it, and since when."""
-    records = stack(
-        each_record(good_responses(responses, feed)).withColumn("feed", F.lit(feed.name))
-        for feed in FEEDS
-    )
     # Every record has exactly one first row, even if it has no fields.
     counts = (
-        records.select("feed", "run_at", F.posexplode_outer("record").alias("at", "field", "value"))
+        all_records(responses)
+        .select("feed", "run_at", F.posexplode_outer("record").alias("at", "field", "value"))
         .groupBy("feed", "run_at", "field", json_kind(F.col("value")).alias("kind"))
         .agg(F.count("*").alias("records"), F.count_if(or_zero("at") == 0).alias("first_rows"))
     )
-    all_records = F.sum("first_rows").over(Window.partitionBy("feed", "run_at"))
+    fetched = F.sum("first_rows").over(Window.partitionBy("feed", "run_at"))
     first_seen = F.min("run_at").over(Window.partitionBy("feed", "field", "kind"))
     return (
-        counts.withColumn("share", F.col("records") / all_records)
+        counts.withColumn("share", F.col("records") / fetched)
         .where(F.col("kind").isNotNull())
         .withColumn("first_seen", first_seen)
         .drop("first_rows")

@@ -16,6 +16,8 @@ from quotefolio.operators.responses import (
 )
 
 STOCK_TYPE = "stock"
+# The parameters with which a request for quotes asks for three months of daily bars.
+HISTORY_PARAMETERS = {"range": "3mo", "interval": "1d"}
 
 
 def is_listed_as(asset_type: str = STOCK_TYPE) -> Column:
@@ -33,6 +35,12 @@ def ticker_universe(assets: DataFrame, asset_type: str = STOCK_TYPE) -> DataFram
     )
 
 
+def history_requests(assets: DataFrame) -> DataFrame:
+    """The work list for whatever fetches the quotes: a path and parameters per listed stock."""
+    parameters = [F.lit(value).alias(name) for name, value in HISTORY_PARAMETERS.items()]
+    return ticker_universe(assets).select("ticker", "endpoint", *parameters)
+
+
 def answers_for_listed_stocks(good: DataFrame, assets: DataFrame, feed: Feed) -> DataFrame:
     """For each fetch and listed stock, its last good response. Other tickers are ignored."""
     asked = news_ticker("stock") if feed == NEWS else F.col("stock")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quotefolio.functions.json_values import VALUE_PATH, is_one_value, parse_enclosed
 from quotefolio.functions.times import moment
+from quotefolio.operators.columns import stack
 
 # A record with all its fields, whatever they are.
 OPEN_RECORD = "map<string,variant>"
@@ -76,6 +77,17 @@ def failed_responses(responses: DataFrame) -> DataFrame:
     return with_failure_reason(responses).where(F.col("reason").isNotNull())
 
 
+def error_messages(responses: DataFrame) -> DataFrame:
+    """Per fetch, how often a service answered with each ``message`` instead of its records."""
+    return (
+        with_failure_reason(responses)
+        .where(F.col("reason") == "wrong_shape")
+        .groupBy("feed", "run_at", F.get_json_object("body", "$.message").alias("message"))
+        .agg(F.count("*").alias("responses"))
+        .where(F.col("message").isNotNull())
+    )
+
+
 def good_responses(responses: DataFrame, feed: Feed, record_type: str = OPEN_RECORD) -> DataFrame:
     """The feed's good responses with their ``records`` decoded as the given SQL type.
 
@@ -105,6 +117,14 @@ def each_record(good: DataFrame) -> DataFrame:
     return good.select("*", F.posexplode("records").alias("place", "record")).drop("records")
 
 
+def all_records(responses: DataFrame) -> DataFrame:
+    """Every ``record`` of every good response of any ``feed``, with all its fields."""
+    return stack(
+        each_record(good_responses(responses, feed)).withColumn("feed", F.lit(feed.name))
+        for feed in FEEDS
+    )
+
+
 def _parsed(responses: DataFrame) -> DataFrame:
     # JSON may repeat a field name, and the last value counts. By default Spark rejects such text.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -23,6 +23,14 @@ LAST_QUOTE_DAY = "(SELECT CAST(max(date) AS DATE) FROM stock_quotes_history)"
 NEWS_MARK = f"(SELECT max({published('pubdate')}) FROM stock_news)"
 LISTED_STOCKS = "(SELECT stock FROM assets_raw WHERE type = 'stock')"
 LISTED_NEWS_TICKERS = "(SELECT stock || '.SA' FROM assets_raw WHERE type = 'stock')"
+IN_STAGED_WINDOW = """
+(date >= (SELECT max(loaded_at) - INTERVAL 7 DAY FROM stg_stock_quotes_history))"""
+STORY_COLUMNS = "id, title, summary, provider_displayname, pubdate, ticker, clickthroughurl_url"
+COMPANY_COLUMNS = """
+record ->> 'symbol' AS symbol, record ->> 'longName' AS longname, record ->> 'sector' AS sector,
+record ->> 'industry' AS industry, record ->> 'website' AS website,
+TRY_CAST(record ->> 'marketCap' AS BIGINT) AS marketcap,
+record ->> 'longBusinessSummary' AS longbusinesssummary"""
 
 TRADE_DAYS = f"""
 trade_days AS (

@@ -1,7 +1,6 @@
 """What the landed responses hold: decoded, flattened, compared and checked."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotefolio.jobs import assets, companies, news, quarantine, quotes
@@ -10,20 +9,13 @@ from quotefolio.operators.columns import conform
 from quotefolio.operators.companies import COMPARED_FACTS, changed_facts, main_records
 from quotefolio.operators.feeds import (
     ASSET_FIELDS,
-    COMPANY_FIELDS,
     OPTIONAL_ASSET_FIELDS,
     bars_of,
+    first_companies,
     good_histories,
 )
 from quotefolio.operators.quote_merging import revisions
-from quotefolio.operators.responses import (
-    INFO,
-    each_record,
-    good_responses,
-    last_fetch,
-    last_tries,
-    of_fetch,
-)
+from quotefolio.operators.responses import INFO, good_responses, last_fetch, last_tries, of_fetch
 from quotefolio.schemas import ASSETS, COMPANIES, RESPONSES
 from quotefolio.sources.folder import InputFolder
 
@@ -98,6 +90,5 @@ def stock_info_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputFolder(spark, data_dir)
     responses = tables.read(RESPONSES)
     fetch = of_fetch(responses, INFO, last_fetch(responses, INFO))
-    first_records = each_record(last_tries(good_responses(fetch, INFO))).where(F.col("place") == 0)
-    fetched = first_records.select("ticker", *records.known_fields(COMPANY_FIELDS))
+    fetched = first_companies(last_tries(good_responses(fetch, INFO)))
     return changed_facts(main_records(tables.read(COMPANIES), *COMPARED_FACTS), fetched)

@@ -2,14 +2,17 @@
 
 from quotefolio.plans.common_sql import (
     BARS,
+    COMPANY_COLUMNS,
+    IN_STAGED_WINDOW,
     LISTED_STOCKS,
     NEWS_MARK,
     RESPONSES,
     STORIES,
+    STORY_COLUMNS,
     published,
 )
-from quotefolio.schemas import RESPONSES as RESPONSE_TABLE
 from quotefolio.schemas import TABLE_SCHEMAS
+from quotefolio.schemas import RESPONSES as RESPONSE_TABLE
 
 REFRESH_ASSETS = f"""
 WITH {RESPONSES}
@@ -22,10 +25,7 @@ WHERE feed = 'assets' AND run_at = (SELECT max(run_at) FROM responses WHERE feed
 REFRESH_STOCK_INFO = f"""
 WITH {RESPONSES}
 SELECT row_number() OVER (ORDER BY ticker, place) - 1 AS "index",
-       record ->> 'symbol' AS symbol, record ->> 'longName' AS longname,
-       record ->> 'sector' AS sector, record ->> 'industry' AS industry,
-       record ->> 'website' AS website, TRY_CAST(record ->> 'marketCap' AS BIGINT) AS marketcap,
-       record ->> 'longBusinessSummary' AS longbusinesssummary, ticker
+       {COMPANY_COLUMNS}, ticker
 FROM records
 WHERE feed = 'info' AND run_at = (SELECT max(run_at) FROM responses WHERE feed = 'info')
   AND is_last_try AND ticker IN {LISTED_STOCKS}
@@ -46,25 +46,23 @@ APPEND_NEW_NEWS = f"""
 WITH {STORIES}
 FROM stock_news
 UNION ALL
-SELECT "index", id, title, summary, provider_displayname, pubdate, ticker, clickthroughurl_url
+SELECT "index", {STORY_COLUMNS}
 FROM listed_stories
 WHERE run_at = (SELECT min(run_at) FROM responses WHERE feed = 'news')
   AND published > coalesce({NEWS_MARK}, '-infinity')
 """
 
-_IN_WINDOW = "(date >= (SELECT max(loaded_at) - INTERVAL 7 DAY FROM stg_stock_quotes_history))"
-
 PROMOTE_STAGED_QUOTES = f"""
-FROM stock_quotes_history WHERE {_IN_WINDOW} IS NOT TRUE
+FROM stock_quotes_history WHERE {IN_STAGED_WINDOW} IS NOT TRUE
 UNION ALL
-FROM stg_stock_quotes_history WHERE {_IN_WINDOW}
+FROM stg_stock_quotes_history WHERE {IN_STAGED_WINDOW}
 """
 
 PROMOTE_QUOTES_BY_TICKER = f"""
 FROM stock_quotes_history
-WHERE {_IN_WINDOW} IS NOT TRUE OR ticker NOT IN (SELECT ticker FROM stg_stock_quotes_history)
+WHERE {IN_STAGED_WINDOW} IS NOT TRUE OR ticker NOT IN (SELECT ticker FROM stg_stock_quotes_history)
 UNION ALL
-FROM stg_stock_quotes_history WHERE {_IN_WINDOW}
+FROM stg_stock_quotes_history WHERE {IN_STAGED_WINDOW}
 """
 
 PROMOTE_STAGED_NEWS = f"""

@@ -50,24 +50,27 @@ SELECT *, CASE WHEN published IS NULL THEN 'undated' WHEN published = {NEWS_MARK
 FROM unstored WHERE published IS NULL OR published <= {NEWS_MARK}
 """
 
-VALIDATE_QUOTES = """
-WITH bars AS (
-    SELECT *, CAST(date AS DATE) AS dt,
-           [p FOR p IN [open, high, low, close] IF isfinite(p)] AS prices,
+CHECKED_BARS = """
+bars AS (
+    SELECT *, [p FOR p IN [open, high, low, close] IF isfinite(p)] AS prices,
            count(date) OVER (PARTITION BY ticker, CAST(date AS DATE)) AS on_day
     FROM stock_quotes_history
 ),
-broken AS (
-    SELECT ticker, dt, unnest([
+checked_bars AS (
+    SELECT * EXCLUDE (prices, on_day), [
         if(date IS NULL, 'no_date', NULL),
         if(len(prices) < 4, 'no_price', NULL),
         if(list_min(prices) <= 0, 'not_positive', NULL),
         if(len(prices) = 4 AND list_min(prices) > 0
            AND (high < list_max(prices) OR low > list_min(prices)), 'bad_range', NULL),
         if(volume IS NULL OR volume < 0, 'bad_volume', NULL),
-        if(on_day > 1, 'same_day', NULL)]) AS rule
+        if(on_day > 1, 'same_day', NULL)] AS rules
     FROM bars
-)
+)"""
+
+VALIDATE_QUOTES = f"""
+WITH {CHECKED_BARS},
+broken AS (SELECT ticker, CAST(date AS DATE) AS dt, unnest(rules) AS rule FROM checked_bars)
 SELECT ticker, rule, count(*) AS failures, min(dt) AS first_day, max(dt) AS last_day
 FROM broken WHERE rule IS NOT NULL GROUP BY ALL
 """

@@ -1,14 +1,6 @@
 """The tables that the streams leave once they have caught up, stated in DuckDB SQL."""
 
-from quotefolio.plans.common_sql import (
-    BARS,
-    CLOSES,
-    MENTIONS,
-    NEWS_MARK,
-    PM,
-    STORIES,
-    TRADE_DAYS,
-)
+from quotefolio.plans.common_sql import BARS, CLOSES, MENTIONS, NEWS_MARK, PM, STORIES, TRADE_DAYS
 
 STREAM_QUOTE_REFRESH = f"""
 WITH {BARS},

@@ -1,15 +1,21 @@
-"""A read-only folder that holds each table as ``<name>.parquet``, a file or a directory."""
+"""A folder of input tables that is only ever read."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotefolio import schemas, scratch
+from quotefolio.operators.columns import conform
 from quotefolio.sources.warehouse import Warehouse
 
 
+def read_parquet(spark: SparkSession, path: str, table_name: str) -> DataFrame:
+    """The Parquet data at ``path``, with the schema of the named table."""
+    return spark.read.schema(schemas.TABLE_SCHEMAS[table_name]).parquet(path)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, table_name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A file stream over ``path`` with the schema of the named table."""
+    """A file stream over ``path``, with the schema of the named table."""
     reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[table_name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -19,34 +25,43 @@ def stream_parquet(
 
 
 class InputFolder:
-    """The tables in one folder, read with their declared schemas."""
+    """Tables as ``<name>.parquet``, each a file or a directory.
+
+    The folder may also be a warehouse, whose tables then take precedence.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._warehouse = Warehouse(spark, path)
+        self._published = self._warehouse.table_names()
 
     def read(self, name: str) -> DataFrame:
-        """A table as a DataFrame."""
-        return self.spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(self._location(name))
+        """A table with its declared columns."""
+        if name in self._published:
+            return conform(self._warehouse.read(name), schemas.TABLE_SCHEMAS[name])
+        return read_parquet(self.spark, self._location(name), name)
 
     def read_all(self, *names: str) -> list[DataFrame]:
         """Several tables, in the order named."""
         return [self.read(name) for name in names]
 
     def stream(self, name: str) -> DataFrame:
-        """A table as a file stream."""
+        """The files of ``<name>.parquet`` as a stream."""
         return stream_parquet(self.spark, self._location(name), name)
 
-    def share_with(self, warehouse: Warehouse, *names: str) -> None:
-        """Start the named tables of a warehouse from this folder's files, without copying them."""
-        for name in names:
-            warehouse.table(name).adopt(self._location(name), schemas.TABLE_SCHEMAS[name])
-
     def working_copy(self, *names: str) -> Warehouse:
-        """A new warehouse in the shared scratch folder that starts with the named tables."""
-        warehouse = Warehouse(self.spark, scratch.new_folder(self.spark, "warehouse"))
-        self.share_with(warehouse, *names)
-        return warehouse
+        """A new warehouse in the shared scratch folder that starts with the named tables.
+
+        They refer to this folder's files until a job changes them, so nothing is copied.
+        """
+        copy = Warehouse(self.spark, scratch.new_folder(self.spark, "warehouse"))
+        for name in names:
+            if name in self._published:
+                copy.table(name).branch_from(self._warehouse.table(name))
+            else:
+                copy.table(name).adopt(self._location(name), schemas.TABLE_SCHEMAS[name])
+        return copy
 
     def _location(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"

@@ -18,10 +18,14 @@ CSV_OPTIONS = {
 _MALFORMED = "malformed_line"
 
 
+def as_text(trades: DataFrame) -> DataFrame:
+    """The ledger's columns as text that reads back exactly."""
+    return trades.select([F.col(name).cast("string") for name in TRADE_SCHEMA.names])
+
+
 def write_ledger_csv(trades: DataFrame, folder: str) -> None:
     """Write trades to a folder that does not exist yet."""
-    as_text = [F.col(name).cast("string") for name in TRADE_SCHEMA.names]
-    trades.select(as_text).write.options(**CSV_OPTIONS).csv(folder)
+    as_text(trades).write.options(**CSV_OPTIONS).csv(folder)
 
 
 def read_ledger_lines(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:

@@ -66,11 +66,11 @@ class Manifests:
 
     def __init__(self, files: Files, folder: str):
         self._files = files
-        self._folder = folder
+        self.folder = folder
 
     def latest(self) -> int:
         """The highest number published, or 0."""
-        names = self._files.names(f"{self._folder}/*.json", last_only=True)
+        names = self._files.names(f"{self.folder}/*.json", last_only=True)
         return int(names[0].removesuffix(".json")) if names else 0
 
     def read(self, number: int) -> dict:
@@ -83,4 +83,4 @@ class Manifests:
             raise ConcurrentChangeError(f"{self._path(number)} was published by another writer")
 
     def _path(self, number: int) -> str:
-        return f"{self._folder}/{number:010d}.json"
+        return f"{self.folder}/{number:010d}.json"

@@ -106,6 +106,15 @@ class Table:
         schema = schema or self.spark.read.parquet(parquet_path).schema
         self._publish(self.version(), schema, {self._files.full_address(parquet_path): None})
 
+    def branch_from(self, source: "Table") -> None:
+        """Take over the current content of a table with the same partitioning, without copying."""
+        version = source.version()
+        folders = {
+            self._files.full_address(source._located(folder)): partition
+            for folder, partition in version.folders.items()
+        }
+        self._publish(self.version(), version.schema, folders)
+
     def replace(self, rows: DataFrame, tags: Tags | None = None) -> DataFrame:
         """Replace the rows and the schema. Returns the rows as stored."""
         base = self.version()

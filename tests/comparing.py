@@ -1,10 +1,8 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
-import inspect
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from pathlib import Path
-from types import ModuleType
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -14,15 +12,6 @@ from quotefolio.schemas import TABLE_SCHEMAS
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
-def plans_in(module: ModuleType) -> list[Callable]:
-    """The functions of ``(spark, folder)`` that a module defines."""
-    return [
-        function
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]
-
-
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
     return _in_order(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))

@@ -1,12 +1,16 @@
 """The Spark session and the folders that the tests share."""
 
+import contextlib
 import os
 from pathlib import Path
 
 import pytest
 
 from quotefolio.session import build_session
+from quotefolio.sources.manifests import Manifests
 from quotefolio.sources.warehouse import Warehouse
+from tests.awkward import AwkwardMarket
+from tests.building import write_folder
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +35,43 @@ def test_data():
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def awkward_tables():
+    return AwkwardMarket(seed=1).tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_folder(awkward_tables, tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("awkward"), awkward_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def sample_folder(test_data):
+    return str(test_data / "sf0.01")
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """A context in which the process seems to die just before it publishes the named table."""
+
+    @contextlib.contextmanager
+    def stopping(table_name):
+        publish = Manifests.publish
+
+        def publish_or_stop(manifests, number, content):
+            if f"/{table_name}/" in manifests.folder:
+                raise OSError("made-up stop")
+            publish(manifests, number, content)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
+            patch.setattr(Manifests, "publish", publish_or_stop)
+            yield
+
+    return stopping

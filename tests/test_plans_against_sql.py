@@ -1,40 +1,29 @@
 """Every plan that SQL can state gives the same columns, types and rows as its statement."""
 
+import importlib
+
 import pytest
 
-from quotefolio.plans import (
-    feeds,
-    feeds_sql,
-    loads,
-    loads_sql,
-    market,
-    market_sql,
-    portfolio,
-    portfolio_sql,
-    quality,
-    quality_sql,
-    streams,
-    streams_sql,
-)
-from tests.comparing import assert_matches_sql, plans_in
-
-STATEMENTS = {
-    feeds: feeds_sql,
-    loads: loads_sql,
-    market: market_sql,
-    portfolio: portfolio_sql,
-    quality: quality_sql,
-    streams: streams_sql,
-}
-CASES = [
-    pytest.param(plan, getattr(statements, plan.__name__.upper()), id=plan.__name__)
-    for module, statements in STATEMENTS.items()
-    for plan in plans_in(module)
-    if plan is not loads.run_all_jobs
-]
-
-
-@pytest.mark.parametrize(("plan", "statement"), CASES)
-def test_on_the_sample_tables(spark, test_data, plan, statement):
-    folder = str(test_data / "sf0.01")
+from quotefolio.plans import estimates, load_steps, loads
+from quotefolio.plans.catalog import all_plans
+from tests.comparing import assert_matches_sql, rows_of
+
+ESTIMATES = [plan for plan in all_plans().values() if plan.__module__ == estimates.__name__]
+WITHOUT_SQL = [*ESTIMATES, loads.run_all_jobs, load_steps.flat_companies]
+WITH_SQL = [plan for plan in all_plans().values() if plan not in WITHOUT_SQL]
+
+
+@pytest.mark.parametrize("plan", WITH_SQL)
+@pytest.mark.parametrize("tables", ["sample_folder", "awkward_folder", "empty_folder"])
+def test_plan_equals_its_statement(spark, request, tables, plan):
+    folder = request.getfixturevalue(tables)
+    statement = getattr(importlib.import_module(f"{plan.__module__}_sql"), plan.__name__.upper())
     assert_matches_sql(plan(spark, folder), statement, folder)
+
+
+@pytest.mark.parametrize("plan", ESTIMATES)
+def test_estimate_copes_with_odd_and_empty_tables(spark, awkward_folder, empty_folder, plan):
+    odd, empty = plan(spark, awkward_folder), plan(spark, empty_folder)
+    assert all(value == value for row in rows_of(odd) for value in row)
+    assert rows_of(empty) == []
+    assert empty.dtypes == odd.dtypes
