@@ -1,22 +1,49 @@
-"""JSON of unknown shape, held as Spark VARIANT values."""
+"""Strict parsing of JSON text, and JSON values of unknown shape held as Spark VARIANTs.
+
+Spark's parsers stop at the end of the first value and ignore whatever follows. So a text is always
+parsed inside an envelope, whose end is only reached if the text is exactly one complete value.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's parser stops at the end of the first value and ignores what follows. Text is therefore
-# parsed as the first element of a two-element array, which it must fill exactly.
-_END_MARK = "end of the JSON text"
-VALUE_PATH = "$[0]"
+# Where the text's own value lies in a parsed envelope.
+VALUE_PATH = "$.values[0]"
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
+
+
+def parse_envelope(text: Column) -> Column:
+    """``text`` in its envelope as a VARIANT, for ``is_one_value`` to judge."""
+    return F.try_parse_json(_envelope(text))
+
 
+def is_one_value(envelope: Column) -> Column:
+    """Whether the text in a parsed envelope was exactly one complete JSON value."""
+    is_closed = F.try_variant_get(envelope, "$.end_of_envelope", "boolean").eqNullSafe(True)
+    return is_closed & F.try_variant_get(envelope, "$.values[1]", "variant").isNull()
 
-def parse_enclosed(text: Column) -> Column:
-    """Parse ``text`` so that ``is_one_value`` can judge it. The value lies at ``VALUE_PATH``."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
+def parse_exactly(text: Column, sql_type: str) -> Column:
+    """``text`` as a value of ``sql_type``; null unless it is valid JSON and all of it fits."""
 
-def is_one_value(enclosed: Column) -> Column:
-    """Whether the text behind ``parse_enclosed`` was exactly one complete JSON value."""
-    return F.try_variant_get(enclosed, "$[1]", "string").eqNullSafe(_END_MARK)
+    def only_value(envelope: Column) -> Column:
+        fits = envelope["misfit"].isNull() & envelope["end_of_envelope"]
+        return F.when(fits & (F.size(envelope["values"]) == 1), envelope["values"][0])
+
+    schema = f"values array<{sql_type}>, end_of_envelope boolean, misfit string"
+    return applied_to(F.from_json(_envelope(text), schema, _STRICT), only_value)
+
+
+def applied_to(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)``, with a costly value computed once however often it is used."""
+    return F.transform(F.array(value), function)[0]
 
 
 def value_as(value: Column, sql_type: str) -> Column:
@@ -37,3 +64,7 @@ def json_kind(value: Column) -> Column:
     }
     by_type_prefix = F.create_map(*[F.lit(word) for pair in kinds.items() for word in pair])
     return F.try_element_at(by_type_prefix, F.substring(F.schema_of_variant(value), 1, 3))
+
+
+def _envelope(text: Column) -> Column:
+    return F.concat(F.lit('{"values":['), text, F.lit('],"end_of_envelope":true}'))

@@ -10,6 +10,7 @@ from quotefolio.functions.text import words
 from quotefolio.functions.tickers import plain_ticker
 from quotefolio.functions.times import day_of, each_day
 from quotefolio.functions.windows import by_ticker
+from quotefolio.learning.holdout import split_by_time
 from quotefolio.learning.vocabulary import fit_vocabulary
 from quotefolio.operators.closes import daily_closes
 from quotefolio.operators.news_impact import dated_stories
@@ -24,8 +25,7 @@ def predict_news_direction(news: DataFrame, quotes: DataFrame, test_days: int =
     penalty drops those whose effect is within the noise for that number of stories.
     """
     examples = scratch.write_and_read(_examples(news, quotes), "news-examples")
-    is_test = F.col("dt") > F.date_sub(examples.agg(F.max("dt")).scalar(), test_days)
-    training, test = examples.where(~is_test), examples.where(is_test)
+    training, test = split_by_time(examples, test_days)
     stories, rises = training.agg(F.count("*"), F.count_if(F.col("went_up") == 1)).first()
     if rises in (0, stories):
         return test.drop("words").withColumn("score", F.lit((rises + 1) / (stories + 2)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quotefolio import scratch
 from quotefolio.functions.money import is_valid_price, or_zero
 from quotefolio.functions.windows import before, by_ticker
+from quotefolio.learning.holdout import split_by_time
 from quotefolio.operators.closes import latest_bar_per_day
 
 HORIZONS = (1, 5, 20, 60)
@@ -29,11 +30,10 @@ def forecast_daily_range(quotes: DataFrame, test_days: int = 60) -> DataFrame:
     One model for all tickers learns from the days before these.
     """
     examples = scratch.write_and_read(_examples(quotes), "ranges")
-    last_day = examples.agg(F.max("dt")).first()[0]
-    is_test = F.col("dt") > F.date_sub(F.lit(last_day).cast("date"), test_days)
-    usable = examples.where(F.col("earlier") >= LEAST_EARLIER_RANGES)
-    forecast = F.greatest(F.exp(_fit(usable.where(~is_test))) - RANGE_FLOOR, F.lit(0.0))
-    return usable.where(is_test).select("ticker", "dt", "actual", "previous", forecast.alias("forecast"))
+    is_usable = F.col("earlier") >= LEAST_EARLIER_RANGES
+    training, test = (part.where(is_usable) for part in split_by_time(examples, test_days))
+    forecast = F.greatest(F.exp(_fit(training)) - RANGE_FLOOR, F.lit(0.0))
+    return test.select("ticker", "dt", "actual", "previous", forecast.alias("forecast"))
 
 
 def _examples(quotes: DataFrame) -> DataFrame:

@@ -65,7 +65,8 @@ def _topic_mixes(texts: DataFrame, topics: int, seed: int) -> tuple[DataFrame, C
     mixes = model.transform(counted).select(
         "id", vector_to_array(F.col("topicDistribution")).alias("mix")
     )
-    return mixes.withColumn("mix", mix), F.lit(_top_words(model, vectorizer.vocabulary))
+    top_words = F.lit(_top_words(model, vectorizer.vocabulary))
+    return scratch.checkpoint(mixes.withColumn("mix", mix)), top_words
 
 
 def _top_words(model: LDAModel, vocabulary: list[str]) -> list[str]:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quotefolio import scratch
 from quotefolio.functions.logic import all_present
 from quotefolio.functions.money import SHARES, or_zero
 from quotefolio.functions.tickers import news_ticker, plain_ticker
@@ -118,24 +119,32 @@ def trades_after_news(
     into slots of that length, the stretch after a story is the rest of its own slot plus the start
     of the next one, and each of the two is a running sum within a slot.
     """
+    published = F.col("published")
+    ends = F.explode(F.array(published, plus_seconds(published, seconds)))
+    probes = (
+        mentions.select("ticker", published)
+        .distinct()
+        .withColumn("time", ends)
+        .withColumn("slot", time_slot("time", seconds))
+    )
+    probed_slots = scratch.write_and_read(probes.select("ticker", "slot").distinct(), "slots")
     ticks = (
-        bookings.groupBy("ticker", F.col("booked_at").alias("time"))
+        bookings.withColumn("slot", time_slot("booked_at", seconds))
+        .join(probed_slots, ["ticker", "slot"], "left_semi")
+        .groupBy("ticker", "slot", "booked_at")
         .agg(F.count("*").alias("trades"), F.sum("quantity").alias("quantity"))
-        .withColumn("booked_at", F.col("time"))
+        .withColumn("time", F.col("booked_at"))
     )
-    published = F.col("published")
-    ends = F.explode(F.array(published, plus_seconds(published, seconds)))
-    probes = mentions.select("ticker", published).distinct().withColumn("time", ends)
     slot = Window.partitionBy("ticker", "slot")
     # At equal times a trade comes before a probe: outside a stretch's start and inside its end.
     up_to = so_far(slot.orderBy("time", published.asc_nulls_first()))
     after = so_far(slot.orderBy(F.desc("time"), published.desc_nulls_last()))
+    part = F.when(F.col("time") == published, F.col("after")).otherwise(F.col("up_to"))
     following = (
         stack([ticks, probes])
-        .withColumn("slot", time_slot("time", seconds))
         .withColumns({"up_to": _traded(up_to), "after": _traded(after)})
         .where(published.isNotNull())
-        .withColumn("part", F.when(F.col("time") == published, F.col("after")).otherwise(F.col("up_to")))
+        .withColumn("part", part)
         .where(F.col("part.trades") > 0)
         .groupBy("ticker", published)
         .agg(

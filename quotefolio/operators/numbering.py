@@ -1,28 +1,29 @@
 """Gapless row numbers without passing the rows through one task."""
 
-from pyspark.sql import DataFrame, Window
+import json
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotefolio import scratch
-from quotefolio.functions.windows import so_far
 
 
 def number_rows(rows: DataFrame, *order: str) -> DataFrame:
     """Put an ``index`` column first that counts the rows from 0 in the given order.
 
     The rows are sorted into ranges and counted within each. A range then only has to learn how
-    many rows precede it, from a table with one row per shuffle partition.
+    many rows precede it, which takes one number per shuffle partition.
     """
     ranged = scratch.checkpoint(
         rows.orderBy(*order).withColumns(
             {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
         )
     )
-    ranges = ranged.groupBy("range").agg(
-        F.count("*").alias("rows"), F.min("serial").alias("first_serial")
-    )
-    first_index = F.sum("rows").over(so_far(Window.orderBy("range"))) - F.col("rows")
-    shifts = ranges.select("range", (first_index - F.col("first_serial")).alias("shift"))
-    return ranged.join(F.broadcast(shifts), "range").select(
-        (F.col("serial") + F.col("shift")).alias("index"), *rows.columns
-    )
+    ranges = sorted(ranged.groupBy("range").agg(F.min("serial"), F.count("*")).collect())
+    shifts, preceding = [0] * (ranges[-1]["range"] + 1 if ranges else 0), 0
+    for number, first_serial, count in ranges:
+        shifts[number] = preceding - first_serial
+        preceding += count
+    # As text, the list reaches the JVM in one call instead of one per element.
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("range")]
+    return ranged.select((F.col("serial") + shift).alias("index"), *rows.columns)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotefolio import scratch
 from quotefolio.functions.logic import all_of, all_present, any_of, is_not_true, names_of_true
 from quotefolio.functions.money import is_finite, is_valid_price, or_zero
 from quotefolio.functions.tickers import plain_ticker
@@ -112,7 +113,7 @@ def double_entries(trades: DataFrame, seconds: int = DOUBLE_ENTRY_SECONDS) -> Da
         "slot", time_slot("booked_at", seconds)
     )
     previous_booking = F.lag("last_booking").over(Window.partitionBy(*key).orderBy("slot"))
-    suspects = (
+    slots = (
         slotted.groupBy(*key, "slot")
         .agg(
             F.count("*").alias("entries"),
@@ -120,8 +121,8 @@ def double_entries(trades: DataFrame, seconds: int = DOUBLE_ENTRY_SECONDS) -> Da
             F.max("booked_at").alias("last_booking"),
         )
         .withColumn("follows", F.col("first.booked_at") <= plus_seconds(previous_booking, seconds))
-        .where(F.col("follows") | (F.col("entries") > 1))
     )
+    suspects = scratch.write_and_read(slots.where("follows OR entries > 1"), "double-entries")
     return (
         slotted.join(suspects, [*key, "slot"])
         .where(F.col("follows") | (entry != F.col("first")))

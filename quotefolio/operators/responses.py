@@ -11,7 +11,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotefolio.functions.json_values import VALUE_PATH, is_one_value, parse_enclosed
+from quotefolio.functions.json_values import (
+    VALUE_PATH,
+    applied_to,
+    is_one_value,
+    parse_envelope,
+    parse_exactly,
+)
 from quotefolio.functions.times import moment
 from quotefolio.operators.columns import stack
 
@@ -26,15 +32,40 @@ class Feed:
     """Where the records of a feed lie in a response."""
 
     name: str
-    array_path: str
+    # The field names and array places that lead from the body to the array.
+    steps: tuple[str | int, ...]
     # The field that holds the record, if the array's elements only wrap it.
     wrapper: str | None = None
 
-
-ASSETS = Feed("assets", ".stocks")
-HISTORY = Feed("history", ".results[0].historicalDataPrice")
-INFO = Feed("info", ".results")
-NEWS = Feed("news", "", wrapper="content")
+    def records_in_body(self, body: Column, record_type: str) -> Column:
+        """The records in one quick pass; null if anything at all does not fit."""
+        body_type = self._array_type(record_type)
+        for step in reversed(self.steps):
+            is_place = isinstance(step, int)
+            body_type = f"array<{body_type}>" if is_place else f"struct<{step}:{body_type}>"
+        found = parse_exactly(body, body_type)
+        for step in self.steps:
+            found = F.get(found, step) if isinstance(step, int) else found[step]
+        return self._unwrapped(found)
+
+    def records_in_envelope(self, envelope: Column, record_type: str) -> Column:
+        """The records, or null without the array. Only elements that are no objects become null."""
+        path = "".join(f"[{step}]" if isinstance(step, int) else f".{step}" for step in self.steps)
+        found = F.try_variant_get(envelope, VALUE_PATH + path, self._array_type(record_type))
+        return F.when(is_one_value(envelope), self._unwrapped(found))
+
+    def _array_type(self, record_type: str) -> str:
+        element = f"struct<{self.wrapper}:{record_type}>" if self.wrapper else record_type
+        return f"array<{element}>"
+
+    def _unwrapped(self, elements: Column) -> Column:
+        return elements[self.wrapper] if self.wrapper else elements
+
+
+ASSETS = Feed("assets", ("stocks",))
+HISTORY = Feed("history", ("results", 0, "historicalDataPrice"))
+INFO = Feed("info", ("results",))
+NEWS = Feed("news", (), wrapper="content")
 FEEDS = (ASSETS, HISTORY, INFO, NEWS)
 
 
@@ -60,16 +91,24 @@ def last_fetch(responses: DataFrame, feed: Feed) -> datetime | None:
 
 def with_failure_reason(responses: DataFrame) -> DataFrame:
     """Add ``reason``: 'unknown_feed', 'empty', 'not_json', 'wrong_shape', or null if it is good."""
-    feed_name = F.col("feed")
-    reason = (
-        F.when(~feed_name.isin([feed.name for feed in FEEDS]), "unknown_feed")
-        .when(F.col("body").isNull() | ~F.col("body").rlike(r"(?U)\S"), "empty")
-        .when(~is_one_value(F.col("document")), "not_json")
-    )
-    for feed in FEEDS:
-        well_formed = _holds_only_objects(_records(feed, _ANY_OBJECT))
-        reason = reason.when((feed_name == feed.name) & ~well_formed, "wrong_shape")
-    return _computed_once(_parsed(responses), "reason", reason).drop("document")
+    feed_name, body = F.col("feed"), F.col("body")
+
+    def reason(envelope: Column) -> Column:
+        found = F.coalesce(
+            *[
+                F.when(feed_name == feed.name, feed.records_in_envelope(envelope, _ANY_OBJECT))
+                for feed in FEEDS
+            ]
+        )
+        return (
+            F.when(_holds_only_objects(found), None)
+            .when(~feed_name.isin([feed.name for feed in FEEDS]), "unknown_feed")
+            .when(body.isNull() | ~body.rlike(r"(?U)\S"), "empty")
+            .when(~is_one_value(envelope), "not_json")
+            .otherwise("wrong_shape")
+        )
+
+    return _with_parsed(responses, "reason", applied_to(parse_envelope(body), reason))
 
 
 def failed_responses(responses: DataFrame) -> DataFrame:
@@ -91,11 +130,17 @@ def error_messages(responses: DataFrame) -> DataFrame:
 def good_responses(responses: DataFrame, feed: Feed, record_type: str = OPEN_RECORD) -> DataFrame:
     """The feed's good responses with their ``records`` decoded as the given SQL type.
 
-    A field that does not fit its type becomes null and does not fail the response.
+    A field that does not fit its type becomes null and does not fail the response. The typed parser
+    cannot tell that from a wrong shape, so the few bodies it refuses are read again as VARIANTs,
+    which is three times slower.
     """
-    parsed = _parsed(of_feed(responses, feed)).where(is_one_value(F.col("document")))
+    body = F.col("body")
+    records = F.coalesce(
+        feed.records_in_body(body, record_type),
+        applied_to(parse_envelope(body), lambda whole: feed.records_in_envelope(whole, record_type)),
+    )
     return (
-        _computed_once(parsed, "records", _records(feed, record_type))
+        _with_parsed(of_feed(responses, feed), "records", records)
         .where(_holds_only_objects(F.col("records")))
         .select("response_id", "ticker", "run_at", "records")
     )
@@ -125,24 +170,11 @@ def all_records(responses: DataFrame) -> DataFrame:
     )
 
 
-def _parsed(responses: DataFrame) -> DataFrame:
+def _with_parsed(responses: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a generator, so that later filters do not repeat the parsing."""
     # JSON may repeat a field name, and the last value counts. By default Spark rejects such text.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return _computed_once(responses, "document", parse_enclosed(F.col("body")))
-
-
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that it is not copied into later filters."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def _records(feed: Feed, record_type: str) -> Column:
-    """The feed's array, or null if there is none. Elements that are no objects become null."""
-    path = VALUE_PATH + feed.array_path
-    if feed.wrapper is None:
-        return F.try_variant_get("document", path, f"array<{record_type}>")
-    wrapped = f"array<struct<{feed.wrapper}:{record_type}>>"
-    return F.try_variant_get("document", path, wrapped)[feed.wrapper]
+    return responses.withColumn(name, F.explode(F.array(value)))
 
 
 def _holds_only_objects(records: Column) -> Column:

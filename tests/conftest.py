@@ -66,7 +66,7 @@ def stop_before_publishing(monkeypatch):
         publish = Manifests.publish
 
         def publish_or_stop(manifests, number, content):
-            if f"/{table_name}/" in manifests.folder:
+            if table_name in manifests.folder.split("/"):
                 raise OSError("made-up stop")
             publish(manifests, number, content)
 
@@ -75,3 +75,18 @@ def stop_before_publishing(monkeypatch):
             yield
 
     return stopping
+
+
+@pytest.fixture
+def spark_settings(spark):
+    """Change session settings until the end of the test."""
+    earlier = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
