@@ -13,6 +13,7 @@ from quotefolio.functions.windows import by_ticker
 from quotefolio.learning.holdout import split_by_time
 from quotefolio.learning.vocabulary import fit_vocabulary
 from quotefolio.operators.closes import daily_closes
+from quotefolio.operators.joins import look_up
 from quotefolio.operators.news_impact import dated_stories
 
 LEAST_STORIES = 5
@@ -41,7 +42,7 @@ def predict_news_direction(news: DataFrame, quotes: DataFrame, test_days: int =
 
 def _examples(news: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each story as first published, since an edit may already know what the price did."""
-    stories = (
+    stories = scratch.checkpoint(
         dated_stories(news)
         .groupBy("id", plain_ticker("ticker").alias("ticker"))
         .agg(F.min(F.struct("published", "title", "summary")).alias("first"))
@@ -57,6 +58,6 @@ def _examples(news: DataFrame, quotes: DataFrame) -> DataFrame:
             (F.col("next.close") > F.col("close")).cast("int").alias("went_up"),
         )
     )
-    return stories.join(outcomes, ["ticker", "dt"]).select(
+    return look_up(stories, outcomes, ["ticker", "dt"]).select(
         "id", "ticker", "dt", "went_up", words("first.title", "first.summary").alias("words")
     )

@@ -9,6 +9,7 @@ from quotefolio import scratch
 from quotefolio.functions.text import words
 from quotefolio.functions.times import month_of
 from quotefolio.learning.vocabulary import fit_vocabulary
+from quotefolio.operators.joins import look_up
 from quotefolio.operators.news_impact import dated_stories
 
 # A word marks a topic if it occurs in between these shares of the stories. Rarer words are names
@@ -35,10 +36,9 @@ def news_topics(news: DataFrame, topics: int = 10, seed: int = 0) -> DataFrame:
         "story-words",
     )
     mixes, top_words = _topic_mixes(texts, topics, seed)
+    mentions = stories.groupBy("id", "ticker").agg(month_of(F.min("published")).alias("month"))
     return (
-        stories.groupBy("id", "ticker")
-        .agg(month_of(F.min("published")).alias("month"))
-        .join(mixes, "id")
+        look_up(scratch.checkpoint(mentions), mixes, ["id"])
         .select("ticker", "month", F.posexplode("mix").alias("topic", "share"))
         .groupBy("ticker", "month", "topic")
         .agg(F.count("*").alias("stories"), F.avg("share").alias("share"))

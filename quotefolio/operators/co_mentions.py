@@ -4,14 +4,14 @@ A market summary can name a large part of all tickers, and a famous ticker appea
 of all stories. Both results are exact, yet neither pairs up the members of such a group.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotefolio import scratch
 from quotefolio.functions.money import or_zero
 from quotefolio.operators.columns import stack
 from quotefolio.operators.components import connected_components
-from quotefolio.operators.joins import look_up, with_group_size
+from quotefolio.operators.joins import with_group_total
 
 
 def news_co_mentions(news: DataFrame) -> DataFrame:
@@ -22,28 +22,31 @@ def news_co_mentions(news: DataFrame) -> DataFrame:
     have missed is the lower of the two held back, which is looked up afterwards.
     """
     mentions = _mentions(news)
-    rank = F.struct("story_size", "id")
-    largest = mentions.groupBy("ticker").agg(F.max(rank).alias("held_back"))
-    offered = look_up(mentions, largest, ["ticker"]).where(rank != F.col("held_back"))
-    member = F.struct("ticker", "stories", "held_back")
-    met = (
-        offered.select("id", member.alias("a"))
-        .join(offered.select("id", member.alias("b")), "id")
-        .where(F.col("a.ticker") < F.col("b.ticker"))
+    rank, shared = F.struct("story_size", "id"), F.col("shared")
+    offered = (
+        with_group_total(mentions, ["ticker"], "id", held_back=(F.max, rank))
+        .where(rank != F.col("held_back"))
+        .select("id", F.struct("ticker", "stories", "held_back"))
     )
     a_is_lower = F.col("a.held_back") <= F.col("b.held_back")
-    pairs = met.groupBy(
-        F.col("a.ticker").alias("ticker_a"),
-        F.col("b.ticker").alias("ticker_b"),
-        F.col("a.stories").alias("stories_a"),
-        F.col("b.stories").alias("stories_b"),
-        F.least("a.held_back", "b.held_back")["id"].alias("id"),
-        F.when(a_is_lower, F.col("b.ticker")).otherwise(F.col("a.ticker")).alias("ticker"),
-    ).count()
-    shared = F.col("shared")
+    pairs = (
+        offered.toDF("id", "a")
+        .join(offered.toDF("id", "b"), "id")
+        .where(F.col("a.ticker") < F.col("b.ticker"))
+        .groupBy(
+            F.col("a.ticker").alias("ticker_a"),
+            F.col("b.ticker").alias("ticker_b"),
+            F.col("a.stories").alias("stories_a"),
+            F.col("b.stories").alias("stories_b"),
+            F.least("a.held_back", "b.held_back")["id"].alias("id"),
+            F.when(a_is_lower, F.col("b.ticker")).otherwise(F.col("a.ticker")).alias("ticker"),
+        )
+        .agg(F.count("*").alias("met"))
+    )
+    missed = mentions.select("id", "ticker", F.lit(1).alias("missed"))
     return (
-        pairs.join(mentions.select("id", "ticker", F.lit(1).alias("missed")), ["id", "ticker"], "left")
-        .withColumn("shared", F.col("count") + or_zero("missed"))
+        pairs.join(missed, ["id", "ticker"], "left")
+        .withColumn("shared", F.col("met") + or_zero("missed"))
         .where(shared >= 2)
         .select("ticker_a", "ticker_b", shared, "stories_a", "stories_b")
         .withColumn("jaccard", shared / (F.col("stories_a") + F.col("stories_b") - shared))
@@ -53,22 +56,29 @@ def news_co_mentions(news: DataFrame) -> DataFrame:
 def co_mention_groups(news: DataFrame) -> DataFrame:
     """Every ticker with its group of directly or indirectly linked tickers, named by the lowest."""
     components = connected_components(_spanning_links(_mentions(news))).toDF("ticker", "lowest")
-    return (
+    members = (
         news.select("ticker")
         .distinct()
         .join(components, "ticker", "left")
         .select("ticker", F.coalesce("lowest", "ticker").alias("group_id"))
-        .transform(with_group_size, "group_id", "ticker", "group_size")
-        .select("ticker", "group_id", "group_size")
     )
+    return with_group_total(members, ["group_id"], "ticker", group_size=(F.sum, F.lit(1)))
 
 
 def _mentions(news: DataFrame) -> DataFrame:
-    """The distinct ``id`` and ``ticker``, with the ``story_size`` and the ticker's ``stories``."""
-    mentions = news.where(F.col("id").isNotNull()).select("id", "ticker").distinct()
-    sized = with_group_size(with_group_size(mentions, "id", "ticker", "story_size"), "ticker", "id", "stories")
-    shareable = sized.where((F.col("story_size") > 1) & (F.col("stories") > 1))
-    return scratch.write_and_read(shareable, "mentions")
+    """The distinct ``id`` and ``ticker``, with the ``story_size`` and the ticker's ``stories``.
+
+    Those that cannot be part of any link are left out, after they have been counted.
+    """
+    count = (F.sum, F.lit(1))
+    mentions = (
+        news.where(F.col("id").isNotNull())
+        .select("id", "ticker")
+        .distinct()
+        .transform(with_group_total, ["id"], "ticker", story_size=count)
+        .transform(with_group_total, ["ticker"], "id", stories=count)
+    )
+    return scratch.write_and_read(mentions.where("story_size > 1 AND stories > 1"), "mentions")
 
 
 def _spanning_links(mentions: DataFrame) -> DataFrame:
@@ -79,8 +89,7 @@ def _spanning_links(mentions: DataFrame) -> DataFrame:
     Two walks with the same ends close a cycle. If these ends are stories, all tickers between them
     are linked with each other, and a star around the lowest says as much.
     """
-    story = F.struct(F.col("story_size").alias("degree"), F.lit(True).alias("is_story"), F.col("id").alias("name"))
-    ticker = F.struct(F.col("stories").alias("degree"), F.lit(False).alias("is_story"), F.col("ticker").alias("name"))
+    story, ticker = _corner("id", "story_size", True), _corner("ticker", "stories", False)
     steps = stack(
         mentions.select(one.alias("middle"), other.alias("end"))
         for one, other in ((story, ticker), (ticker, story))
@@ -94,12 +103,20 @@ def _spanning_links(mentions: DataFrame) -> DataFrame:
             *[F.col(corner)["name"].alias(corner) for corner in ("start", "middle", "end")],
         )
     )
-    ends = ["between_stories", "start", "end"]
-    cycles = (
-        walks.groupBy(*ends)
-        .agg(F.count("*").alias("walks"), F.min("middle").alias("lowest"))
-        .where(F.col("walks") > 1)
+    cycles = with_group_total(
+        walks,
+        ["between_stories", "start", "end"],
+        spread_by="middle",
+        walks=(F.sum, F.lit(1)),
+        lowest=(F.min, F.col("middle")),
+    ).where(F.col("walks") > 1)
+    link = F.when(F.col("between_stories"), F.array("middle", "lowest"))
+    link = link.otherwise(F.array("start", "end"))
+    return cycles.select(link[0].alias("one"), link[1].alias("other"))
+
+
+def _corner(name: str, degree: str, is_story: bool) -> Column:
+    """A story or a ticker, in a form that sorts the busier one higher."""
+    return F.struct(
+        F.col(degree).alias("degree"), F.lit(is_story).alias("is_story"), F.col(name).alias("name")
     )
-    direct = cycles.where(~F.col("between_stories")).select("start", "end")
-    stars = look_up(walks.where("between_stories"), cycles, ends).select("middle", "lowest")
-    return direct.union(stars)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotefolio import scratch
-from quotefolio.operators.joins import look_up
+from quotefolio.operators.joins import with_group_total
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,15 +24,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "component")
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its higher neighbours on to its lowest one."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return look_up(edges, lowest, ["low"], "left").select(
-        "high", F.coalesce("lowest", "low").alias("low")
+    ends = edges.toDF("node", "other").union(edges.select("low", "high"))
+    return (
+        with_group_total(ends, ["node"], "other", lowest=(F.min, F.least("node", "other")))
+        .where(F.col("other") > F.col("node"))
+        .select(F.col("other").alias("high"), F.col("lowest").alias("low"))
+        .distinct()
     )
 
 
@@ -40,7 +39,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Every node attaches itself and its lower neighbours to the lowest of them."""
     attached = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return (
-        look_up(edges, _lowest_neighbours(edges), ["high"])
+        with_group_total(edges, ["high"], "low", lowest=(F.min, F.col("low")))
         .select(attached.alias("high"), F.col("lowest").alias("low"))
         .distinct()
     )

@@ -9,6 +9,7 @@ opens with, and the blocks are then worked through in parallel.
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ from quotefolio.schemas import REQUIRED_TRADE_COLUMNS
 
 BLOCK_ORDER = ["transac_date", "slice"]
 BLOCK = ["ticker", *BLOCK_ORDER]
+# The finest cut that a quantile sketch of the largest size resolves.
+MOST_SLICES = 16_000
 
 
 def fifo_realized_gains(trades: DataFrame, slices: int | None = None) -> DataFrame:
@@ -113,15 +116,21 @@ def _average_cost_per_day(blocks: DataFrame) -> DataFrame:
 def _sliced(trades: DataFrame, slices: int | None) -> DataFrame:
     """The complete trades, each with the ``slice`` of the entry numbers that it falls in.
 
-    By default the number of slices follows the square root of the ledger's length, so that both
-    the trades of a block and the blocks of a ticker stay few.
+    Slices hold about equally many trades, however unevenly the numbers are spaced. By default there
+    are more of them with the square root of the ledger's length, so that both the trades of a block
+    and the blocks of a ticker stay few. No result depends on where they are cut.
     """
-    first, last, count = trades.agg(F.min("transac_id"), F.max("transac_id"), F.count("*")).first()
-    slices = slices or math.isqrt(count) // 16 + 1
-    width = (last - first) / slices + 1 if count else 1.0
-    return trades.where(all_present(*REQUIRED_TRADE_COLUMNS)).select(
-        "transac_id", *REQUIRED_TRADE_COLUMNS, F.floor(F.col("transac_id") / width).alias("slice")
-    )
+    complete = trades.where(all_present(*REQUIRED_TRADE_COLUMNS))
+    complete = complete.select("transac_id", *REQUIRED_TRADE_COLUMNS)
+    count = trades.count()
+    slices = min(slices or math.isqrt(count) // 16, count, MOST_SLICES)
+    if slices < 2:
+        return complete.withColumn("slice", F.lit(0.0))
+    sketch = F.kll_sketch_agg_bigint("transac_id", max(200, 4 * slices))
+    ranks = F.lit([part / slices for part in range(1, slices)])
+    cuts = trades.agg(F.kll_sketch_get_quantile_bigint(sketch, ranks)).first()[0]
+    splits = sorted({-math.inf, *map(float, cuts), math.inf})
+    return Bucketizer(splits=splits, inputCol="transac_id", outputCol="slice").transform(complete)
 
 
 def _blocks(sliced: DataFrame) -> DataFrame:

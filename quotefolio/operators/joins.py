@@ -1,31 +1,76 @@
 """Joins that stay spread over the cluster when one key holds much of the data.
 
-Only a side that the calendar bounds is broadcast by force. Any other side is left to adaptive
-execution, which broadcasts it if it measures small and otherwise splits the hot partitions.
+A side is broadcast by force only where its size has a fixed bound. Any other side is left to
+Spark, which broadcasts it if it measures small.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotefolio.functions.logic import all_of
 
-SALTS = 256
+# A key is hot if it is among this many most frequent ones, holds more than one part in this many
+# of all rows, and has at least so many rows.
+MOST_HOT_KEYS = 100
+LEAST_HOT_ROWS = 10_000
 
+SALTS = 1024
 
-def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join raw ``rows`` to ``facts`` that were aggregated by the same keys.
 
-    Adaptive execution splits a hot key only if both sides come straight out of a shuffle, but an
-    aggregate would be joined where it lies. Joining on the keys' hash as well has the facts, the
-    shorter side, shuffled once more, which makes the split possible.
+def look_up(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, in which a key may repeat any number of times, to one row of ``facts`` per key.
+
+    The rows of hot keys are never shuffled: their few facts are broadcast to them. ``rows`` is
+    scanned once beforehand to find these keys, so it should be cheap to compute.
+    """
+    hot = hot_key_hashes(rows, keys)
+    # Adaptive execution splits lesser skew, but only if both sides come straight out of a shuffle.
+    # With the hash among the join keys, they do even if the facts were just grouped by the keys.
+    on = ["key_hash", *keys]
+    left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, facts))
+    is_hot = F.col("key_hash").isin(hot)
+    joined = left.where(~is_hot).join(right, on, how)
+    if hot:
+        joined = joined.union(left.where(is_hot).join(F.broadcast(right.where(is_hot)), on, how))
+    added = [name for name in joined.columns if name not in left.columns]
+    return joined.select(*rows.columns, *added)
+
+
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the hot keys, from a frequent-items sketch of fixed size."""
+    counters = 10 * MOST_HOT_KEYS
+    leaders, total = rows.agg(
+        F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MOST_HOT_KEYS), F.lit(counters)),
+        F.count("*"),
+    ).first()
+    return sorted(key for key, count in leaders if count >= max(LEAST_HOT_ROWS, total / MOST_HOT_KEYS))
+
+
+def with_group_total(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    **totals: tuple[Callable[[Column], Column], Column],
+) -> DataFrame:
+    """Add each ``name=(aggregate, value)`` over the rows that share a row's non-null keys.
+
+    A window would bring a whole group into one task. Here a group is aggregated in parts, cut by
+    the hash of ``spread_by``, and meets its total again part by part. The aggregate must be one
+    that can be applied to its own results: a sum, minimum or maximum.
     """
-    hashed = F.xxhash64(*keys)
-    joined = rows.withColumn("key_hash", hashed).join(
-        facts.withColumn("key_hash", hashed), ["key_hash", *keys], how
+    group = Window.partitionBy(*keys)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    parts = salted.groupBy(*keys, "salt").agg(
+        *[aggregate(value).alias(name) for name, (aggregate, value) in totals.items()]
     )
-    return joined.select(*rows.columns, *[name for name in facts.columns if name not in keys])
+    wholes = parts.withColumns(
+        {name: aggregate(F.col(name)).over(group) for name, (aggregate, _) in totals.items()}
+    )
+    return salted.join(wholes, [*keys, "salt"]).select(*rows.columns, *totals)
 
 
 def join_per_day(rows: DataFrame, days: DataFrame) -> DataFrame:
@@ -34,27 +79,15 @@ def join_per_day(rows: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``. Null equals null."""
+    """The rows whose key occurs in ``others``, for keys that hardly repeat. Null equals null."""
     return _filter_by_keys(rows, others, keys, "left_semi")
 
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``. Null equals null."""
+    """The rows whose key is not in ``others``, for keys that hardly repeat. Null equals null."""
     return _filter_by_keys(rows, others, keys, "left_anti")
 
 
-def with_group_size(rows: DataFrame, key: str, spread_by: str, name: str) -> DataFrame:
-    """Add the number of rows that share each row's non-null ``key``.
-
-    A group is counted in parts, cut by the hash of ``spread_by``, and meets its total again part
-    by part. So no task ever holds a whole group.
-    """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    sizes = salted.groupBy(key, "salt").count()
-    sizes = sizes.select(key, "salt", F.sum("count").over(Window.partitionBy(key)).alias(name))
-    return salted.join(sizes, [key, "salt"]).drop("salt")
-
-
 def repeat_for_each(rows: DataFrame, others: DataFrame) -> DataFrame:
     """Each row once for every row of ``others``, for reports that have a line per combination.
 

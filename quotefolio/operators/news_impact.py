@@ -97,7 +97,7 @@ def news_sessions(mentions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -
         .select("ticker", "slot", F.max("start").over(so_far(in_order)).alias("first_time"))
     )
     return (
-        slotted.join(slots, ["ticker", "slot"])
+        look_up(slotted, slots, ["ticker", "slot"])
         .groupBy("ticker", "first_time")
         .agg(F.max("published").alias("last_time"), F.count_distinct("id").alias("stories"))
     )
@@ -130,7 +130,7 @@ def trades_after_news(
     probed_slots = scratch.write_and_read(probes.select("ticker", "slot").distinct(), "slots")
     ticks = (
         bookings.withColumn("slot", time_slot("booked_at", seconds))
-        .join(probed_slots, ["ticker", "slot"], "left_semi")
+        .transform(look_up, probed_slots, ["ticker", "slot"], "left_semi")
         .groupBy("ticker", "slot", "booked_at")
         .agg(F.count("*").alias("trades"), F.sum("quantity").alias("quantity"))
         .withColumn("time", F.col("booked_at"))
@@ -153,8 +153,8 @@ def trades_after_news(
             F.min("part.booked_at").alias("first_booked"),
         )
     )
-    events = mentions.select("id", "ticker", published).distinct()
-    return look_up(events, following, ["ticker", "published"])
+    events = mentions.select("id", "ticker", published)
+    return look_up(events, following, ["ticker", "published"]).distinct()
 
 
 def _traded(frame: WindowSpec) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotefolio.functions.times import parse_iso
 from quotefolio.functions.windows import before
 from quotefolio.operators.columns import stack
-from quotefolio.operators.joins import without_keys
+from quotefolio.operators.joins import look_up, without_keys
 from quotefolio.operators.numbering import number_rows
 
 STORY_KEY = ["id", "ticker"]
@@ -42,7 +42,7 @@ def number_by_fetch(stories: DataFrame) -> DataFrame:
         .select("run_at", "first_index", newest_earlier.alias("newest_earlier"))
     )
     return (
-        numbered.join(fetches, "run_at")
+        look_up(numbered, fetches, ["run_at"])
         .withColumn("index", F.col("index") - F.col("first_index"))
         .drop("first_index")
     )

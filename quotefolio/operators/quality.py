@@ -11,7 +11,7 @@ from quotefolio.functions.money import is_finite, is_valid_price, or_zero
 from quotefolio.functions.tickers import plain_ticker
 from quotefolio.functions.times import day_of, is_weekend, plus_seconds, time_slot
 from quotefolio.operators.columns import stack
-from quotefolio.operators.joins import look_up, without_keys
+from quotefolio.operators.joins import look_up
 from quotefolio.operators.requests import is_listed_as
 from quotefolio.schemas import PRICE_COLUMNS, REQUIRED_TRADE_COLUMNS
 
@@ -91,7 +91,7 @@ def ledger_findings(trades: DataFrame, assets: DataFrame) -> DataFrame:
         "backdated": F.datediff(day_of("booked_at"), "transac_date") > BACKDATED_AFTER_DAYS,
     }
     listed = assets.select(F.col("stock").alias("ticker")).distinct()
-    unknown = without_keys(trades.where(F.col("ticker").isNotNull()), listed, ["ticker"])
+    unknown = look_up(trades.where(F.col("ticker").isNotNull()), listed, ["ticker"], "left_anti")
     findings = [
         trades.withColumn("rule", F.explode(names_of_true(rules))),
         unknown.withColumn("rule", F.lit("unknown_ticker")),
@@ -124,7 +124,7 @@ def double_entries(trades: DataFrame, seconds: int = DOUBLE_ENTRY_SECONDS) -> Da
     )
     suspects = scratch.write_and_read(slots.where("follows OR entries > 1"), "double-entries")
     return (
-        slotted.join(suspects, [*key, "slot"])
+        look_up(slotted, suspects, [*key, "slot"])
         .where(F.col("follows") | (entry != F.col("first")))
         .select(*trades.columns)
     )

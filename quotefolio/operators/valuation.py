@@ -17,6 +17,7 @@ from quotefolio.functions.windows import by_ticker, so_far
 from quotefolio.operators.closes import daily_closes, last_quote_day, latest_closes
 from quotefolio.operators.columns import stack
 from quotefolio.operators.companies import main_records
+from quotefolio.operators.joins import look_up
 from quotefolio.operators.positions import TOTALS, daily_trade_totals, open_positions
 
 # The prices of a bar at which a position is valued, in the order of the result's columns.
@@ -28,7 +29,7 @@ UNKNOWN_SECTOR = "unknown"
 def positions_with_bars(positions: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each bar together with the position held in its ticker on its day."""
     bars = quotes.select("ticker", day_of("date").alias("dt"), *VALUED_PRICES)
-    return positions.join(bars, ["dt", "ticker"])
+    return look_up(bars, positions, ["dt", "ticker"]).select(*positions.columns, *VALUED_PRICES)
 
 
 def portfolio_returns(

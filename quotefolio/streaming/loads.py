@@ -60,7 +60,8 @@ def stream_quote_refresh(
         if since is None:
             return
         months, reopened = months_from(since - window), in_window(since - window)
-        refreshed = after_refreshes(quotes.read(months, start), last_tries(kept_answers.read()))
+        original = quotes.read(months, start).where(reopened)
+        refreshed = after_refreshes(original, last_tries(kept_answers.read()))
         quotes.rewrite(
             lambda stored: stack([stored.where(is_not_true(reopened)), refreshed.where(reopened)]),
             months,

@@ -126,10 +126,12 @@ def stream_trades_after_news(
 
         def nearby(table: Table, time_column: str, until: datetime) -> DataFrame:
             in_range = F.col(time_column).between(moment(first - reach), moment(until))
-            return with_keys(table.read(months_from(first - reach)).where(in_range), tickers, ["ticker"])
+            rows = table.read(months_from(first - reach)).where(in_range)
+            return look_up(rows, tickers, ["ticker"], "left_semi")
 
         stories = nearby(mentions, "published", last)
-        results.upsert(trades_after_news(stories, nearby(bookings, "booked_at", last + reach)), MENTION)
+        following = nearby(bookings, "booked_at", last + reach)
+        results.upsert(trades_after_news(stories, following), MENTION)
 
     both = stack([dated_stories(news).select(MENTION), bookings_of(trades)])
     return start_stream(both, warehouse, TRADES_AFTER_NEWS, apply_batch, every)

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotefolio.operators.components import connected_components
-from quotefolio.operators.joins import with_group_size, without_keys
+from quotefolio.operators.joins import hot_key_hashes, look_up, with_group_total, without_keys
 from quotefolio.operators.numbering import number_rows
 from quotefolio.operators.recurrence import linear_recurrence
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 
 
 def test_numbers_run_on_across_partitions(spark, spark_settings):
@@ -53,8 +53,19 @@ def test_components_equal_merging_sets(spark, shape):
 
 def test_group_sizes_are_whole_although_counted_in_parts(spark):
     rows = spark.range(1000).withColumn("key", F.least("id", F.lit(2)))
-    sizes = with_group_size(rows, "key", "id", "size").groupBy("key", "size").count()
-    assert_rows(sizes, [(0, 1, 1), (1, 1, 1), (2, 998, 998)])
+    sizes = with_group_total(rows, ["key"], "id", size=(F.sum, F.lit(1)))
+    assert_rows(sizes.groupBy("key", "size").count(), [(0, 1, 1), (1, 1, 1), (2, 998, 998)])
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_looking_up_hot_keys_equals_a_plain_join(spark, how):
+    number = F.col("id")
+    key = F.when(number % 4 == 0, number).when(number % 4 < 3, number % 4)
+    rows = spark.range(60_000).withColumn("key", key)
+    facts = spark.range(2, 200, 2).select(number.alias("key"), (-number).alias("fact"))
+    assert len(hot_key_hashes(rows, ["key"])) == 3
+    found = look_up(rows, facts, ["key"], how)
+    assert_rows(found, rows_of(rows.join(facts, "key", how).select(found.columns)))
 
 
 def test_null_is_a_key_like_any_other(spark):
