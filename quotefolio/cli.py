@@ -21,6 +21,7 @@ from quotefolio.jobs import (
     news,
     quarantine,
     quotes,
+    upkeep,
     validation,
 )
 from quotefolio.plans.catalog import all_plans
@@ -32,19 +33,7 @@ from quotefolio.streaming import loads as load_streams
 from quotefolio.streaming import news as news_streams
 from quotefolio.streaming import portfolio as portfolio_streams
 
-
-def adopt_table(warehouse: Warehouse, table_name: str, folder: str) -> None:
-    """Start a table from existing Parquet data, which is read in place and never changed."""
-    warehouse.table(table_name).adopt(folder)
-
-
-def list_superseded(warehouse: Warehouse, table_name: str, keep: int = 1) -> str:
-    """List the folders that a table's latest versions no longer use, for a retention job."""
-    return "\n".join(warehouse.table(table_name).superseded_folders(keep))
-
-
 JOBS = (
-    adopt_table,
     assets.refresh_assets,
     assets.archive_asset_lists,
     assets.update_asset_history,
@@ -70,7 +59,9 @@ JOBS = (
     validation.validate_ledger,
     backup.take_snapshot,
     backup.restore_table,
-    list_superseded,
+    upkeep.adopt_table,
+    upkeep.compact_table,
+    upkeep.list_superseded,
 )
 STREAMS = (
     load_streams.stream_quote_refresh,

@@ -29,6 +29,11 @@ def exact_price(price: Column) -> Column:
     return price.try_cast(_PRICE)
 
 
+def price_gap(paid: Column, quoted: Column) -> Column:
+    """A trade's price less a quoted one, in few enough digits to multiply by a quantity exactly."""
+    return (paid - exact_price(quoted)).try_cast(DecimalType(19, 6))
+
+
 def whole_shares(quantity: Column) -> Column:
     """A quantity rounded half away from zero. A plain cast would cut the fraction off."""
     return F.round(quantity).cast("bigint")

@@ -16,7 +16,8 @@ from quotefolio import schemas
 from quotefolio.functions.money import or_zero
 from quotefolio.operators.columns import stack
 from quotefolio.session import side_by_side
-from quotefolio.sources.manifests import Files, Manifests
+from quotefolio.sources.files import Files
+from quotefolio.sources.manifests import Manifests
 from quotefolio.sources.warehouse import PRODUCTION, STAGING, Warehouse, area_of
 
 
@@ -80,7 +81,7 @@ def fingerprint(rows: DataFrame) -> str:
 
 
 def _manifests(spark: SparkSession, folder: str) -> Manifests:
-    return Manifests(Files(spark), f"{folder}/snapshots")
+    return Manifests(Files(spark.sparkContext), f"{folder}/snapshots")
 
 
 def _copy(rows: DataFrame, folder: str, path: str) -> dict:

@@ -1,9 +1,12 @@
 """From the landed responses to the models in one go, resuming wherever the last run stopped."""
 
+import functools
+import itertools
 import logging
+from collections import defaultdict
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quotefolio import schemas
@@ -16,6 +19,7 @@ from quotefolio.jobs.quotes import refresh_quote_window
 from quotefolio.operators.columns import stack
 from quotefolio.operators.joins import without_keys
 from quotefolio.operators.responses import ASSETS, HISTORY, INFO, NEWS
+from quotefolio.session import side_by_side
 from quotefolio.sources.warehouse import Warehouse
 
 FINISHED_FETCHES = "finished_fetches"
@@ -33,26 +37,28 @@ log = logging.getLogger(__name__)
 def run_all_jobs(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Load every pending fetch in time order, rebuild the models, and return the tables' sizes.
 
-    A fetch is recorded once it is loaded. If the run stops in between, the load is repeated, which
-    changes nothing.
+    The other feeds depend on the asset list but not on each other, so between two asset lists they
+    are loaded side by side. A fetch is recorded once it is loaded. If the run stops in between, the
+    load is repeated, which changes nothing.
     """
-    finished = warehouse.table(FINISHED_FETCHES)
-    for run_at, feed in pending_fetches(warehouse, responses):
-        log.info("Loading the %s fetched at %s", feed, run_at)
-        LOADS[feed](warehouse, responses, run_at)
-        record = [moment(run_at).alias("run_at"), F.lit(feed).alias("feed")]
-        finished.append(warehouse.spark.range(1, numPartitions=1).select(record))
+    pending = pending_fetches(warehouse, responses)
+    for _, fetches in itertools.groupby(pending, key=lambda fetch: fetch.feed == ASSETS.name):
+        times = defaultdict(list)
+        for fetch in fetches:
+            times[fetch.feed].append(fetch.run_at)
+        feeds = [functools.partial(_load_feed, warehouse, responses, *due) for due in times.items()]
+        side_by_side(warehouse.spark, *feeds)
     models.build_models(warehouse)
     return table_sizes(warehouse)
 
 
-def pending_fetches(warehouse: Warehouse, responses: DataFrame) -> list[tuple[datetime, str]]:
-    """The time and feed of each fetch not loaded yet. There is one for every scheduled run."""
+def pending_fetches(warehouse: Warehouse, responses: DataFrame) -> list[Row]:
+    """``run_at`` and ``feed`` of each fetch not loaded yet: one row per scheduled run, in order."""
     fetches = responses.where(F.col("feed").isin(*LOADS)).select("run_at", "feed").distinct()
     finished = warehouse.table(FINISHED_FETCHES)
     if finished.exists():
         fetches = without_keys(fetches, finished.read(), fetches.columns)
-    return sorted(map(tuple, fetches.collect()))
+    return sorted(fetches.collect())
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:
@@ -66,3 +72,12 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
         )
         for name in (*loaded, models.POSITIONS, models.RETURNS, models.OWNED)
     )
+
+
+def _load_feed(warehouse: Warehouse, responses: DataFrame, feed: str, times: list[datetime]) -> None:
+    one_row = warehouse.spark.range(1, numPartitions=1)
+    for run_at in times:
+        log.info("Loading the %s fetched at %s", feed, run_at)
+        LOADS[feed](warehouse, responses, run_at)
+        record = one_row.select(moment(run_at).alias("run_at"), F.lit(feed).alias("feed"))
+        warehouse.table(FINISHED_FETCHES).append(record)

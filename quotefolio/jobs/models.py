@@ -45,9 +45,9 @@ def store_positions(warehouse: Warehouse, positions: DataFrame, until: date | No
     return warehouse.table(POSITIONS).replace(positions, _covering(until))
 
 
-def build_returns(warehouse: Warehouse) -> DataFrame:
-    """Rebuild the returns table from the stored positions."""
-    returns = portfolio_returns(warehouse.read(POSITIONS), warehouse.read(schemas.QUOTES))
+def build_returns(warehouse: Warehouse, positions: DataFrame) -> DataFrame:
+    """Rebuild the returns table from the given positions and the stored quotes."""
+    returns = portfolio_returns(positions, warehouse.read(schemas.QUOTES))
     return warehouse.table(RETURNS).replace(returns)
 
 
@@ -63,12 +63,11 @@ def build_models(warehouse: Warehouse) -> DataFrame:
     A model that fails to build fails the job, and what depends on it is not built. A failed data
     test is stored and logged, but stops nothing.
     """
-
-    def build_portfolio() -> None:
-        build_positions(warehouse)
-        build_returns(warehouse)
-
-    side_by_side(warehouse.spark, build_portfolio, lambda: build_owned(warehouse))
+    side_by_side(
+        warehouse.spark,
+        lambda: build_returns(warehouse, build_positions(warehouse)),
+        lambda: build_owned(warehouse),
+    )
     tests = check_models({name: warehouse.read(name) for name in NOT_NULL_COLUMNS})
     for test in warehouse.table(MODEL_TESTS).replace(tests).collect():
         log.log(logging.INFO if test.passed else logging.WARNING, "Not-null test: %s", test.asDict())

@@ -52,13 +52,18 @@ def stage_news(warehouse: Warehouse, fetch: DataFrame) -> DataFrame:
     return warehouse.table(schemas.STAGED_NEWS).replace(conform(stories, schemas.NEWS_SCHEMA))
 
 
+def newest_story(news: DataFrame) -> datetime | None:
+    """The high-water mark of these rows; None if none is dated."""
+    return high_water_mark(news).first()["mark"]
+
+
 def promote_staged_news(warehouse: Warehouse) -> NewsLoad:
     """Append the staged stories that are later than all stored ones, then empty staging.
 
     The append moves the mark past every story that it added, so a repeat adds nothing.
     """
     news, staging = warehouse.table(schemas.NEWS), warehouse.table(schemas.STAGED_NEWS)
-    mark = high_water_mark(news.read_last_partition()).first()["mark"]
+    mark = newest_story(news.read_last_partition())
     added = news.append(staging.read().where(is_after(moment(mark))))
     staging.truncate()
     appended, newest = with_published(added).agg(F.count("*"), F.max("published")).first()

@@ -15,9 +15,19 @@ from pyspark.sql import functions as F
 
 from quotefolio import scratch
 from quotefolio.functions.logic import all_present
-from quotefolio.functions.money import SHARES, TRADE_SHARES, add, or_zero, ratio, subtract
+from quotefolio.functions.money import (
+    MONEY,
+    SHARES,
+    TRADE_SHARES,
+    add,
+    or_zero,
+    price_gap,
+    ratio,
+    subtract,
+)
 from quotefolio.functions.times import month_of
-from quotefolio.functions.windows import before, by_ticker, so_far
+from quotefolio.functions.windows import before, by_ticker, so_far, throughout
+from quotefolio.operators.closes import latest_closes
 from quotefolio.operators.columns import stack
 from quotefolio.operators.recurrence import linear_recurrence
 from quotefolio.schemas import REQUIRED_TRADE_COLUMNS
@@ -34,7 +44,7 @@ def fifo_realized_gains(trades: DataFrame, slices: int | None = None) -> DataFra
     Shares leave in the order they came, so the first n shares sold are the first n bought. The
     cost of a month's sales is thus the growth of the cost of that many first shares.
     """
-    sliced = _sliced(trades, slices)
+    sliced = sliced_trades(trades, slices)
     blocks = scratch.checkpoint(_blocks(sliced))
     sales = blocks.where(F.col("offered") > 0).withColumn("month", month_of("transac_date"))
     months = (
@@ -61,6 +71,37 @@ def fifo_realized_gains(trades: DataFrame, slices: int | None = None) -> DataFra
     )
 
 
+def open_lots(trades: DataFrame, quotes: DataFrame, slices: int | None = None) -> DataFrame:
+    """The purchases that selling the oldest shares first has not used up.
+
+    Each has its remaining ``shares``, their ``cost``, and the ``gain`` that selling them at the
+    latest close would realize; null without a close.
+    """
+    sliced, quantity, shares = sliced_trades(trades, slices), F.col("quantity"), F.col("shares")
+    all_sold = F.sum("sold").over(throughout(by_ticker(*BLOCK_ORDER)))
+    open_blocks = (
+        _blocks(sliced)
+        .select(*BLOCK, "bought", (all_sold - F.col("bought_before")).alias("taken"))
+        .where((F.col("bought") > 0) & (F.col("bought") > F.col("taken")))
+        .join(latest_closes(quotes).select("ticker", F.col("price").alias("close")), "ticker", "left")
+    )
+    bought = F.sum(quantity).over(so_far(Window.partitionBy(*BLOCK).orderBy("transac_id")))
+    return (
+        sliced.where(quantity > 0)
+        .join(open_blocks, BLOCK)
+        .withColumn("shares", _clamp(bought - F.col("taken"), quantity))
+        .where(shares > 0)
+        .select(
+            "ticker",
+            "transac_id",
+            "transac_date",
+            shares,
+            (shares * F.col("price")).cast(MONEY).alias("cost"),
+            (shares * -price_gap(F.col("price"), F.col("close"))).alias("gain"),
+        )
+    )
+
+
 def moving_average_cost(trades: DataFrame, slices: int | None = None) -> DataFrame:
     """Per ticker and trade date: the shares held, their average cost, and the day's sales.
 
@@ -68,7 +109,7 @@ def moving_average_cost(trades: DataFrame, slices: int | None = None) -> DataFra
     cost. What is left of a cost at the end of a block is that cost times the shares of the
     holding that the later sales left. These are multiplied as sums of logarithms.
     """
-    sliced = _sliced(trades, slices)
+    sliced = sliced_trades(trades, slices)
     quantity, held, removed = F.col("quantity"), F.col("held_before"), F.col("removed")
     log_left = (
         F.when(removed == 0, 0.0)
@@ -113,7 +154,7 @@ def _average_cost_per_day(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _sliced(trades: DataFrame, slices: int | None) -> DataFrame:
+def sliced_trades(trades: DataFrame, slices: int | None = None) -> DataFrame:
     """The complete trades, each with the ``slice`` of the entry numbers that it falls in.
 
     Slices hold about equally many trades, however unevenly the numbers are spaced. By default there

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotefolio import scratch
 from quotefolio.functions.logic import all_present
 from quotefolio.functions.money import SHARES, or_zero
 from quotefolio.functions.tickers import news_ticker, plain_ticker
@@ -127,7 +126,7 @@ def trades_after_news(
         .withColumn("time", ends)
         .withColumn("slot", time_slot("time", seconds))
     )
-    probed_slots = scratch.write_and_read(probes.select("ticker", "slot").distinct(), "slots")
+    probed_slots = probes.select("ticker", "slot").distinct()
     ticks = (
         bookings.withColumn("slot", time_slot("booked_at", seconds))
         .transform(look_up, probed_slots, ["ticker", "slot"], "left_semi")

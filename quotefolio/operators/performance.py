@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotefolio.functions.logic import all_present
-from quotefolio.functions.money import MONEY, SHARES, exact_price, market_value, or_zero, subtract
+from quotefolio.functions.money import MONEY, SHARES, market_value, or_zero, price_gap, subtract
 from quotefolio.functions.times import month_of
 from quotefolio.functions.windows import across_days, by_ticker, so_far, throughout
 from quotefolio.operators.closes import daily_closes, daily_returns, last_quote_day, latest_closes
@@ -134,11 +134,8 @@ def _break_even_growth(years: pa.Array, cash: pa.Array, final_value: pa.Array) -
 def trade_slippage(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """What trades cost against their day's close, per ticker, month and side. Positive is a cost."""
     quantity, price = F.col("quantity"), F.col("price")
-    closes = daily_closes(quotes).select(
-        "ticker", F.col("dt").alias("transac_date"), exact_price(F.col("close")).alias("close")
-    )
-    # With more than 19 digits in the price gap, the product would lose decimal places.
-    slippage = quantity * (price - F.col("close")).try_cast("decimal(19,6)")
+    closes = daily_closes(quotes).withColumnRenamed("dt", "transac_date")
+    slippage = quantity * price_gap(price, F.col("close"))
     return (
         look_up(trades.where((quantity != 0) & (price > 0)), closes, ["ticker", "transac_date"])
         .groupBy(

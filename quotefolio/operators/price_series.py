@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotefolio.functions.logic import all_of
+from quotefolio.functions.logic import all_of, is_not_true
 from quotefolio.functions.money import is_valid_price, or_zero
-from quotefolio.functions.times import day_of, weekdays_between
+from quotefolio.functions.times import weekdays_between
 from quotefolio.functions.windows import across_days, before, by_ticker, so_far, throughout
 from quotefolio.operators.closes import closes_with_returns, daily_closes, latest_bar_per_day
 from quotefolio.operators.joins import join_per_day
@@ -15,6 +15,12 @@ from quotefolio.schemas import PRICE_COLUMNS
 ROLLING_CLOSES = 20
 HIGH_DAYS = 365
 
+# A price level is the median of this many closes, and a jump changes the price by this factor.
+LEVEL_CLOSES = 5
+JUMP_FACTOR = 1.6
+# How far ordinary moves around a split may carry the price from where the split alone puts it.
+SPLIT_TOLERANCE = 1.2
+
 
 def resample_bars(quotes: DataFrame, periods: tuple[str, ...] = ("week", "month")) -> DataFrame:
     """Bars for longer periods, from one complete bar per ticker and day. Weeks start on Monday."""
@@ -103,32 +109,35 @@ def max_drawdown(quotes: DataFrame) -> DataFrame:
     )
 
 
-def price_jumps(quotes: DataFrame, factor: float = 1.6, neighbours: int = 5) -> DataFrame:
+def price_jumps(quotes: DataFrame) -> DataFrame:
     """Closes far from both the previous close and the level before them.
 
     The ``kind`` is 'shift' if the new level holds, as after an unadjusted split, 'spike' if the
     price comes back, as after a bad tick, and 'unknown' at the end of the history.
     """
-    in_order, distances = by_ticker("dt"), range(1, neighbours + 1)
-    close, level_before, level_after = map(F.col, ("close", "level_before", "level_after"))
+    return _with_jump_kind(daily_closes(quotes)).where(F.col("kind").isNotNull())
+
 
-    def far_apart(left: Column, right: Column) -> Column:
-        return F.greatest(left / right, right / left) > factor
+def split_adjusted_closes(quotes: DataFrame) -> DataFrame:
+    """The daily closes without spikes, each also ``adjusted`` to the size of today's shares.
 
-    kind = F.when(level_after.isNull(), "unknown").when(far_apart(level_after, level_before), "shift")
+    A shift counts as a split if the close reaches the new level at once and the two levels differ
+    by about a whole factor. Any other shift is taken for a real move and stays.
+    """
+    before_jump, after_jump = F.col("level_before"), F.col("level_after")
+    whole_factor = F.round(_spread(before_jump, after_jump))
+    is_split = (
+        (F.col("kind") == "shift")
+        & (_spread(F.col("close"), after_jump) <= SPLIT_TOLERANCE)
+        & (_spread(_spread(before_jump, after_jump), whole_factor) <= SPLIT_TOLERANCE)
+    )
+    split = F.when(is_split, F.pow(whole_factor, F.signum(after_jump - before_jump)))
+    later_splits = F.product(split).over(before(by_ticker(F.desc("dt"))))
     return (
-        daily_closes(quotes)
-        .withColumns(
-            {
-                "earlier": F.array(*[F.lag(close, n).over(in_order) for n in distances]),
-                "later": F.array(*[F.lead(close, n).over(in_order) for n in distances]),
-            }
-        )
-        .where(far_apart(close, F.col("earlier")[0]))
-        .withColumns({"level_before": _median("earlier"), "level_after": _median("later")})
-        .where(far_apart(close, level_before))
-        .withColumn("kind", kind.otherwise("spike"))
-        .drop("earlier", "later")
+        _with_jump_kind(daily_closes(quotes))
+        .where(is_not_true(F.col("kind") == "spike"))
+        .select("ticker", "dt", "close", F.coalesce(later_splits, F.lit(1.0)).alias("factor"))
+        .withColumn("adjusted", F.col("close") * F.col("factor"))
     )
 
 
@@ -138,30 +147,55 @@ def quote_gaps(quotes: DataFrame) -> DataFrame:
     ``missing_market_days`` counts only days on which some ticker was quoted, so it is 0 for a
     holiday.
     """
-    quoted = quotes.where(F.col("date").isNotNull() & is_valid_price(F.col("close"))).select(
-        "ticker", day_of("date").alias("dt")
-    )
+    quoted = daily_closes(quotes).drop("close")
     market_days = quoted.select("dt").distinct()
     market_days = market_days.withColumn("market_day", F.row_number().over(across_days("dt")))
-    in_order = by_ticker("dt")
-    previous_day = F.lag("dt").over(in_order)
-    skipped = F.col("market_day") - F.lag("market_day").over(in_order) - 1
+    previous = F.lag(F.struct("dt", "market_day")).over(by_ticker("dt"))
+    skipped = F.col("market_day") - F.col("previous.market_day") - 1
     return (
-        quoted.distinct()
-        .transform(join_per_day, market_days)
+        join_per_day(quoted, market_days)
+        .withColumn("previous", previous)
         .select(
             "ticker",
-            previous_day.alias("last_before"),
+            F.col("previous.dt").alias("last_before"),
             F.col("dt").alias("first_after"),
-            skipped.cast("bigint").alias("skipped"),
+            weekdays_between(F.col("previous.dt"), F.col("dt")).alias("missing_weekdays"),
+            skipped.cast("bigint").alias("missing_market_days"),
         )
-        .withColumn("missing_weekdays", weekdays_between(F.col("last_before"), F.col("first_after")))
-        .withColumn("missing_market_days", F.col("skipped"))
         .where(F.col("missing_weekdays") > 0)
-        .drop("skipped")
     )
 
 
+def _with_jump_kind(closes: DataFrame) -> DataFrame:
+    """Add the ``kind`` of each jump and the levels around it. They are null for other closes."""
+    in_order, distances = by_ticker("dt"), range(1, LEVEL_CLOSES + 1)
+    close, before_jump, after_jump = map(F.col, ("close", "level_before", "level_after"))
+    leaves_previous = _spread(close, F.col("earlier")[0]) > JUMP_FACTOR
+    kind = (
+        F.when(after_jump.isNull(), "unknown")
+        .when(_spread(after_jump, before_jump) > JUMP_FACTOR, "shift")
+        .otherwise("spike")
+    )
+    return (
+        closes.select(
+            "*",
+            F.array(*[F.lag(close, n).over(in_order) for n in distances]).alias("earlier"),
+            F.array(*[F.lead(close, n).over(in_order) for n in distances]).alias("later"),
+        )
+        .select(
+            *closes.columns,
+            F.when(leaves_previous, _median("earlier")).alias("level_before"),
+            F.when(leaves_previous, _median("later")).alias("level_after"),
+        )
+        .withColumn("kind", F.when(_spread(close, before_jump) > JUMP_FACTOR, kind))
+    )
+
+
+def _spread(left: Column, right: Column) -> Column:
+    """The larger of two positive numbers divided by the smaller; null if either is."""
+    return F.greatest(left / right, right / left)
+
+
 def _median(values: str) -> Column:
     """The median of a short array, skipping nulls; null if nothing is left."""
     ordered = F.sort_array(F.array_compact(values))

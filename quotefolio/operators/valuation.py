@@ -139,6 +139,22 @@ def current_holdings(trades: DataFrame, quotes: DataFrame, companies: DataFrame)
     )
 
 
+def rebalancing_orders(trades: DataFrame, quotes: DataFrame, weights: DataFrame) -> DataFrame:
+    """The whole shares to buy, or to sell if negative, that bring each ticker to its ``weight``.
+
+    The value held in these tickers is spread among them anew at the latest closes. Targets are
+    rounded down, so the orders never need fresh cash. Other holdings stay as they are.
+    """
+    held, price = F.col("held"), F.col("price")
+    priced = scratch.checkpoint(
+        weights.join(latest_closes(quotes), "ticker")
+        .join(open_positions(trades, last_quote_day(quotes)), "ticker", "left")
+        .select("ticker", "weight", price, or_zero("total_quantity").alias("held"))
+    )
+    target = F.floor(F.col("weight") * priced.agg(F.sum(held * price)).scalar() / price)
+    return priced.withColumns({"target": target, "order_quantity": target - held})
+
+
 def sector_exposure_monthly(trades: DataFrame, quotes: DataFrame, companies: DataFrame) -> DataFrame:
     """The value held in each sector at every month's end and on the day of the latest quote."""
     is_report_day = (F.col("dt") == F.last_day("dt")) | (F.col("dt") == last_quote_day(quotes))

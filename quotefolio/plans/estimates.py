@@ -12,7 +12,7 @@ from quotefolio.learning import (
     sectors,
     topics,
 )
-from quotefolio.operators import sketches
+from quotefolio.operators import sketches, valuation
 from quotefolio.schemas import COMPANIES, NEWS, QUOTES, TRADES
 from quotefolio.sources.folder import InputFolder
 
@@ -53,6 +53,13 @@ def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_parity.risk_parity_weights(*tables)
 
 
+def rebalancing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that turn today's holdings into the risk-parity portfolio."""
+    trades, quotes = InputFolder(spark, data_dir).read_all(TRADES, QUOTES)
+    weights = risk_parity.risk_parity_weights(trades, quotes)
+    return valuation.rebalancing_orders(trades, quotes, weights)
+
+
 def forecast_daily_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of the daily trading range for the last 60 days, learned from those before."""
     return range_forecast.forecast_daily_range(InputFolder(spark, data_dir).read(QUOTES))

@@ -12,6 +12,11 @@ def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_series.resample_bars(InputFolder(spark, data_dir).read(QUOTES))
 
 
+def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily closes with bad ticks removed and splits undone."""
+    return price_series.split_adjusted_closes(InputFolder(spark, data_dir).read(QUOTES))
+
+
 def rolling_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's daily return, 20-day mean and volatility, and 52-week high."""
     return price_series.rolling_price_stats(InputFolder(spark, data_dir).read(QUOTES))

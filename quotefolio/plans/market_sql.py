@@ -1,6 +1,7 @@
 """The market plans stated in DuckDB SQL."""
 
 from quotefolio.plans.common_sql import CLOSES, COMPANIES, MENTIONS, PLAIN_TICKER, POSITIONS
+from quotefolio.plans.quality_sql import PRICE_JUMPS
 
 RESAMPLE_BARS = """
 WITH kept AS (
@@ -17,6 +18,21 @@ SELECT ticker, period, CAST(date_trunc(period, date) AS DATE) AS period_start,
 FROM (SELECT *, unnest(['week', 'month']) AS period FROM kept) GROUP BY ALL
 """
 
+SPLIT_ADJUSTED_CLOSES = f"""
+WITH {CLOSES},
+jumps AS (SELECT *, ln(level_after / level_before) AS log_move FROM ({PRICE_JUMPS})),
+splits AS (
+    SELECT ticker, dt AS split_day, round(exp(abs(log_move))) ** sign(log_move) AS split
+    FROM jumps
+    WHERE kind = 'shift' AND abs(ln(close / level_after)) <= ln(1.2)
+      AND abs(log_move - ln(split)) <= ln(1.2)
+)
+SELECT closes.*, coalesce(product(split), 1) AS factor, close * factor AS adjusted
+FROM closes ANTI JOIN (FROM jumps WHERE kind = 'spike') USING (ticker, dt)
+LEFT JOIN splits ON splits.ticker = closes.ticker AND split_day > dt
+GROUP BY closes.ticker, dt, close
+"""
+
 ROLLING_PRICE_STATS = f"""
 WITH {CLOSES}
 SELECT ticker, dt, close, day_return,

@@ -17,8 +17,8 @@ def daily_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rebuilt table of every position's value and profit or loss at each bar."""
     warehouse = InputFolder(spark, data_dir).working_copy(TRADES, QUOTES)
-    models.build_positions(warehouse)
-    return models.build_returns(warehouse)
+    held = positions.daily_positions(warehouse.read(TRADES), last_quote_day(warehouse.read(QUOTES)))
+    return models.build_returns(warehouse, held)
 
 
 def stocks_owned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +101,12 @@ def fifo_realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost_basis.fifo_realized_gains(InputFolder(spark, data_dir).read(TRADES))
 
 
+def open_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases that are not sold yet, with their unrealized gain."""
+    tables = InputFolder(spark, data_dir).read_all(TRADES, QUOTES)
+    return cost_basis.open_lots(*tables)
+
+
 def moving_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average purchase cost of the shares held, and the cost of those sold."""
     return cost_basis.moving_average_cost(InputFolder(spark, data_dir).read(TRADES))

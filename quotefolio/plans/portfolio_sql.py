@@ -235,6 +235,19 @@ SELECT ticker, month, sold, unmatched, proceeds, coalesce(lots_cost, 0) AS cost,
 FROM months LEFT JOIN costs USING (ticker, month)
 """
 
+OPEN_LOTS = f"""
+WITH {_HELD_PER_TRADE}, {CLOSES},
+lots AS (
+    SELECT *, least(quantity, bought - sum(removed) OVER (PARTITION BY ticker)) AS remaining
+    FROM trades
+)
+SELECT ticker, transac_id, transac_date, CAST(remaining AS DECIMAL(18, 6)) AS shares,
+       CAST(remaining AS DECIMAL(20, 6)) * lots.price AS cost,
+       CAST(remaining AS DECIMAL(20, 6))
+           * (CAST(CAST(latest.price AS VARCHAR) AS DECIMAL(18, 6)) - lots.price) AS gain
+FROM lots LEFT JOIN latest USING (ticker) WHERE remaining > 0
+"""
+
 MOVING_AVERAGE_COST = f"""
 WITH RECURSIVE {_HELD_PER_TRADE},
 days AS MATERIALIZED (

@@ -5,16 +5,14 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
+from quotefolio.sources.files import Files
 
-@functools.cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    """A folder of this process, which Python removes when the process ends."""
-    return tempfile.TemporaryDirectory(prefix="quotefolio-", ignore_cleanup_errors=True)
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,19 +23,25 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    return _local_folder().name
+    return Path(tempfile.gettempdir()).as_uri()
+
+
+@functools.cache
+def _run_folder(context: SparkContext, parent: str) -> str:
+    """This application's own folder within the shared one. It lasts as long as the application."""
+    return Files(context).temporary_folder(parent)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, for data that is not needed after this application."""
+    return f"{_run_folder(spark.sparkContext, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and continue from the copy in the shared folder."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+        context.setCheckpointDir(new_folder(rows.sparkSession, "checkpoints"))
     return rows.checkpoint()
 
 

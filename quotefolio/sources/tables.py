@@ -6,6 +6,7 @@ make up the table. Readers see a change wholly or not at all, and no file is eve
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -17,12 +18,14 @@ from quotefolio import scratch
 from quotefolio.functions.logic import is_not_true
 from quotefolio.operators.columns import conform, merged_schema
 from quotefolio.operators.joins import without_keys
-from quotefolio.sources.manifests import Files, Manifests
+from quotefolio.sources.files import Files
+from quotefolio.sources.manifests import ConcurrentChangeError, Manifests
 
 PartitionFilter = Callable[[int], bool]
 Tags = Mapping[str, int | str]
 
 _PARTITION = "part"
+_PINNED = "pinned_version"
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,7 @@ class Version:
 
 
 class Table:
-    """A table at ``path``, for one writer at a time.
+    """A table at ``path``. Appends may overlap; any other change needs the table to itself.
 
     ``partition_by`` is an integer expression with few values, such as a month. It lets a change
     read and write only the partitions it concerns. ``schema`` is what the table reads as until it
@@ -64,7 +67,7 @@ class Table:
         self.path = path.rstrip("/")
         self._partition_by = partition_by
         self._first_schema = schema
-        self._files = Files(spark)
+        self._files = Files(spark.sparkContext)
         self._manifests = Manifests(self._files, f"{self.path}/versions")
 
     def version(self, number: int | None = None) -> Version:
@@ -89,11 +92,11 @@ class Table:
         """
         return self._read(self.version(version), partitions)
 
-    def read_last_partition(self) -> DataFrame:
+    def read_last_partition(self, version: int | None = None) -> DataFrame:
         """The rows of the highest partition, and perhaps others."""
-        version = self.version()
-        last = max((part for part in version.folders.values() if part is not None), default=None)
-        return self._read(version, lambda partition: partition == last)
+        state = self.version(version)
+        last = max((part for part in state.folders.values() if part is not None), default=None)
+        return self._read(state, lambda partition: partition == last)
 
     def partitions_of(self, rows: DataFrame) -> PartitionFilter | None:
         """A filter for the partitions that ``rows`` belong to, or None if it would spare nothing."""
@@ -179,11 +182,32 @@ class Table:
                 self.partitions_of(rows),
             )
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have scattered over several folders."""
+        folders_per_partition = Counter(self.version().folders.values())
+
+        def in_large_files(stored: DataFrame) -> DataFrame:
+            if self._partition_by is None:
+                return stored.hint("rebalance")
+            return stored.withColumn(_PARTITION, self._partition_by).hint("rebalance", _PARTITION)
+
+        self.rewrite(in_large_files, lambda partition: folders_per_partition[partition] > 1)
+
+    def pin(self) -> int:
+        """Mark the current version as needed for good, unless one is marked. Returns its number."""
+        base = self.version()
+        if _PINNED not in base.tags:
+            self._publish(base, base.schema, base.folders, {_PINNED: base.number})
+        return base.tags.get(_PINNED, base.number)
+
     def superseded_folders(self, keep: int = 1) -> list[str]:
-        """The table's own folders that the last ``keep`` versions do not use, for a retention job."""
-        folders = [self.version(n).folders.keys() for n in range(1, self._manifests.latest() + 1)]
-        unused = set().union(*folders[:-keep]).difference(*folders[-keep:])
-        return sorted(self._located(folder) for folder in unused if _is_own(folder))
+        """The table's own folders that neither the last ``keep`` versions nor a pinned one use."""
+        current = self.version()
+        needed, older = set(), set()
+        for number in range(1, current.number + 1):
+            is_needed = number > current.number - max(keep, 1) or number == current.tags.get(_PINNED)
+            (needed if is_needed else older).update(self.version(number).folders)
+        return sorted(self._located(folder) for folder in older - needed if _is_own(folder))
 
     def _read(self, version: Version, partitions: PartitionFilter | None = None) -> DataFrame:
         if version.schema is None:
@@ -197,8 +221,14 @@ class Table:
         self, base: Version, schema: StructType, rows: DataFrame, tags: Tags | None
     ) -> DataFrame:
         folders = self._write(conform(rows, schema))
-        self._publish(base, schema, {**base.folders, **folders}, tags)
-        return self._read(Version(schema=schema, folders=folders))
+        while True:
+            try:
+                self._publish(base, schema, {**base.folders, **folders}, tags)
+                return self._read(Version(schema=schema, folders=folders))
+            except ConcurrentChangeError:
+                base = self.version()
+                if base.schema != schema.toNullable():
+                    raise
 
     def _write(self, rows: DataFrame) -> dict[str, int | None]:
         """Write to a new folder, and return it or its partitions' folders."""

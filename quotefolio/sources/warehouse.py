@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from quotefolio import schemas
 from quotefolio.functions.times import parse_iso
-from quotefolio.sources.manifests import Files
+from quotefolio.sources.files import Files
 from quotefolio.sources.tables import PartitionFilter, Table
 
 STAGING = "stg"
@@ -57,7 +57,7 @@ class Warehouse:
 
     def table_names(self) -> list[str]:
         """The names of all tables that have been written."""
-        found = Files(self.spark).names(f"{self.root}/{{{STAGING},{PRODUCTION}}}/*")
+        found = Files(self.spark.sparkContext).names(f"{self.root}/{{{STAGING},{PRODUCTION}}}/*")
         return [name for name in found if self.table(name).exists()]
 
     def stream_checkpoint(self, name: str) -> str:

@@ -17,11 +17,12 @@ from pyspark.sql.types import StructType
 
 from quotefolio import schemas
 from quotefolio.functions.logic import is_not_true
-from quotefolio.functions.times import moment, parse_iso
+from quotefolio.functions.times import moment
+from quotefolio.jobs.news import newest_story
 from quotefolio.jobs.quarantine import load_and_set_aside
 from quotefolio.operators.columns import stack
 from quotefolio.operators.feeds import good_histories, good_news, stories_of
-from quotefolio.operators.news_merging import appended_by_fetches, high_water_mark, is_after
+from quotefolio.operators.news_merging import appended_by_fetches, is_after
 from quotefolio.operators.quote_merging import (
     REFRESH_WINDOW,
     after_refreshes,
@@ -30,7 +31,7 @@ from quotefolio.operators.quote_merging import (
 )
 from quotefolio.operators.requests import answers_for_listed_stocks
 from quotefolio.operators.responses import HISTORY, NEWS, last_tries, of_feed
-from quotefolio.sources.tables import Table, Tags
+from quotefolio.sources.tables import Table
 from quotefolio.sources.warehouse import Warehouse, monthly, months_from
 from quotefolio.streaming.batches import start_stream
 
@@ -38,9 +39,6 @@ QUOTE_ANSWERS = "stg_quote_answers"
 NEWS_ANSWERS = "stg_news_answers"
 APPENDED_NEWS = "appended_news"
 
-_STARTING_VERSION = "starting_version"
-_STARTING_MARK = "starting_mark"
-
 
 def stream_quote_refresh(
     warehouse: Warehouse,
@@ -51,12 +49,12 @@ def stream_quote_refresh(
     """Keep the stored quotes current. A fetch replaces the window of each ticker it has bars for."""
     quotes = warehouse.table(schemas.QUOTES)
     kept_answers = warehouse.table(QUOTE_ANSWERS, monthly("run_at"))
-    start = kept_answers.version().tags.get(_STARTING_VERSION, quotes.version().number)
+    start = quotes.pin()
 
     def load(batch: DataFrame) -> None:
         good = only_window_bars(good_histories(batch), window)
         answers = answers_for_listed_stocks(good, warehouse.read(schemas.ASSETS), HISTORY)
-        since = _keep(kept_answers, answers, {_STARTING_VERSION: start})
+        since = _keep(kept_answers, answers)
         if since is None:
             return
         months, reopened = months_from(since - window), in_window(since - window)
@@ -77,16 +75,15 @@ def stream_news_append(
     news = warehouse.table(schemas.NEWS)
     kept_answers = warehouse.table(NEWS_ANSWERS, monthly("run_at"))
     appended = appended_news(warehouse)
-    start = kept_answers.version().tags.get(_STARTING_MARK) or str(_newest_story(news))
+    original = news.read_last_partition(news.pin())
 
     def load(batch: DataFrame) -> None:
         answers = answers_for_listed_stocks(good_news(batch), warehouse.read(schemas.ASSETS), NEWS)
-        since = _keep(kept_answers, answers, {_STARTING_MARK: start})
+        since = _keep(kept_answers, answers)
         if since is None:
             return
         months, reopened = months_from(since), F.col("run_at") >= moment(since)
-        settled_mark = high_water_mark(appended.read().where(~reopened))
-        mark = settled_mark.select(F.greatest("mark", parse_iso(F.lit(start)))).first()[0]
+        mark = newest_story(stack([original, appended.read().where(~reopened)]))
         stories = stories_of(last_tries(kept_answers.read(months).where(reopened)))
         added = appended_by_fetches(stories, moment(mark))
         appended.rewrite(lambda stored: stack([stored.where(~reopened), added]), months)
@@ -114,18 +111,14 @@ def _start_load(
     return start_stream(responses, warehouse, name, apply_batch, every)
 
 
-def _keep(kept_answers: Table, answers: DataFrame, tags: Tags) -> datetime | None:
+def _keep(kept_answers: Table, answers: DataFrame) -> datetime | None:
     """Store a batch's answers and return their earliest fetch. Storing them twice does no harm."""
-    return kept_answers.append(answers, tags).agg(F.min("run_at")).first()[0]
-
-
-def _newest_story(news: Table) -> datetime | None:
-    return high_water_mark(news.read_last_partition()).first()["mark"]
+    return kept_answers.append(answers).agg(F.min("run_at")).first()[0]
 
 
 def _replace_after(news: Table, mark: datetime | None, stories: DataFrame) -> None:
     """Make ``stories`` the table's only rows later than ``mark``."""
-    if _newest_story(news) == mark:
+    if newest_story(news.read_last_partition()) == mark:
         news.append(stories)
     else:
         news.rewrite(

@@ -1,5 +1,7 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -26,8 +28,8 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(found) == len(expected)
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
-    """The frame has the columns, types and rows that the statement gives on the folder's tables."""
+def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> list[tuple]:
+    """The frame has the columns, types and rows that the statement gives, which are returned."""
     with duckdb.connect() as database:
         for name in TABLE_SCHEMAS:
             path = Path(folder, f"{name}.parquet")
@@ -36,7 +38,16 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
         result = database.execute(statement)
         types = [(name, str(sql_type).lower()) for name, sql_type, *_ in result.description]
         assert frame.dtypes == [(name, SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in types]
-        assert_rows(frame, result.fetchall())
+        expected = result.fetchall()
+    assert_rows(frame, expected)
+    return expected
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
 
 
 def _same(found: object, expected: object) -> bool:

@@ -7,8 +7,8 @@ from fractions import Fraction
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quotefolio.operators.cost_basis import fifo_realized_gains, moving_average_cost
-from quotefolio.schemas import REQUIRED_TRADE_COLUMNS, TRADES
+from quotefolio.operators.cost_basis import fifo_realized_gains, moving_average_cost, open_lots
+from quotefolio.schemas import QUOTES, REQUIRED_TRADE_COLUMNS, TRADES
 from tests.building import day, frame, ledger
 from tests.comparing import assert_rows
 
@@ -70,9 +70,14 @@ def walk_averages(trades):
 @settings(max_examples=10, deadline=None, derandomize=True)
 @given(LEDGERS, SLICES)
 def test_fifo_equals_a_queue_of_lots(spark, trades, slices):
-    _, months = walk_lots(trades)
+    lots, months = walk_lots(trades)
     expected = [(*key, *sums, sums[2] - sums[3]) for key, sums in months.items()]
     assert_rows(fifo_realized_gains(frame(spark, TRADES, trades), slices), expected)
+    left = open_lots(frame(spark, TRADES, trades), frame(spark, QUOTES, []), slices)
+    assert_rows(
+        left.select("ticker", "transac_date", "shares", "cost"),
+        [(t, bought, n, n * price) for t, queue in lots.items() for n, price, bought in queue],
+    )
 
 
 @settings(max_examples=10, deadline=None, derandomize=True)

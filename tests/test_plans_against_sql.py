@@ -1,12 +1,13 @@
 """Every plan that SQL can state gives the same columns, types and rows as its statement."""
 
 import importlib
+import re
 
 import pytest
 
 from quotefolio.plans import estimates, load_steps, loads
 from quotefolio.plans.catalog import all_plans
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, physical_plan, rows_of
 
 ESTIMATES = [plan for plan in all_plans().values() if plan.__module__ == estimates.__name__]
 WITHOUT_SQL = [*ESTIMATES, loads.run_all_jobs, load_steps.flat_companies]
@@ -18,7 +19,10 @@ WITH_SQL = [plan for plan in all_plans().values() if plan not in WITHOUT_SQL]
 def test_plan_equals_its_statement(spark, request, tables, plan):
     folder = request.getfixturevalue(tables)
     statement = getattr(importlib.import_module(f"{plan.__module__}_sql"), plan.__name__.upper())
-    assert_matches_sql(plan(spark, folder), statement, folder)
+    result = plan(spark, folder)
+    rows = assert_matches_sql(result, statement, folder)
+    assert rows or tables == "empty_folder"
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
 @pytest.mark.parametrize("plan", ESTIMATES)

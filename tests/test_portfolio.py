@@ -103,6 +103,12 @@ def test_trading_does_not_count_as_return(trades, quotes):
     )
 
 
+def test_rebalancing_spends_no_more_than_is_held(spark, trades, quotes):
+    weights = spark.createDataFrame([("AAA", 0.25), ("BBB", 0.75)], "ticker string, weight double")
+    orders = valuation.rebalancing_orders(trades, quotes, weights).drop("weight")
+    assert_rows(orders, [("AAA", 8, 10, 3, -7), ("BBB", 11, 3, 7, 4)])
+
+
 def test_gains_keep_all_twelve_places(spark):
     trades = frame(spark, TRADES, ledger(("AAA", "2025-01-02", "1.000001", "0.000001")))
     quotes = frame(spark, QUOTES, [bar("AAA", "2025-01-02", 2.0)])

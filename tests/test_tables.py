@@ -1,5 +1,6 @@
 """Tables change wholly or not at all, and only where they have to."""
 
+import functools
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotefolio import scratch
+from quotefolio.session import side_by_side
 from quotefolio.sources.manifests import ConcurrentChangeError
 from quotefolio.sources.tables import Table
 from tests.comparing import assert_rows
@@ -52,6 +54,23 @@ def test_the_slower_of_two_writers_is_refused(spark, table):
     assert_rows(table.read(), numbers(range(32)))
 
 
+def test_overlapping_appends_all_land_and_compact_into_one_folder_each(spark, table):
+    appends = [functools.partial(table.append, spark.range(n, n + 1)) for n in range(30, 36)]
+    side_by_side(spark, *appends)
+    table.compact()
+    assert_rows(table.read(), numbers(range(36)))
+    assert sorted(table.version().folders.values()) == [0, 1, 2, 3]
+    assert len(table.superseded_folders()) == len(appends)
+
+
+def test_a_pinned_version_is_never_offered_for_removal(table):
+    pinned = table.pin()
+    table.truncate()
+    assert table.pin() == pinned
+    assert table.superseded_folders() == []
+    assert_rows(table.read(version=pinned), numbers(range(30)))
+
+
 def test_truncate_keeps_the_schema(table):
     table.truncate()
     assert table.read().dtypes == [("id", "bigint")]
