@@ -92,7 +92,7 @@ OPTIONS = {
     "folder": {"help": "the folder with the files, or with the snapshots"},
     "table_name": {"metavar": "NAME", "help": "the table"},
     "keep": {"metavar": "COUNT", "type": int, "help": "how many versions stay readable"},
-    "database": {"metavar": "URL", "help": "a JDBC URL; pass @FILE to keep it off the command line"},
+    "database": {"metavar": "URL", "help": "a JDBC URL, or @FILE to read it from a file"},
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute' or so"},
 }
 INPUT_TABLES = {
@@ -119,7 +119,8 @@ def build_parser() -> argparse.ArgumentParser:
         for name, parameter in inspect.signature(function).parameters.items():
             if name in OPTIONS:
                 required = parameter.default is parameter.empty
-                command.add_argument(f"--{name.replace('_', '-')}", required=required, **OPTIONS[name])
+                flag = f"--{name.replace('_', '-')}"
+                command.add_argument(flag, required=required, **OPTIONS[name])
 
     command = commands.add_parser("report", help=report.__doc__, description=report.__doc__)
     command.set_defaults(function=report)

@@ -25,7 +25,7 @@ def is_valid_price(price: Column) -> Column:
 
 
 def exact_price(price: Column) -> Column:
-    """A quoted price as a decimal with six places; null if it is NaN, infinite or absurdly large."""
+    """A quoted price as a decimal with six places; null if it is NaN or too large for that."""
     return price.try_cast(_PRICE)
 
 

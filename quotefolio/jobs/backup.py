@@ -92,7 +92,8 @@ def _copy(rows: DataFrame, folder: str, path: str) -> dict:
 
 
 def _read_copy(spark: SparkSession, folder: str, copy: dict) -> DataFrame:
-    return spark.read.schema(StructType.fromJson(copy["schema"])).parquet(f"{folder}/{copy['path']}")
+    schema = StructType.fromJson(copy["schema"])
+    return spark.read.schema(schema).parquet(f"{folder}/{copy['path']}")
 
 
 def _checked_copy(spark: SparkSession, folder: str, copy: dict) -> DataFrame:

@@ -74,7 +74,9 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _load_feed(warehouse: Warehouse, responses: DataFrame, feed: str, times: list[datetime]) -> None:
+def _load_feed(
+    warehouse: Warehouse, responses: DataFrame, feed: str, times: list[datetime]
+) -> None:
     one_row = warehouse.spark.range(1, numPartitions=1)
     for run_at in times:
         log.info("Loading the %s fetched at %s", feed, run_at)

@@ -70,7 +70,8 @@ def build_models(warehouse: Warehouse) -> DataFrame:
     )
     tests = check_models({name: warehouse.read(name) for name in NOT_NULL_COLUMNS})
     for test in warehouse.table(MODEL_TESTS).replace(tests).collect():
-        log.log(logging.INFO if test.passed else logging.WARNING, "Not-null test: %s", test.asDict())
+        level = logging.INFO if test.passed else logging.WARNING
+        log.log(level, "Not-null test: %s", test.asDict())
     return stack(
         warehouse.read(name).agg(
             F.lit(name).alias("model"),

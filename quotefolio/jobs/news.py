@@ -38,7 +38,9 @@ class NewsLoad:
     newest_after: datetime | None
 
 
-def append_new_news(warehouse: Warehouse, responses: DataFrame, run_at: datetime | None) -> NewsLoad:
+def append_new_news(
+    warehouse: Warehouse, responses: DataFrame, run_at: datetime | None
+) -> NewsLoad:
     """Stage the listed stocks' stories of the fetch at ``run_at``, then promote them."""
     fetch = of_fetch(responses, NEWS, run_at)
     load_and_set_aside(warehouse, fetch, lambda: stage_news(warehouse, fetch))

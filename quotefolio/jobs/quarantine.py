@@ -19,7 +19,7 @@ T = TypeVar("T")
 
 
 def set_aside(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Add the failed ones among ``responses`` to the quarantine, each once, with body and reason."""
+    """Add each failed response to the quarantine once, with its body and the reason."""
     warehouse.table(FAILED_RESPONSES).append_missing(failed_responses(responses), ["response_id"])
 
 
@@ -30,7 +30,7 @@ def load_and_set_aside(warehouse: Warehouse, responses: DataFrame, load: Callabl
 
 
 def write_retry_list(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """Store the requests that failed or were never answered. Returns the outcome of all requests."""
+    """Store the requests that failed or were never answered. Returns every request's outcome."""
     outcomes = scratch.checkpoint(request_outcomes(responses, warehouse.read(schemas.ASSETS)))
     warehouse.table(RETRY_REQUESTS).replace(outcomes.where(F.col("status") != "ok"))
     return outcomes

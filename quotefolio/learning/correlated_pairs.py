@@ -78,10 +78,11 @@ def _candidates(tickers: DataFrame, separated: float) -> DataFrame:
         ),
     )
     members = tickers.select("ticker", "signature", F.posexplode("buckets"))
+    partners = members.toDF("ticker_b", "signature_b", "band", "bucket")
     # Size estimates overlook the explosion by band, so a broadcast is ruled out.
     return (
         members.toDF("ticker_a", "signature_a", "band", "bucket")
-        .join(members.toDF("ticker_b", "signature_b", "band", "bucket").hint("merge"), ["band", "bucket"])
+        .join(partners.hint("merge"), ["band", "bucket"])
         .where((F.col("ticker_a") < F.col("ticker_b")) & (differing <= most_differing))
         .select("ticker_a", "ticker_b")
         .distinct()

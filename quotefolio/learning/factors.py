@@ -91,5 +91,6 @@ def _with_spare_factor(loadings: DataFrame, place: int) -> DataFrame:
     is_chosen = (F.col("ticker") == chosen.ticker).cast("double")
     left_over = (is_chosen - dot(own, F.lit(chosen.loadings))) / (1 - chosen.described) ** 0.5
     sign = -1 if loadings.agg(F.sum(left_over)).first()[0] < 0 else 1
-    filled = F.transform(own, lambda value, at: F.when(at == place, sign * left_over).otherwise(value))
+    spare = sign * left_over
+    filled = F.transform(own, lambda value, at: F.when(at == place, spare).otherwise(value))
     return loadings.withColumn("loadings", filled)

@@ -20,7 +20,7 @@ LEAST_STORIES = 5
 
 
 def predict_news_direction(news: DataFrame, quotes: DataFrame, test_days: int = 21) -> DataFrame:
-    """For the stories of the last ``test_days``: if the price ``went_up``, and the model's ``score``.
+    """For the stories of the last ``test_days``: whether the price ``went_up``, and a ``score``.
 
     The model learns from the earlier stories. Most words say nothing about the price, so a lasso
     penalty drops those whose effect is within the noise for that number of stories.

@@ -47,7 +47,8 @@ def _examples(quotes: DataFrame) -> DataFrame:
         return F.try_divide(within, F.least(earlier, F.lit(horizon)))
 
     return (
-        latest_bar_per_day(quotes.where(is_valid_price(high) & (low > 0) & (low <= high)), "high", "low")
+        quotes.where(is_valid_price(high) & (low > 0) & (low <= high))
+        .transform(latest_bar_per_day, "high", "low")
         .select("ticker", "dt", (high / low - 1).alias("actual"))
         .withColumn("level", F.log(F.least("actual", F.lit(RANGE_CEILING)) + RANGE_FLOOR))
         .withColumns(

@@ -24,7 +24,8 @@ def risk_features(quotes: DataFrame) -> DataFrame:
         .agg(F.median(F.abs("day_return")).alias("typical_move"), F.count("*").alias("returns"))
         .where(F.col("returns") >= LEAST_RETURNS)
     )
-    volumes = quotes.where(F.col("volume") >= 0).groupBy("ticker").agg(F.avg("volume").alias("mean"))
+    counted = quotes.where(F.col("volume") >= 0)
+    volumes = counted.groupBy("ticker").agg(F.avg("volume").alias("mean"))
     return moves.join(volumes, "ticker", "left").select(
         "ticker", "typical_move", or_zero(F.log1p("mean")).alias("liquidity")
     )
@@ -52,10 +53,8 @@ def _centres(points: DataFrame, classes: int, starts: int) -> list[list[float]]:
     if len(few) <= classes:
         return [row.point for row in few]
     vectors = points.select(array_to_vector(F.col("point")).alias("features"), "tickers")
-    fits = [
-        functools.partial(KMeans(k=classes, seed=seed, maxIter=100, tol=0.01, weightCol="tickers").fit, vectors)
-        for seed in range(starts)
-    ]
+    settings = {"k": classes, "maxIter": 100, "tol": 0.01, "weightCol": "tickers"}
+    fits = [functools.partial(KMeans(seed=seed, **settings).fit, vectors) for seed in range(starts)]
     best = min(
         side_by_side(points.sparkSession, *fits),
         key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost),

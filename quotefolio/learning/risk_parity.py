@@ -20,8 +20,10 @@ from quotefolio.learning.return_matrix import MOST_CELLS, ReturnMatrix, unit_row
 from quotefolio.operators.positions import traded_tickers
 
 MOST_PASSES = 500
-# Below this predicted improvement, one last step reaches the limit of double precision.
+# Below this predicted improvement per ticker, one last step reaches the limit of double precision.
 TOLERANCE = 1e-14
+# The last steps improve the function by less than its sum over the tickers is rounded.
+ROUNDING_NOISE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,8 @@ def risk_parity_weights(
 
     def weigh(block: np.ndarray) -> dict[str, np.ndarray]:
         volatility = block.std(axis=1, ddof=1)
-        return {"volatility": volatility, "weight": _risk(unit_rows(block) @ portfolio) / volatility}
+        risk = _risk(unit_rows(block) @ portfolio)
+        return {"volatility": volatility, "weight": risk / volatility}
 
     weights = scratch.checkpoint(matrix.map_blocks(weigh, columns))
     return weights.withColumn("weight", F.col("weight") / weights.agg(F.sum("weight")).scalar())
@@ -72,7 +75,8 @@ def _portfolio_series(matrix: ReturnMatrix, most_cells: int) -> np.ndarray:
         if best.improvement < TOLERANCE * matrix.tickers:
             return best.portfolio + best.step
         trial = _assess(matrix, basis, best.portfolio + length * best.step)
-        best, length = (trial, 1.0) if trial.misfit < best.misfit else (best, length / 2)
+        is_no_worse = trial.misfit <= best.misfit + ROUNDING_NOISE * matrix.tickers
+        best, length = (trial, 1.0) if is_no_worse else (best, length / 2)
     raise ArithmeticError(f"The weights did not settle within {MOST_PASSES} passes")
 
 

@@ -23,13 +23,12 @@ def fill_missing_sector(companies: DataFrame, hold_out_every: int = 5) -> DataFr
         "index", "ticker", "sector", words("longbusinesssummary").alias("words")
     )
     is_asked = F.col("sector").isNull() | (F.col("index") % hold_out_every == 0)
-    asked = described.where(is_asked)
-    with scratch.cached(described.where(~is_asked)) as training:
-        if training.isEmpty():
-            return asked.drop("words").withColumn("predicted", F.lit(None).cast("string"))
-        vectorizer = fit_vocabulary(training, LEAST_SUMMARIES, binary=True)
-        sectors = StringIndexer(inputCol="sector", outputCol="label").fit(training)
-        model = NaiveBayes(smoothing=0.5).fit(sectors.transform(vectorizer.transform(training)))
+    asked, training = described.where(is_asked), scratch.checkpoint(described.where(~is_asked))
+    if training.isEmpty():
+        return asked.drop("words").withColumn("predicted", F.lit(None).cast("string"))
+    vectorizer = fit_vocabulary(training, LEAST_SUMMARIES, binary=True)
+    sectors = StringIndexer(inputCol="sector", outputCol="label").fit(training)
+    model = NaiveBayes(smoothing=0.5).fit(sectors.transform(vectorizer.transform(training)))
     predicted = F.lit(list(sectors.labels))[F.col("prediction").cast("int")]
     return model.transform(vectorizer.transform(asked)).select(
         "index", "ticker", "sector", predicted.alias("predicted")

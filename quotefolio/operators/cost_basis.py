@@ -83,7 +83,7 @@ def open_lots(trades: DataFrame, quotes: DataFrame, slices: int | None = None) -
         _blocks(sliced)
         .select(*BLOCK, "bought", (all_sold - F.col("bought_before")).alias("taken"))
         .where((F.col("bought") > 0) & (F.col("bought") > F.col("taken")))
-        .join(latest_closes(quotes).select("ticker", F.col("price").alias("close")), "ticker", "left")
+        .join(latest_closes(quotes).withColumnRenamed("price", "close"), "ticker", "left")
     )
     bought = F.sum(quantity).over(so_far(Window.partitionBy(*BLOCK).orderBy("transac_id")))
     return (

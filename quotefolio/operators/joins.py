@@ -22,7 +22,7 @@ SALTS = 1024
 def look_up(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, in which a key may repeat any number of times, to one row of ``facts`` per key.
+    """Join ``rows``, in which a key may repeat without limit, to one row of ``facts`` per key.
 
     The rows of hot keys are never shuffled: their few facts are broadcast to them. ``rows`` is
     scanned once beforehand to find these keys, so it should be cheap to compute.
@@ -47,7 +47,8 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
         F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MOST_HOT_KEYS), F.lit(counters)),
         F.count("*"),
     ).first()
-    return sorted(key for key, count in leaders if count >= max(LEAST_HOT_ROWS, total / MOST_HOT_KEYS))
+    least = max(LEAST_HOT_ROWS, total / MOST_HOT_KEYS)
+    return sorted(key for key, count in leaders if count >= least)
 
 
 def with_group_total(

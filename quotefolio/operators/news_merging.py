@@ -1,7 +1,7 @@
 """The rules by which fetched stories enter the stored news.
 
 The daily load appends what is strictly later than the high-water mark, the latest publication time
-stored under any ticker. That is cheap, but loses late and tied stories; merging by story keeps them.
+stored under any ticker. That is cheap but loses late and tied stories, which merging keeps.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotefolio.functions.times import parse_iso
 from quotefolio.functions.windows import before
-from quotefolio.operators.columns import stack
+from quotefolio.operators.columns import conform
 from quotefolio.operators.joins import look_up, without_keys
 from quotefolio.operators.numbering import number_rows
 
@@ -33,7 +33,7 @@ def is_after(mark: Column) -> Column:
 
 
 def number_by_fetch(stories: DataFrame) -> DataFrame:
-    """Add each story's ``index`` in its own fetch, and the ``newest_earlier`` time of any before."""
+    """Add each story's ``index`` in its fetch, and the ``newest_earlier`` time of those before."""
     numbered = number_rows(stories, "run_at", "ticker", "place")
     newest_earlier = F.max("newest").over(before(Window.orderBy("run_at")))
     fetches = (
@@ -110,7 +110,8 @@ def merge_by_story(stored: DataFrame, staged: DataFrame) -> DataFrame:
     edit = F.struct(parse_iso("pubdate").alias("published"), "is_stored", "title", *others)
     action = F.when(F.col("winner.is_stored"), "kept").when(F.col("was_stored"), "updated")
     return (
-        stack([stored.withColumn("is_stored", F.lit(True)), staged.withColumn("is_stored", F.lit(False))])
+        stored.withColumn("is_stored", F.lit(True))
+        .unionByName(conform(staged, stored.schema).withColumn("is_stored", F.lit(False)))
         .where(F.col("id").isNotNull())
         .groupBy(*STORY_KEY)
         .agg(F.max(edit).alias("winner"), F.max("is_stored").alias("was_stored"))

@@ -54,7 +54,7 @@ def monthly_gain_attribution(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def time_weighted_return(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The portfolio's growth per day with the shares held fixed, compounded and against its peak."""
+    """The portfolio's daily growth with its shares held fixed, compounded and against its peak."""
     in_order, to_date = by_ticker("dt"), so_far(across_days("dt"))
     shares = F.col("shares")
     peak = F.greatest(F.lit(1.0), F.max("cumulative").over(to_date))
@@ -132,7 +132,7 @@ def _break_even_growth(years: pa.Array, cash: pa.Array, final_value: pa.Array) -
 
 
 def trade_slippage(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    """What trades cost against their day's close, per ticker, month and side. Positive is a cost."""
+    """What trades cost against their day's close, per ticker, month and side."""
     quantity, price = F.col("quantity"), F.col("price")
     closes = daily_closes(quotes).withColumnRenamed("dt", "transac_date")
     slippage = quantity * price_gap(price, F.col("close"))
@@ -156,7 +156,7 @@ def trade_slippage(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 def value_at_risk(
     trades: DataFrame, quotes: DataFrame, confidences: Sequence[int] = (95, 99)
 ) -> DataFrame:
-    """One-day value at risk and expected shortfall, replaying every past day on today's holdings."""
+    """One-day value at risk and expected shortfall, replaying each past day on today's holdings."""
     holdings = open_positions(trades, last_quote_day(quotes))
     exposure = F.col("total_quantity") * F.col("latest_close")
     by_loss = across_days("loss")

@@ -46,7 +46,7 @@ def position_changes(
 
 def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The positions after the changes. Applying them twice gives the same."""
-    added = changes.where(F.col("action") != "deleted").select(*POSITION_KEY, *TOTALS, average_price())
+    added = changes.where(F.col("action") != "deleted").drop("action").select("*", average_price())
     return without_keys(stored, changes, POSITION_KEY).unionByName(added)
 
 

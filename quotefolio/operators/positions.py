@@ -21,7 +21,7 @@ TOTALS = ("total_position", "total_quantity")
 
 
 def daily_trade_totals(trades: DataFrame) -> DataFrame:
-    """Per ticker and trade date: the ``trades``, their net ``day_cash`` and whole ``day_quantity``."""
+    """Per ticker and date: the ``trades``, their net ``day_cash`` and whole ``day_quantity``."""
     return (
         trades.where(F.col("transac_date").isNotNull())
         .groupBy("ticker", "transac_date")
@@ -120,7 +120,7 @@ def traded_tickers(trades: DataFrame) -> DataFrame:
 
 
 def flag_owned(rows: DataFrame, trades: DataFrame) -> DataFrame:
-    """Add ``owned``: 1 if the row's ticker was ever traded, even if it has been sold since, else 0."""
+    """Add ``owned``: 1 if the row's ticker was ever traded, even if sold since, else 0."""
     traded = traded_tickers(trades).withColumn("ever_traded", F.lit(True))
     owned = F.when(F.col("ever_traded").isNotNull(), 1).otherwise(0)
     return look_up(rows, traded, ["ticker"], "left").withColumn("owned", owned).drop("ever_traded")

@@ -20,7 +20,7 @@ DOUBLE_ENTRY_SECONDS = 120
 
 
 def not_null_report(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column: the rows ``checked``, the ``failures`` among them, and if it ``passed``."""
+    """One row per column: the rows ``checked``, the ``failures``, and whether it ``passed``."""
     counts = rows.agg(
         F.count("*").alias("checked"),
         *[F.count_if(F.col(name).isNull()).alias(name) for name in columns],
@@ -133,7 +133,7 @@ def double_entries(trades: DataFrame, seconds: int = DOUBLE_ENTRY_SECONDS) -> Da
 def ticker_coverage(
     assets: DataFrame, companies: DataFrame, quotes: DataFrame, news: DataFrame, trades: DataFrame
 ) -> DataFrame:
-    """For every ticker in any of the five tables: its rows in each, and its last quote and trade."""
+    """For every ticker in any of the tables: its rows in each, and its last quote and trade."""
     sources = {
         "asset_rows": assets.select(F.col("stock").alias("ticker"), is_listed_as().alias("listed")),
         "info_rows": companies.select("ticker"),

@@ -82,7 +82,7 @@ def leaves(records: DataFrame) -> DataFrame:
 
 
 def with_plain_values(leaf_rows: DataFrame) -> DataFrame:
-    """Replace each leaf's ``value`` by a ``text_value`` or a ``number_value``, an array's length."""
+    """Turn each leaf's ``value`` into ``text_value`` or ``number_value``; arrays give a length."""
     kind, value = F.col("kind"), F.col("value")
     number = F.when(kind == "number", value_as(value, "double")).when(
         kind == "array", F.size(value_as(value, "array<variant>"))

@@ -49,7 +49,7 @@ def answers_for_listed_stocks(good: DataFrame, assets: DataFrame, feed: Feed) ->
 
 
 def request_outcomes(responses: DataFrame, assets: DataFrame) -> DataFrame:
-    """One row per fetch and listed stock: its ``tries``, and whether it is ok, failed or missing."""
+    """One row per fetch and listed stock: its ``tries``, and if it is ok, failed or missing."""
     per_ticker = responses.where(F.col("feed").isin(HISTORY.name, INFO.name, NEWS.name))
     fetches = per_ticker.select("feed", "run_at").distinct()
     asked = F.when(F.col("feed") == NEWS.name, news_ticker("ticker")).otherwise(F.col("ticker"))

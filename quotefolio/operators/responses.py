@@ -137,7 +137,7 @@ def good_responses(responses: DataFrame, feed: Feed, record_type: str = OPEN_REC
     body = F.col("body")
     records = F.coalesce(
         feed.records_in_body(body, record_type),
-        applied_to(parse_envelope(body), lambda whole: feed.records_in_envelope(whole, record_type)),
+        applied_to(parse_envelope(body), lambda it: feed.records_in_envelope(it, record_type)),
     )
     return (
         _with_parsed(of_feed(responses, feed), "records", records)

@@ -13,7 +13,7 @@ REGISTER_BITS = 14
 
 
 def trade_value_quantiles(trades: DataFrame, rank_error: float = 0.002) -> DataFrame:
-    """The median and tail of each ticker's trade values, right to within ``rank_error`` of ranks."""
+    """The median and tail of each ticker's trade values, to within ``rank_error`` of the ranks."""
     value = F.abs(F.col("quantity").cast("double") * F.col("price").cast("double"))
     quantiles = F.percentile_approx(value, list(QUANTILES.values()), round(1 / rank_error))
     return (

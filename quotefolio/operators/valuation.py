@@ -54,7 +54,7 @@ def timeline(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Every ticker's trade dates and daily closes in one sequence: an as-of join in one window.
 
     Each row has the totals so far, the last known ``price`` with its ``price_day``, whether the
-    ticker has ``traded`` yet, and the ``next_day`` with a row. ``close`` is set on the rows of daily
+    ticker has ``traded`` yet, and the ``next_day`` with a row. ``close`` is set on the rows of the
     closes, which follow the trades of their day.
     """
     totals = daily_trade_totals(trades.where(F.col("ticker").isNotNull()))
@@ -80,7 +80,8 @@ def _marked_days(trades: DataFrame, quotes: DataFrame, end: Column) -> DataFrame
     return (
         timeline(trades, quotes)
         .where((F.col("total_quantity") > 0) & (F.col("dt") <= end))
-        .select(each_day(F.col("dt"), last_day).alias("dt"), "ticker", *TOTALS, "price_day", "price")
+        .withColumn("dt", each_day(F.col("dt"), last_day))
+        .select("dt", "ticker", *TOTALS, "price_day", "price")
     )
 
 
@@ -100,7 +101,7 @@ def portfolio_calendar(trades: DataFrame, end: Column) -> DataFrame:
 
 
 def portfolio_daily_value(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The whole portfolio on every calendar day. The amounts cover the holdings that have a price."""
+    """The whole portfolio on every calendar day. The amounts cover the holdings with a price."""
     end = last_quote_day(quotes)
     priced = F.col("price").isNotNull()
     measures = {
@@ -155,7 +156,9 @@ def rebalancing_orders(trades: DataFrame, quotes: DataFrame, weights: DataFrame)
     return priced.withColumns({"target": target, "order_quantity": target - held})
 
 
-def sector_exposure_monthly(trades: DataFrame, quotes: DataFrame, companies: DataFrame) -> DataFrame:
+def sector_exposure_monthly(
+    trades: DataFrame, quotes: DataFrame, companies: DataFrame
+) -> DataFrame:
     """The value held in each sector at every month's end and on the day of the latest quote."""
     is_report_day = (F.col("dt") == F.last_day("dt")) | (F.col("dt") == last_quote_day(quotes))
     day_total = F.sum("market_value").over(Window.partitionBy("dt"))

@@ -13,7 +13,8 @@ def published(text: str) -> str:
 
 def worth(price: str, shares: str) -> str:
     """Whole shares at a price that is rounded to six places."""
-    return f"CAST(TRY_CAST(CAST({price} AS VARCHAR) AS DECIMAL(19, 6)) * {shares} AS DECIMAL(38, 12))"
+    exact = f"TRY_CAST(CAST({price} AS VARCHAR) AS DECIMAL(19, 6))"
+    return f"CAST({exact} * {shares} AS DECIMAL(38, 12))"
 
 
 PM = "CAST(total_position AS DOUBLE) / nullif(total_quantity, 0)"

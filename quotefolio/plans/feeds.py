@@ -55,7 +55,8 @@ def flatten_stock_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf of every fetched company record, by its path."""
     tables = InputFolder(spark, data_dir)
     leaves = companies.flatten_stock_info(tables.working_copy(), tables.read(RESPONSES))
-    return leaves.select("response_id", "place", "path", "ticker", "kind", "text_value", "number_value")
+    values = ["kind", "text_value", "number_value"]
+    return leaves.select("response_id", "place", "path", "ticker", *values)
 
 
 def union_asset_batches(spark: SparkSession, data_dir: str) -> DataFrame:

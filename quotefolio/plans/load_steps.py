@@ -101,7 +101,8 @@ def newly_staged_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest pending fetch of quotes as it is staged, stamped with its time."""
     tables = InputFolder(spark, data_dir)
     responses = tables.read(RESPONSES)
-    fetch = landed.of_fetch(responses, landed.HISTORY, landed.first_fetch(responses, landed.HISTORY))
+    run_at = landed.first_fetch(responses, landed.HISTORY)
+    fetch = landed.of_fetch(responses, landed.HISTORY, run_at)
     return quotes.stage_quotes(tables.working_copy(ASSETS, STAGED_QUOTES), fetch)
 
 
@@ -117,7 +118,7 @@ def story_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``index`` that each story gets in its fetch, with the response and place it came from."""
     responses, assets = InputFolder(spark, data_dir).read_all(RESPONSES, ASSETS)
     answers = requests.answers_for_listed_stocks(feeds.good_news(responses), assets, landed.NEWS)
-    stories = feeds.stories_of(answers).select("run_at", "ticker", "response_id", "place", "published")
+    stories = feeds.stories_of(answers).drop("title", "summary", "clickthroughurl_url")
     numbered = news_merging.number_by_fetch(stories)
     return numbered.select("run_at", "index", "ticker", "response_id", "place")
 
@@ -193,7 +194,8 @@ def news_with_all_fetched(spark: SparkSession, data_dir: str) -> DataFrame:
 def stories_everywhere(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched, staged and stored story in one list, with whatever locates it there."""
     responses, staged, stored = InputFolder(spark, data_dir).read_all(RESPONSES, STAGED_NEWS, NEWS)
-    places = {"fetched": feeds.stories_of(feeds.good_news(responses)), "staged": staged, "stored": stored}
+    fetched = feeds.stories_of(feeds.good_news(responses))
+    places = {"fetched": fetched, "staged": staged, "stored": stored}
     found = stack(rows.withColumn("found", F.lit(place)) for place, rows in places.items())
     return found.select("id", "ticker", "pubdate", "found", "response_id", "place", "index")
 

@@ -117,7 +117,7 @@ TABLE_SNAPSHOT = " UNION ALL ".join(
     SELECT if(starts_with('{name}', 'stg_'), 'stg', 'prod') AS area, '{name}' AS table_name,
            count(*) AS row_count,
            (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS distinct_rows,
-           {len(schema)} * count(*) - {" - ".join(f'count("{c}")' for c in schema.names)} AS null_cells
+           {" + ".join(f'count(*) - count("{column}")' for column in schema.names)} AS null_cells
     FROM {name}"""
     for name, schema in TABLE_SCHEMAS.items()
     if name != RESPONSE_TABLE

@@ -6,7 +6,8 @@ from quotefolio.plans.quality_sql import PRICE_JUMPS
 RESAMPLE_BARS = """
 WITH kept AS (
     FROM stock_quotes_history
-    WHERE date IS NOT NULL AND len([p FOR p IN [open, high, low, close] IF p > 0 AND isfinite(p)]) = 4
+    WHERE date IS NOT NULL
+      AND len([p FOR p IN [open, high, low, close] IF p > 0 AND isfinite(p)]) = 4
     QUALIFY row_number() OVER (
         PARTITION BY ticker, CAST(date AS DATE)
         ORDER BY loaded_at DESC, date DESC, close DESC, open DESC, high DESC, low DESC, volume DESC
@@ -39,7 +40,8 @@ SELECT ticker, dt, close, day_return,
        if(count(close) OVER recent = 20, avg(close) OVER recent, NULL) AS mean_20,
        if(count(day_return) OVER recent = 20, stddev_samp(day_return) OVER recent, NULL)
            AS volatility_20,
-       max(close) OVER (PARTITION BY ticker ORDER BY dt RANGE INTERVAL 364 DAY PRECEDING) AS high_52w
+       max(close) OVER (PARTITION BY ticker ORDER BY dt RANGE INTERVAL 364 DAY PRECEDING)
+           AS high_52w
 FROM steps WINDOW recent AS (PARTITION BY ticker ORDER BY dt ROWS 19 PRECEDING)
 """
 

@@ -53,7 +53,8 @@ def daily_trade_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_net_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price per share that each day's net trading implies; null if the day nets to nothing."""
     price = ratio(F.col("day_cash"), F.col("day_quantity"))
-    return daily_trade_totals(spark, data_dir).select("ticker", "transac_date", price.alias("price"))
+    days = daily_trade_totals(spark, data_dir)
+    return days.select("ticker", "transac_date", price.alias("price"))
 
 
 def rounded_trade_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,7 +158,8 @@ bisection AS (
     SELECT ticker, halvings + 1, if(side >= 0, middle, low), if(side <= 0, middle, high), low_sign
     FROM (
         SELECT bisection.*, (low + high) / 2 AS middle, low_sign * (
-            list_sum([f.cash * pow((low + high) / 2, f.years) FOR f IN flows]) - final_value) AS side
+            list_sum([f.cash * pow((low + high) / 2, f.years) FOR f IN flows]) - final_value
+        ) AS side
         FROM bisection JOIN tickers USING (ticker) WHERE halvings < 60
     )
 )
@@ -192,7 +193,8 @@ ranked AS (
     FROM losses
 )
 SELECT confidence, scenarios, min(loss) AS value_at_risk, avg(loss) AS expected_shortfall
-FROM ranked JOIN (VALUES (95), (99)) levels(confidence) ON place >= ceil(confidence * scenarios / 100)
+FROM ranked JOIN (VALUES (95), (99)) levels(confidence)
+  ON place >= ceil(confidence * scenarios / 100)
 GROUP BY ALL
 """
 

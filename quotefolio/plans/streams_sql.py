@@ -37,7 +37,8 @@ pauses AS (
     FROM mentions
 ),
 sessions AS (
-    SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY ticker ORDER BY published) AS session
+    SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY ticker ORDER BY published)
+                  AS session
     FROM pauses
 )
 SELECT ticker, min(published) AS first_time, max(published) AS last_time,

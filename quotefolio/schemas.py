@@ -1,4 +1,4 @@
-"""Names and columns of the tables that the jobs start from. Timestamps have no zone and mean UTC."""
+"""Names and columns of the tables that the jobs start from. Timestamps are zone-less UTC."""
 
 from pyspark.sql.types import (
     DataType,

@@ -1,10 +1,8 @@
 """Intermediate results, kept where they outlive any executor."""
 
-import contextlib
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
 from pathlib import Path
 
 from pyspark import SparkContext
@@ -51,12 +49,3 @@ def write_and_read(rows: DataFrame, label: str) -> DataFrame:
     folder = new_folder(spark, label)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-@contextlib.contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the length of a block. Lost parts are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

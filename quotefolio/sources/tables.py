@@ -99,13 +99,13 @@ class Table:
         return self._read(state, lambda partition: partition == last)
 
     def partitions_of(self, rows: DataFrame) -> PartitionFilter | None:
-        """A filter for the partitions that ``rows`` belong to, or None if it would spare nothing."""
+        """A filter for the partitions that ``rows`` belong to; None if it would spare nothing."""
         if self._partition_by is None or not self.exists():
             return None
         return set(rows.agg(F.collect_set(self._partition_by)).first()[0]).__contains__
 
     def adopt(self, parquet_path: str, schema: StructType | None = None) -> None:
-        """Make existing Parquet data the table's content without copying it. It is never changed."""
+        """Make existing Parquet data the table's content. It is neither copied nor ever changed."""
         schema = schema or self.spark.read.parquet(parquet_path).schema
         self._publish(self.version(), schema, {self._files.full_address(parquet_path): None})
 
@@ -146,7 +146,7 @@ class Table:
             self.replace(conform(self._read(base), schema).union(conform(rows, schema)), tags)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Append the rows whose key is not stored yet, so that appending them again adds nothing."""
+        """Append the rows whose key is not stored yet, so that a repeat adds nothing."""
         if self.exists():
             rows = without_keys(rows, self.read(), keys)
         return self.append(rows)
@@ -172,15 +172,15 @@ class Table:
         self.rewrite(lambda stored: stored.where(is_not_true(condition)), partitions)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store ``rows`` in place of those with the same keys, which must determine the partition."""
+        """Store ``rows`` in place of those with the same keys, which must fix the partition."""
         if not self.exists():
             self.replace(rows)
             return
-        with scratch.cached(rows):
-            self.rewrite(
-                lambda stored: without_keys(stored, rows, keys).unionByName(rows),
-                self.partitions_of(rows),
-            )
+        rows = scratch.checkpoint(rows)
+        self.rewrite(
+            lambda stored: without_keys(stored, rows, keys).unionByName(rows),
+            self.partitions_of(rows),
+        )
 
     def compact(self) -> None:
         """Rewrite the partitions that appends have scattered over several folders."""
@@ -205,7 +205,8 @@ class Table:
         current = self.version()
         needed, older = set(), set()
         for number in range(1, current.number + 1):
-            is_needed = number > current.number - max(keep, 1) or number == current.tags.get(_PINNED)
+            is_recent = number > current.number - max(keep, 1)
+            is_needed = is_recent or number == current.tags.get(_PINNED)
             (needed if is_needed else older).update(self.version(number).folders)
         return sorted(self._located(folder) for folder in older - needed if _is_own(folder))
 

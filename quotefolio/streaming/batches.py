@@ -18,7 +18,7 @@ def start_stream(
     apply_batch: Callable[[DataFrame, int], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start a stream that runs ``every`` so often, like '1 minute', or else until it has caught up."""
+    """Start a stream that runs ``every`` so often, like '1 minute', or until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.foreachBatch(apply_batch)
@@ -35,6 +35,13 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
         table.append(rows, tags={_LAST_BATCH: batch_id})
 
 
+def totals_per_key(
+    rows: DataFrame, keys: Sequence[str], combine: Mapping[str, Column]
+) -> DataFrame:
+    """One row per key, with a column for each named aggregate."""
+    return rows.groupBy(*keys).agg(*[total.alias(name) for name, total in combine.items()])
+
+
 def fold_in_once(
     table: Table,
     totals: DataFrame,
@@ -49,13 +56,14 @@ def fold_in_once(
     stored rows with the batch's keys.
     """
     tags = {_LAST_BATCH: batch_id}
-    merged = [aggregate.alias(name) for name, aggregate in combine.items()]
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return totals_per_key(stored.unionByName(totals), keys, combine)
+
     if not table.exists():
         table.replace(totals, tags)
     elif _is_new(table, batch_id):
-        table.rewrite(
-            lambda stored: stored.unionByName(totals).groupBy(*keys).agg(*merged), partitions, tags
-        )
+        table.rewrite(merged, partitions, tags)
 
 
 def _is_new(table: Table, batch_id: int) -> bool:

@@ -46,7 +46,7 @@ def stream_quote_refresh(
     every: str | None = None,
     window: timedelta = REFRESH_WINDOW,
 ) -> StreamingQuery:
-    """Keep the stored quotes current. A fetch replaces the window of each ticker it has bars for."""
+    """Keep the stored quotes current. A fetch replaces the window of each ticker with bars."""
     quotes = warehouse.table(schemas.QUOTES)
     kept_answers = warehouse.table(QUOTE_ANSWERS, monthly("run_at"))
     start = quotes.pin()

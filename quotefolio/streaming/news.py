@@ -23,7 +23,7 @@ from quotefolio.operators.news_impact import (
 from quotefolio.operators.news_merging import STORY_KEY
 from quotefolio.sources.tables import PartitionFilter, Table
 from quotefolio.sources.warehouse import Warehouse, monthly, months_from
-from quotefolio.streaming.batches import append_once, fold_in_once, start_stream
+from quotefolio.streaming.batches import append_once, fold_in_once, start_stream, totals_per_key
 
 SEEN_STORIES = "seen_stories"
 SESSION_MENTIONS = "news_session_mentions"
@@ -49,10 +49,9 @@ def stream_news_dedup(
     }
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy(*STORY_KEY).agg(*[value.alias(name) for name, value in combine.items()])
-        with scratch.cached(totals):
-            known = with_keys(seen.read(), totals, STORY_KEY) if seen.exists() else totals
-            fold_in_once(seen, totals, batch_id, STORY_KEY, combine, seen.partitions_of(known))
+        totals = scratch.checkpoint(totals_per_key(batch, STORY_KEY, combine))
+        known = with_keys(seen.read(), totals, STORY_KEY) if seen.exists() else totals
+        fold_in_once(seen, totals, batch_id, STORY_KEY, combine, seen.partitions_of(known))
 
     sightings = (
         stories_of(good_news(responses))
@@ -95,7 +94,8 @@ def stream_news_bursts(
         _replace_sessions(sessions, renewed, reopened, months)
         _replace_sessions(bursts, renewed.where(is_burst), reopened, months)
 
-    return start_stream(dated_stories(news).select(MENTION), warehouse, NEWS_BURSTS, apply_batch, every)
+    arriving = dated_stories(news).select(MENTION)
+    return start_stream(arriving, warehouse, NEWS_BURSTS, apply_batch, every)
 
 
 def stream_trades_after_news(
@@ -150,6 +150,7 @@ def _replace_sessions(
 ) -> None:
     def change(stored: DataFrame) -> DataFrame:
         settled = is_not_true(F.col("first_time") >= F.col("since"))
-        return stored.join(reopened, "ticker", "left").where(settled).drop("since").unionByName(renewed)
+        kept = stored.join(reopened, "ticker", "left").where(settled)
+        return kept.drop("since").unionByName(renewed)
 
     table.rewrite(change, months)

@@ -11,7 +11,7 @@ from quotefolio.operators.closes import latest_closes
 from quotefolio.operators.joins import with_keys
 from quotefolio.operators.positions import open_positions
 from quotefolio.sources.warehouse import Warehouse, monthly
-from quotefolio.streaming.batches import fold_in_once, start_stream
+from quotefolio.streaming.batches import fold_in_once, start_stream, totals_per_key
 
 TRADE_DAYS = "live_trade_days"
 LIVE_POSITIONS = "live_positions"
@@ -28,27 +28,29 @@ def stream_positions(
     unrounded totals of every date are kept, and a changed ticker is summed from them again.
     """
     days = warehouse.table(TRADE_DAYS, monthly("transac_date"))
+    live = warehouse.table(LIVE_POSITIONS)
     keys = ["ticker", "transac_date"]
+    sums = {name: F.sum(name) for name in ("trades", "cash", "shares")}
+    position = {
+        "trades": F.sum("trades"),
+        "last_trade": F.max("transac_date"),
+        "total_position": F.sum("cash"),
+        "total_quantity": F.sum(whole_shares(F.col("shares"))),
+    }
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy(*keys).agg(
-            F.count("*").alias("trades"),
-            F.sum(F.col("quantity") * F.col("price")).alias("cash"),
-            F.sum("quantity").cast(SHARES).alias("shares"),
-        )
-        with scratch.cached(totals):
-            sums = {name: F.sum(name) for name in ("trades", "cash", "shares")}
-            fold_in_once(days, totals, batch_id, keys, sums, days.partitions_of(totals))
-            changed = with_keys(days.read(), totals.select("ticker").distinct(), ["ticker"])
-            positions = changed.groupBy("ticker").agg(
-                F.sum("trades").alias("trades"),
-                F.max("transac_date").alias("last_trade"),
-                F.sum("cash").alias("total_position"),
-                F.sum(whole_shares(F.col("shares"))).alias("total_quantity"),
-            )
-            warehouse.table(LIVE_POSITIONS).upsert(positions.select("*", average_price()), ["ticker"])
-
-    dated = trades.where(F.col("transac_date").isNotNull()).select(*keys, "quantity", "price")
+        totals = scratch.checkpoint(totals_per_key(batch, keys, sums))
+        fold_in_once(days, totals, batch_id, keys, sums, days.partitions_of(totals))
+        changed = with_keys(days.read(), totals.select("ticker").distinct(), ["ticker"])
+        positions = totals_per_key(changed, ["ticker"], position)
+        live.upsert(positions.select("*", average_price()), ["ticker"])
+
+    dated = trades.where(F.col("transac_date").isNotNull()).select(
+        *keys,
+        F.lit(1).alias("trades"),
+        (F.col("quantity") * F.col("price")).alias("cash"),
+        F.col("quantity").alias("shares"),
+    )
     return start_stream(dated, warehouse, LIVE_POSITIONS, apply_batch, every)
 
 
@@ -62,17 +64,15 @@ def stream_latest_valuation(
     holdings = scratch.write_and_read(open_positions(warehouse.read(schemas.TRADES)), "holdings")
 
     def apply_batch(changed_prices: DataFrame, _: int) -> None:
-        valuations = changed_prices.join(holdings, "ticker", "left").select(
-            *changed_prices.columns,
+        # Spark commits its state only if the whole batch is read, which a join does not promise.
+        prices = scratch.checkpoint(changed_prices)
+        valuations = prices.join(holdings, "ticker").select(
+            *prices.columns,
             "total_quantity",
             average_price(),
             (F.col("price") * F.col("total_quantity")).alias("market_value"),
         )
-        with scratch.cached(valuations):
-            # Spark commits its state only if the whole batch is read, even without any holdings.
-            valuations.count()
-            held = valuations.where(F.col("total_quantity").isNotNull())
-            warehouse.table(LIVE_VALUATIONS).upsert(held, ["ticker"])
+        warehouse.table(LIVE_VALUATIONS).upsert(valuations, ["ticker"])
 
     return start_stream(latest_closes(quotes), warehouse, LIVE_VALUATIONS, apply_batch, every)
 
@@ -87,7 +87,7 @@ def stream_trade_windows(
     combine["vwap"] = ratio(combine["turnover"], combine["bought"] + combine["sold"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy(*keys).agg(*[total.alias(name) for name, total in combine.items()])
+        totals = totals_per_key(batch, keys, combine)
         fold_in_once(windows, totals, batch_id, keys, combine, windows.partitions_of(batch))
 
     quantity = F.col("quantity")

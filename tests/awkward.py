@@ -18,6 +18,8 @@ LAST_LOAD = START + timedelta(days=DAYS, hours=13)
 
 # The last two sort differently by code point than by UTF-16 code unit.
 TICKERS = ["AAA", "BBB", "CCC", "DDD", "aaa", " AAA", "A.SA", "", "ÇÃO3", "Ａ", "\U0001f4c8"]
+QUANTITIES = [10, 12, -10, -9, 2.5, -0.5, 0.333333]
+GOOD_RESPONSES = {"assets": 4, "history": 20, "info": 20, "news": 20, "News": 1}
 ODD_PRICES = [None, 0.0, -1.5, math.nan, math.inf, -math.inf, 0.1234565, 250.0]
 ODD_TIMES = [None, "", "n/a", "2025", "2025-02-30T10:00:00Z", "2025-03-01T10:00:00Z and more"]
 BROKEN_BODIES = [
@@ -62,7 +64,9 @@ class AwkwardMarket:
             schemas.ASSETS: self._numbered(self._asset() for _ in range(30)),
             schemas.COMPANIES: self._numbered(self._stored_company() for _ in range(16)),
             schemas.NEWS: self._numbered(self._stored_story(DAYS - 9, 40) for _ in range(260)),
-            schemas.STAGED_NEWS: self._numbered(self._stored_story(DAYS - 7, 60) for _ in range(150)),
+            schemas.STAGED_NEWS: self._numbered(
+                self._stored_story(DAYS - 7, 60) for _ in range(150)
+            ),
             schemas.RESPONSES: self._responses(),
         }
 
@@ -88,7 +92,7 @@ class AwkwardMarket:
             trade = {
                 "transac_date": self._rarely(traded.date(), None),
                 "ticker": self._rarely(self._ticker(), None, "UNLISTED"),
-                "quantity": exact(self._rarely(self._pick(10, 12, -10, -9, 2.5, -0.5, 0.333333), None, 0)),
+                "quantity": exact(self._rarely(self._pick(*QUANTITIES), None, 0)),
                 "price": exact(self._rarely(self._pick(10, 11.5, 9.999999), None, 0, -2)),
             }
             for _ in range(self._pick(1, 1, 1, 2, 4)):
@@ -154,7 +158,7 @@ class AwkwardMarket:
         responses = []
         for fetch in range(3):
             run_at = (LAST_LOAD + timedelta(days=2 * fetch)).isoformat()
-            for feed, count in {"assets": 4, "history": 20, "info": 20, "news": 20, "News": 1}.items():
+            for feed, count in GOOD_RESPONSES.items():
                 for _ in range(count):
                     asked = self._ticker() + (".SA" if feed == "news" else "")
                     ticker = None if feed == "assets" else self._rarely(asked, None)

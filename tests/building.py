@@ -34,7 +34,7 @@ def exact(number: float | str | None) -> Decimal | None:
 
 
 def ledger(*trades: tuple) -> list[dict]:
-    """Trades given as (ticker, date, quantity, price) and perhaps a booking time, in entry order."""
+    """Trades in entry order, given as (ticker, date, quantity, price) and maybe a booking time."""
     return [
         {
             "transac_id": number,
@@ -48,10 +48,13 @@ def ledger(*trades: tuple) -> list[dict]:
     ]
 
 
-def bar(ticker: str, at: str | None, close: float | None, loaded: str = "2025-01-01", **others) -> dict:
+def bar(
+    ticker: str, at: str | None, close: float | None, loaded: str = "2025-01-01", **others
+) -> dict:
     """A bar whose prices all equal its close, unless given."""
     prices = dict.fromkeys(("open", "high", "low", "close"), close)
-    return {"ticker": ticker, "date": time(at), "loaded_at": time(loaded), "volume": 1} | prices | others
+    facts = {"ticker": ticker, "date": time(at), "loaded_at": time(loaded), "volume": 1}
+    return facts | prices | others
 
 
 def story(story_id: str | None, ticker: str, pubdate: str | None, **others) -> dict:
@@ -63,7 +66,7 @@ def listed(*tickers: str) -> list[dict]:
 
 
 def landed(*responses: tuple) -> list[dict]:
-    """Responses given as (feed, ticker, run_at, body) in arrival order. Text bodies stay as given."""
+    """Responses in arrival order, given as (feed, ticker, run_at, body). Text stays as given."""
     return [
         {
             "response_id": number,

@@ -28,13 +28,19 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(found) == len(expected)
 
 
+def database_of(folder: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with a copy of the folder's tables."""
+    database = duckdb.connect()
+    for name in TABLE_SCHEMAS:
+        path = Path(folder, f"{name}.parquet")
+        files = path / "*.parquet" if path.is_dir() else path
+        database.execute(f"CREATE TABLE {name} AS FROM '{files}'")
+    return database
+
+
 def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> list[tuple]:
     """The frame has the columns, types and rows that the statement gives, which are returned."""
-    with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+    with database_of(folder) as database:
         result = database.execute(statement)
         types = [(name, str(sql_type).lower()) for name, sql_type, *_ in result.description]
         assert frame.dtypes == [(name, SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in types]

@@ -23,7 +23,7 @@ def test_restoring_brings_back_every_row_as_often_as_before(filled, tmp_path):
         assert_rows(filled.read(QUOTES), original)
 
 
-def test_only_a_finished_snapshot_replaces_the_earlier_one(filled, tmp_path, stop_before_publishing):
+def test_only_a_finished_snapshot_replaces_the_last(filled, tmp_path, stop_before_publishing):
     folder, original = str(tmp_path), rows_of(filled.read(QUOTES))
     with stop_before_publishing("snapshots"):
         backup.take_snapshot(filled, folder)

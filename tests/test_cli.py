@@ -30,7 +30,8 @@ def test_load_stream_and_report(spark, warehouse, tmp_path):
 
     for name in (ASSETS, TRADES):
         run(f"adopt-table --table-name {name} --folder {folder}/{name}.parquet")
-    run(f"refresh-quote-window --responses {folder}/responses.parquet --run-at 2025-01-10 --window 2")
+    fetch = f"--responses {folder}/responses.parquet --run-at 2025-01-10"
+    run(f"refresh-quote-window {fetch} --window 2")
     run(f"stream-positions --trades {folder}/transac.parquet")
     cli.main(["report", "positions_with_bars", "--data", warehouse.root, "--output", output])
 

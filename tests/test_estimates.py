@@ -50,12 +50,14 @@ def market(tickers: int = 48, days: int = 90) -> tuple[list[dict], pd.DataFrame]
         ticker, volume = f"T{number:02}", int(10 ** noise.uniform(2, 7))
         returns[ticker] = closes.pct_change().dropna()
         bars += [bar(ticker, on_day(n), close, volume=volume) for n, close in closes.items()]
-        bars += [bars[-1], bar(ticker, None, 1.0, volume=None), bar(ticker, on_day(5), np.nan, volume=-1)]
+        bars += [bars[-1], bar(ticker, None, 1.0, volume=None)]
+        bars.append(bar(ticker, on_day(5), np.nan, volume=-1))
     return bars, pd.DataFrame(returns).reindex([-2, -1, *range(1, days)])
 
 
 def themed_text(chance: random.Random, theme: str) -> str:
-    return " ".join([*chance.choices(THEMES[theme], k=8), "the", "company", f"name{chance.random()}"])
+    filler = ["the", "company", f"name{chance.random()}"]
+    return " ".join(chance.choices(THEMES[theme], k=8) + filler)
 
 
 def test_correlated_pairs_are_true_and_nearly_complete(spark):
@@ -75,7 +77,8 @@ def test_factors_are_the_principal_components(spark, most_cells):
     for factor in (1, 2, 3):
         found, vector = result[result.factor == factor].sort_values("ticker"), vectors[:, -factor]
         assert found.loading.to_numpy() == pytest.approx(vector * np.sign(vector.sum()), abs=1e-5)
-        assert found.variance_share.to_numpy() == pytest.approx(variances[-factor] / variances.sum())
+        share = variances[-factor] / variances.sum()
+        assert found.variance_share.to_numpy() == pytest.approx(share)
 
 
 def test_factors_stay_orthonormal_when_all_tickers_move_alike(spark):
@@ -90,7 +93,8 @@ def test_factors_stay_orthonormal_when_all_tickers_move_alike(spark):
 def test_every_traded_ticker_adds_the_same_risk(spark, most_cells):
     bars, returns = market()
     traded = list(returns.columns[3:])
-    trades = frame(spark, TRADES, ledger(*[(t, None, None, None) for t in [*traded, *traded, "FEW"]]))
+    entries = [(ticker, None, None, None) for ticker in [*traded, *traded, "FEW"]]
+    trades = frame(spark, TRADES, ledger(*entries))
     result = risk_parity_weights(trades, frame(spark, QUOTES, bars), most_cells)
     tickers, volatility, weights = map(np.array, zip(*rows_of(result), strict=True))
     covariance = returns[traded].fillna(0).cov().to_numpy()
@@ -123,7 +127,7 @@ def test_five_tickers_get_a_class_each(spark):
 def test_range_forecast_beats_the_previous_day(spark, sample_folder):
     result = estimates.forecast_daily_range(spark, sample_folder).toPandas()
     assert len(result) > 1000 and result.forecast.between(0, 1).all()
-    error, naive_error = ((result[c] - result.actual).abs().mean() for c in ("forecast", "previous"))
+    error, naive_error = result[["forecast", "previous"]].sub(result.actual, axis=0).abs().mean()
     assert error <= 0.9 * naive_error
 
 
@@ -201,7 +205,8 @@ def test_topics_recover_the_themes_that_tickers_write_about(spark):
     assert set(result[result.ticker == "Energy"].stories) == {61}
     leading = result.sort_values("share").groupby("ticker").last()
     assert leading.topic.nunique() >= len(THEMES) - 1
-    assert all(set(top.split(", ")) & set(THEMES[theme]) for theme, top in leading.top_words.items())
+    for theme, top_words in leading.top_words.items():
+        assert set(top_words.split(", ")) & set(THEMES[theme])
 
 
 @pytest.fixture
@@ -219,12 +224,12 @@ def many_trades(spark):
 
 def test_quantiles_are_within_one_percent_of_their_rank(many_trades):
     trades = many_trades.toPandas().dropna()
-    values = {t: np.sort(2 * group.abs().to_numpy()) for t, group in trades.groupby("ticker").quantity}
+    values = {ticker: np.sort(2 * abs(rows.quantity)) for ticker, rows in trades.groupby("ticker")}
     found = rows_of(sketches.trade_value_quantiles(many_trades))
     assert {ticker: count for ticker, count, *_ in found} == {t: len(v) for t, v in values.items()}
     for ticker, count, *quantiles in found:
         for level, value in zip(sketches.QUANTILES.values(), quantiles, strict=True):
-            first, last = (np.searchsorted(values[ticker], value, side) for side in ("left", "right"))
+            first, last = (values[ticker].searchsorted(value, side) for side in ("left", "right"))
             assert first < last
             assert first - 0.01 * count <= level * count <= last + 0.01 * count + 1
 
@@ -243,7 +248,10 @@ def test_most_traded_has_all_leaders_and_no_stragglers(many_trades):
 def test_news_coverage_is_within_five_percent(spark):
     chance = random.Random(0)
     ids = [None, "", *map(str, range(15_000))]
-    rows = [(chance.choice(ids), f"T{chance.randrange(3000)}", 2 * chance.randrange(25)) for _ in range(30_000)]
+    rows = [
+        (chance.choice(ids), f"T{chance.randrange(3000)}", 2 * chance.randrange(25))
+        for _ in range(30_000)
+    ]
     stories = [story(story_id, ticker, on_day(n)) for story_id, ticker, n in rows]
     found = rows_of(sketches.news_coverage(frame(spark, NEWS, [*stories, story("x", "A", "n/a")])))
     assert len(found) == 25

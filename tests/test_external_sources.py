@@ -12,7 +12,7 @@ from quotefolio.sources.ledger_csv import write_ledger_csv
 from tests.building import bar, frame, ledger, store
 from tests.comparing import assert_rows, rows_of
 
-ODD_TICKERS = [" a ", " ", 'say "x"', '"', "a,b", "back\\slash\\", "two\nlines", "cr\r\nlf", "#ÇÃO\U0001f4c8"]
+ODD_TICKERS = [" a ", " ", 'say "x"', '"', "a,b", "a\\b\\", "a\nb", "a\r\nb", "#ÇÃO\U0001f4c8"]
 
 
 def test_csv_files_read_back_exactly_and_load_once(spark, warehouse, tmp_path):

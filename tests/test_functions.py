@@ -25,7 +25,7 @@ def test_iso_times_keep_fractions_and_ignore_offsets(spark):
         ("2025-03-09 02:30", time("2025-03-09T02:30")),
         ("2025-03-08", time("2025-03-08")),
     ]
-    unreadable = [None, "", "now", "2025", "14:05", "2025-13-01T00:00:00Z", "2025-03-08T14:05:00Z\n"]
+    unreadable = [None, "", "now", "2025", "14:05", "2025-13-01T00:00Z", "2025-03-08T14:05:00Z\n"]
     check(spark, times.parse_iso, "string", readable + [(value, None) for value in unreadable])
 
 

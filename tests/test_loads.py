@@ -56,9 +56,10 @@ def test_asset_refresh_replaces_the_schema_and_an_empty_fetch_changes_nothing(sp
 
 def test_company_refresh_takes_each_listed_stocks_last_good_try(spark, warehouse):
     store(warehouse, ASSETS, listed("BBB", "AAA", "CCC"))
+    second_try = {"longName": "late", "pe": "n/a", "ticker": "X"}
     responses = landed(
         ("info", "BBB", RUN_AT, {"results": [{"longName": "early"}]}),
-        ("info", "BBB", RUN_AT, {"results": [{"longName": "late", "pe": "n/a", "ticker": "X"}, {}]}),
+        ("info", "BBB", RUN_AT, {"results": [second_try, {}]}),
         ("info", "BBB", RUN_AT, ""),
         ("info", "AAA", RUN_AT, {"results": [{"pe": 7.5}]}),
         ("info", "ZZZ", RUN_AT, {"results": [{"longName": "unlisted"}]}),
@@ -77,9 +78,11 @@ def test_quote_refresh_replaces_exactly_the_window(
     store(warehouse, ASSETS, listed("AAA", "BBB"))
     kept = [("AAA", "2024-12-02T13:00", 1.0), ("AAA", "2025-01-03T12:59", 1.0), ("AAA", None, 1.0)]
     unanswered = [("BBB", "2025-01-07T13:00", 1.0), ("BBB", "2025-06-01T13:00", 1.0)]
-    store(warehouse, QUOTES, [bar(*row) for row in [*kept, *unanswered, ("AAA", "2025-01-03T13:00", 1.0)]])
+    at_cutoff = ("AAA", "2025-01-03T13:00", 1.0)
+    store(warehouse, QUOTES, [bar(*row) for row in [*kept, *unanswered, at_cutoff]])
     fetched = [("2025-01-02T13:00", 2.0), ("2025-01-03T13:00", 2.0), ("2025-01-08T13:00", 2.0)]
-    responses = landed(("history", "AAA", RUN_AT, history_body(*fetched)), ("history", "BBB", RUN_AT, ""))
+    answer = ("history", "AAA", RUN_AT, history_body(*fetched))
+    responses = landed(answer, ("history", "BBB", RUN_AT, ""))
     arguments = (warehouse, frame(spark, RESPONSES, responses), time(RUN_AT), timedelta(days=7))
 
     with stop_before_publishing(QUOTES):
@@ -105,7 +108,8 @@ STAGED_STORIES = [
 
 @pytest.mark.parametrize("stopped_at", [NEWS, STAGED_NEWS])
 def test_news_promotion_resumes_without_doubling(warehouse, stop_before_publishing, stopped_at):
-    store(warehouse, NEWS, [story("old", "CCC.SA", "2025-01-05T10:00:00Z"), story("odd", "A", "n/a")])
+    stored = [story("old", "CCC.SA", "2025-01-05T10:00:00Z"), story("odd", "A", "n/a")]
+    store(warehouse, NEWS, stored)
     store(warehouse, STAGED_NEWS, STAGED_STORIES)
     with stop_before_publishing(stopped_at):
         news.promote_staged_news(warehouse)

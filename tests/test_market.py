@@ -25,7 +25,8 @@ def test_a_split_is_undone_a_bad_tick_dropped_and_a_crash_kept(spark):
 
 
 def test_the_52_week_high_forgets_after_365_days(spark):
-    bars = [bar("AAA", "2023-01-01", 9.0), bar("AAA", "2023-12-31", 2.0), bar("AAA", "2024-01-01", 1.0)]
+    closes = {"2023-01-01": 9.0, "2023-12-31": 2.0, "2024-01-01": 1.0}
+    bars = [bar("AAA", at, close) for at, close in closes.items()]
     highs = price_series.rolling_price_stats(frame(spark, QUOTES, bars)).select("close", "high_52w")
     assert_rows(highs, [(9, 9), (2, 9), (1, 2)])
 
@@ -65,7 +66,8 @@ def test_co_mentions_and_groups_equal_comparing_all_tickers(spark):
     stories["FAMOUS"] = {f"s{n}" for n in range(120)}
     news = frame(spark, NEWS, [story(s, t, None) for t, ids in stories.items() for s in ids])
 
-    shared = {(a, b): len(stories[a] & stories[b]) for a, b in itertools.combinations(sorted(stories), 2)}
+    pairs = itertools.combinations(sorted(stories), 2)
+    shared = {(a, b): len(stories[a] & stories[b]) for a, b in pairs}
     links = [(a, b, count) for (a, b), count in shared.items() if count >= 2]
     assert_rows(co_mentions.news_co_mentions(news).select("ticker_a", "ticker_b", "shared"), links)
     groups = {ticker: {ticker} for ticker in stories}

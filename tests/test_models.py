@@ -15,7 +15,7 @@ def filled(spark, awkward_folder):
     return InputFolder(spark, awkward_folder).working_copy(TRADES, QUOTES, COMPANIES)
 
 
-def test_a_failed_model_fails_the_job_and_its_dependant_is_not_built(filled, stop_before_publishing):
+def test_a_failed_model_fails_the_job_before_its_dependant(filled, stop_before_publishing):
     with stop_before_publishing(models.POSITIONS):
         models.build_models(filled)
     assert not filled.table(models.RETURNS).exists()

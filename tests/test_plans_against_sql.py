@@ -5,14 +5,24 @@ import re
 
 import pytest
 
-from quotefolio.plans import estimates, load_steps, loads
+from quotefolio.jobs import catch_up, models
+from quotefolio.plans import estimates, load_steps, loads, loads_sql, portfolio_sql
 from quotefolio.plans.catalog import all_plans
-from tests.comparing import assert_matches_sql, physical_plan, rows_of
+from quotefolio.schemas import ASSETS, COMPANIES, NEWS, QUOTES, RESPONSES, TABLE_SCHEMAS, TRADES
+from quotefolio.sources.folder import InputFolder
+from tests.comparing import assert_matches_sql, assert_rows, database_of, physical_plan, rows_of
 
 ESTIMATES = [plan for plan in all_plans().values() if plan.__module__ == estimates.__name__]
 WITHOUT_SQL = [*ESTIMATES, loads.run_all_jobs, load_steps.flat_companies]
 WITH_SQL = [plan for plan in all_plans().values() if plan not in WITHOUT_SQL]
 
+LOAD_STATEMENTS = {
+    "assets": (ASSETS, loads_sql.REFRESH_ASSETS),
+    "history": (QUOTES, loads_sql.REFRESH_QUOTE_WINDOW),
+    "info": (COMPANIES, loads_sql.REFRESH_STOCK_INFO),
+    "news": (NEWS, loads_sql.APPEND_NEW_NEWS),
+}
+
 
 @pytest.mark.parametrize("plan", WITH_SQL)
 @pytest.mark.parametrize("tables", ["sample_folder", "awkward_folder", "empty_folder"])
@@ -25,6 +35,29 @@ def test_plan_equals_its_statement(spark, request, tables, plan):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
+@pytest.mark.parametrize("tables", ["sample_folder", "awkward_folder", "empty_folder"])
+def test_catching_up_equals_the_loads_statements_run_fetch_by_fetch(spark, request, tables):
+    folder = InputFolder(spark, request.getfixturevalue(tables))
+    warehouse = folder.working_copy(ASSETS, COMPANIES, QUOTES, NEWS, TRADES)
+    catch_up.run_all_jobs(warehouse, folder.read(RESPONSES))
+
+    database = database_of(folder.path)
+    database.execute("ALTER TABLE responses RENAME TO landed")
+    fetches = database.execute("SELECT DISTINCT run_at, feed FROM landed ORDER BY ALL").fetchall()
+    for run_at, feed in fetches:
+        if feed in LOAD_STATEMENTS:
+            table, statement = LOAD_STATEMENTS[feed]
+            fetch = f"FROM landed WHERE run_at = '{run_at}'"
+            database.execute(f"CREATE OR REPLACE VIEW responses AS {fetch}")
+            if database.execute(statement).fetchall():
+                database.execute(f"CREATE OR REPLACE TABLE {table} AS {statement}")
+    for table, _ in LOAD_STATEMENTS.values():
+        stored = warehouse.read(table).select(TABLE_SCHEMAS[table].names)
+        assert_rows(stored, database.execute(f"FROM {table}").fetchall())
+    returns = database.execute(portfolio_sql.PORTFOLIO_RETURNS).fetchall()
+    assert_rows(warehouse.read(models.RETURNS), returns)
+
+
 @pytest.mark.parametrize("plan", ESTIMATES)
 def test_estimate_copes_with_odd_and_empty_tables(spark, awkward_folder, empty_folder, plan):
     odd, empty = plan(spark, awkward_folder), plan(spark, empty_folder)

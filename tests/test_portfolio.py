@@ -138,5 +138,6 @@ def test_money_weighted_return_of_a_single_purchase(spark, bought, close, growth
 def test_not_null_report_counts_each_column(trades):
     rows = trades.withColumn("dt", F.col("transac_date"))
     assert_rows(
-        quality.not_null_report(rows, ["dt", "ticker"]), [("dt", 11, 1, False), ("ticker", 11, 0, True)]
+        quality.not_null_report(rows, ["dt", "ticker"]),
+        [("dt", 11, 1, False), ("ticker", 11, 0, True)],
     )

@@ -1,4 +1,4 @@
-"""Judging and decoding responses. The bodies are made up, and the broken ones damaged on purpose."""
+"""Judging and decoding responses. The bodies are made up, the broken ones damaged on purpose."""
 
 import json
 
@@ -52,7 +52,8 @@ def test_every_response_is_either_good_or_failed_with_a_reason(spark):
     assert_rows(responses.with_failure_reason(rows).select("feed", "body", "reason"), VERDICTS)
     typed = {responses.HISTORY: feeds.good_histories(rows), responses.NEWS: feeds.good_news(rows)}
     for feed in responses.FEEDS:
-        good = [(n,) for n, (name, _, why) in enumerate(VERDICTS, 1) if name == feed.name and not why]
+        numbered = enumerate(VERDICTS, 1)
+        good = [(n,) for n, (name, _, reason) in numbered if name == feed.name and not reason]
         assert_rows(responses.good_responses(rows, feed).select("response_id"), good)
         if feed in typed:
             assert_rows(typed[feed].select("response_id"), good)

@@ -27,6 +27,8 @@ from tests.building import (
 )
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
+REFRESH_BY_TICKER = functools.partial(refresh_quote_window, staged_tickers_only=True)
+
 
 @dataclass(frozen=True)
 class Case:
@@ -101,7 +103,7 @@ def test_batches_out_of_order_and_two_stops(
 
 @contextlib.contextmanager
 def stop_after_a_batch(monkeypatch):
-    """The process seems to die when a batch has written everything but is not yet marked as done."""
+    """The process seems to die when a batch has written everything but is not marked as done."""
     for_each_batch = DataStreamWriter.foreachBatch
 
     def stopping(writer, apply_batch):
@@ -120,7 +122,7 @@ def stop_after_a_batch(monkeypatch):
     ("stream", "table", "load"),
     [
         (loads.stream_news_append, NEWS, append_new_news),
-        (loads.stream_quote_refresh, QUOTES, functools.partial(refresh_quote_window, staged_tickers_only=True)),
+        (loads.stream_quote_refresh, QUOTES, REFRESH_BY_TICKER),
     ],
 )
 def test_a_streamed_load_equals_the_batch_job_run_per_fetch(
@@ -131,7 +133,7 @@ def test_a_streamed_load_equals_the_batch_job_run_per_fetch(
     landing = Landing(streamed, tmp_path, stream)
     for run_at in sorted({response["run_at"] for response in responses}):
         load(batch, tables.read(RESPONSES), run_at)
-        landing.land(RESPONSES, [response for response in responses if response["run_at"] == run_at])
+        landing.land(RESPONSES, [row for row in responses if row["run_at"] == run_at])
         landing.catch_up()
         assert_rows(streamed.read(table), rows_of(batch.read(table)))
 
