@@ -86,7 +86,7 @@ OPTIONS = {
     "trades": {"metavar": "PARQUET", "help": "the arriving trades"},
     "quotes": {"metavar": "PARQUET", "help": "the arriving bars"},
     "news": {"metavar": "PARQUET", "help": "the arriving stories"},
-    "run_at": {"metavar": "TIME", "type": datetime.fromisoformat, "help": "the fetch to load"},
+    "run_at": {"metavar": "TIME", "type": datetime.fromisoformat, "help": "an earlier fetch"},
     "window": {"metavar": "DAYS", "type": _days, "help": "how far back bars are replaced"},
     "staged_tickers_only": {"action": "store_true", "help": "spare tickers whose fetch failed"},
     "folder": {"help": "the folder with the files, or with the snapshots"},

@@ -23,10 +23,13 @@ ASSET_HISTORY = "asset_history"
 _LAST_FETCH = "last_fetch"
 
 
-def refresh_assets(warehouse: Warehouse, responses: DataFrame, run_at: datetime | None) -> bool:
-    """Replace the asset table, rows and schema, by the fetch at ``run_at``, with all its fields.
+def refresh_assets(
+    warehouse: Warehouse, responses: DataFrame, run_at: datetime | None = None
+) -> bool:
+    """Replace the asset table, rows and schema, by one fetch: by default the latest.
 
-    A fetch without any asset leaves the table alone. Returns whether it was replaced.
+    Every field that any asset carries becomes a column. A fetch without any asset leaves the table
+    alone. Returns whether it was replaced.
     """
     fetch = of_fetch(responses, ASSETS, run_at)
 

@@ -18,6 +18,7 @@ from quotefolio.operators.columns import stack
 from quotefolio.session import side_by_side
 from quotefolio.sources.files import Files
 from quotefolio.sources.manifests import Manifests
+from quotefolio.sources.tables import Table
 from quotefolio.sources.warehouse import PRODUCTION, STAGING, Warehouse, area_of
 
 
@@ -33,13 +34,15 @@ def take_snapshot(
     Returns one row per copy with its rows, distinct rows and null values.
     """
     spark, table_names = warehouse.spark, table_names or warehouse.table_names()
+    if not table_names:
+        raise FileNotFoundError(f"{warehouse.root} holds no tables")
     manifests = _manifests(spark, folder)
     number, run = manifests.latest() + 1, uuid.uuid4().hex
     copies = {}
     for area in (STAGING, PRODUCTION):
         names = [name for name in table_names if area_of(name) == area]
         steps = [
-            functools.partial(_copy, warehouse.read(name), folder, f"{run}/{area}/{name}")
+            functools.partial(_copy, warehouse.table(name), folder, f"{run}/{area}/{name}")
             for name in names
         ]
         copies.update(zip(names, side_by_side(spark, *steps), strict=True))
@@ -54,7 +57,7 @@ def restore_table(warehouse: Warehouse, folder: str, table_name: str) -> None:
     copy = manifests.read(number).get(table_name) if number else None
     if copy is None:
         raise BadSnapshotError(f"{folder} holds no finished snapshot of {table_name}")
-    warehouse.table(table_name).replace(_checked_copy(warehouse.spark, folder, copy))
+    warehouse.table(table_name).replace(_checked_copy(warehouse.spark, folder, copy), copy["tags"])
 
 
 def restore_quotes(warehouse: Warehouse, folder: str) -> DataFrame:
@@ -84,10 +87,17 @@ def _manifests(spark: SparkSession, folder: str) -> Manifests:
     return Manifests(Files(spark.sparkContext), f"{folder}/snapshots")
 
 
-def _copy(rows: DataFrame, folder: str, path: str) -> dict:
+def _copy(table: Table, folder: str, path: str) -> dict:
+    version = table.version()
+    rows = table.read(version=version.number)
     rows.write.parquet(f"{folder}/{path}")
-    copy = {"path": path, "schema": rows.schema.jsonValue(), "fingerprint": fingerprint(rows)}
-    _checked_copy(rows.sparkSession, folder, copy)
+    copy = {
+        "path": path,
+        "schema": rows.schema.jsonValue(),
+        "tags": version.content_tags,
+        "fingerprint": fingerprint(rows),
+    }
+    _checked_copy(table.spark, folder, copy)
     return copy
 
 

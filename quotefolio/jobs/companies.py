@@ -16,8 +16,10 @@ from quotefolio.sources.warehouse import Warehouse
 FLAT_COMPANIES = "stock_info_flat"
 
 
-def refresh_stock_info(warehouse: Warehouse, responses: DataFrame, run_at: datetime | None) -> bool:
-    """Replace the company table by the listed stocks' records of the fetch at ``run_at``.
+def refresh_stock_info(
+    warehouse: Warehouse, responses: DataFrame, run_at: datetime | None = None
+) -> bool:
+    """Replace the company table by the listed stocks' records of one fetch: by default the latest.
 
     Every field that any record carries becomes a column. A fetch without any record leaves the
     table alone. Returns whether it was replaced.

@@ -16,7 +16,7 @@ from quotefolio.operators.positions import daily_positions, flag_owned
 from quotefolio.operators.quality import not_null_report
 from quotefolio.operators.valuation import portfolio_returns
 from quotefolio.session import side_by_side
-from quotefolio.sources.warehouse import Warehouse
+from quotefolio.sources.warehouse import Warehouse, monthly
 
 POSITIONS = "daily_positions"
 RETURNS = "portfolio_returns"
@@ -96,18 +96,19 @@ def update_positions(warehouse: Warehouse) -> DataFrame:
     """Bring the stored positions up to the latest quote, and return the changes.
 
     The result equals a rebuild as long as trades are only ever added, with their time of booking.
-    The table and the day that it covers change in one step, so a stopped run loses nothing.
+    Only the months with changes are rewritten, in one step with the day that the table covers.
     """
-    table, until = warehouse.table(POSITIONS), last_quoted_day(warehouse)
+    table, until = warehouse.table(POSITIONS, monthly("dt")), last_quoted_day(warehouse)
     covered = table.version().tags.get(_COVERED_UNTIL)
     changes = position_changes(
         table.read(),
         warehouse.read(schemas.TRADES),
-        stored_until=date.fromisoformat(covered) if covered else None,
+        stored_until=min(date.fromisoformat(covered), until) if covered and until else None,
         end=F.lit(until).cast("date"),
     )
     changes = warehouse.table(POSITION_CHANGES).replace(changes)
-    table.rewrite(lambda stored: apply_changes(stored, changes), tags=_covering(until))
+    months = table.partitions_of(changes)
+    table.rewrite(lambda stored: apply_changes(stored, changes), months, _covering(until))
     return changes
 
 

@@ -39,9 +39,9 @@ class NewsLoad:
 
 
 def append_new_news(
-    warehouse: Warehouse, responses: DataFrame, run_at: datetime | None
+    warehouse: Warehouse, responses: DataFrame, run_at: datetime | None = None
 ) -> NewsLoad:
-    """Stage the listed stocks' stories of the fetch at ``run_at``, then promote them."""
+    """Stage the listed stocks' stories of one fetch, by default the latest, then promote them."""
     fetch = of_fetch(responses, NEWS, run_at)
     load_and_set_aside(warehouse, fetch, lambda: stage_news(warehouse, fetch))
     return promote_staged_news(warehouse)

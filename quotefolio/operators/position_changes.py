@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotefolio.functions.logic import is_not_true
 from quotefolio.functions.money import average_price
 from quotefolio.functions.times import day_of
 from quotefolio.operators.columns import stack
@@ -26,7 +27,7 @@ def position_changes(
 
     ``stored`` runs to ``stored_until`` and reflects the trades booked by then. Only the days that
     can differ are generated and compared: those after ``stored_until``, and a ticker's days from
-    its earliest newly booked trade on.
+    its earliest newly booked trade on. Without ``stored_until`` all days are.
     """
     backdated = (
         trades.where(booked_after(stored_until))
@@ -40,7 +41,7 @@ def position_changes(
 
     spans = with_backdating(held_spans(trades, end))
     new = days_of_spans(spans.withColumn("first_day", F.greatest("first_day", first_open_day)))
-    old = with_backdating(stored).where(F.col("dt") >= first_open_day)
+    old = with_backdating(stored).where(is_not_true(F.col("dt") < first_open_day))
     return _differences(old, new)
 
 

@@ -74,9 +74,20 @@ def of_feed(responses: DataFrame, feed: Feed) -> DataFrame:
     return responses.where(F.col("feed") == feed.name)
 
 
-def of_fetch(responses: DataFrame, feed: Feed, run_at: datetime | None) -> DataFrame:
-    """The responses of one fetch; none without a time."""
-    return of_feed(responses, feed).where(F.col("run_at") == moment(run_at))
+def of_fetch(responses: DataFrame, feed: Feed, run_at: datetime | None = None) -> DataFrame:
+    """The responses of the fetch at ``run_at``, by default the feed's latest.
+
+    Parquet scans cannot skip data by a zone-less timestamp, but they can by a number. So the range
+    of the fetch's arrival numbers is looked up first, which spares reading the other bodies.
+    """
+    candidates = of_feed(responses, feed)
+    if run_at:
+        candidates = candidates.where(F.col("run_at") == moment(run_at))
+    fetches = candidates.groupBy("run_at").agg(F.min("response_id"), F.max("response_id"))
+    run_at, first, last = fetches.orderBy(F.desc("run_at")).first() or (None, None, None)
+    return of_feed(responses, feed).where(
+        (F.col("run_at") == moment(run_at)) & F.col("response_id").between(first, last)
+    )
 
 
 def first_fetch(responses: DataFrame, feed: Feed) -> datetime | None:
@@ -84,11 +95,6 @@ def first_fetch(responses: DataFrame, feed: Feed) -> datetime | None:
     return of_feed(responses, feed).agg(F.min("run_at")).first()[0]
 
 
-def last_fetch(responses: DataFrame, feed: Feed) -> datetime | None:
-    """The time of the feed's latest fetch, if it has any."""
-    return of_feed(responses, feed).agg(F.max("run_at")).first()[0]
-
-
 def with_failure_reason(responses: DataFrame) -> DataFrame:
     """Add ``reason``: 'unknown_feed', 'empty', 'not_json', 'wrong_shape', or null if it is good."""
     feed_name, body = F.col("feed"), F.col("body")

@@ -15,7 +15,7 @@ from quotefolio.operators.feeds import (
     good_histories,
 )
 from quotefolio.operators.quote_merging import revisions
-from quotefolio.operators.responses import INFO, good_responses, last_fetch, last_tries, of_fetch
+from quotefolio.operators.responses import INFO, good_responses, last_tries, of_fetch
 from quotefolio.schemas import ASSETS, COMPANIES, RESPONSES
 from quotefolio.sources.folder import InputFolder
 
@@ -89,7 +89,6 @@ def quote_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_info_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company facts that the latest fetch would change."""
     tables = InputFolder(spark, data_dir)
-    responses = tables.read(RESPONSES)
-    fetch = of_fetch(responses, INFO, last_fetch(responses, INFO))
+    fetch = of_fetch(tables.read(RESPONSES), INFO)
     fetched = first_companies(last_tries(good_responses(fetch, INFO)))
     return changed_facts(main_records(tables.read(COMPANIES), *COMPARED_FACTS), fetched)

@@ -24,16 +24,16 @@ from quotefolio.sources.folder import InputFolder
 def refresh_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The asset table as loaded from the latest fetch of the asset list."""
     tables = InputFolder(spark, data_dir)
-    warehouse, responses = tables.working_copy(), tables.read(RESPONSES)
-    assets.refresh_assets(warehouse, responses, landed.last_fetch(responses, landed.ASSETS))
+    warehouse = tables.working_copy()
+    assets.refresh_assets(warehouse, tables.read(RESPONSES))
     return warehouse.read(ASSETS).select(schemas.ASSET_SCHEMA.names)
 
 
 def refresh_stock_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company table as loaded from the latest fetch of company data."""
     tables = InputFolder(spark, data_dir)
-    warehouse, responses = tables.working_copy(ASSETS), tables.read(RESPONSES)
-    companies.refresh_stock_info(warehouse, responses, landed.last_fetch(responses, landed.INFO))
+    warehouse = tables.working_copy(ASSETS)
+    companies.refresh_stock_info(warehouse, tables.read(RESPONSES))
     return warehouse.read(COMPANIES).select(schemas.COMPANY_SCHEMA.names)
 
 

@@ -38,6 +38,11 @@ class Version:
     folders: Mapping[str, int | None] = field(default_factory=dict)
     tags: Tags = field(default_factory=dict)
 
+    @property
+    def content_tags(self) -> Tags:
+        """The tags that describe the rows, and so belong with any copy of them."""
+        return {name: value for name, value in self.tags.items() if name != _PINNED}
+
     def folders_in(self, partitions: PartitionFilter | None) -> list[str]:
         """The folders that may hold rows of the chosen partitions."""
         return [

@@ -60,6 +60,7 @@ def stream_latest_valuation(
     """Keep the holdings of the stored ledger valued at their latest close in ``live_valuations``.
 
     Spark's state holds each ticker's newest bar, so a late or reloaded old bar never replaces it.
+    The ledger is read once, when the stream starts.
     """
     holdings = scratch.write_and_read(open_positions(warehouse.read(schemas.TRADES)), "holdings")
 

@@ -2,11 +2,12 @@
 
 import pytest
 
-from quotefolio.jobs import models, validation
+from quotefolio.jobs import backup, models, validation
 from quotefolio.operators.position_changes import booked_after
+from quotefolio.operators.quote_merging import in_window
 from quotefolio.schemas import COMPANIES, QUOTES, TRADES
 from quotefolio.sources.folder import InputFolder
-from tests.building import day
+from tests.building import day, time
 from tests.comparing import assert_rows, rows_of
 
 
@@ -44,6 +45,22 @@ def test_updated_positions_equal_a_rebuild_also_after_a_stop(filled, stop_before
     assert_rows(filled.read(models.POSITIONS), rebuilt)
 
 
+def test_updated_positions_shrink_when_the_latest_quotes_are_withdrawn(filled):
+    models.build_positions(filled)
+    filled.table(QUOTES).delete_where(in_window(time("2025-02-01")))
+    models.update_positions(filled)
+    assert_rows(filled.read(models.POSITIONS), rows_of(models.build_positions(filled)))
+
+
+def test_restored_positions_are_updated_from_the_day_of_their_snapshot(filled, tmp_path):
+    models.store_positions(filled, models.build_positions(filled).limit(0), day("2020-01-01"))
+    backup.take_snapshot(filled, str(tmp_path), [models.POSITIONS])
+    rebuilt = rows_of(models.build_positions(filled))
+    backup.restore_table(filled, str(tmp_path), models.POSITIONS)
+    models.update_positions(filled)
+    assert_rows(filled.read(models.POSITIONS), rebuilt)
+
+
 def test_clean_and_quarantined_quotes_add_up_to_the_input(filled):
     validation.validate_quotes(filled)
     quarantined = filled.read(validation.QUARANTINED_QUOTES)
