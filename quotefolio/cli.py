@@ -17,6 +17,7 @@ from quotefolio.jobs import (
     companies,
     database_sync,
     ledger,
+    merging,
     models,
     news,
     quarantine,
@@ -41,12 +42,12 @@ JOBS = (
     companies.flatten_stock_info,
     quotes.refresh_quote_window,
     quotes.promote_staged_quotes,
-    quotes.upsert_quotes,
+    merging.upsert_quotes,
     quotes.backfill_quotes,
     quotes.decode_quote_archive,
     news.append_new_news,
     news.promote_staged_news,
-    news.upsert_news,
+    merging.upsert_news,
     news.decode_news_archive,
     ledger.import_ledger_files,
     database_sync.sync_database,

@@ -1,4 +1,4 @@
-"""News: the daily append beyond the high-water mark, and the loads that keep late stories."""
+"""News: the daily append beyond the high-water mark, and a load of the whole archive."""
 
 import logging
 from dataclasses import dataclass
@@ -7,24 +7,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotefolio import schemas, scratch
+from quotefolio import schemas
 from quotefolio.functions.times import moment
 from quotefolio.jobs.quarantine import load_and_set_aside
-from quotefolio.operators.columns import conform, stack
+from quotefolio.operators.columns import conform
 from quotefolio.operators.feeds import good_news, stories_of
-from quotefolio.operators.news_merging import (
-    high_water_mark,
-    is_after,
-    merge_by_story,
-    with_published,
-)
+from quotefolio.operators.news_merging import high_water_mark, is_after, with_published
 from quotefolio.operators.numbering import number_rows
 from quotefolio.operators.requests import answers_for_listed_stocks
 from quotefolio.operators.responses import NEWS, of_feed, of_fetch
 from quotefolio.sources.warehouse import Warehouse
 
 FETCHED_STORIES = "fetched_stories"
-NEWS_WITHOUT_ID = "news_without_id"
 
 log = logging.getLogger(__name__)
 
@@ -74,20 +68,6 @@ def promote_staged_news(warehouse: Warehouse) -> NewsLoad:
     return report
 
 
-def upsert_news(warehouse: Warehouse) -> DataFrame:
-    """Merge the staged news into the stored, leaving the newest edit of each story and ticker.
-
-    Rows without an id are set aside. Returns the merged rows with their ``action``.
-    """
-    news, staged = warehouse.table(schemas.NEWS), warehouse.read(schemas.STAGED_NEWS)
-    stored = news.read()
-    without_id = stack([stored, staged]).where(F.col("id").isNull())
-    warehouse.table(NEWS_WITHOUT_ID).append_missing(without_id, without_id.columns)
-    merged = scratch.write_and_read(merge_by_story(stored, staged), "merged-news")
-    news.replace(merged.drop("action"))
-    return merged
-
-
 def decode_news_archive(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Store every story of every good news response, of all fetches and tries."""
     stories = stories_of(good_news(responses)).drop("run_at")

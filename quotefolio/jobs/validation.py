@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotefolio import schemas, scratch
+from quotefolio import schemas
 from quotefolio.operators.quality import broken_rule_summary, ledger_findings, with_broken_rules
 from quotefolio.session import side_by_side
 from quotefolio.sources.warehouse import Warehouse
@@ -15,7 +15,7 @@ LEDGER_FINDINGS = "ledger_findings"
 
 def validate_quotes(warehouse: Warehouse) -> DataFrame:
     """Split the stored bars into a clean and a quarantine table. Returns the rules broken."""
-    checked = scratch.write_and_read(with_broken_rules(warehouse.read(schemas.QUOTES)), "checked")
+    checked = with_broken_rules(warehouse.read(schemas.QUOTES))
     is_clean = F.size("rules") == 0
     _, quarantined = side_by_side(
         warehouse.spark,

@@ -41,8 +41,8 @@ MOST_SLICES = 16_000
 def fifo_realized_gains(trades: DataFrame, slices: int | None = None) -> DataFrame:
     """The exact realized gain per ticker and month, selling the oldest shares first.
 
-    Shares leave in the order they came, so the first n shares sold are the first n bought. The
-    cost of a month's sales is thus the growth of the cost of that many first shares.
+    Shares leave in the order they came, so the first n shares sold are the first n bought. It is
+    enough to look up what those had cost at each month's end, and to take the differences.
     """
     sliced = sliced_trades(trades, slices)
     blocks = scratch.checkpoint(_blocks(sliced))
@@ -105,9 +105,9 @@ def open_lots(trades: DataFrame, quotes: DataFrame, slices: int | None = None) -
 def moving_average_cost(trades: DataFrame, slices: int | None = None) -> DataFrame:
     """Per ticker and trade date: the shares held, their average cost, and the day's sales.
 
-    A sale leaves the average alone, so it takes the same share out of every earlier purchase's
-    cost. What is left of a cost at the end of a block is that cost times the shares of the
-    holding that the later sales left. These are multiplied as sums of logarithms.
+    A sale leaves the average alone: selling a quarter of the holding takes a quarter out of every
+    earlier purchase's cost. So at the end of a block, a purchase's cost has shrunk by the product
+    of the fractions that the later sales left, which a window computes as a sum of logarithms.
     """
     sliced = sliced_trades(trades, slices)
     quantity, held, removed = F.col("quantity"), F.col("held_before"), F.col("removed")
@@ -166,12 +166,13 @@ def sliced_trades(trades: DataFrame, slices: int | None = None) -> DataFrame:
     count = trades.count()
     slices = min(slices or math.isqrt(count) // 16, count, MOST_SLICES)
     if slices < 2:
-        return complete.withColumn("slice", F.lit(0.0))
+        return complete.withColumn("slice", F.lit(0))
     sketch = F.kll_sketch_agg_bigint("transac_id", max(200, 4 * slices))
     ranks = F.lit([part / slices for part in range(1, slices)])
     cuts = trades.agg(F.kll_sketch_get_quantile_bigint(sketch, ranks)).first()[0]
     splits = sorted({-math.inf, *map(float, cuts), math.inf})
-    return Bucketizer(splits=splits, inputCol="transac_id", outputCol="slice").transform(complete)
+    slicer = Bucketizer(splits=splits, inputCol="transac_id", outputCol="slice")
+    return slicer.transform(complete).withColumn("slice", F.col("slice").cast("int"))
 
 
 def _blocks(sliced: DataFrame) -> DataFrame:

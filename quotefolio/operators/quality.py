@@ -62,7 +62,8 @@ def with_broken_rules(quotes: DataFrame) -> DataFrame:
         "same_day": F.col("count").isNotNull(),
     }
     bars = quotes.withColumn("dt", day_of("date"))
-    crowded = bars.where(F.col("dt").isNotNull()).groupBy("ticker", "dt").count().where("count > 1")
+    days = bars.where(F.col("dt").isNotNull()).groupBy("ticker", "dt").count()
+    crowded = scratch.write_and_read(days.where(F.col("count") > 1), "crowded-days")
     return look_up(bars, crowded, ["ticker", "dt"], "left").select(
         *quotes.columns, names_of_true(rules).alias("rules")
     )

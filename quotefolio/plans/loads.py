@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotefolio import schemas, scratch
 from quotefolio.functions.times import day_of
-from quotefolio.jobs import assets, backup, catch_up, companies, news, quotes
+from quotefolio.jobs import assets, backup, catch_up, companies, merging, news, quotes
 from quotefolio.operators import responses as landed
 from quotefolio.operators.news_merging import with_published
 from quotefolio.operators.quote_merging import BAR_VALUES
@@ -83,12 +83,12 @@ def promote_staged_news(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's bar of every day after the staged bars are merged in, and what befell it."""
-    return quotes.upsert_quotes(InputFolder(spark, data_dir).working_copy(QUOTES, STAGED_QUOTES))
+    return merging.upsert_quotes(InputFolder(spark, data_dir).working_copy(QUOTES, STAGED_QUOTES))
 
 
 def upsert_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every story of every ticker after the staged news is merged in, and what befell it."""
-    merged = news.upsert_news(InputFolder(spark, data_dir).working_copy(NEWS, STAGED_NEWS))
+    merged = merging.upsert_news(InputFolder(spark, data_dir).working_copy(NEWS, STAGED_NEWS))
     return with_published(merged).select("id", "ticker", "published", "title", "action")
 
 

@@ -1,8 +1,8 @@
 """Stories, bursts of news and the trading that follows them, kept current as they arrive."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -109,7 +109,6 @@ def stream_trades_after_news(
     mentions = warehouse.table(FOLLOWED_MENTIONS, monthly("published"))
     bookings = warehouse.table(FOLLOWING_BOOKINGS, monthly("booked_at"))
     results = warehouse.table(TRADES_AFTER_NEWS, monthly("published"))
-    reach = timedelta(seconds=FOLLOW_SECONDS)
     is_story = F.col("published").isNotNull()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -118,25 +117,29 @@ def stream_trades_after_news(
         if not results.exists():
             results.replace(trades_after_news(mentions.read(), bookings.read()))
             return
-        time = F.coalesce("published", "booked_at")
-        first, last = batch.agg(F.min(time), F.max(time)).first()
-        if first is None:
-            return
-        tickers = batch.select("ticker").distinct()
+        spans = scratch.checkpoint(_affected_spans(batch))
+        earliest = spans.agg(F.greatest(F.min("since"), moment(datetime.min))).first()[0]
 
-        def nearby(table: Table, time_column: str, until: datetime) -> DataFrame:
-            in_range = F.col(time_column).between(moment(first - reach), moment(until))
-            rows = table.read(months_from(first - reach)).where(in_range)
-            return look_up(rows, tickers, ["ticker"], "left_semi")
+        def within(table: Table, time: str, until: Column) -> DataFrame:
+            rows = look_up(table.read(months_from(earliest)), spans, ["ticker"])
+            return rows.where(F.col(time).between(F.col("since"), until))
 
-        stories = nearby(mentions, "published", last)
-        following = nearby(bookings, "booked_at", last + reach)
-        results.upsert(trades_after_news(stories, following), MENTION)
+        stories = within(mentions, "published", F.col("until"))
+        following = within(bookings, "booked_at", plus_seconds(F.col("until"), FOLLOW_SECONDS))
+        results.upsert(trades_after_news(*map(scratch.checkpoint, (stories, following))), MENTION)
 
     both = stack([dated_stories(news).select(MENTION), bookings_of(trades)])
     return start_stream(both, warehouse, TRADES_AFTER_NEWS, apply_batch, every)
 
 
+def _affected_spans(batch: DataFrame) -> DataFrame:
+    """For each ticker in a batch of stories and trades, when the stories it affects appeared."""
+    time = F.coalesce("published", "booked_at")
+    return batch.groupBy("ticker").agg(
+        plus_seconds(F.min(time), -FOLLOW_SECONDS).alias("since"), F.max(time).alias("until")
+    )
+
+
 def _reopened_since(new_mentions: DataFrame, sessions: DataFrame) -> DataFrame:
     """For each ticker with new mentions, the time ``since`` which its sessions may change."""
     earliest = new_mentions.groupBy("ticker").agg(F.min("published").alias("since"))

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotefolio import schemas, scratch
 from quotefolio.functions.logic import all_present
-from quotefolio.functions.money import SHARES, average_price, ratio, whole_shares
+from quotefolio.functions.money import SHARES, average_price, or_zero, ratio, whole_shares
 from quotefolio.operators.closes import latest_closes
+from quotefolio.operators.columns import stack
 from quotefolio.operators.joins import with_keys
 from quotefolio.operators.positions import open_positions
 from quotefolio.sources.warehouse import Warehouse, monthly
@@ -24,36 +25,53 @@ def stream_positions(
 ) -> StreamingQuery:
     """Keep each ticker's position and average price in ``live_positions``.
 
-    Shares are rounded per trade date, and a late trade can tip an old date's rounding. So the
-    unrounded totals of every date are kept, and a changed ticker is summed from them again.
+    Shares are rounded per trade date, and a late trade can tip an old date's rounding. So each
+    date's unrounded shares are kept too, and a position moves by the change in their rounded value.
     """
     days = warehouse.table(TRADE_DAYS, monthly("transac_date"))
     live = warehouse.table(LIVE_POSITIONS)
     keys = ["ticker", "transac_date"]
-    sums = {name: F.sum(name) for name in ("trades", "cash", "shares")}
+    day_sums = {name: F.sum(name) for name in ("trades", "total_position", "shares")}
     position = {
         "trades": F.sum("trades"),
-        "last_trade": F.max("transac_date"),
-        "total_position": F.sum("cash"),
-        "total_quantity": F.sum(whole_shares(F.col("shares"))),
+        "last_trade": F.max("last_trade"),
+        "total_position": F.sum("total_position"),
+        "total_quantity": F.sum("total_quantity"),
     }
+    position["pm"] = ratio(position["total_position"], position["total_quantity"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = scratch.checkpoint(totals_per_key(batch, keys, sums))
-        fold_in_once(days, totals, batch_id, keys, sums, days.partitions_of(totals))
-        changed = with_keys(days.read(), totals.select("ticker").distinct(), ["ticker"])
-        positions = totals_per_key(changed, ["ticker"], position)
-        live.upsert(positions.select("*", average_price()), ["ticker"])
+        added = scratch.checkpoint(totals_per_key(batch, keys, day_sums))
+        months, shares = days.partitions_of(added), added.select(*keys, "shares")
+        earlier = with_keys(days.read(months), added, keys) if days.exists() else shares.limit(0)
+        moves = totals_per_key(_position_moves(added, earlier), ["ticker"], position)
+        # The moves rest on the dates as they were before this batch, so they are stored first.
+        fold_in_once(live, moves, batch_id, ["ticker"], position)
+        fold_in_once(days, shares, batch_id, keys, {"shares": F.sum("shares")}, months)
 
     dated = trades.where(F.col("transac_date").isNotNull()).select(
         *keys,
         F.lit(1).alias("trades"),
-        (F.col("quantity") * F.col("price")).alias("cash"),
+        (F.col("quantity") * F.col("price")).alias("total_position"),
         F.col("quantity").alias("shares"),
     )
     return start_stream(dated, warehouse, LIVE_POSITIONS, apply_batch, every)
 
 
+def _position_moves(added: DataFrame, earlier: DataFrame) -> DataFrame:
+    """How the totals ``added`` to each trade date move a position, given the ``earlier`` shares."""
+    before = or_zero(F.sum("earlier"))
+    return (
+        stack([added, earlier.withColumnRenamed("shares", "earlier")])
+        .groupBy("ticker", F.col("transac_date").alias("last_trade"))
+        .agg(
+            F.sum("trades").alias("trades"),
+            F.sum("total_position").alias("total_position"),
+            (whole_shares(before + F.sum("shares")) - whole_shares(before)).alias("total_quantity"),
+        )
+    )
+
+
 def stream_latest_valuation(
     warehouse: Warehouse, quotes: DataFrame, every: str | None = None
 ) -> StreamingQuery:

@@ -7,7 +7,7 @@ The broken response bodies are damaged on purpose.
 import json
 import math
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from quotefolio import schemas
 from tests.building import epoch, exact, landed
@@ -22,6 +22,8 @@ QUANTITIES = [10, 12, -10, -9, 2.5, -0.5, 0.333333]
 GOOD_RESPONSES = {"assets": 4, "history": 20, "info": 20, "news": 20, "News": 1}
 ODD_PRICES = [None, 0.0, -1.5, math.nan, math.inf, -math.inf, 0.1234565, 250.0]
 ODD_TIMES = [None, "", "n/a", "2025", "2025-02-30T10:00:00Z", "2025-03-01T10:00:00Z and more"]
+# What some systems write for an unknown time.
+ZERO_TIME = "0001-01-01T00:00:00Z"
 BROKEN_BODIES = [
     None,
     "",
@@ -90,14 +92,14 @@ class AwkwardMarket:
             near_news = START + timedelta(days=DAYS - 9, hours=3 * self.random.randrange(40))
             booked = self._pick(near_news, traded + timedelta(days=self._pick(0, 0, 7, 8, 40)))
             trade = {
-                "transac_date": self._rarely(traded.date(), None),
+                "transac_date": self._rarely(traded.date(), None, None, date.max),
                 "ticker": self._rarely(self._ticker(), None, "UNLISTED"),
                 "quantity": exact(self._rarely(self._pick(*QUANTITIES), None, 0)),
                 "price": exact(self._rarely(self._pick(10, 11.5, 9.999999), None, 0, -2)),
             }
             for _ in range(self._pick(1, 1, 1, 2, 4)):
                 booked += timedelta(seconds=self._pick(0, 0, 1, 120, 120.000001, 900, 900.000001))
-                trades.append(trade | {"booked_at": self._rarely(booked, None)})
+                trades.append(trade | {"booked_at": self._rarely(booked, None, datetime.min)})
         numbers = self.random.sample(range(-(10**6), 10**6), len(trades))
         return [trade | {"transac_id": n} for trade, n in zip(trades, numbers, strict=True)]
 
@@ -115,7 +117,7 @@ class AwkwardMarket:
                         {name: self._rarely(price, *ODD_PRICES) for name, price in prices.items()}
                         | {
                             "ticker": ticker,
-                            "date": self._rarely(at, None),
+                            "date": self._rarely(at, None, None, datetime(1970, 1, 1)),
                             "volume": self._rarely(100, None, -1, 0, 7),
                             "loaded_at": first_load + timedelta(days=self._pick(0, DAYS - 3)),
                         }
@@ -147,7 +149,7 @@ class AwkwardMarket:
         return {
             "id": self._rarely(f"s{self.random.randrange(stories)}", None, ""),
             "title": self._pick("Up", "Down", 'Say "é"\n\U0001f4c8', None),
-            "pubDate": self._rarely(at.isoformat() + ending, *ODD_TIMES),
+            "pubDate": self._rarely(at.isoformat() + ending, ZERO_TIME, *ODD_TIMES),
         }
 
     def _stored_story(self, first_day, stories):

@@ -3,6 +3,7 @@
 import contextlib
 import io
 import math
+import threading
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -13,6 +14,8 @@ from quotefolio.schemas import TABLE_SCHEMAS
 
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
+_PRINTING = threading.Lock()
+
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
@@ -50,8 +53,8 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> list[tu
 
 
 def physical_plan(frame: DataFrame) -> str:
-    """What ``explain`` prints."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
+    """What ``explain`` prints. Threads share the standard output, so they take turns."""
+    with _PRINTING, contextlib.redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
 

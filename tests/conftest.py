@@ -1,12 +1,13 @@
 """The Spark session and the folders that the tests share."""
 
 import contextlib
+import functools
 import os
 from pathlib import Path
 
 import pytest
 
-from quotefolio.session import build_session
+from quotefolio.session import build_session, side_by_side
 from quotefolio.sources.manifests import Manifests
 from quotefolio.sources.warehouse import Warehouse
 from tests.awkward import AwkwardMarket
@@ -57,6 +58,17 @@ def sample_folder(test_data):
     return str(test_data / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def on_every_folder(spark, sample_folder, awkward_folder, empty_folder):
+    """Run a check on the sample, the awkward and the empty tables at once, and give its results."""
+
+    def run(check):
+        folders = (sample_folder, awkward_folder, empty_folder)
+        return side_by_side(spark, *[functools.partial(check, folder) for folder in folders])
+
+    return run
+
+
 @pytest.fixture
 def stop_before_publishing(monkeypatch):
     """A context in which the process seems to die just before it publishes the named table."""

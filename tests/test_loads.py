@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from quotefolio.jobs import assets, catch_up, companies, models, news, quarantine, quotes
+from quotefolio.jobs import assets, catch_up, companies, merging, models, news, quarantine, quotes
 from quotefolio.schemas import (
     ASSETS,
     COMPANIES,
@@ -127,8 +127,8 @@ def test_first_news_load_takes_every_dated_story(warehouse):
 @pytest.mark.parametrize(
     ("merge", "table", "staging", "set_aside"),
     [
-        (quotes.upsert_quotes, QUOTES, STAGED_QUOTES, quotes.UNDATED_QUOTES),
-        (news.upsert_news, NEWS, STAGED_NEWS, news.NEWS_WITHOUT_ID),
+        (merging.upsert_quotes, QUOTES, STAGED_QUOTES, merging.UNDATED_QUOTES),
+        (merging.upsert_news, NEWS, STAGED_NEWS, merging.NEWS_WITHOUT_ID),
     ],
 )
 def test_merging_again_changes_nothing(
@@ -145,6 +145,15 @@ def test_merging_again_changes_nothing(
     assert aside
 
 
+def test_an_edit_moves_a_story_to_its_new_month_and_spares_the_others(warehouse):
+    store(warehouse, NEWS, [story("calm", "A", "2024-12-05"), story("edited", "A", "2025-01-31")])
+    merging.upsert_news(warehouse)
+    store(warehouse, STAGED_NEWS, [story("edited", "A", "2025-02-01")])
+    assert_rows(merging.upsert_news(warehouse).select("id", "action"), [("edited", "updated")])
+    stored = warehouse.read(NEWS).select("id", "pubdate")
+    assert_rows(stored, [("calm", "2024-12-05"), ("edited", "2025-02-01")])
+
+
 def test_asset_history_and_archive_take_each_list_once(spark, warehouse):
     store(warehouse, ASSETS, listed("OLD"))
     weeks = ["2025-01-05", "2025-01-12", "2025-01-19"]

@@ -16,6 +16,8 @@ ESTIMATES = [plan for plan in all_plans().values() if plan.__module__ == estimat
 WITHOUT_SQL = [*ESTIMATES, loads.run_all_jobs, load_steps.flat_companies]
 WITH_SQL = [plan for plan in all_plans().values() if plan not in WITHOUT_SQL]
 
+UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
+
 LOAD_STATEMENTS = {
     "assets": (ASSETS, loads_sql.REFRESH_ASSETS),
     "history": (QUOTES, loads_sql.REFRESH_QUOTE_WINDOW),
@@ -25,19 +27,23 @@ LOAD_STATEMENTS = {
 
 
 @pytest.mark.parametrize("plan", WITH_SQL)
-@pytest.mark.parametrize("tables", ["sample_folder", "awkward_folder", "empty_folder"])
-def test_plan_equals_its_statement(spark, request, tables, plan):
-    folder = request.getfixturevalue(tables)
+def test_plan_equals_its_statement(spark, on_every_folder, plan):
     statement = getattr(importlib.import_module(f"{plan.__module__}_sql"), plan.__name__.upper())
-    result = plan(spark, folder)
-    rows = assert_matches_sql(result, statement, folder)
-    assert rows or tables == "empty_folder"
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+
+    def check(folder):
+        result = plan(spark, folder)
+        assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
+        return assert_matches_sql(result, statement, folder)
+
+    sample_rows, awkward_rows, _ = on_every_folder(check)
+    assert sample_rows and awkward_rows
+
+
+def test_catching_up_equals_the_loads_statements_run_fetch_by_fetch(spark, on_every_folder):
+    on_every_folder(lambda path: check_catching_up(InputFolder(spark, path)))
 
 
-@pytest.mark.parametrize("tables", ["sample_folder", "awkward_folder", "empty_folder"])
-def test_catching_up_equals_the_loads_statements_run_fetch_by_fetch(spark, request, tables):
-    folder = InputFolder(spark, request.getfixturevalue(tables))
+def check_catching_up(folder):
     warehouse = folder.working_copy(ASSETS, COMPANIES, QUOTES, NEWS, TRADES)
     catch_up.run_all_jobs(warehouse, folder.read(RESPONSES))
 

@@ -47,7 +47,7 @@ CASES = {
     news.stream_news_dedup: Case((RESPONSES,), news.SEEN_STORIES),
     news.stream_news_bursts: Case((NEWS,), news.NEWS_BURSTS),
     news.stream_trades_after_news: Case((NEWS, TRADES), news.TRADES_AFTER_NEWS),
-    portfolio.stream_positions: Case((TRADES,), portfolio.LIVE_POSITIONS),
+    portfolio.stream_positions: Case((TRADES,), portfolio.LIVE_POSITIONS, portfolio.TRADE_DAYS),
     portfolio.stream_latest_valuation: Case((QUOTES,), portfolio.LIVE_VALUATIONS),
     portfolio.stream_trade_windows: Case(
         (TRADES,), portfolio.TRADE_WINDOWS, None, "ticker window_start trades bought sold vwap"
