@@ -20,7 +20,7 @@ _STRICT = {
 
 
 def parse_envelope(text: Column) -> Column:
-    """``text`` in its envelope as a VARIANT, for ``is_one_value`` to judge."""
+    """``text`` in its envelope as a VARIANT, which ``is_one_value`` checks."""
     return F.try_parse_json(_envelope(text))
 
 

@@ -82,7 +82,7 @@ WITH best AS (
         ORDER BY loaded_at DESC, date DESC, close DESC, open DESC, high DESC, low DESC, volume DESC
     ) = 1
 ),
-judged AS (
+decided AS (
     SELECT ticker, dt,
            CASE WHEN NOT bool_or(is_stored) THEN 'inserted'
                 WHEN count(DISTINCT (date, open, high, low, close, volume)) = 2 THEN 'updated'
@@ -90,7 +90,7 @@ judged AS (
     FROM best GROUP BY ticker, dt
 )
 SELECT ticker, dt, date, open, high, low, close, volume, loaded_at, action
-FROM best JOIN judged USING (ticker, dt) WHERE is_stored = (action = 'kept')
+FROM best JOIN decided USING (ticker, dt) WHERE is_stored = (action = 'kept')
 """
 
 UPSERT_NEWS = f"""

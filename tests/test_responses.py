@@ -1,4 +1,4 @@
-"""Judging and decoding responses. The bodies are made up, the broken ones damaged on purpose."""
+"""Checking and decoding responses. The bodies are made up, the broken ones damaged on purpose."""
 
 import json
 
@@ -8,7 +8,7 @@ from quotefolio.schemas import RESPONSES
 from tests.building import frame, landed, time
 from tests.comparing import assert_rows
 
-VERDICTS = [
+BODIES = [
     ("assets", '{"stocks":[]}', None),
     ("assets", ' {"stocks":[{},{"stock":5,"new":[1]}]}\n', None),
     ("assets", '{"stocks":null,"stocks":[{"a":1,"a":2}]}', None),
@@ -48,11 +48,11 @@ def company_records(spark, *results):
 
 
 def test_every_response_is_either_good_or_failed_with_a_reason(spark):
-    rows = frame(spark, RESPONSES, landed(*[(f, "AAA", "2025-01-01", b) for f, b, _ in VERDICTS]))
-    assert_rows(responses.with_failure_reason(rows).select("feed", "body", "reason"), VERDICTS)
+    rows = frame(spark, RESPONSES, landed(*[(f, "AAA", "2025-01-01", b) for f, b, _ in BODIES]))
+    assert_rows(responses.with_failure_reason(rows).select("feed", "body", "reason"), BODIES)
     typed = {responses.HISTORY: feeds.good_histories(rows), responses.NEWS: feeds.good_news(rows)}
     for feed in responses.FEEDS:
-        numbered = enumerate(VERDICTS, 1)
+        numbered = enumerate(BODIES, 1)
         good = [(n,) for n, (name, _, reason) in numbered if name == feed.name and not reason]
         assert_rows(responses.good_responses(rows, feed).select("response_id"), good)
         if feed in typed:
