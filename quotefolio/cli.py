@@ -60,6 +60,7 @@ JOBS = (
     validation.validate_ledger,
     backup.take_snapshot,
     backup.restore_table,
+    backup.restore_quotes,
     upkeep.adopt_table,
     upkeep.compact_table,
     upkeep.list_superseded,

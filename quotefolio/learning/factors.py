@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotefolio.learning.return_matrix import MOST_CELLS, RETURN_LIMIT, ReturnMatrix, dot
+from quotefolio.operators.columns import no_rows
 
 MOST_PASSES = 200
 TOLERANCE = 1e-10
@@ -21,7 +22,7 @@ def return_factors(quotes: DataFrame, factors: int = 3, most_cells: int = MOST_C
     matrix = ReturnMatrix.from_quotes(quotes, RETURN_LIMIT, varying_only=False)
     if matrix.tickers < factors:
         columns = "ticker string, factor int, loading double, variance_share double"
-        return quotes.sparkSession.createDataFrame([], columns)
+        return no_rows(quotes.sparkSession, columns)
 
     variances, patterns = leading_patterns(matrix, most_cells=most_cells)
     variances = np.pad(variances, (0, factors))[:factors]

@@ -54,7 +54,12 @@ def _centres(points: DataFrame, classes: int, starts: int) -> list[list[float]]:
         return [row.point for row in few]
     vectors = points.select(array_to_vector(F.col("point")).alias("features"), "tickers")
     settings = {"k": classes, "maxIter": 100, "tol": 0.01, "weightCol": "tickers"}
-    fits = [functools.partial(KMeans(seed=seed, **settings).fit, vectors) for seed in range(starts)]
+    # The default start can find too few centres among a handful of points. A random one cannot.
+    modes = ["random"] + ["k-means||"] * (starts - 1)
+    fits = [
+        functools.partial(KMeans(initMode=mode, seed=seed, **settings).fit, vectors)
+        for seed, mode in enumerate(modes)
+    ]
     best = min(
         side_by_side(points.sparkSession, *fits),
         key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost),

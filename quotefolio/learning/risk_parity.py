@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quotefolio import scratch
 from quotefolio.learning.factors import leading_patterns
 from quotefolio.learning.return_matrix import MOST_CELLS, ReturnMatrix, unit_rows
+from quotefolio.operators.columns import no_rows
 from quotefolio.operators.positions import traded_tickers
 
 MOST_PASSES = 500
@@ -41,7 +42,7 @@ def risk_parity_weights(
     matrix = ReturnMatrix.from_quotes(quotes, among=traded_tickers(trades))
     columns = "volatility double, weight double"
     if matrix.tickers == 0:
-        return quotes.sparkSession.createDataFrame([], f"ticker string, {columns}")
+        return no_rows(quotes.sparkSession, f"ticker string, {columns}")
     portfolio = _portfolio_series(matrix, most_cells)
 
     def weigh(block: np.ndarray) -> dict[str, np.ndarray]:

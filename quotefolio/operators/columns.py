@@ -3,9 +3,10 @@
 import functools
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DoubleType,
     IntegralType,
@@ -30,6 +31,12 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, and that starts no Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
+
+
 def merged_schema(*parts: StructType) -> StructType:
     """All columns in order of first appearance, each with a type that holds all its values."""
     columns: dict[str, StructField] = {}

@@ -87,8 +87,7 @@ def open_lots(trades: DataFrame, quotes: DataFrame, slices: int | None = None) -
     )
     bought = F.sum(quantity).over(so_far(Window.partitionBy(*BLOCK).orderBy("transac_id")))
     return (
-        sliced.where(quantity > 0)
-        .join(open_blocks, BLOCK)
+        _trades_of(sliced.where(quantity > 0), open_blocks)
         .withColumn("shares", _clamp(bought - F.col("taken"), quantity))
         .where(shares > 0)
         .select(
@@ -110,7 +109,7 @@ def moving_average_cost(trades: DataFrame, slices: int | None = None) -> DataFra
     of the fractions that the later sales left, which a window computes as a sum of logarithms.
     """
     sliced = sliced_trades(trades, slices)
-    quantity, held, removed = F.col("quantity"), F.col("held_before"), F.col("removed")
+    quantity, held, removed = F.col("quantity"), _held_before(), F.col("removed")
     log_left = (
         F.when(removed == 0, 0.0)
         .when(removed == held, float("-inf"))
@@ -118,8 +117,11 @@ def moving_average_cost(trades: DataFrame, slices: int | None = None) -> DataFra
     )
     later_trades = before(Window.partitionBy(*BLOCK).orderBy(F.desc("transac_id")))
     paid = F.when(quantity > 0, quantity.cast("double") * F.col("price")).otherwise(0.0)
+    # The trades are sorted by block already, so a merge join leaves them where they are.
+    holdings = _blocks(sliced).select(*BLOCK, "opening", "closing").hint("merge")
     blocks = (
-        _with_held_before(sliced, _blocks(sliced).select(*BLOCK, "opening", "closing"), BLOCK)
+        _with_course(sliced, BLOCK)
+        .join(holdings, BLOCK)
         .withColumn("removed", _clamp(-quantity, held))
         .withColumn("log_left", log_left)
         .withColumn("log_left_later", or_zero(F.sum("log_left").over(later_trades)))
@@ -213,15 +215,21 @@ def _blocks(sliced: DataFrame) -> DataFrame:
     )
 
 
-def _with_held_before(sliced: DataFrame, blocks: DataFrame, group: list[str]) -> DataFrame:
-    """The trades of the given blocks, each with the shares held just before it."""
-    earlier = before(Window.partitionBy(*group).orderBy("transac_id"))
-    lowest = F.min("net_before").over(so_far(earlier))
-    return (
-        sliced.join(blocks, BLOCK)
-        .withColumn("net_before", or_zero(F.sum("quantity").over(earlier)))
-        .withColumn("held_before", F.col("net_before") + F.greatest("opening", -lowest))
-    )
+def _with_course(trades: DataFrame, group: list[str]) -> DataFrame:
+    """Add the net shares of the block's earlier trades, and the lowest that this sum has been."""
+    in_order = Window.partitionBy(*group).orderBy("transac_id")
+    netted = trades.withColumn("net_before", or_zero(F.sum("quantity").over(before(in_order))))
+    return netted.withColumn("lowest_before", F.min("net_before").over(so_far(in_order)))
+
+
+def _held_before() -> Column:
+    """The shares held just before a trade, from its block's course and ``opening``."""
+    return F.col("net_before") + F.greatest("opening", -F.col("lowest_before"))
+
+
+def _trades_of(sliced: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The trades of some blocks, partitioned by block rather than brought to their ticker."""
+    return sliced.join(blocks.hint("shuffle_hash"), BLOCK)
 
 
 def _last_lots_sold(months: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -258,10 +266,10 @@ def _amounts_within_blocks(sliced: DataFrame, questions: DataFrame) -> DataFrame
     earlier = before(Window.partitionBy(*group).orderBy("transac_id"))
     bought_earlier = or_zero(F.sum(F.when(quantity > 0, quantity)).over(earlier))
     asks_cost = F.col("taken").isNotNull()
-    unmatched = F.when(~asks_cost, _clamp(-quantity - F.col("held_before"), -quantity))
+    unmatched = F.when(~asks_cost, _clamp(-quantity - _held_before(), -quantity))
     taken = F.when(asks_cost, _clamp(F.col("taken") - F.col("bought_earlier"), quantity))
     return (
-        _with_held_before(sliced, questions, group)
+        _with_course(_trades_of(sliced, questions), group)
         .withColumn("bought_earlier", bought_earlier)
         .groupBy("ticker", "month")
         .agg(

@@ -2,7 +2,14 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from quotefolio.functions.times import parse_iso
 from quotefolio.schemas import REQUIRED_TRADE_COLUMNS, TRADE_SCHEMA
@@ -55,7 +62,10 @@ def trades_of(lines: DataFrame) -> DataFrame:
 
 
 def _typed(column: StructField) -> Column:
-    """Stricter than the CSV reader, which takes '1,5' for 15 and '2025' for a date."""
+    """Stricter than the CSV reader, which takes '1,5' for 15 and drops surplus decimal places."""
+    text = F.col(column.name)
     if isinstance(column.dataType, (DateType, TimestampNTZType)):
-        return parse_iso(column.name).cast(column.dataType)
-    return F.col(column.name).try_cast(column.dataType)
+        return parse_iso(text).cast(column.dataType)
+    if isinstance(column.dataType, DecimalType):
+        text = F.when(~text.rlike(rf"\.\d{{{column.dataType.scale}}}0*[1-9]"), text)
+    return text.try_cast(column.dataType)

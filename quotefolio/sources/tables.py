@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from quotefolio import scratch
 from quotefolio.functions.logic import is_not_true
-from quotefolio.operators.columns import conform, merged_schema
+from quotefolio.operators.columns import conform, merged_schema, no_rows
 from quotefolio.operators.joins import without_keys
 from quotefolio.sources.files import Files
 from quotefolio.sources.manifests import ConcurrentChangeError, Manifests
@@ -220,7 +220,7 @@ class Table:
             raise FileNotFoundError(f"No table was published at {self.path}")
         paths = [self._located(folder) for folder in version.folders_in(partitions)]
         if not paths:
-            return conform(self.spark.range(0).select(), version.schema).limit(0)
+            return no_rows(self.spark, version.schema)
         return self.spark.read.schema(version.schema).parquet(*paths)
 
     def _append(

@@ -4,8 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotefolio.jobs import backup
+from quotefolio.operators.quote_merging import in_window
 from quotefolio.schemas import QUOTES, STAGED_NEWS
 from quotefolio.sources.folder import InputFolder
+from tests.building import bar, store, time
 from tests.comparing import assert_rows, rows_of
 
 
@@ -23,6 +25,17 @@ def test_restoring_brings_back_every_row_as_often_as_before(filled, tmp_path):
         assert_rows(filled.read(QUOTES), original)
 
 
+def test_restoring_the_quotes_reports_what_each_ticker_had_lost(warehouse, tmp_path):
+    bars = [bar("AAA", "2025-01-02", 1.0), bar("AAA", None, 1.0), bar("BBB", "2025-01-09", 1.0)]
+    store(warehouse, QUOTES, bars)
+    backup.take_snapshot(warehouse, str(tmp_path))
+    warehouse.table(QUOTES).delete_where(in_window(time("2025-01-03")))
+    assert_rows(
+        backup.restore_quotes(warehouse, str(tmp_path)),
+        [("AAA", 2, 2, bars[0]["date"], bars[0]["date"]), ("BBB", 0, 1, None, bars[2]["date"])],
+    )
+
+
 def test_only_a_finished_snapshot_replaces_the_last(filled, tmp_path, stop_before_publishing):
     folder, original = str(tmp_path), rows_of(filled.read(QUOTES))
     with stop_before_publishing("snapshots"):

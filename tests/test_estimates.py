@@ -119,9 +119,10 @@ def test_risk_classes_are_a_settled_clustering_of_the_exact_features(spark):
     assert distances.min(axis=1).sum() <= 0.4 * ((points - points.mean()) ** 2).sum().sum()
 
 
-def test_five_tickers_get_a_class_each(spark):
-    classes = cluster_tickers_by_risk(frame(spark, QUOTES, market(tickers=5)[0])).select("cluster")
-    assert_rows(classes, [(number,) for number in range(5)])
+@pytest.mark.parametrize("tickers", [5, 6, 7])
+def test_a_handful_of_tickers_fills_all_five_classes(spark, tickers):
+    classes = cluster_tickers_by_risk(frame(spark, QUOTES, market(tickers)[0])).select("cluster")
+    assert_rows(classes.distinct(), [(number,) for number in range(5)])
 
 
 def test_range_forecast_beats_the_previous_day(spark, sample_folder):

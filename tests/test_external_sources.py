@@ -28,7 +28,7 @@ def test_csv_files_read_back_exactly_and_load_once(spark, warehouse, tmp_path):
 
 def test_bad_lines_are_set_aside_once_with_a_reason(warehouse, tmp_path):
     reasons = {
-        "1,2025-01-02,AAA,1,10,": None,
+        "1,2025-01-02,AAA,1,10.50000000,": None,
         "2,2025-01-02,AAA,1,n/a,": "unreadable price",
         '3,2025-01-02,AAA,"1,5",10,': "unreadable quantity",
         "4,2025,AAA,1,10,": "unreadable transac_date",
@@ -36,6 +36,7 @@ def test_bad_lines_are_set_aside_once_with_a_reason(warehouse, tmp_path):
         '6,2025-01-02,"",1,10,': "missing ticker",
         "7,2025-01-02,AAA": "wrong number of fields",
         "8,2025-01-02,AAA,1,10,,extra": "wrong number of fields",
+        "9,2025-01-02,AAA,1,0.0000001,": "unreadable price",
     }
     folder = Path(tmp_path, "csv")
     folder.mkdir()
