@@ -30,7 +30,7 @@ def holdings_news_digest(
 
     Spark keeps only the newest stories of each task before it shuffles by ticker.
     """
-    newest_first = by_ticker(F.desc("published"), "id")
+    newest_first = Window.partitionBy("ticker").orderBy(F.desc("published"), "id")
     stories = (
         dated_stories(news)
         .groupBy("ticker", "id")

@@ -28,6 +28,7 @@ from quotefolio.operators.quote_merging import (
     after_refreshes,
     in_window,
     only_window_bars,
+    withdrawn_refreshes,
 )
 from quotefolio.operators.requests import answers_for_listed_stocks
 from quotefolio.operators.responses import HISTORY, NEWS, last_tries, of_feed
@@ -46,7 +47,11 @@ def stream_quote_refresh(
     every: str | None = None,
     window: timedelta = REFRESH_WINDOW,
 ) -> StreamingQuery:
-    """Keep the stored quotes current. A fetch replaces the window of each ticker with bars."""
+    """Keep the stored quotes current. A fetch replaces the window of each ticker with bars.
+
+    Refreshes can be applied again on top of the stored quotes. Only if a late try withdraws one are
+    the bars it replaced needed back, and the window is rebuilt from where the stream began.
+    """
     quotes = warehouse.table(schemas.QUOTES)
     kept_answers = warehouse.table(QUOTE_ANSWERS, monthly("run_at"))
     start = quotes.pin()
@@ -58,8 +63,11 @@ def stream_quote_refresh(
         if since is None:
             return
         months, reopened = months_from(since - window), in_window(since - window)
-        original = quotes.read(months, start).where(reopened)
-        refreshed = after_refreshes(original, last_tries(kept_answers.read()))
+        base = quotes.read(months)
+        due = kept_answers.read(months).where(F.col("run_at") >= moment(since))
+        if not withdrawn_refreshes(due).isEmpty():
+            base, due = quotes.read(months, start), kept_answers.read()
+        refreshed = after_refreshes(base.where(reopened), last_tries(due))
         quotes.rewrite(
             lambda stored: stack([stored.where(is_not_true(reopened)), refreshed.where(reopened)]),
             months,

@@ -1,14 +1,12 @@
 """Stories, bursts of news and the trading that follows them, kept current as they arrive."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotefolio import scratch
 from quotefolio.functions.logic import all_present, is_not_true
-from quotefolio.functions.times import moment, plus_seconds
+from quotefolio.functions.times import plus_seconds
 from quotefolio.operators.columns import stack
 from quotefolio.operators.feeds import good_news, stories_of
 from quotefolio.operators.joins import look_up, with_keys
@@ -22,7 +20,7 @@ from quotefolio.operators.news_impact import (
 )
 from quotefolio.operators.news_merging import STORY_KEY
 from quotefolio.sources.tables import PartitionFilter, Table
-from quotefolio.sources.warehouse import Warehouse, monthly, months_from
+from quotefolio.sources.warehouse import Warehouse, monthly
 from quotefolio.streaming.batches import append_once, fold_in_once, start_stream, totals_per_key
 
 SEEN_STORIES = "seen_stories"
@@ -84,11 +82,10 @@ def stream_news_bursts(
         if not bursts.exists():
             bursts.replace(sessions.replace(news_sessions(mentions.read())).where(is_burst))
             return
-        reopened = scratch.checkpoint(_reopened_since(batch, sessions.read()))
-        earliest = reopened.agg(F.min("since")).first()[0]
-        if earliest is None:
-            return
-        months = months_from(earliest)
+        gap_before = plus_seconds(F.col("published"), -SESSION_GAP_SECONDS)
+        recent = sessions.read(_months_from_earliest(batch, gap_before))
+        reopened = scratch.checkpoint(_reopened_since(batch, recent))
+        months = _months_from_earliest(reopened, F.col("since"))
         affected = look_up(mentions.read(months), reopened, ["ticker"])
         renewed = scratch.checkpoint(news_sessions(affected.where("published >= since")))
         _replace_sessions(sessions, renewed, reopened, months)
@@ -118,10 +115,10 @@ def stream_trades_after_news(
             results.replace(trades_after_news(mentions.read(), bookings.read()))
             return
         spans = scratch.checkpoint(_affected_spans(batch))
-        earliest = spans.agg(F.greatest(F.min("since"), moment(datetime.min))).first()[0]
+        months = _months_from_earliest(spans, F.col("since"))
 
         def within(table: Table, time: str, until: Column) -> DataFrame:
-            rows = look_up(table.read(months_from(earliest)), spans, ["ticker"])
+            rows = look_up(table.read(months), spans, ["ticker"])
             return rows.where(F.col(time).between(F.col("since"), until))
 
         stories = within(mentions, "published", F.col("until"))
@@ -132,6 +129,12 @@ def stream_trades_after_news(
     return start_stream(both, warehouse, TRADES_AFTER_NEWS, apply_batch, every)
 
 
+def _months_from_earliest(rows: DataFrame, time: Column) -> PartitionFilter:
+    """A filter for the month of the earliest ``time`` and all later ones; for none without rows."""
+    first = rows.agg(F.min(monthly(time))).first()[0]
+    return lambda month: first is not None and month >= first
+
+
 def _affected_spans(batch: DataFrame) -> DataFrame:
     """For each ticker in a batch of stories and trades, when the stories it affects appeared."""
     time = F.coalesce("published", "booked_at")

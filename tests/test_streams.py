@@ -152,6 +152,20 @@ def test_a_late_try_without_bars_gives_the_stored_ones_back(warehouse, tmp_path)
         assert_rows(warehouse.read(QUOTES).select("close"), [(close,)])
 
 
+def test_a_late_try_corrects_its_own_fetch_but_not_a_later_one(warehouse, tmp_path):
+    store(warehouse, ASSETS, listed("AAA"))
+    landing = Landing(warehouse, tmp_path, loads.stream_quote_refresh)
+    answers = [
+        ("history", "AAA", run_at, history_body(("2025-01-28", close), ("2025-01-31", close)))
+        for run_at, close in [("2025-01-31", 1.0), ("2025-02-06", 2.0), ("2025-01-31", 3.0)]
+    ]
+    for response in landed(*answers):
+        landing.land(RESPONSES, [response])
+        landing.catch_up()
+    stored = warehouse.read(QUOTES).select("date", "close")
+    assert_rows(stored, [(time("2025-01-28"), 3.0), (time("2025-01-31"), 2.0)])
+
+
 def test_a_late_answer_takes_back_what_a_later_fetch_appended(warehouse, tmp_path):
     store(warehouse, ASSETS, listed("AAA"))
     landing = Landing(warehouse, tmp_path, loads.stream_news_append)
