@@ -41,7 +41,8 @@ def correlated_pairs(
         return {
             "series": rows,
             "signature": _sign_words(rows, planes, SIGNATURE_WORDS, WORD_BITS),
-            "buckets": _sign_words(rows, planes, bands, band_bits),
+            # One number for band and bucket together lets the join use a radix sort.
+            "buckets": _sign_words(rows, planes, bands, band_bits) * bands + np.arange(bands),
         }
 
     columns = "series array<double>, signature array<bigint>, buckets array<bigint>"
@@ -59,9 +60,9 @@ def correlated_pairs(
 
 def _sign_words(rows: np.ndarray, planes: np.random.Generator, words: int, bits: int) -> np.ndarray:
     """For each row, ``words`` integers whose bits say on which side of a random plane it lies."""
-    place_values = 1 << np.arange(bits, dtype=np.int64)
-    sides = (rows @ planes.standard_normal((rows.shape[1], bits)) > 0 for _ in range(words))
-    return np.column_stack([side @ place_values for side in sides])
+    place_values, coarse = 1 << np.arange(bits, dtype=np.int64), rows.astype(np.float32)
+    normals = (planes.standard_normal((rows.shape[1], bits), np.float32) for _ in range(words))
+    return np.column_stack([(coarse @ normal > 0) @ place_values for normal in normals])
 
 
 def _candidates(tickers: DataFrame, separated: float) -> DataFrame:
@@ -77,12 +78,11 @@ def _candidates(tickers: DataFrame, separated: float) -> DataFrame:
             for word in range(SIGNATURE_WORDS)
         ),
     )
-    members = tickers.select("ticker", "signature", F.posexplode("buckets"))
-    partners = members.toDF("ticker_b", "signature_b", "band", "bucket")
+    members = tickers.select("ticker", "signature", F.explode("buckets"))
     # Size estimates overlook the explosion by band, so a broadcast is ruled out.
     return (
-        members.toDF("ticker_a", "signature_a", "band", "bucket")
-        .join(partners.hint("merge"), ["band", "bucket"])
+        members.toDF("ticker_a", "signature_a", "bucket")
+        .join(members.toDF("ticker_b", "signature_b", "bucket").hint("merge"), "bucket")
         .where((F.col("ticker_a") < F.col("ticker_b")) & (differing <= most_differing))
         .select("ticker_a", "ticker_b")
         .distinct()

@@ -132,6 +132,32 @@ def test_range_forecast_beats_the_previous_day(spark, sample_folder):
     assert error <= 0.9 * naive_error
 
 
+def test_range_forecast_learns_each_tickers_level_and_skips_unusable_bars(spark):
+    noise = np.random.default_rng(1)
+    ranges = {f"T{n}": noise.lognormal(np.log(0.01 * n), 0.4, 130) for n in range(1, 9)}
+    bars = [
+        bar(ticker, on_day(n), 1.0, high=1 + width)
+        for ticker, widths in ranges.items()
+        for n, width in enumerate(widths)
+    ]
+    for odd in ({"high": np.inf}, {"high": np.nan}, {"high": 0.5}, {"low": 0.0}, {"low": None}):
+        bars += [bar("T1", on_day(n), 1.0, loaded="2026-01-01", **odd) for n in (100, 500)]
+    bars += [bars[0], bar("T1", None, 1.0), bar("NEW", on_day(129), 1.0)]
+
+    result = forecast_daily_range(frame(spark, QUOTES, bars))
+    assert_rows(
+        result.drop("forecast"),
+        [
+            (ticker, time(on_day(n)).date(), widths[n], widths[n - 1])
+            for ticker, widths in ranges.items()
+            for n in range(70, 130)
+        ],
+    )
+    errors = [F.avg(F.abs(F.col(name) - F.col("actual"))) for name in ("forecast", "previous")]
+    error, naive_error = result.agg(*errors).first()
+    assert error <= 0.8 * naive_error
+
+
 def test_range_forecast_never_looks_ahead(spark):
     chance = random.Random(0)
     bars = [bar("AAA", on_day(n), 10.0, high=10 + chance.random()) for n in range(150)]
@@ -153,6 +179,23 @@ def test_news_direction_ranks_held_out_stories(spark, sample_folder):
     assert (np.sign(up[:, None] - down).mean() + 1) / 2 >= 0.65
 
 
+def test_news_direction_learns_only_from_the_earlier_stories(spark):
+    """The wording flips its meaning in the test days, so a model that saw them would rank well."""
+    chance = random.Random(0)
+    rises = [chance.random() < 0.5 for _ in range(60)]
+    closes = 100.0 + np.cumsum([0, *(1 if rose else -1 for rose in rises)])
+    quotes = frame(spark, QUOTES, [bar("AAA", on_day(n), close) for n, close in enumerate(closes)])
+    stories = [story("silent", "AAA.SA", on_day(3)), story("undated", "AAA.SA", "", title="Soars")]
+    for n, rose in enumerate(rises):
+        is_test = n >= 39
+        title = "Soars" if rose != is_test else "Sinks"
+        copies = range(10 if is_test else 1)
+        stories += [story(f"{n}-{copy}", "AAA.SA", on_day(n), title=title) for copy in copies]
+    result = predict_news_direction(frame(spark, NEWS, stories), quotes).toPandas()
+    assert len(result) == 210
+    assert ((result.score > 0.5) == (result.went_up == 0)).all()
+
+
 def test_news_direction_labels_each_story_from_its_first_day(spark):
     closes = {"2025-01-02": 10.0, "2025-01-06": 11.0, "2025-01-07": 11.0}
     stories = [

@@ -2,11 +2,15 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from quotefolio.jobs.companies import FLAT_COMPANIES, flatten_stock_info
 from quotefolio.operators import feeds, records, responses
+from quotefolio.plans import load_steps
+from quotefolio.plans import feeds as feed_plans
 from quotefolio.schemas import RESPONSES
 from tests.building import frame, landed, time
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 
 BODIES = [
     ("assets", '{"stocks":[]}', None),
@@ -111,3 +115,10 @@ def test_flattening_reaches_any_depth_and_keeps_colliding_paths(spark, warehouse
     )
     flat = warehouse.read(FLAT_COMPANIES).select("ticker", "a_b", "a_b_2", "a_c_d_e_f", "list")
     assert_rows(flat, [("AAA", 1, 2, "deep", "[1,2]")])
+
+
+def test_the_flat_table_holds_every_leaf_of_the_awkward_records(spark, awkward_folder):
+    leaves = feed_plans.flatten_stock_info(spark, awkward_folder).groupBy("path").count()
+    flat = load_steps.flat_companies(spark, awkward_folder).drop("response_id", "place", "ticker")
+    filled = flat.agg(*[F.count(name).alias(name) for name in flat.columns]).first().asDict()
+    assert filled == {path.lower().replace(".", "_"): count for path, count in rows_of(leaves)}
