@@ -10,7 +10,10 @@ from quotefolio.learning.return_matrix import MOST_CELLS, RETURN_LIMIT, ReturnMa
 from quotefolio.operators.columns import no_rows
 
 MOST_PASSES = 200
-TOLERANCE = 1e-10
+# A pattern has settled once a pass turns it by less than this, relative to the strongest.
+RESIDUAL_TOLERANCE = 1e-8
+# A factor with less than this share of the variance is rounding noise.
+LEAST_SHARE = 1e-10
 
 
 def return_factors(quotes: DataFrame, factors: int = 3, most_cells: int = MOST_CELLS) -> DataFrame:
@@ -24,13 +27,13 @@ def return_factors(quotes: DataFrame, factors: int = 3, most_cells: int = MOST_C
         columns = "ticker string, factor int, loading double, variance_share double"
         return no_rows(quotes.sparkSession, columns)
 
-    variances, patterns = leading_patterns(matrix, most_cells=most_cells)
+    variances, patterns = leading_patterns(matrix, factors, most_cells=most_cells)
     variances = np.pad(variances, (0, factors))[:factors]
     patterns = np.pad(patterns, ((0, 0), (0, factors)))[:, :factors]
     *sums, total = matrix.sum_blocks(
         lambda block: np.append((block @ patterns).sum(axis=0), np.square(block).sum())
     )
-    is_real = variances > TOLERANCE * total
+    is_real = variances > LEAST_SHARE * total
     scale = np.where(np.array(sums) < 0, -1, 1) * is_real / np.sqrt(np.where(is_real, variances, 1))
     loadings = matrix.map_blocks(
         lambda block: {"loadings": block @ patterns * scale}, "loadings array<double>"
@@ -48,26 +51,27 @@ def return_factors(quotes: DataFrame, factors: int = 3, most_cells: int = MOST_C
 
 def leading_patterns(
     matrix: ReturnMatrix,
+    wanted: int,
     prepare: Callable[[np.ndarray], np.ndarray] = np.asarray,
     most_cells: int = MOST_CELLS,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The strongest patterns over the days, as orthonormal columns, and their sums of squares.
 
-    This is subspace iteration with as many patterns as fit in ``most_cells``. Up to about 2,000
-    trading days that is all of them, and a single pass is exact.
+    This is subspace iteration with as many patterns as fit in ``most_cells``. It ends when the
+    first ``wanted`` of them have settled, and raises if they do not.
     """
-    width = min(matrix.days, most_cells // matrix.days)
+    width = min(matrix.days, max(wanted, most_cells // matrix.days))
     basis = np.linalg.qr(np.random.default_rng(0).standard_normal((matrix.days, width)))[0]
-    previous = np.zeros(width)
     for _ in range(MOST_PASSES):
         image = _times_scatter(matrix, prepare, basis)
         strengths, rotation = np.linalg.eigh(basis.T @ image)
-        strengths, patterns = strengths[::-1], basis @ rotation[:, ::-1]
-        change = np.abs(strengths - previous)[: max(1, width // 2)]
-        if width == matrix.days or change.max() <= TOLERANCE * strengths[0]:
-            break
-        previous, basis = strengths, np.linalg.qr(image)[0]
-    return strengths, patterns
+        strengths, rotation = strengths[::-1], rotation[:, ::-1]
+        patterns = basis @ rotation
+        residuals = np.linalg.norm(image @ rotation - patterns * strengths, axis=0)
+        if residuals[:wanted].max() <= RESIDUAL_TOLERANCE * strengths[0]:
+            return strengths, patterns
+        basis = np.linalg.qr(image)[0]
+    raise ArithmeticError(f"The factors did not settle within {MOST_PASSES} passes")
 
 
 def _times_scatter(

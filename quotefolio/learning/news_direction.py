@@ -1,6 +1,7 @@
 """Whether a ticker's next close is higher, from the wording of a story, by logistic regression."""
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,14 @@ from quotefolio.functions.tickers import plain_ticker
 from quotefolio.functions.times import day_of, each_day
 from quotefolio.functions.windows import by_ticker
 from quotefolio.learning.holdout import split_by_time
-from quotefolio.learning.vocabulary import fit_vocabulary
 from quotefolio.operators.closes import daily_closes
 from quotefolio.operators.joins import look_up
 from quotefolio.operators.news_impact import dated_stories
 
-LEAST_STORIES = 5
+# Every word is hashed into one of this many weights.
+WORD_SLOTS = 2**16
+# The tolerance ends the fit. One that has not converged after this many steps raises.
+MOST_STEPS = 1000
 
 
 def predict_news_direction(news: DataFrame, quotes: DataFrame, test_days: int = 21) -> DataFrame:
@@ -31,10 +34,12 @@ def predict_news_direction(news: DataFrame, quotes: DataFrame, test_days: int =
     if rises in (0, stories):
         return test.drop("words").withColumn("score", F.lit((rises + 1) / (stories + 2)))
 
-    vectorizer = fit_vocabulary(training, LEAST_STORIES, binary=True)
+    vectorizer = HashingTF(numFeatures=WORD_SLOTS, binary=True, inputCol="words", outputCol="features")
     model = LogisticRegression(
-        labelCol="went_up", regParam=stories**-0.5, elasticNetParam=0.7, maxIter=20, tol=1e-4
+        labelCol="went_up", regParam=stories**-0.5, elasticNetParam=0.7, maxIter=MOST_STEPS, tol=1e-4
     ).fit(vectorizer.transform(training))
+    if model.summary.totalIterations >= MOST_STEPS:
+        raise ArithmeticError(f"The model did not converge within {MOST_STEPS} steps")
     return model.transform(vectorizer.transform(test)).select(
         "id", "ticker", "dt", "went_up", vector_to_array(F.col("probability"))[1].alias("score")
     )

@@ -68,7 +68,7 @@ def _portfolio_series(matrix: ReturnMatrix, most_cells: int) -> np.ndarray:
     if matrix.days**2 <= most_cells:
         basis = np.eye(matrix.days)
     else:
-        _, basis = leading_patterns(matrix, unit_rows, most_cells)
+        _, basis = leading_patterns(matrix, 1, unit_rows, most_cells)
     equal_risk = matrix.sum_blocks(lambda block: unit_rows(block).sum(axis=0))
     scale = np.sqrt(matrix.tickers / (matrix.tickers + equal_risk @ equal_risk))
     best, length = _assess(matrix, basis, scale * equal_risk), 1.0

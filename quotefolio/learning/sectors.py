@@ -1,16 +1,16 @@
 """A company's sector from the words of its business summary, by naive Bayes."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotefolio import scratch
 from quotefolio.functions.text import words
-from quotefolio.learning.vocabulary import fit_vocabulary
 
-# Words that a single company uses, such as its name, say nothing about any other.
-LEAST_SUMMARIES = 2
+# Every word is hashed into one of this many slots. Most stay empty, so each is smoothed only a little.
+WORD_SLOTS = 2**16
+SMOOTHING = 0.05
 
 
 def fill_missing_sector(companies: DataFrame, hold_out_every: int = 5) -> DataFrame:
@@ -26,9 +26,9 @@ def fill_missing_sector(companies: DataFrame, hold_out_every: int = 5) -> DataFr
     asked, training = described.where(is_asked), scratch.checkpoint(described.where(~is_asked))
     if training.isEmpty():
         return asked.drop("words").withColumn("predicted", F.lit(None).cast("string"))
-    vectorizer = fit_vocabulary(training, LEAST_SUMMARIES, binary=True)
+    vectorizer = HashingTF(numFeatures=WORD_SLOTS, binary=True, inputCol="words", outputCol="features")
     sectors = StringIndexer(inputCol="sector", outputCol="label").fit(training)
-    model = NaiveBayes(smoothing=0.5).fit(sectors.transform(vectorizer.transform(training)))
+    model = NaiveBayes(smoothing=SMOOTHING).fit(sectors.transform(vectorizer.transform(training)))
     predicted = F.lit(list(sectors.labels))[F.col("prediction").cast("int")]
     return model.transform(vectorizer.transform(asked)).select(
         "index", "ticker", "sector", predicted.alias("predicted")

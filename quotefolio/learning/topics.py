@@ -1,6 +1,7 @@
-"""The recurring topics of the news, by online latent Dirichlet allocation."""
+"""The recurring topics of the news, by latent Dirichlet allocation."""
 
 from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,17 +9,17 @@ from pyspark.sql import functions as F
 from quotefolio import scratch
 from quotefolio.functions.text import words
 from quotefolio.functions.times import month_of
-from quotefolio.learning.vocabulary import fit_vocabulary
 from quotefolio.operators.joins import look_up
 from quotefolio.operators.news_impact import dated_stories
 
-# A word marks a topic if it occurs in between these shares of the stories. Rarer words are names
-# and more common ones are filler, in any language.
-WORD_SHARES = (0.005, 0.2)
+# A word in more than this share of the stories is filler, in any language. There can be no more of
+# them than the words of five average stories.
+FILLER_SHARE = 0.2
+# Every other word is hashed into one of this many slots.
+WORD_SLOTS = 2**16
 
-TRAINING_STEPS = 20
-# Each step learns from a tenth of the stories, but from this many if there are few.
-LEAST_STORIES_PER_STEP = 1000
+# Each pass learns from every story.
+TRAINING_PASSES = 20
 WORDS_PER_TOPIC = 6
 
 
@@ -51,24 +52,41 @@ def _topic_mixes(texts: DataFrame, topics: int, seed: int) -> tuple[DataFrame, C
     count = texts.count()
     if count == 0:
         return texts.select("id", F.lit([1.0]).alias("mix")), F.lit([""])
-    vectorizer = fit_vocabulary(texts, *(share * count for share in WORD_SHARES))
-    counted = vectorizer.transform(texts)
+    usage = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    usage, is_filler = scratch.checkpoint(usage), F.col("count") > FILLER_SHARE * count
+    filler = usage.where(is_filler).toArrow()["word"].to_pylist()
+    remover = StopWordsRemover(
+        stopWords=filler, caseSensitive=True, locale="en_US", inputCol="words", outputCol="terms"
+    )
+    hasher = HashingTF(numFeatures=WORD_SLOTS, inputCol="terms", outputCol="features")
+    counted = hasher.transform(remover.transform(texts))
+    # With an offset near zero, the first pass wholly replaces the random start.
     model = LDA(
         k=topics,
         seed=seed,
-        maxIter=TRAINING_STEPS,
-        subsamplingRate=min(1.0, max(0.1, LEAST_STORIES_PER_STEP / count)),
-        learningOffset=1.0,
+        maxIter=TRAINING_PASSES,
+        subsamplingRate=1.0,
+        learningOffset=1e-9,
+        topicConcentration=0.001,
     ).fit(counted)
-    # A story without any known word gets no mix from the model. It counts for all topics alike.
+    # A story of nothing but filler gets no mix from the model. It counts for all topics alike.
     mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.lit([1 / topics] * topics))
     mixes = model.transform(counted).select(
         "id", vector_to_array(F.col("topicDistribution")).alias("mix")
     )
-    top_words = F.lit(_top_words(model, vectorizer.vocabulary))
+    top_words = F.lit(_top_words(model, hasher, usage.where(~is_filler)))
     return scratch.checkpoint(mixes.withColumn("mix", mix)), top_words
 
 
-def _top_words(model: LDAModel, vocabulary: list[str]) -> list[str]:
+def _top_words(model: LDAModel, hasher: HashingTF, usage: DataFrame) -> list[str]:
+    """Each topic's heaviest slots, named by the commonest word that falls into them."""
     ranked = (-model.topicsMatrix().toArray()).argsort(axis=0, kind="stable")[:WORDS_PER_TOPIC]
-    return [", ".join(vocabulary[word] for word in topic) for topic in ranked.T]
+    slot = F.unwrap_udt("features")["indices"][0]
+    names = dict(
+        hasher.transform(usage.withColumn("terms", F.array("word")))
+        .where(slot.isin(ranked.ravel().tolist()))
+        .groupBy(slot)
+        .agg(F.max(F.struct("count", "word"))["word"])
+        .collect()
+    )
+    return [", ".join(names[slot] for slot in topic if slot in names) for topic in ranked.T]

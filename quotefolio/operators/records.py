@@ -13,9 +13,8 @@ from quotefolio.functions.money import or_zero
 from quotefolio.operators.columns import stack
 from quotefolio.operators.responses import OPEN_RECORD, all_records
 
-# Beyond this many columns, the rarest fields are kept together as JSON in one further column.
-MOST_COLUMNS = 1000
-OVERFLOW_COLUMN = "other_fields"
+# Records with more distinct fields than this are refused, since no table that wide can be written.
+WIDEST_TABLE = 100_000
 
 
 def known_fields(fields: Mapping[str, str]) -> list[Column]:
@@ -32,7 +31,6 @@ def widen(
     required: Mapping[str, str] | None = None,
     optional: Mapping[str, str] | None = None,
     overridden: Iterable[str] = (),
-    most_columns: int = MOST_COLUMNS,
 ) -> DataFrame:
     """The ``keep`` columns, then one column for every field that any ``record`` carries.
 
@@ -41,18 +39,15 @@ def widen(
     and nested ones is text. ``overridden`` fields give way to the kept column of their name.
     """
     required, optional = required or {}, optional or {}
-    settled = [*required, *overridden]
-    found = _field_types(records, settled).take(most_columns + 1)
-    taken = {*keep, *map(_column_name, required), OVERFLOW_COLUMN}
+    found = _field_types(records, [*required, *overridden]).take(WIDEST_TABLE + 1)
+    if len(found) > WIDEST_TABLE:
+        raise ValueError(f"The records have more than {WIDEST_TABLE} distinct fields.")
+    taken = {*keep, *map(_column_name, required)}
     columns = known_fields(required)
-    for field, sql_type in sorted(found[:most_columns]):
+    for field, sql_type in sorted(found, key=lambda row: (row.field not in optional, row.field)):
         name = _unused_name(_column_name(field), taken)
         taken.add(name)
-        settled.append(field)
         columns.append(value_as(F.col("record")[field], optional.get(field, sql_type)).alias(name))
-    if len(found) > most_columns:
-        others = F.map_filter("record", lambda field, _: ~field.isin(settled))
-        columns.append(F.to_json(others).alias(OVERFLOW_COLUMN))
     return records.select(*keep, *columns)
 
 
@@ -124,7 +119,7 @@ def field_census(responses: DataFrame) -> DataFrame:
 
 
 def _field_types(records: DataFrame, skipped: Sequence[str]) -> DataFrame:
-    """Each field with the SQL type that fits all its values, the most common field first."""
+    """Each field with the SQL type that fits all its values."""
     json_type = F.col("json_type")
     seen = {
         "whole": json_type == "BIGINT",
@@ -142,8 +137,7 @@ def _field_types(records: DataFrame, skipped: Sequence[str]) -> DataFrame:
         .where(~F.col("field").isin(list(skipped)))
         .withColumn("json_type", F.nullif(F.schema_of_variant("value"), F.lit("VOID")))
         .groupBy("field")
-        .agg(F.count("*").alias("records"), *[F.every(t).alias(n) for n, t in seen.items()])
-        .orderBy(F.desc("records"), "field")
+        .agg(*[F.every(test).alias(name) for name, test in seen.items()])
         .select("field", sql_type.alias("sql_type"))
     )
 

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from quotefolio.learning import factors
 from quotefolio.learning.correlated_pairs import correlated_pairs
 from quotefolio.learning.factors import return_factors
 from quotefolio.learning.news_direction import predict_news_direction
@@ -81,6 +82,12 @@ def test_factors_are_the_principal_components(spark, most_cells):
         assert found.variance_share.to_numpy() == pytest.approx(share)
 
 
+def test_factors_that_have_not_settled_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(factors, "MOST_PASSES", 2)
+    with pytest.raises(ArithmeticError):
+        return_factors(frame(spark, QUOTES, market()[0]), most_cells=91 * 3)
+
+
 def test_factors_stay_orthonormal_when_all_tickers_move_alike(spark):
     bars = [bar(ticker, on_day(n), 10.0 + n % 3) for ticker in "ABCD" for n in range(70)]
     result = return_factors(frame(spark, QUOTES, bars)).toPandas()
@@ -231,6 +238,17 @@ def test_sectors_are_learned_without_the_held_out_labels(spark):
     )
 
 
+def test_a_rare_word_still_counts_among_very_many_commoner_ones(spark):
+    common = " ".join(f"w{number}" for number in range(70_000))
+    described = [("Energy", common), ("Retail", common), ("Energy", "oil"), ("Retail", "shops")]
+    companies = [
+        {"index": 5 * number + 1, "ticker": text[:5], "sector": sector, "longbusinesssummary": text}
+        for number, (sector, text) in enumerate([*described, (None, "oil"), (None, "shops")])
+    ]
+    result = fill_missing_sector(frame(spark, COMPANIES, companies))
+    assert_rows(result.select("ticker", "predicted"), [("oil", "Energy"), ("shops", "Retail")])
+
+
 def test_sectors_of_the_sample_companies(spark, test_data):
     held_out = estimates.fill_missing_sector(spark, str(test_data / "sf0.1")).toPandas().dropna()
     assert (held_out.sector == held_out.predicted).mean() >= 0.6

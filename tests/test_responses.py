@@ -100,10 +100,12 @@ def test_every_field_gets_a_column_of_a_type_that_fits(spark):
     )
 
 
-def test_fields_beyond_the_column_limit_are_kept_as_json(spark):
-    rows = company_records(spark, {"common": 1, "rare": "x", "rarer": [2]}, {"common": 2})
-    wide = records.widen(rows, [], most_columns=1).orderBy("common").collect()
-    assert [json.loads(row.other_fields) for row in wide] == [{"rare": "x", "rarer": [2]}, {}]
+def test_a_thousand_fields_and_more_each_get_a_column(spark):
+    record = {f"a{number}": number for number in range(1003)}
+    rows = company_records(spark, record, record | {"close": 2.5, "lot": 100})
+    wide = records.widen(rows, [], optional=feeds.OPTIONAL_ASSET_FIELDS)
+    assert len(wide.columns) == 1005
+    assert_rows(wide.select("a1002", "close", "lot"), [(1002, None, None), (1002, 2.5, 100)])
 
 
 def test_flattening_reaches_any_depth_and_keeps_colliding_paths(spark, warehouse):
