@@ -20,19 +20,25 @@ from quotefolio.operators.joins import look_up
 TOTALS = ("total_position", "total_quantity")
 
 
-def daily_trade_totals(trades: DataFrame) -> DataFrame:
-    """Per ticker and date: the ``trades``, their net ``day_cash`` and whole ``day_quantity``."""
+def netted_trades(trades: DataFrame) -> DataFrame:
+    """The daily totals, with the exact ``net_quantity`` that ``day_quantity`` is rounded from."""
     return (
         trades.where(F.col("transac_date").isNotNull())
         .groupBy("ticker", "transac_date")
         .agg(
             F.count("*").alias("trades"),
             F.sum(F.col("quantity") * F.col("price")).alias("day_cash"),
-            whole_shares(F.sum("quantity")).alias("day_quantity"),
+            F.sum("quantity").alias("net_quantity"),
         )
+        .withColumn("day_quantity", whole_shares(F.col("net_quantity")))
     )
 
 
+def daily_trade_totals(trades: DataFrame) -> DataFrame:
+    """Per ticker and date: the ``trades``, their net ``day_cash`` and whole ``day_quantity``."""
+    return netted_trades(trades).drop("net_quantity")
+
+
 def running_totals(trades: DataFrame) -> DataFrame:
     """The daily totals with the position after each trade date, flat and short ones included."""
     to_date = so_far(by_ticker("transac_date"))
@@ -79,8 +85,8 @@ def daily_positions(trades: DataFrame, end: Column) -> DataFrame:
     return days_of_spans(held_spans(trades, end))
 
 
-def open_positions(trades: DataFrame, end: Column | None = None) -> DataFrame:
-    """The totals of the tickers that have shares on the day ``end``, or after all trades."""
+def net_positions(trades: DataFrame, end: Column | None = None) -> DataFrame:
+    """Every ticker's totals on the day ``end``, or after all trades, even if flat or short."""
     counted = trades if end is None else trades.where(F.col("transac_date") <= end)
     return (
         daily_trade_totals(counted.where(F.col("ticker").isNotNull()))
@@ -89,10 +95,14 @@ def open_positions(trades: DataFrame, end: Column | None = None) -> DataFrame:
             F.sum("day_cash").alias("total_position"),
             F.sum("day_quantity").alias("total_quantity"),
         )
-        .where(F.col("total_quantity") > 0)
     )
 
 
+def open_positions(trades: DataFrame, end: Column | None = None) -> DataFrame:
+    """The net positions of the tickers that have shares."""
+    return net_positions(trades, end).where(F.col("total_quantity") > 0)
+
+
 def holding_periods(trades: DataFrame, end: Column) -> DataFrame:
     """Each unbroken stretch of days up to ``end`` on which a ticker was held."""
     in_order = by_ticker("first_day")

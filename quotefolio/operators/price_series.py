@@ -18,8 +18,14 @@ HIGH_DAYS = 365
 # A price level is the median of this many closes, and a jump changes the price by this factor.
 LEVEL_CLOSES = 5
 JUMP_FACTOR = 1.6
-# How far ordinary moves around a split may carry the price from where the split alone puts it.
-SPLIT_TOLERANCE = 1.2
+
+# The usual numbers of new shares per old one, or of old shares per new one in a reverse split.
+SPLIT_RATIOS = [1.5, 2.0, 3.0, 4.0, 5.0, 6.0, 8.0, 10.0, 15.0, 20.0, 25.0, 50.0, 100.0]
+# How far the day's move may lie from a ratio: on its own, and if the volume bears it out.
+SPLIT_TOLERANCE = 1.03
+SPLIT_TOLERANCE_WITH_VOLUME = 1.08
+# How far ordinary moves around a split may carry the level from where the split alone puts it.
+LEVEL_TOLERANCE = 1.2
 
 
 def resample_bars(quotes: DataFrame, periods: tuple[str, ...] = ("week", "month")) -> DataFrame:
@@ -115,28 +121,41 @@ def price_jumps(quotes: DataFrame) -> DataFrame:
     The ``kind`` is 'shift' if the new level holds, as after an unadjusted split, 'spike' if the
     price comes back, as after a bad tick, and 'unknown' at the end of the history.
     """
-    return _with_jump_kind(daily_closes(quotes)).where(F.col("kind").isNotNull())
+    return with_jump_kind(daily_closes(quotes)).where(F.col("kind").isNotNull())
 
 
 def split_adjusted_closes(quotes: DataFrame) -> DataFrame:
     """The daily closes without spikes, each also ``adjusted`` to the size of today's shares.
 
-    A shift counts as a split if the close reaches the new level at once and the two levels differ
-    by about a whole factor. Any other shift is taken for a real move and stays.
+    A day's move counts as a split if it lies within 3% of a usual ratio and the new level holds.
+    If the volume changes the other way to match, as the same money now buys other numbers of
+    shares, 8% will do. Any other move is taken for a real one and stays.
     """
-    before_jump, after_jump = F.col("level_before"), F.col("level_after")
-    whole_factor = F.round(_spread(before_jump, after_jump))
-    is_split = (
-        (F.col("kind") == "shift")
-        & (_spread(F.col("close"), after_jump) <= SPLIT_TOLERANCE)
-        & (_spread(_spread(before_jump, after_jump), whole_factor) <= SPLIT_TOLERANCE)
+    bars = latest_bar_per_day(quotes.where(is_valid_price(F.col("close"))), "close", "volume")
+    move, split = F.col("move"), F.col("split")
+    usual = F.array(*[F.lit(ratio**power) for ratio in SPLIT_RATIOS for power in (1, -1)])
+    near = F.filter(usual, lambda ratio: spread(move, ratio) <= SPLIT_TOLERANCE_WITH_VOLUME)
+    is_large = spread(move, F.lit(1)) >= min(SPLIT_RATIOS) / SPLIT_TOLERANCE_WITH_VOLUME
+    volume_move = F.try_divide(median("earlier_volumes"), median("later_volumes"))
+    is_split = (spread(median("later") / median("earlier"), split) <= LEVEL_TOLERANCE) & (
+        (spread(move, split) <= SPLIT_TOLERANCE) | is_nearer_to(volume_move, split)
     )
-    split = F.when(is_split, F.pow(whole_factor, F.signum(after_jump - before_jump)))
-    later_splits = F.product(split).over(before(by_ticker(F.desc("dt"))))
+    later_splits = F.product(F.when(split.isNotNull() & is_split, split))
+    factor = F.coalesce(later_splits.over(before(by_ticker(F.desc("dt")))), F.lit(1.0))
     return (
-        _with_jump_kind(daily_closes(quotes))
+        with_jump_kind(bars)
         .where(is_not_true(F.col("kind") == "spike"))
-        .select("ticker", "dt", "close", F.coalesce(later_splits, F.lit(1.0)).alias("factor"))
+        .withColumns(
+            {
+                "move": F.col("close") / F.lag("close").over(by_ticker("dt")),
+                "earlier": nearby("close", -LEVEL_CLOSES),
+                "later": nearby("close", 1),
+                "earlier_volumes": nearby("volume", -LEVEL_CLOSES),
+                "later_volumes": nearby("volume", 1),
+            }
+        )
+        .withColumn("split", F.when(is_large, F.get(near, 0)))
+        .select("ticker", "dt", "close", factor.alias("factor"))
         .withColumn("adjusted", F.col("close") * F.col("factor"))
     )
 
@@ -166,37 +185,43 @@ def quote_gaps(quotes: DataFrame) -> DataFrame:
     )
 
 
-def _with_jump_kind(closes: DataFrame) -> DataFrame:
+def with_jump_kind(closes: DataFrame) -> DataFrame:
     """Add the ``kind`` of each jump and the levels around it. They are null for other closes."""
-    in_order, distances = by_ticker("dt"), range(1, LEVEL_CLOSES + 1)
     close, before_jump, after_jump = map(F.col, ("close", "level_before", "level_after"))
-    leaves_previous = _spread(close, F.col("earlier")[0]) > JUMP_FACTOR
+    leaves_previous = spread(close, F.col("earlier")[0]) > JUMP_FACTOR
     kind = (
         F.when(after_jump.isNull(), "unknown")
-        .when(_spread(after_jump, before_jump) > JUMP_FACTOR, "shift")
+        .when(spread(after_jump, before_jump) > JUMP_FACTOR, "shift")
         .otherwise("spike")
     )
     return (
-        closes.select(
-            "*",
-            F.array(*[F.lag(close, n).over(in_order) for n in distances]).alias("earlier"),
-            F.array(*[F.lead(close, n).over(in_order) for n in distances]).alias("later"),
-        )
+        closes.withColumns({"earlier": nearby("close", -LEVEL_CLOSES), "later": nearby("close", 1)})
         .select(
             *closes.columns,
-            F.when(leaves_previous, _median("earlier")).alias("level_before"),
-            F.when(leaves_previous, _median("later")).alias("level_after"),
+            F.when(leaves_previous, median("earlier")).alias("level_before"),
+            F.when(leaves_previous, median("later")).alias("level_after"),
         )
-        .withColumn("kind", F.when(_spread(close, before_jump) > JUMP_FACTOR, kind))
+        .withColumn("kind", F.when(spread(close, before_jump) > JUMP_FACTOR, kind))
     )
 
 
-def _spread(left: Column, right: Column) -> Column:
+def nearby(name: str, first: int) -> Column:
+    """The values that make a level: those of a ticker's next rows, from ``first`` rows ahead on."""
+    value, steps = F.col(name).cast("double"), range(first, first + LEVEL_CLOSES)
+    return F.array(*[F.lead(value, step).over(by_ticker("dt")) for step in steps])
+
+
+def is_nearer_to(observed: Column, ratio: Column) -> Column:
+    """Whether ``observed`` is nearer to ``ratio`` than to 1, on a logarithmic scale."""
+    return F.abs(F.log(observed / ratio)) < F.abs(F.log(observed))
+
+
+def spread(left: Column, right: Column) -> Column:
     """The larger of two positive numbers divided by the smaller; null if either is."""
     return F.greatest(left / right, right / left)
 
 
-def _median(values: str) -> Column:
+def median(values: str) -> Column:
     """The median of a short array, skipping nulls; null if nothing is left."""
     ordered = F.sort_array(F.array_compact(values))
     count = F.size(ordered)

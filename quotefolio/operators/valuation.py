@@ -18,7 +18,7 @@ from quotefolio.operators.closes import daily_closes, last_quote_day, latest_clo
 from quotefolio.operators.columns import stack
 from quotefolio.operators.companies import main_records
 from quotefolio.operators.joins import look_up
-from quotefolio.operators.positions import TOTALS, daily_trade_totals, open_positions
+from quotefolio.operators.positions import daily_trade_totals, net_positions, open_positions
 
 # The prices of a bar at which a position is valued, in the order of the result's columns.
 VALUED_PRICES = ("open", "close", "high")
@@ -81,7 +81,7 @@ def _marked_days(trades: DataFrame, quotes: DataFrame, end: Column) -> DataFrame
         timeline(trades, quotes)
         .where((F.col("total_quantity") > 0) & (F.col("dt") <= end))
         .withColumn("dt", each_day(F.col("dt"), last_day))
-        .select("dt", "ticker", *TOTALS, "price_day", "price")
+        .select("dt", "ticker", "total_position", "total_quantity", "price_day", "price")
     )
 
 
@@ -143,16 +143,18 @@ def current_holdings(trades: DataFrame, quotes: DataFrame, companies: DataFrame)
 def rebalancing_orders(trades: DataFrame, quotes: DataFrame, weights: DataFrame) -> DataFrame:
     """The whole shares to buy, or to sell if negative, that bring each ticker to its ``weight``.
 
-    The value held in these tickers is spread among them anew at the latest closes. Targets are
-    rounded down, so the orders never need fresh cash. Other holdings stay as they are.
+    The net value of these tickers, less what covering their short positions costs, is spread among
+    them anew at the latest closes. Targets are rounded down, so the orders need no fresh cash,
+    unless the net value is negative: then all these positions are closed. Other holdings stay.
     """
     held, price = F.col("held"), F.col("price")
     priced = scratch.checkpoint(
         weights.join(latest_closes(quotes), "ticker")
-        .join(open_positions(trades, last_quote_day(quotes)), "ticker", "left")
+        .join(net_positions(trades, last_quote_day(quotes)), "ticker", "left")
         .select("ticker", "weight", price, or_zero("total_quantity").alias("held"))
     )
-    target = F.floor(F.col("weight") * priced.agg(F.sum(held * price)).scalar() / price)
+    budget = priced.agg(F.greatest(F.sum(held * price), F.lit(0))).scalar()
+    target = F.floor(F.col("weight") * budget / price)
     return priced.withColumns({"target": target, "order_quantity": target - held})
 
 

@@ -1,5 +1,6 @@
 """The market plans stated in DuckDB SQL."""
 
+from quotefolio.operators.price_series import SPLIT_RATIOS
 from quotefolio.plans.common_sql import CLOSES, COMPANIES, MENTIONS, PLAIN_TICKER, POSITIONS
 from quotefolio.plans.quality_sql import PRICE_JUMPS
 
@@ -20,18 +21,33 @@ FROM (SELECT *, unnest(['week', 'month']) AS period FROM kept) GROUP BY ALL
 """
 
 SPLIT_ADJUSTED_CLOSES = f"""
-WITH {CLOSES},
-jumps AS (SELECT *, ln(level_after / level_before) AS log_move FROM ({PRICE_JUMPS})),
+WITH bars AS (
+    SELECT ticker, CAST(date AS DATE) AS dt, close, volume
+    FROM stock_quotes_history WHERE date IS NOT NULL AND close > 0 AND isfinite(close)
+    QUALIFY row_number() OVER (
+        PARTITION BY ticker, CAST(date AS DATE)
+        ORDER BY loaded_at DESC, date DESC, close DESC, volume DESC NULLS LAST) = 1
+),
+kept AS (FROM bars ANTI JOIN (FROM ({PRICE_JUMPS}) WHERE kind = 'spike') USING (ticker, dt)),
+moves AS (
+    SELECT ticker, dt AS split_day, ln(close / lag(close) OVER w) AS move,
+           ln(median(close) OVER later / median(close) OVER earlier) AS level_move,
+           median(volume) OVER earlier / nullif(median(volume) OVER later, 0) AS volume_ratio,
+           ln(if(volume_ratio > 0, volume_ratio, NULL)) AS volume_move
+    FROM kept
+    WINDOW w AS (PARTITION BY ticker ORDER BY dt),
+           earlier AS (PARTITION BY ticker ORDER BY dt ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING),
+           later AS (PARTITION BY ticker ORDER BY dt ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING)
+),
+usual AS (SELECT unnest([r ** 1, r ** -1]) AS split FROM unnest({SPLIT_RATIOS}) ratios(r)),
 splits AS (
-    SELECT ticker, dt AS split_day, round(exp(abs(log_move))) ** sign(log_move) AS split
-    FROM jumps
-    WHERE kind = 'shift' AND abs(ln(close / level_after)) <= ln(1.2)
-      AND abs(log_move - ln(split)) <= ln(1.2)
+    FROM moves JOIN usual ON abs(level_move - ln(split)) <= ln(1.2)
+    WHERE abs(move - ln(split))
+          <= ln(if(abs(volume_move - ln(split)) < abs(volume_move), 1.08, 1.03))
 )
-SELECT closes.*, coalesce(product(split), 1) AS factor, close * factor AS adjusted
-FROM closes ANTI JOIN (FROM jumps WHERE kind = 'spike') USING (ticker, dt)
-LEFT JOIN splits ON splits.ticker = closes.ticker AND split_day > dt
-GROUP BY closes.ticker, dt, close
+SELECT kept.ticker, dt, close, coalesce(product(split), 1) AS factor, close * factor AS adjusted
+FROM kept LEFT JOIN splits ON splits.ticker = kept.ticker AND split_day > dt
+GROUP BY kept.ticker, dt, close
 """
 
 ROLLING_PRICE_STATS = f"""

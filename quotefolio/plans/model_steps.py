@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotefolio.functions.money import SHARES, average_price, exact_price, ratio, whole_shares
+from quotefolio.functions.money import SHARES, average_price, exact_price, ratio
 from quotefolio.functions.times import day_of
 from quotefolio.jobs import models
 from quotefolio.operators import closes, positions, quality, requests, valuation
@@ -52,20 +52,17 @@ def daily_trade_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_net_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price per share that each day's net trading implies; null if the day nets to nothing."""
-    price = ratio(F.col("day_cash"), F.col("day_quantity"))
-    days = daily_trade_totals(spark, data_dir)
+    price = ratio(F.col("day_cash"), F.col("net_quantity"))
+    days = positions.netted_trades(InputFolder(spark, data_dir).read(TRADES))
     return days.select("ticker", "transac_date", price.alias("price"))
 
 
 def rounded_trade_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days whose net quantity has a fraction, and the whole shares that it counts as."""
-    return (
-        InputFolder(spark, data_dir)
-        .read(TRADES)
-        .groupBy("ticker", "transac_date")
-        .agg(F.sum("quantity").cast(SHARES).alias("quantity"))
-        .withColumn("day_quantity", whole_shares(F.col("quantity")))
-        .where(F.col("quantity") != F.col("day_quantity"))
+    days = positions.netted_trades(InputFolder(spark, data_dir).read(TRADES))
+    exact = F.col("net_quantity").cast(SHARES)
+    return days.where(exact != F.col("day_quantity")).select(
+        "ticker", "transac_date", exact.alias("quantity"), "day_quantity"
     )
 
 

@@ -1,6 +1,14 @@
 """The single steps of the models, stated in DuckDB SQL."""
 
-from quotefolio.plans.common_sql import CALENDAR, CLOSES, LAST_QUOTE_DAY, PM, POSITIONS, TRADE_DAYS
+from quotefolio.plans.common_sql import (
+    CALENDAR,
+    CLOSES,
+    LAST_QUOTE_DAY,
+    PM,
+    POSITIONS,
+    TRADE_CASH,
+    TRADE_DAYS,
+)
 from quotefolio.plans.feeds_sql import TICKER_UNIVERSE
 from quotefolio.plans.portfolio_sql import PORTFOLIO_RETURNS
 from quotefolio.plans.quality_sql import CHECKED_BARS, DATE_BOUNDS
@@ -22,15 +30,15 @@ TRADES_NOT_YET_COUNTED = f"FROM transac WHERE transac_date > {LAST_QUOTE_DAY}"
 DAILY_TRADE_TOTALS = f"WITH {TRADE_DAYS} FROM trade_days"
 
 DAILY_NET_PRICES = f"""
-WITH {TRADE_DAYS}
-SELECT ticker, transac_date, CAST(day_cash AS DOUBLE) / nullif(day_quantity, 0) AS price
-FROM trade_days
+SELECT ticker, transac_date, CAST(sum({TRADE_CASH}) AS DOUBLE) / nullif(sum(quantity), 0) AS price
+FROM transac WHERE transac_date IS NOT NULL GROUP BY ticker, transac_date
 """
 
 ROUNDED_TRADE_DAYS = """
 SELECT ticker, transac_date, sum(quantity) AS quantity,
        CAST(round(sum(quantity)) AS BIGINT) AS day_quantity
-FROM transac GROUP BY ticker, transac_date HAVING sum(quantity) % 1 <> 0
+FROM transac WHERE transac_date IS NOT NULL
+GROUP BY ticker, transac_date HAVING sum(quantity) % 1 <> 0
 """
 
 ALL_DAILY_POSITIONS = f"WITH {POSITIONS} SELECT *, {PM} AS pm FROM positions"

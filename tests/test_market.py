@@ -24,6 +24,22 @@ def test_a_split_is_undone_a_bad_tick_dropped_and_a_crash_kept(spark):
     assert_rows(adjusted, [(25,)] * 18 + [(10.2,)] * 6)
 
 
+def test_only_moves_by_a_usual_ratio_are_splits(spark):
+    # The close and volume after six days at 100 and 10, and the factor for those six days.
+    cases = [(58, 10, 1), (39, 10, 1), (28, 10, 1), (58, 20, 1), (53, 10, 1), (53, 20, 1 / 2)]
+    cases += [(51, 10, 1 / 2), (66, 10, 2 / 3), (990, 10, 10)]
+    bars = [
+        each | {"volume": 10 if each["close"] == 100 else volume}
+        for number, (close, volume, _) in enumerate(cases)
+        for each in series(str(number), [100] * 6 + [close] * 6)
+    ]
+    adjusted = price_series.split_adjusted_closes(frame(spark, QUOTES, bars))
+    assert_rows(
+        adjusted.where("close = 100").select("ticker", "factor").distinct(),
+        [(str(number), factor) for number, (*_, factor) in enumerate(cases)],
+    )
+
+
 def test_the_52_week_high_forgets_after_365_days(spark):
     closes = {"2023-01-01": 9.0, "2023-12-31": 2.0, "2024-01-01": 1.0}
     bars = [bar("AAA", at, close) for at, close in closes.items()]

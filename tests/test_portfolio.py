@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from quotefolio.operators import performance, positions, quality, valuation
 from quotefolio.operators.closes import daily_closes, last_quote_day
+from quotefolio.plans import model_steps
 from quotefolio.schemas import COMPANIES, QUOTES, TRADES
-from tests.building import bar, day, frame, ledger
+from tests.building import bar, day, frame, ledger, write_folder
 from tests.comparing import assert_rows
 
 LEDGER = ledger(
@@ -109,6 +110,30 @@ def test_rebalancing_spends_no_more_than_is_held(spark, trades, quotes):
     assert_rows(orders, [("AAA", 8, 10, 3, -7), ("BBB", 11, 3, 7, 4)])
 
 
+@pytest.mark.parametrize("short, target", [(-4, 3), (-14, 0)])
+def test_rebalancing_covers_short_positions_out_of_the_budget(spark, short, target):
+    trades = frame(spark, TRADES, ledger(("A", "2025-01-02", 10, 1), ("B", "2025-01-02", short, 1)))
+    quotes = frame(spark, QUOTES, [bar(ticker, "2025-01-02", 5.0) for ticker in "AB"])
+    weights = spark.createDataFrame([("A", 0.5), ("B", 0.5)], "ticker string, weight double")
+    orders = valuation.rebalancing_orders(trades, quotes, weights).drop("weight", "price")
+    assert_rows(orders, [("A", 10, target, target - 10), ("B", short, target, target - short)])
+
+
+def test_net_prices_use_exact_shares_and_undated_trades_make_no_day(spark, tmp_path):
+    trades = ledger(
+        ("A", "2025-01-02", 2.5, 111.38),
+        ("B", "2025-01-02", 0.25, 8),
+        ("C", "2025-01-02", 1, 3),
+        ("C", "2025-01-02", -1, 4),
+        ("D", None, 0.5, 1),
+    )
+    folder = write_folder(tmp_path, {TRADES: trades})
+    prices = model_steps.daily_net_prices(spark, folder).drop("transac_date")
+    assert_rows(prices, [("A", 111.38), ("B", 8), ("C", None)])
+    rounded = model_steps.rounded_trade_days(spark, folder).drop("transac_date")
+    assert_rows(rounded, [("A", 2.5, 3), ("B", 0.25, 0)])
+
+
 def test_gains_keep_all_twelve_places(spark):
     trades = frame(spark, TRADES, ledger(("AAA", "2025-01-02", "1.000001", "0.000001")))
     quotes = frame(spark, QUOTES, [bar("AAA", "2025-01-02", 2.0)])
