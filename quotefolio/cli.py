@@ -42,6 +42,7 @@ JOBS = (
     companies.flatten_stock_info,
     quotes.refresh_quote_window,
     quotes.promote_staged_quotes,
+    quotes.add_quote_column,
     merging.upsert_quotes,
     quotes.backfill_quotes,
     quotes.decode_quote_archive,
@@ -93,6 +94,8 @@ OPTIONS = {
     "staged_tickers_only": {"action": "store_true", "help": "spare tickers whose fetch failed"},
     "folder": {"help": "the folder with the files, or with the snapshots"},
     "table_name": {"metavar": "NAME", "help": "the table"},
+    "column": {"metavar": "NAME", "help": "the column, spelt as the field is in the responses"},
+    "sql_type": {"metavar": "TYPE", "help": "its type in Spark SQL, such as double"},
     "keep": {"metavar": "COUNT", "type": int, "help": "how many versions stay readable"},
     "database": {"metavar": "URL", "help": "a JDBC URL, or @FILE to read it from a file"},
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute' or so"},

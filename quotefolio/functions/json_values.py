@@ -1,17 +1,20 @@
 """Strict parsing of JSON text, and JSON values of unknown shape held as Spark VARIANTs.
 
 Spark's parsers stop at the end of the first value and ignore whatever follows. So a text is always
-parsed inside an envelope, whose end is only reached if the text is exactly one complete value.
+parsed inside an envelope, whose end is only reached if the text is exactly one complete value. That
+end bears a random seal, so a text cannot close the envelope by itself.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Where the text's own value lies in a parsed envelope.
-VALUE_PATH = "$.values[0]"
+VALUE_PATH = "$[0]"
 
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -21,24 +24,28 @@ _STRICT = {
 
 def parse_envelope(text: Column) -> Column:
     """``text`` in its envelope as a VARIANT, which ``is_one_value`` checks."""
-    return F.try_parse_json(_envelope(text))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":true}}]')))
 
 
 def is_one_value(envelope: Column) -> Column:
     """Whether the text in a parsed envelope was exactly one complete JSON value."""
-    is_closed = F.try_variant_get(envelope, "$.end_of_envelope", "boolean").eqNullSafe(True)
-    return is_closed & F.try_variant_get(envelope, "$.values[1]", "variant").isNull()
+    return F.try_variant_get(envelope, f"$[1].{_SEAL}", "boolean").isNotNull()
 
 
 def parse_exactly(text: Column, sql_type: str) -> Column:
-    """``text`` as a value of ``sql_type``; null unless it is valid JSON and all of it fits."""
+    """``text`` as a struct or an array of structs; null unless it is valid JSON and all fits."""
+    is_array = sql_type.startswith("array<")
+    seal = f'[{{"{_SEAL}":true}}]' if is_array else f'{{"{_SEAL}":true}}'
+    sealed_type = sql_type.replace("struct<", f"struct<{_SEAL}:boolean,", 1)
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
 
     def only_value(envelope: Column) -> Column:
-        fits = envelope["misfit"].isNull() & envelope["end_of_envelope"]
-        return F.when(fits & (F.size(envelope["values"]) == 1), envelope["values"][0])
+        value, end = (F.get(envelope[_SEAL], place) for place in (0, 1))
+        is_sealed = (F.get(end, 0) if is_array else end)[_SEAL]
+        return F.when(envelope["misfit"].isNull() & is_sealed, value)
 
-    schema = f"values array<{sql_type}>, end_of_envelope boolean, misfit string"
-    return applied_to(F.from_json(_envelope(text), schema, _STRICT), only_value)
+    schema = f"{_SEAL} array<{sealed_type}>, misfit string"
+    return applied_to(F.from_json(sealed, schema, _STRICT), only_value)
 
 
 def applied_to(value: Column, function: Callable[[Column], Column]) -> Column:
@@ -64,7 +71,3 @@ def json_kind(value: Column) -> Column:
     }
     by_type_prefix = F.create_map(*[F.lit(word) for pair in kinds.items() for word in pair])
     return F.try_element_at(by_type_prefix, F.substring(F.schema_of_variant(value), 1, 3))
-
-
-def _envelope(text: Column) -> Column:
-    return F.concat(F.lit('{"values":['), text, F.lit('],"end_of_envelope":true}'))

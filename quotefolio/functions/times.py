@@ -5,11 +5,14 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 in the extended format. The group holds everything but the offset.
+# An ISO-8601 calendar date with or without a time, in the extended or the basic format.
 ISO_8601 = (
-    r"^(\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?)"
-    r"(?:Z|[+-]\d{2}(?::?\d{2})?)?\z"
+    r"(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)"
+    r"(?:[T ](?<hour>\d\d)"
+    r"(?:(?<colon>:?)(?<minute>\d\d)(?:\k<colon>(?<second>\d\d)(?:[.,](?<fraction>\d+))?)?)?"
+    r"(?:Z|[+-]\d\d(?::?\d\d)?)?)?"
 )
+_PLAIN_TIME = "${year}-${month}-${day} ${hour}:${minute}:${second}.${fraction}"
 
 # Epoch seconds of the first and last second of the years 1 to 9999.
 _FIRST_SECOND = -62_135_596_800
@@ -22,8 +25,12 @@ def moment(value: datetime | None) -> Column:
 
 
 def parse_iso(text: Column | str) -> Column:
-    """The time written in ISO-8601 ``text``, ignoring its offset; null for any other text."""
-    return F.regexp_extract(text, ISO_8601, 1).try_cast("timestamp_ntz")
+    """The time written in ISO-8601 ``text``, ignoring its offset; null for any other text.
+
+    A date without a time is its midnight.
+    """
+    plain = F.regexp_replace(text, rf"(?s)\A(?:{ISO_8601}|.*)\z", _PLAIN_TIME)
+    return F.rtrim(plain, F.lit(" :.")).try_cast("timestamp_ntz")
 
 
 def from_epoch(seconds: Column) -> Column:

@@ -13,7 +13,14 @@ from quotefolio.operators.asset_history import HISTORY_SCHEMA, first_listings, m
 from quotefolio.operators.feeds import ASSET_FIELDS, OPTIONAL_ASSET_FIELDS
 from quotefolio.operators.numbering import number_rows
 from quotefolio.operators.records import widen
-from quotefolio.operators.responses import ASSETS, each_record, good_responses, of_fetch
+from quotefolio.operators.responses import (
+    ASSETS,
+    decoded_responses,
+    each_record,
+    good_responses,
+    of_feed,
+    of_fetch,
+)
 from quotefolio.sources.tables import Table
 from quotefolio.sources.warehouse import Warehouse
 
@@ -31,17 +38,17 @@ def refresh_assets(
     Every field that any asset carries becomes a column. A fetch without any asset leaves the table
     alone. Returns whether it was replaced.
     """
-    fetch = of_fetch(responses, ASSETS, run_at)
+    decoded = decoded_responses(of_fetch(responses, ASSETS, run_at), ASSETS)
 
-    def load() -> bool:
-        records = number_rows(each_record(good_responses(fetch, ASSETS)), "response_id", "place")
+    def load(good: DataFrame) -> bool:
+        records = number_rows(each_record(good), "response_id", "place")
         if records.isEmpty():
             return False
         assets = widen(records, ["index"], ASSET_FIELDS, OPTIONAL_ASSET_FIELDS)
         warehouse.table(schemas.ASSETS).replace(assets)
         return True
 
-    return load_and_set_aside(warehouse, fetch, load)
+    return load_and_set_aside(warehouse, decoded, load)
 
 
 def archive_asset_lists(warehouse: Warehouse, responses: DataFrame) -> None:

@@ -10,7 +10,13 @@ from quotefolio.operators.feeds import COMPANY_FIELDS
 from quotefolio.operators.numbering import number_rows
 from quotefolio.operators.records import flat_records, leaves, widen, with_plain_values
 from quotefolio.operators.requests import answers_for_listed_stocks
-from quotefolio.operators.responses import INFO, each_record, good_responses, of_fetch
+from quotefolio.operators.responses import (
+    INFO,
+    decoded_responses,
+    each_record,
+    good_responses,
+    of_fetch,
+)
 from quotefolio.sources.warehouse import Warehouse
 
 FLAT_COMPANIES = "stock_info_flat"
@@ -24,11 +30,11 @@ def refresh_stock_info(
     Every field that any record carries becomes a column. A fetch without any record leaves the
     table alone. Returns whether it was replaced.
     """
-    fetch = of_fetch(responses, INFO, run_at)
+    decoded = decoded_responses(of_fetch(responses, INFO, run_at), INFO)
     assets = warehouse.read(schemas.ASSETS)
 
-    def load() -> bool:
-        answers = answers_for_listed_stocks(good_responses(fetch, INFO), assets, INFO)
+    def load(good: DataFrame) -> bool:
+        answers = answers_for_listed_stocks(good, assets, INFO)
         records = number_rows(each_record(answers), "ticker", "place")
         if records.isEmpty():
             return False
@@ -36,7 +42,7 @@ def refresh_stock_info(
         warehouse.table(schemas.COMPANIES).replace(companies)
         return True
 
-    return load_and_set_aside(warehouse, fetch, load)
+    return load_and_set_aside(warehouse, decoded, load)
 
 
 def flatten_stock_info(warehouse: Warehouse, responses: DataFrame) -> DataFrame:

@@ -11,11 +11,11 @@ from quotefolio import schemas
 from quotefolio.functions.times import moment
 from quotefolio.jobs.quarantine import load_and_set_aside
 from quotefolio.operators.columns import conform
-from quotefolio.operators.feeds import good_news, stories_of
+from quotefolio.operators.feeds import decoded_news, stories_of
 from quotefolio.operators.news_merging import high_water_mark, is_after, with_published
 from quotefolio.operators.numbering import number_rows
 from quotefolio.operators.requests import answers_for_listed_stocks
-from quotefolio.operators.responses import NEWS, of_feed, of_fetch
+from quotefolio.operators.responses import NEWS, of_fetch
 from quotefolio.sources.warehouse import Warehouse
 
 FETCHED_STORIES = "fetched_stories"
@@ -36,14 +36,14 @@ def append_new_news(
     warehouse: Warehouse, responses: DataFrame, run_at: datetime | None = None
 ) -> NewsLoad:
     """Stage the listed stocks' stories of one fetch, by default the latest, then promote them."""
-    fetch = of_fetch(responses, NEWS, run_at)
-    load_and_set_aside(warehouse, fetch, lambda: stage_news(warehouse, fetch))
+    decoded = decoded_news(of_fetch(responses, NEWS, run_at))
+    load_and_set_aside(warehouse, decoded, lambda good: stage_news(warehouse, good))
     return promote_staged_news(warehouse)
 
 
-def stage_news(warehouse: Warehouse, fetch: DataFrame) -> DataFrame:
-    """Replace the staging table by the stories that a fetch has for the listed stocks."""
-    answers = answers_for_listed_stocks(good_news(fetch), warehouse.read(schemas.ASSETS), NEWS)
+def stage_news(warehouse: Warehouse, good: DataFrame) -> DataFrame:
+    """Replace the staging table by the listed stocks' stories of a fetch's responses."""
+    answers = answers_for_listed_stocks(good, warehouse.read(schemas.ASSETS), NEWS)
     stories = number_rows(stories_of(answers), "ticker", "place")
     return warehouse.table(schemas.STAGED_NEWS).replace(conform(stories, schemas.NEWS_SCHEMA))
 
@@ -70,6 +70,8 @@ def promote_staged_news(warehouse: Warehouse) -> NewsLoad:
 
 def decode_news_archive(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Store every story of every good news response, of all fetches and tries."""
-    stories = stories_of(good_news(responses)).drop("run_at")
-    table = warehouse.table(FETCHED_STORIES)
-    return load_and_set_aside(warehouse, of_feed(responses, NEWS), lambda: table.replace(stories))
+
+    def load(good: DataFrame) -> DataFrame:
+        return warehouse.table(FETCHED_STORIES).replace(stories_of(good).drop("run_at"))
+
+    return load_and_set_aside(warehouse, decoded_news(responses), load)

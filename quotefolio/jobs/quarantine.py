@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotefolio import schemas, scratch
 from quotefolio.operators.requests import request_outcomes
-from quotefolio.operators.responses import failed_responses
+from quotefolio.operators.responses import good_of, with_failure_reason
 from quotefolio.session import side_by_side
 from quotefolio.sources.warehouse import Warehouse
 
@@ -20,12 +20,18 @@ T = TypeVar("T")
 
 def set_aside(warehouse: Warehouse, responses: DataFrame) -> None:
     """Add each failed response to the quarantine once, with its body and the reason."""
-    warehouse.table(FAILED_RESPONSES).append_missing(failed_responses(responses), ["response_id"])
+    _store_failed(warehouse, with_failure_reason(responses))
 
 
-def load_and_set_aside(warehouse: Warehouse, responses: DataFrame, load: Callable[[], T]) -> T:
-    """Run ``load`` while the failed ones among its ``responses`` are set aside."""
-    result, _ = side_by_side(warehouse.spark, load, lambda: set_aside(warehouse, responses))
+def load_and_set_aside(warehouse: Warehouse, decoded: DataFrame, load: Callable[[DataFrame], T]) -> T:
+    """Hand the good ones of some decoded responses to ``load``, and set the failed ones aside.
+
+    Both come from one pass over the bodies, whose outcome is kept in the shared folder.
+    """
+    decoded = scratch.checkpoint(decoded)
+    result, _ = side_by_side(
+        warehouse.spark, lambda: load(good_of(decoded)), lambda: _store_failed(warehouse, decoded)
+    )
     return result
 
 
@@ -34,3 +40,8 @@ def write_retry_list(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     outcomes = scratch.checkpoint(request_outcomes(responses, warehouse.read(schemas.ASSETS)))
     warehouse.table(RETRY_REQUESTS).replace(outcomes.where(F.col("status") != "ok"))
     return outcomes
+
+
+def _store_failed(warehouse: Warehouse, checked: DataFrame) -> None:
+    failed = checked.dropna(subset="reason").select(*schemas.RESPONSE_SCHEMA.names, "reason")
+    warehouse.table(FAILED_RESPONSES).append_missing(failed, ["response_id"])

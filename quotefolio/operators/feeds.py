@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from quotefolio.functions.times import from_epoch, parse_iso
 from quotefolio.operators.records import known_fields
-from quotefolio.operators.responses import HISTORY, NEWS, each_record, good_responses
-from quotefolio.schemas import PRICE_COLUMNS
+from quotefolio.operators.responses import HISTORY, NEWS, decoded_responses, each_record, good_of
+from quotefolio.schemas import PRICE_COLUMNS, QUOTE_SCHEMA
 
 # Payload fields with their SQL types. Assets and companies may carry any number of others.
 ASSET_FIELDS = {"stock": "string", "type": "string", "name": "string"}
@@ -20,32 +21,49 @@ COMPANY_FIELDS = {
     "marketCap": "bigint",
     "longBusinessSummary": "string",
 }
-BAR_RECORD = "struct<date:double,open:double,high:double,low:double,close:double,volume:bigint>"
+BAR_FIELDS = "date:double,open:double,high:double,low:double,close:double,volume:bigint"
 STORY_RECORD = (
     "struct<id:string,title:string,summary:string,provider:struct<displayName:string>,"
     "pubDate:string,clickThroughUrl:struct<url:string>>"
 )
 
 
+def further_columns(schema: StructType) -> list[StructField]:
+    """The columns that a quote table, or a bar, has beyond the standard ones."""
+    return [column for column in schema if column.name.lower() not in QUOTE_SCHEMA.names]
+
+
+def decoded_histories(responses: DataFrame, schema: StructType = QUOTE_SCHEMA) -> DataFrame:
+    """The quote responses, with every field of a bar for which ``schema`` has a column."""
+    further = [f"`{each.name}`:{each.dataType.simpleString()}" for each in further_columns(schema)]
+    return decoded_responses(responses, HISTORY, f"struct<{','.join([BAR_FIELDS, *further])}>")
+
+
+def decoded_news(responses: DataFrame) -> DataFrame:
+    """The news responses, with the fields of a story that the news table keeps."""
+    return decoded_responses(responses, NEWS, STORY_RECORD)
+
+
 def good_histories(responses: DataFrame) -> DataFrame:
     """The good quote responses with their bars as ``records``."""
-    return good_responses(responses, HISTORY, BAR_RECORD)
+    return good_of(decoded_histories(responses))
 
 
 def good_news(responses: DataFrame) -> DataFrame:
     """The good news responses with their stories as ``records``."""
-    return good_responses(responses, NEWS, STORY_RECORD)
+    return good_of(decoded_news(responses))
 
 
 def bars_of(histories: DataFrame) -> DataFrame:
     """One quote row per bar. Its ticker is the requested one, and it was loaded at the fetch."""
+    further = further_columns(histories.schema["records"].dataType.elementType)
     return each_record(histories).select(
-        "response_id",
-        "place",
+        *[name for name in ("response_id", "place") if name not in StructType(further).names],
         from_epoch(F.col("record.date")).alias("date"),
         *[f"record.{name}" for name in (*PRICE_COLUMNS, "volume")],
         "ticker",
         F.col("run_at").alias("loaded_at"),
+        *[F.col("record")[column.name].alias(column.name) for column in further],
     )
 
 

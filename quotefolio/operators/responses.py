@@ -2,7 +2,7 @@
 
 A fetch is all responses of one ``feed`` and ``run_at``. A response is good if its body is one
 complete JSON value that holds the feed's array of objects. The array may be empty, and its records
-may have any fields.
+may have any fields. If a field repeats, its last value counts (see ``session.REQUIRED_SETTINGS``).
 """
 
 from dataclasses import dataclass
@@ -106,22 +106,12 @@ def with_failure_reason(responses: DataFrame) -> DataFrame:
                 for feed in FEEDS
             ]
         )
-        return (
-            F.when(_holds_only_objects(found), None)
-            .when(~feed_name.isin([feed.name for feed in FEEDS]), "unknown_feed")
-            .when(body.isNull() | ~body.rlike(r"(?U)\S"), "empty")
-            .when(~is_one_value(envelope), "not_json")
-            .otherwise("wrong_shape")
-        )
+        is_known = feed_name.isin([feed.name for feed in FEEDS])
+        return F.when(is_known, _reason(envelope, found)).otherwise("unknown_feed")
 
     return _with_parsed(responses, "reason", applied_to(parse_envelope(body), reason))
 
 
-def failed_responses(responses: DataFrame) -> DataFrame:
-    """The responses that are not good, with their bodies and the ``reason``."""
-    return with_failure_reason(responses).where(F.col("reason").isNotNull())
-
-
 def error_messages(responses: DataFrame) -> DataFrame:
     """Per fetch, how often a service answered with each ``message`` instead of its records."""
     return (
@@ -133,25 +123,52 @@ def error_messages(responses: DataFrame) -> DataFrame:
     )
 
 
-def good_responses(responses: DataFrame, feed: Feed, record_type: str = OPEN_RECORD) -> DataFrame:
-    """The feed's good responses with their ``records`` decoded as the given SQL type.
+def decoded_responses(responses: DataFrame, feed: Feed, record_type: str = OPEN_RECORD) -> DataFrame:
+    """The feed's responses, each with its ``records`` as the given SQL type, or else a ``reason``.
 
-    A field that does not fit its type becomes null and does not fail the response. The typed parser
-    cannot tell that from a wrong shape, so the few bodies it refuses are read again as VARIANTs,
-    which is three times slower.
+    Only failed responses keep their ``body``. A field that does not fit its type becomes null and
+    does not fail the response. The typed parser cannot tell that from a wrong shape, so the few
+    bodies it refuses are read again as VARIANTs, which is three times slower.
     """
     body = F.col("body")
-    records = F.coalesce(
-        feed.records_in_body(body, record_type),
-        applied_to(parse_envelope(body), lambda it: feed.records_in_envelope(it, record_type)),
+
+    def outcome(records: Column, reason: Column) -> Column:
+        return F.struct(records.alias("records"), reason.cast("string").alias("reason"))
+
+    def is_plain(record: Column) -> Column:
+        """Into a map, the typed parser puts a repeated field as often as it occurs."""
+        if record_type != OPEN_RECORD:
+            return record.isNotNull()
+        return F.size(F.array_distinct(F.map_keys(record))) == F.array_size(F.map_keys(record))
+
+    def quick(records: Column) -> Column:
+        return F.when(F.forall(records, is_plain), outcome(records, F.lit(None)))
+
+    def careful(envelope: Column) -> Column:
+        found = feed.records_in_envelope(envelope, record_type)
+        return applied_to(found, lambda records: outcome(records, _reason(envelope, records)))
+
+    decoded = F.coalesce(
+        applied_to(feed.records_in_body(body, record_type), quick),
+        applied_to(parse_envelope(body), careful),
     )
     return (
-        _with_parsed(of_feed(responses, feed), "records", records)
-        .where(_holds_only_objects(F.col("records")))
-        .select("response_id", "ticker", "run_at", "records")
+        _with_parsed(of_feed(responses, feed), "decoded", decoded)
+        .select(*responses.columns, "decoded.*")
+        .withColumn("body", F.when(F.col("reason").isNotNull(), body))
     )
 
 
+def good_of(decoded: DataFrame) -> DataFrame:
+    """The good ones of some decoded responses, with their ``records``."""
+    return decoded.where(F.col("reason").isNull()).drop("feed", "body", "reason")
+
+
+def good_responses(responses: DataFrame, feed: Feed, record_type: str = OPEN_RECORD) -> DataFrame:
+    """The feed's good responses with their ``records`` decoded as the given SQL type."""
+    return good_of(decoded_responses(responses, feed, record_type))
+
+
 def last_tries(good: DataFrame) -> DataFrame:
     """For each fetch and ticker, the good response that arrived last."""
     others = [name for name in good.columns if name not in ("run_at", "ticker")]
@@ -178,10 +195,15 @@ def all_records(responses: DataFrame) -> DataFrame:
 
 def _with_parsed(responses: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column through a generator, so that later filters do not repeat the parsing."""
-    # JSON may repeat a field name, and the last value counts. By default Spark rejects such text.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return responses.withColumn(name, F.explode(F.array(value)))
 
 
-def _holds_only_objects(records: Column) -> Column:
-    return F.coalesce(F.forall(records, lambda record: record.isNotNull()), F.lit(False))
+def _reason(envelope: Column, records: Column) -> Column:
+    """Why a response with this parsed envelope and these records has failed; null if it has not."""
+    body = F.col("body")
+    return (
+        F.when(F.forall(records, lambda record: record.isNotNull()), None)
+        .when(body.isNull() | ~body.rlike(r"(?U)\S"), "empty")
+        .when(~is_one_value(envelope), "not_json")
+        .otherwise("wrong_shape")
+    )

@@ -7,8 +7,12 @@ uses windows and blocks, so that they check the Spark plans instead of repeating
 
 def published(text: str) -> str:
     """The time in an ISO-8601 text column, without its offset."""
-    pattern = r"^(\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?)?)(Z|[+-]\d\d(:?\d\d)?)?$"
-    return f"TRY_CAST(regexp_extract({text}, '{pattern}', 1) AS TIMESTAMP)"
+    day = r"(\d{4}-\d\d-\d\d|\d{8})"
+    clock = r"(\d\d(:?\d\d)?|(\d\d:\d\d:\d\d|\d{6})([.,]\d+)?)"
+    shape = rf"{day}([T ]{clock}(Z|[+-]\d\d(:?\d\d)?)?)?"
+    date, time = (f"regexp_extract({text}, '^{shape}$', {group})" for group in (1, 3))
+    digits = f"rpad(translate({date} || {time}, '-:.,', ''), 20, '0')"
+    return f"try_strptime({digits}, '%Y%m%d%H%M%S%f')"
 
 
 def worth(price: str, shares: str) -> str:

@@ -102,8 +102,8 @@ def newly_staged_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputFolder(spark, data_dir)
     responses = tables.read(RESPONSES)
     run_at = landed.first_fetch(responses, landed.HISTORY)
-    fetch = landed.of_fetch(responses, landed.HISTORY, run_at)
-    return quotes.stage_quotes(tables.working_copy(ASSETS, STAGED_QUOTES), fetch)
+    good = feeds.good_histories(landed.of_fetch(responses, landed.HISTORY, run_at))
+    return quotes.stage_quotes(tables.working_copy(ASSETS, STAGED_QUOTES), good)
 
 
 def newly_staged_news(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def newly_staged_news(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputFolder(spark, data_dir)
     responses = tables.read(RESPONSES)
     fetch = landed.of_fetch(responses, landed.NEWS, landed.first_fetch(responses, landed.NEWS))
-    return news.stage_news(tables.working_copy(ASSETS, STAGED_NEWS), fetch)
+    return news.stage_news(tables.working_copy(ASSETS, STAGED_NEWS), feeds.good_news(fetch))
 
 
 def story_indexes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,11 @@ from typing import Any
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# JSON may repeat a field name, and the last value counts. By default Spark rejects such text.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 DEFAULT_SETTINGS = {
+    **REQUIRED_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from quotefolio import schemas
 from quotefolio.functions.times import parse_iso
+from quotefolio.session import REQUIRED_SETTINGS
 from quotefolio.sources.files import Files
 from quotefolio.sources.tables import PartitionFilter, Table
 
@@ -34,11 +35,16 @@ def area_of(table_name: str) -> str:
 
 
 class Warehouse:
-    """The tables under ``root``. The core tables read as empty until they are first written."""
+    """The tables under ``root``. The core tables read as empty until they are first written.
+
+    Opening a warehouse gives the session the ``REQUIRED_SETTINGS``.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        for name, value in REQUIRED_SETTINGS.items():
+            spark.conf.set(name, value)
 
     def table(
         self, name: str, partition_by: Column | None = None, schema: StructType | None = None

@@ -21,7 +21,7 @@ from quotefolio.functions.times import moment
 from quotefolio.jobs.news import newest_story
 from quotefolio.jobs.quarantine import load_and_set_aside
 from quotefolio.operators.columns import stack
-from quotefolio.operators.feeds import good_histories, good_news, stories_of
+from quotefolio.operators.feeds import decoded_histories, decoded_news, stories_of
 from quotefolio.operators.news_merging import appended_by_fetches, is_after
 from quotefolio.operators.quote_merging import (
     REFRESH_WINDOW,
@@ -31,7 +31,7 @@ from quotefolio.operators.quote_merging import (
     withdrawn_refreshes,
 )
 from quotefolio.operators.requests import answers_for_listed_stocks
-from quotefolio.operators.responses import HISTORY, NEWS, last_tries, of_feed
+from quotefolio.operators.responses import HISTORY, NEWS, last_tries
 from quotefolio.sources.tables import Table
 from quotefolio.sources.warehouse import Warehouse, monthly, months_from
 from quotefolio.streaming.batches import start_stream
@@ -56,8 +56,7 @@ def stream_quote_refresh(
     kept_answers = warehouse.table(QUOTE_ANSWERS, monthly("run_at"))
     start = quotes.pin()
 
-    def load(batch: DataFrame) -> None:
-        good = only_window_bars(good_histories(batch), window)
+    def load(good: DataFrame) -> None:
         answers = answers_for_listed_stocks(good, warehouse.read(schemas.ASSETS), HISTORY)
         since = _keep(kept_answers, answers)
         if since is None:
@@ -73,7 +72,8 @@ def stream_quote_refresh(
             months,
         )
 
-    return _start_load(warehouse, of_feed(responses, HISTORY), schemas.QUOTES, load, every)
+    decoded = only_window_bars(decoded_histories(responses, quotes.version().schema), window)
+    return _start_load(warehouse, decoded, schemas.QUOTES, load, every)
 
 
 def stream_news_append(
@@ -85,8 +85,8 @@ def stream_news_append(
     appended = appended_news(warehouse)
     original = news.read_last_partition(news.pin())
 
-    def load(batch: DataFrame) -> None:
-        answers = answers_for_listed_stocks(good_news(batch), warehouse.read(schemas.ASSETS), NEWS)
+    def load(good: DataFrame) -> None:
+        answers = answers_for_listed_stocks(good, warehouse.read(schemas.ASSETS), NEWS)
         since = _keep(kept_answers, answers)
         if since is None:
             return
@@ -97,7 +97,7 @@ def stream_news_append(
         appended.rewrite(lambda stored: stack([stored.where(~reopened), added]), months)
         _replace_after(news, mark, appended.read(months).where(reopened))
 
-    return _start_load(warehouse, of_feed(responses, NEWS), schemas.NEWS, load, every)
+    return _start_load(warehouse, decoded_news(responses), schemas.NEWS, load, every)
 
 
 def appended_news(warehouse: Warehouse) -> Table:
@@ -108,15 +108,15 @@ def appended_news(warehouse: Warehouse) -> Table:
 
 def _start_load(
     warehouse: Warehouse,
-    responses: DataFrame,
+    decoded: DataFrame,
     name: str,
     load: Callable[[DataFrame], None],
     every: str | None,
 ) -> StreamingQuery:
     def apply_batch(batch: DataFrame, _: int) -> None:
-        load_and_set_aside(warehouse, batch, lambda: load(batch))
+        load_and_set_aside(warehouse, batch, load)
 
-    return start_stream(responses, warehouse, name, apply_batch, every)
+    return start_stream(decoded, warehouse, name, apply_batch, every)
 
 
 def _keep(kept_answers: Table, answers: DataFrame) -> datetime | None:

@@ -24,8 +24,12 @@ def test_iso_times_keep_fractions_and_ignore_offsets(spark):
         ("2025-03-08T14:05:00.250Z", time("2025-03-08T14:05:00.25")),
         ("2025-03-09 02:30", time("2025-03-09T02:30")),
         ("2025-03-08", time("2025-03-08")),
+        ("2025-03-08T14+01", time("2025-03-08T14:00")),
+        ("20250308T140500Z", time("2025-03-08T14:05")),
+        ("2025-03-08T14:05:00,5Z", time("2025-03-08T14:05:00.5")),
     ]
     unreadable = [None, "", "now", "2025", "14:05", "2025-13-01T00:00Z", "2025-03-08T14:05:00Z\n"]
+    unreadable += ["2025-03-08-03", "2025-03-08Z", "2025-0308", "2025-03-08T14:0500", "2025-03-08T"]
     check(spark, times.parse_iso, "string", readable + [(value, None) for value in unreadable])
 
 

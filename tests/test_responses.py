@@ -1,6 +1,7 @@
 """Checking and decoding responses. The bodies are made up, the broken ones damaged on purpose."""
 
 import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -29,6 +30,9 @@ BODIES = [
     ("info", '{"results":[{},]}', "not_json"),
     ("info", "{'results':[]}", "not_json"),
     ("news", "[", "not_json"),
+    ("assets", '{"stocks":[{"stock":"X"}]}],"x":[1', "not_json"),
+    ("assets", '{"stocks":[]}],"values":[{"stocks":[]}', "not_json"),
+    ("news", "[],[{}]]}", "not_json"),
     ("info", "null", "wrong_shape"),
     ("info", '{"Results":[]}', "wrong_shape"),
     ("info", '{"results":"[]"}', "wrong_shape"),
@@ -63,6 +67,40 @@ def test_every_response_is_either_good_or_failed_with_a_reason(spark):
             assert_rows(typed[feed].select("response_id"), good)
 
 
+def test_validity_agrees_with_a_strict_parser_on_mutated_bodies(spark):
+    chance, bodies = random.Random(1), set()
+    snippets = ["", *'[]{},:"\\ 0e-.', "\n", '],"x":[1', "}]", "null", '"stocks":']
+    while len(bodies) < 2000:
+        body = '{"stocks":[{"stock":"X","lot":[1,2.5]},{}],"more":true}'
+        for _ in range(chance.randint(1, 2)):
+            at = chance.randint(0, len(body))
+            body = body[:at] + chance.choice(snippets) + body[at + chance.randint(0, 1) :]
+        bodies.add(body)
+
+    def reason(body):
+        try:
+            value = json.loads(body)
+        except ValueError:
+            return "not_json"
+        found = value.get("stocks") if isinstance(value, dict) else None
+        is_good = isinstance(found, list) and all(isinstance(each, dict) for each in found)
+        return None if is_good else "wrong_shape"
+
+    rows = frame(spark, RESPONSES, landed(*[("assets", b, "2025-01-01", b) for b in bodies]))
+    decoded = responses.decoded_responses(rows, responses.ASSETS)
+    for checked in (decoded, responses.with_failure_reason(rows)):
+        assert_rows(checked.select("ticker", "reason"), [(body, reason(body)) for body in bodies])
+
+
+def test_a_repeated_field_counts_once_with_its_last_value(spark):
+    rows = landed(("info", "AAA", "2025-01-01", '{"results":[{"a":1,"a":2,"b":3,"b":"x"}]}'))
+    census = records.field_census(frame(spark, RESPONSES, rows))
+    assert_rows(
+        census.select("field", "kind", "records", "share"),
+        [("a", "number", 1, 1.0), ("b", "string", 1, 1.0)],
+    )
+
+
 def test_bars_come_from_the_first_result_under_the_requested_ticker(spark):
     first = [{"date": 86400, "open": 1, "close": "high", "volume": 2**60 + 1, "ticker": "OWN"}, {}]
     body = {"results": [{"historicalDataPrice": first}, {"historicalDataPrice": [{"open": 9}]}]}
