@@ -23,7 +23,7 @@ def upsert_quotes(warehouse: Warehouse) -> DataFrame:
     """Merge all staged bars into the stored ones, leaving one bar per ticker and day.
 
     That fills old gaps and takes old restatements. Undated bars are set aside. Returns the bars of
-    the rewritten months, each with its ``action``.
+    the rewritten days, each with its ``action``.
     """
     quotes, staged = warehouse.table(schemas.QUOTES), warehouse.read(schemas.STAGED_QUOTES)
     aside = warehouse.table(UNDATED_QUOTES)
@@ -54,14 +54,14 @@ def _merge(
     """Move the rows that lack the ``needed`` column ``aside``, and merge the others.
 
     Other loads may repeat keys anywhere, so after them the whole table is merged. If its last
-    change was a merge too, only the months of the ``concerned`` rows are.
+    change was a merge too, only the partitions of the ``concerned`` rows are.
     """
     version = table.version()
     is_merged = version.tags.get(_MERGED_VERSION) == version.number
-    months = table.partitions_of(concerned) if is_merged else None
-    stored = table.read(months)
+    partitions = table.partitions_of(concerned) if is_merged else None
+    stored = table.read(partitions)
     without_key = stack([stored, staged]).where(F.col(needed).isNull())
     aside.append_missing(without_key, without_key.columns)
     merged = scratch.write_and_read(merge(stored, staged), "merged")
-    table.rewrite(lambda _: merged, months, tags={_MERGED_VERSION: version.number + 1})
+    table.rewrite(lambda _: merged, partitions, tags={_MERGED_VERSION: version.number + 1})
     return merged

@@ -4,8 +4,15 @@ from quotefolio.sources.warehouse import Warehouse
 
 
 def adopt_table(warehouse: Warehouse, table_name: str, folder: str) -> None:
-    """Start a table from existing Parquet data, which is read in place and never changed."""
-    warehouse.table(table_name).adopt(folder)
+    """Start a table from existing Parquet data, which is never changed.
+
+    A table that is kept by day or month is laid out so now, which spares its first load from
+    rewriting all of it. Any other is read in place.
+    """
+    table = warehouse.table(table_name)
+    table.adopt(folder)
+    if table.is_partitioned:
+        table.compact()
 
 
 def list_superseded(warehouse: Warehouse, table_name: str, keep: int = 1) -> str:

@@ -48,6 +48,18 @@ def merged_schema(*parts: StructType) -> StructType:
     return StructType(list(columns.values()))
 
 
+def only_adds_fields(old: DataType, new: DataType) -> bool:
+    """Whether Parquet files of the ``old`` type can be read as the ``new`` one."""
+    if isinstance(old, ArrayType) and isinstance(new, ArrayType):
+        return only_adds_fields(old.elementType, new.elementType)
+    if isinstance(old, StructType) and isinstance(new, StructType):
+        return all(
+            field.name in new.names and only_adds_fields(field.dataType, new[field.name].dataType)
+            for field in old
+        )
+    return old == new
+
+
 def stack(batches: Iterable[DataFrame]) -> DataFrame:
     """All rows of the batches, matched by column name. A column that a batch lacks is null."""
     return functools.reduce(
@@ -56,8 +68,8 @@ def stack(batches: Iterable[DataFrame]) -> DataFrame:
 
 
 def _wider_type(left: DataType, right: DataType) -> DataType:
-    if left == right:
-        return left
+    if only_adds_fields(left, right):
+        return right
     if isinstance(left, IntegralType) and isinstance(right, IntegralType):
         return LongType()
     if isinstance(left, NumericType) and isinstance(right, NumericType):

@@ -20,6 +20,11 @@ QUOTES = "stock_quotes_history"
 STAGED_QUOTES = "stg_stock_quotes_history"
 NEWS = "stock_news"
 STAGED_NEWS = "stg_stock_news"
+ACTIONS = "corporate_actions"
+
+POSITIONS = "daily_positions"
+RETURNS = "portfolio_returns"
+OWNED = "stocks_owned"
 
 
 def _columns(**types: DataType) -> StructType:
@@ -79,6 +84,14 @@ NEWS_SCHEMA = _columns(
     clickthroughurl_url=StringType(),
 )
 
+ACTION_SCHEMA = _columns(
+    action_id=LongType(),
+    ticker=StringType(),
+    ex_date=DateType(),
+    split_ratio=DecimalType(18, 6),
+    dividend=DecimalType(18, 6),
+)
+
 TABLE_SCHEMAS = {
     TRADES: TRADE_SCHEMA,
     RESPONSES: RESPONSE_SCHEMA,
@@ -88,6 +101,7 @@ TABLE_SCHEMAS = {
     STAGED_QUOTES: QUOTE_SCHEMA,
     NEWS: NEWS_SCHEMA,
     STAGED_NEWS: NEWS_SCHEMA,
+    ACTIONS: ACTION_SCHEMA,
 }
 
 PRICE_COLUMNS = ("open", "high", "low", "close")

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from quotefolio import scratch
 from quotefolio.functions.logic import is_not_true
-from quotefolio.operators.columns import conform, merged_schema, no_rows
+from quotefolio.operators.columns import conform, merged_schema, no_rows, only_adds_fields
 from quotefolio.operators.joins import without_keys
 from quotefolio.sources.files import Files
 from quotefolio.sources.manifests import ConcurrentChangeError, Manifests
@@ -55,7 +55,7 @@ class Version:
 class Table:
     """A table at ``path``. Appends may overlap; any other change needs the table to itself.
 
-    ``partition_by`` is an integer expression with few values, such as a month. It lets a change
+    ``partition_by`` is an integer expression with few values, such as a day. It lets a change
     read and write only the partitions it concerns. ``schema`` is what the table reads as until it
     is first written. Tags are small values that are published together with a change, such as the
     number of the stream batch that made it; they stay until they are set again.
@@ -70,6 +70,7 @@ class Table:
     ):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.is_partitioned = partition_by is not None
         self._partition_by = partition_by
         self._first_schema = schema
         self._files = Files(spark.sparkContext)
@@ -140,15 +141,14 @@ class Table:
         base = self.version()
         return self._append(base, base.schema or rows.schema, rows, tags)
 
-    def append_evolving(self, rows: DataFrame, tags: Tags | None = None) -> None:
-        """Append by column name, adding new columns and widening those whose type differs."""
+    def append_evolving(self, rows: DataFrame, tags: Tags | None = None) -> DataFrame:
+        """Like ``append``, but add new columns and fields, and widen the types that differ."""
         base = self.version()
         stored = base.schema or rows.schema
         schema = merged_schema(stored, rows.schema)
-        if all(schema[column.name].dataType == column.dataType for column in stored):
-            self._append(base, schema, rows, tags)
-        else:
-            self.replace(conform(self._read(base), schema).union(conform(rows, schema)), tags)
+        if not only_adds_fields(stored, schema):
+            self.replace(conform(self._read(base), schema))
+        return self._append(self.version(), schema, rows, tags)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Append the rows whose key is not stored yet, so that a repeat adds nothing."""
@@ -192,9 +192,7 @@ class Table:
         folders_per_partition = Counter(self.version().folders.values())
 
         def in_large_files(stored: DataFrame) -> DataFrame:
-            if self._partition_by is None:
-                return stored.hint("rebalance")
-            return stored.withColumn(_PARTITION, self._partition_by).hint("rebalance", _PARTITION)
+            return stored.hint("rebalance") if self._partition_by is None else stored
 
         self.rewrite(in_large_files, lambda partition: folders_per_partition[partition] > 1)
 
@@ -243,7 +241,9 @@ class Table:
         if self._partition_by is None:
             rows.write.parquet(path)
             return {folder: None}
-        rows.withColumn(_PARTITION, self._partition_by).write.partitionBy(_PARTITION).parquet(path)
+        # Without clustering, every task would write a file to every partition.
+        clustered = rows.withColumn(_PARTITION, self._partition_by).hint("rebalance", _PARTITION)
+        clustered.write.partitionBy(_PARTITION).parquet(path)
         names = self._files.names(f"{path}/{_PARTITION}=*")
         return {f"{folder}/{name}": int(name.partition("=")[2]) for name in names}
 

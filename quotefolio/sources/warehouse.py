@@ -29,6 +29,17 @@ def months_from(day: date) -> PartitionFilter:
     return lambda partition: partition >= first
 
 
+def daily(time: Column | str) -> Column:
+    """Partitioning by the day of ``time``, written like 20250308. Undated rows go to 0."""
+    return monthly(time) * 100 + F.coalesce(F.day(time), F.lit(UNDATED_PARTITION))
+
+
+def days_from(day: date) -> PartitionFilter:
+    """A filter for the ``daily`` partitions of ``day`` and all later ones."""
+    first = (day.year * 100 + day.month) * 100 + day.day
+    return lambda partition: partition >= first
+
+
 def area_of(table_name: str) -> str:
     """The area that a table belongs to, by its name."""
     return STAGING if table_name.startswith(f"{STAGING}_") else PRODUCTION
@@ -49,11 +60,13 @@ class Warehouse:
     def table(
         self, name: str, partition_by: Column | None = None, schema: StructType | None = None
     ) -> Table:
-        """The table of that name. Stored quotes and news are always kept by month."""
+        """The table of that name. Quotes are kept by day, news and the daily models by month."""
         if name == schemas.QUOTES:
-            partition_by = monthly("date")
+            partition_by = daily("date")
         elif name == schemas.NEWS:
             partition_by = monthly(parse_iso("pubdate"))
+        elif name in (schemas.POSITIONS, schemas.RETURNS):
+            partition_by = monthly("dt")
         path = f"{self.root}/{area_of(name)}/{name}"
         return Table(self.spark, path, partition_by, schemas.TABLE_SCHEMAS.get(name, schema))
 

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quotefolio import schemas
+from quotefolio import schemas, scratch
 from quotefolio.functions.logic import is_not_true
 from quotefolio.functions.times import moment
 from quotefolio.jobs.news import newest_story
 from quotefolio.jobs.quarantine import load_and_set_aside
 from quotefolio.operators.columns import stack
 from quotefolio.operators.feeds import decoded_histories, decoded_news, stories_of
+from quotefolio.operators.joins import look_up
 from quotefolio.operators.news_merging import appended_by_fetches, is_after
 from quotefolio.operators.quote_merging import (
     REFRESH_WINDOW,
@@ -33,7 +34,7 @@ from quotefolio.operators.quote_merging import (
 from quotefolio.operators.requests import answers_for_listed_stocks
 from quotefolio.operators.responses import HISTORY, NEWS, last_tries
 from quotefolio.sources.tables import Table
-from quotefolio.sources.warehouse import Warehouse, monthly, months_from
+from quotefolio.sources.warehouse import Warehouse, days_from, monthly, months_from
 from quotefolio.streaming.batches import start_stream
 
 QUOTE_ANSWERS = "stg_quote_answers"
@@ -50,7 +51,7 @@ def stream_quote_refresh(
     """Keep the stored quotes current. A fetch replaces the window of each ticker with bars.
 
     Refreshes can be applied again on top of the stored quotes. Only if a late try withdraws one are
-    the bars it replaced needed back, and the window is rebuilt from where the stream began.
+    the bars it replaced needed back, and only that ticker's window is rebuilt from further back.
     """
     quotes = warehouse.table(schemas.QUOTES)
     kept_answers = warehouse.table(QUOTE_ANSWERS, monthly("run_at"))
@@ -61,15 +62,18 @@ def stream_quote_refresh(
         since = _keep(kept_answers, answers)
         if since is None:
             return
-        months, reopened = months_from(since - window), in_window(since - window)
-        base = quotes.read(months)
-        due = kept_answers.read(months).where(F.col("run_at") >= moment(since))
-        if not withdrawn_refreshes(due).isEmpty():
-            base, due = quotes.read(months, start), kept_answers.read()
-        refreshed = after_refreshes(base.where(reopened), last_tries(due))
+        days, reopened = days_from(since - window), in_window(since - window)
+        base, due = quotes.read(days).where(reopened), _answers_since(kept_answers, since)
+        withdrawn = withdrawn_refreshes(due).select("ticker").distinct()
+        if not withdrawn.isEmpty():
+            withdrawn = scratch.checkpoint(withdrawn)
+            original = look_up(quotes.read(days, start).where(reopened), withdrawn, ["ticker"])
+            base = stack([look_up(base, withdrawn, ["ticker"], "left_anti"), original])
+            due = stack([_last_refreshes_before(kept_answers, since, withdrawn), due])
+        refreshed = after_refreshes(base, last_tries(due))
         quotes.rewrite(
             lambda stored: stack([stored.where(is_not_true(reopened)), refreshed.where(reopened)]),
-            months,
+            days,
         )
 
     decoded = only_window_bars(decoded_histories(responses, quotes.version().schema), window)
@@ -92,7 +96,7 @@ def stream_news_append(
             return
         months, reopened = months_from(since), F.col("run_at") >= moment(since)
         mark = newest_story(stack([original, appended.read().where(~reopened)]))
-        stories = stories_of(last_tries(kept_answers.read(months).where(reopened)))
+        stories = stories_of(last_tries(_answers_since(kept_answers, since)))
         added = appended_by_fetches(stories, moment(mark))
         appended.rewrite(lambda stored: stack([stored.where(~reopened), added]), months)
         _replace_after(news, mark, appended.read(months).where(reopened))
@@ -121,7 +125,27 @@ def _start_load(
 
 def _keep(kept_answers: Table, answers: DataFrame) -> datetime | None:
     """Store a batch's answers and return their earliest fetch. Storing them twice does no harm."""
-    return kept_answers.append(answers).agg(F.min("run_at")).first()[0]
+    return kept_answers.append_evolving(answers).agg(F.min("run_at")).first()[0]
+
+
+def _answers_since(kept_answers: Table, since: datetime) -> DataFrame:
+    return kept_answers.read(months_from(since)).where(F.col("run_at") >= moment(since))
+
+
+def _last_refreshes_before(kept_answers: Table, since: datetime, tickers: DataFrame) -> DataFrame:
+    """For each of the tickers, the last answer before ``since`` that replaced its window.
+
+    They are found without reading any bars, and only their months are then read in full.
+    """
+    earlier = kept_answers.read().drop("records").where(F.col("run_at") < moment(since))
+    last = scratch.checkpoint(
+        last_tries(earlier.join(tickers, "ticker", "left_semi"))
+        .where(F.col("cutoff").isNotNull())
+        .groupBy("ticker")
+        .agg(F.max("run_at").alias("run_at"))
+    )
+    earliest = last.agg(F.min("run_at")).first()[0] or since
+    return _answers_since(kept_answers, earliest).join(last, ["ticker", "run_at"], "left_semi")
 
 
 def _replace_after(news: Table, mark: datetime | None, stories: DataFrame) -> None:

@@ -9,7 +9,7 @@ from quotefolio.functions.logic import all_present, is_not_true
 from quotefolio.functions.times import plus_seconds
 from quotefolio.operators.columns import stack
 from quotefolio.operators.feeds import good_news, stories_of
-from quotefolio.operators.joins import look_up, with_keys
+from quotefolio.operators.joins import look_up, without_keys
 from quotefolio.operators.news_impact import (
     FOLLOW_SECONDS,
     SESSION_GAP_SECONDS,
@@ -21,7 +21,7 @@ from quotefolio.operators.news_impact import (
 from quotefolio.operators.news_merging import STORY_KEY
 from quotefolio.sources.tables import PartitionFilter, Table
 from quotefolio.sources.warehouse import Warehouse, monthly
-from quotefolio.streaming.batches import append_once, fold_in_once, start_stream, totals_per_key
+from quotefolio.streaming.batches import append_once, start_stream
 
 SEEN_STORIES = "seen_stories"
 SESSION_MENTIONS = "news_session_mentions"
@@ -37,28 +37,35 @@ MENTION = ["id", "ticker", "published"]
 def stream_news_dedup(
     warehouse: Warehouse, responses: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep every story once per ticker in ``seen_stories``, with how often and when it was seen."""
+    """Keep every story once per ticker in ``seen_stories``, with how often and when it was seen.
+
+    The totals are kept by key in Spark's state store, along with the months in which a story was
+    seen. So a batch reads and rewrites only the months that can hold one of its own stories.
+    """
     seen = warehouse.table(SEEN_STORIES, monthly("last_seen"))
-    combine = {
-        "sightings": F.sum("sightings"),
-        "first_seen": F.min("first_seen"),
-        "last_seen": F.max("last_seen"),
-        "published": F.max("published"),
-    }
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = scratch.checkpoint(totals_per_key(batch, STORY_KEY, combine))
-        known = with_keys(seen.read(), totals, STORY_KEY) if seen.exists() else totals
-        fold_in_once(seen, totals, batch_id, STORY_KEY, combine, seen.partitions_of(known))
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        batch = scratch.checkpoint(batch)
+        totals = batch.drop("months")
+        if not seen.exists():
+            seen.replace(totals)
+            return
+        months = set(batch.select(F.explode("months")).agg(F.collect_set("col")).first()[0])
+        seen.rewrite(
+            lambda stored: without_keys(stored, totals, STORY_KEY).unionByName(totals),
+            months.__contains__,
+        )
 
     sightings = (
         stories_of(good_news(responses))
         .where(all_present(*STORY_KEY))
-        .select(
-            *MENTION,
-            F.lit(1).alias("sightings"),
-            F.col("run_at").alias("first_seen"),
-            F.col("run_at").alias("last_seen"),
+        .groupBy(*STORY_KEY)
+        .agg(
+            F.count("*").alias("sightings"),
+            F.min("run_at").alias("first_seen"),
+            F.max("run_at").alias("last_seen"),
+            F.max("published").alias("published"),
+            F.collect_set(monthly("run_at")).alias("months"),
         )
     )
     return start_stream(sightings, warehouse, SEEN_STORIES, apply_batch, every)

@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from quotefolio.jobs import assets, catch_up, companies, merging, models, news, quarantine, quotes
+from quotefolio.jobs.upkeep import adopt_table
 from quotefolio.schemas import (
     ASSETS,
     COMPANIES,
@@ -97,6 +98,17 @@ def test_quote_refresh_replaces_exactly_the_window(
     assert not any("202412" in folder for folder in warehouse.table(QUOTES).superseded_folders())
 
 
+def test_the_first_refresh_of_an_adopted_table_touches_only_its_days(spark, warehouse, tmp_path):
+    bars = [bar("AAA", f"2025-01-0{number}T13:00", 1.0) for number in range(1, 6)]
+    frame(spark, QUOTES, bars).write.parquet(str(tmp_path / "old"))
+    adopt_table(warehouse, QUOTES, str(tmp_path / "old"))
+    files = set(warehouse.read(QUOTES).inputFiles())
+    store(warehouse, STAGED_QUOTES, [bar("AAA", "2025-01-09", 2.0, loaded=RUN_AT)])
+    quotes.promote_staged_quotes(warehouse)
+    kept = files & set(warehouse.read(QUOTES).inputFiles())
+    assert sorted(path.split("/")[-2] for path in kept) == ["part=20250101", "part=20250102"]
+
+
 STAGED_STORIES = [
     story("late", "AAA.SA", "2025-01-05T09:00:00Z"),
     story("tied", "AAA.SA", "2025-01-05T10:00:00-03:00"),

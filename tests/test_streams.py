@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
 from quotefolio.jobs.news import append_new_news
-from quotefolio.jobs.quotes import refresh_quote_window
+from quotefolio.jobs.quotes import add_quote_column, refresh_quote_window
 from quotefolio.plans import streams_sql
 from quotefolio.schemas import ASSETS, NEWS, QUOTES, RESPONSES, TRADES
 from quotefolio.sources.folder import InputFolder, stream_parquet
@@ -152,6 +152,30 @@ def test_a_late_try_without_bars_gives_the_stored_ones_back(warehouse, tmp_path)
         assert_rows(warehouse.read(QUOTES).select("close"), [(close,)])
 
 
+def test_a_withdrawn_refresh_falls_back_on_the_one_before_and_spares_others(warehouse, tmp_path):
+    store(warehouse, ASSETS, listed("AAA", "BBB"))
+    landing = Landing(warehouse, tmp_path, loads.stream_quote_refresh)
+    fetches = [("AAA", "2025-01-31", 1.0), ("AAA", "2025-02-03", 2.0), ("BBB", "2025-02-03", 3.0)]
+    answers = [("history", t, at, history_body(("2025-01-30", close))) for t, at, close in fetches]
+    *in_time, late = landed(*answers, ("history", "AAA", "2025-02-03", history_body()))
+    for responses in (in_time, [late]):
+        landing.land(RESPONSES, responses)
+        landing.catch_up()
+    assert_rows(warehouse.read(QUOTES).select("ticker", "close"), [("AAA", 1.0), ("BBB", 3.0)])
+
+
+def test_a_restarted_quote_stream_fills_a_column_added_meanwhile(warehouse, tmp_path):
+    store(warehouse, ASSETS, listed("AAA"))
+    landing = Landing(warehouse, tmp_path, loads.stream_quote_refresh)
+    for run_at in ("2025-01-10", "2025-01-20"):
+        body = history_body((run_at, 1.0))
+        body["results"][0]["historicalDataPrice"][0]["trades"] = 7
+        landing.land(RESPONSES, landed(("history", "AAA", run_at, body)))
+        landing.catch_up()
+        add_quote_column(warehouse, "trades", "bigint")
+    assert_rows(warehouse.read(QUOTES).select("trades"), [(None,), (7,)])
+
+
 def test_a_late_try_corrects_its_own_fetch_but_not_a_later_one(warehouse, tmp_path):
     store(warehouse, ASSETS, listed("AAA"))
     landing = Landing(warehouse, tmp_path, loads.stream_quote_refresh)

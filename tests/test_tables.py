@@ -44,6 +44,11 @@ def test_rewrite_drops_emptied_partitions_and_spares_the_others(table):
     assert table.superseded_folders(keep=2) == []
 
 
+def test_the_number_of_files_does_not_follow_the_number_of_tasks(spark, table):
+    table.replace(spark.range(480, numPartitions=16).withColumn("id", F.col("id") % 30))
+    assert len(table.read().inputFiles()) == 3
+
+
 def test_the_slower_of_two_writers_is_refused(spark, table):
     def overtaken(stored):
         table.append(spark.range(30, 32))
