@@ -1,15 +1,21 @@
 """The asset list: its weekly replacement, and the archive and history that outlast it."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotefolio import schemas, scratch
+from quotefolio.functions.logic import is_not_true
 from quotefolio.functions.times import moment
 from quotefolio.jobs.quarantine import load_and_set_aside
-from quotefolio.operators.asset_history import HISTORY_SCHEMA, first_listings, merge_listing
+from quotefolio.operators.asset_history import (
+    HISTORY_SCHEMA,
+    first_listings,
+    history_before,
+    merge_listing,
+)
 from quotefolio.operators.feeds import ASSET_FIELDS, OPTIONAL_ASSET_FIELDS
 from quotefolio.operators.numbering import number_rows
 from quotefolio.operators.records import widen
@@ -21,14 +27,12 @@ from quotefolio.operators.responses import (
     of_feed,
     of_fetch,
 )
-from quotefolio.sources.tables import Table
+from quotefolio.sources.tables import Table, Tags
 from quotefolio.sources.warehouse import Warehouse
 
 ASSET_ARCHIVE = "asset_archive"
 ASSET_HISTORY = "asset_history"
 
-_LAST_FETCH = "last_fetch"
-
 
 def refresh_assets(
     warehouse: Warehouse, responses: DataFrame, run_at: datetime | None = None
@@ -60,25 +64,45 @@ def archive_asset_lists(warehouse: Warehouse, responses: DataFrame) -> None:
     if not archive.exists():
         stored = warehouse.read(schemas.ASSETS).drop("index")
         archive.replace(stored.select(moment(None).alias("run_at"), "*"))
-    for run_at, records in _new_lists(archive, responses):
+    for _, records, tags in _new_lists(archive, responses, _archived_before):
         batch = widen(records, ["run_at"], ASSET_FIELDS, OPTIONAL_ASSET_FIELDS)
-        archive.append_evolving(batch, tags={_LAST_FETCH: run_at.isoformat()})
+        archive.append_evolving(batch, tags)
 
 
 def update_asset_history(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Merge each new asset list into the history of listings, renamings and removals."""
     history = warehouse.table(ASSET_HISTORY, schema=HISTORY_SCHEMA)
-    for run_at, records in _new_lists(history, responses):
+    for run_at, records, tags in _new_lists(history, responses, history_before):
         merged = merge_listing(history.read(), first_listings(records), run_at)
-        history.replace(merged, tags={_LAST_FETCH: run_at.isoformat()})
+        history.replace(merged, tags)
     return history.read()
 
 
-def _new_lists(table: Table, responses: DataFrame) -> Iterator[tuple[datetime, DataFrame]]:
-    """The time and records of each non-empty asset list after the last one that ``table`` took."""
-    last = table.version().tags.get(_LAST_FETCH)
-    if last:
-        responses = responses.where(F.col("run_at") > moment(datetime.fromisoformat(last)))
-    records = scratch.checkpoint(each_record(good_responses(responses, ASSETS)))
+def _new_lists(
+    table: Table, responses: DataFrame, rewind: Callable[[DataFrame, datetime], DataFrame]
+) -> Iterator[tuple[datetime, DataFrame, Tags]]:
+    """The time and records of each non-empty asset list to take, and the tags to store with it.
+
+    The tags say how many responses of each list the table has taken. If a list has grown by a late
+    page, the table is first rewound to before it, and all lists from there on are given again.
+    """
+    sizes = dict(of_feed(responses, ASSETS).groupBy("run_at").count().collect())
+    tags = table.version().tags
+    taken = {run_at: tags.get(run_at.isoformat(), 0) for run_at in sizes}
+    since = min((run_at for run_at in sizes if sizes[run_at] > taken[run_at]), default=None)
+    if since is None:
+        return
+    due = sorted(run_at for run_at in sizes if run_at >= since)
+    if any(taken[run_at] for run_at in due):
+        forgotten = {run_at.isoformat(): 0 for run_at in due}
+        table.rewrite(lambda stored: rewind(stored, since), tags=forgotten)
+
+    good = good_responses(responses.where(F.col("run_at") >= moment(since)), ASSETS)
+    records = scratch.checkpoint(each_record(good))
     for run_at in sorted(records.agg(F.collect_set("run_at")).first()[0]):
-        yield run_at, records.where(F.col("run_at") == moment(run_at))
+        so_far = {time.isoformat(): sizes[time] for time in due if time <= run_at}
+        yield run_at, records.where(F.col("run_at") == moment(run_at)), so_far
+
+
+def _archived_before(archive: DataFrame, run_at: datetime) -> DataFrame:
+    return archive.where(is_not_true(F.col("run_at") >= moment(run_at)))

@@ -8,27 +8,40 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from quotefolio import schemas
 from quotefolio.functions.times import moment
 from quotefolio.jobs import models
 from quotefolio.jobs.assets import refresh_assets
 from quotefolio.jobs.companies import refresh_stock_info
-from quotefolio.jobs.news import append_new_news
+from quotefolio.jobs.news import append_new_news, newest_story
 from quotefolio.jobs.quotes import refresh_quote_window
-from quotefolio.operators.columns import stack
-from quotefolio.operators.joins import without_keys
+from quotefolio.operators.columns import conform, stack
+from quotefolio.operators.news_merging import is_after
+from quotefolio.operators.quote_merging import REFRESH_WINDOW, replace_window
 from quotefolio.operators.responses import ASSETS, HISTORY, INFO, NEWS
 from quotefolio.session import side_by_side
-from quotefolio.sources.warehouse import Warehouse
+from quotefolio.sources.tables import Table
+from quotefolio.sources.warehouse import Warehouse, days_from, months_from
 
 FINISHED_FETCHES = "finished_fetches"
 
+# Each fetch with the responses that it had then, and the version of the table that it met.
+FINISHED_SCHEMA = (
+    StructType([schemas.RESPONSE_SCHEMA["run_at"], schemas.RESPONSE_SCHEMA["feed"]])
+    .add("responses", LongType())
+    .add("last_response", LongType())
+    .add("version_before", LongType())
+)
+# While a feed has fetches to load, a tag under its name holds the version that the next must meet.
+_IDLE = -1
+
 LOADS = {
-    ASSETS.name: refresh_assets,
-    HISTORY.name: refresh_quote_window,
-    INFO.name: refresh_stock_info,
-    NEWS.name: append_new_news,
+    ASSETS.name: (refresh_assets, schemas.ASSETS),
+    HISTORY.name: (refresh_quote_window, schemas.QUOTES),
+    INFO.name: (refresh_stock_info, schemas.COMPANIES),
+    NEWS.name: (append_new_news, schemas.NEWS),
 }
 
 log = logging.getLogger(__name__)
@@ -38,27 +51,42 @@ def run_all_jobs(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Load every pending fetch in time order, rebuild the models, and return the tables' sizes.
 
     The other feeds depend on the asset list but not on each other, so between two asset lists they
-    are loaded side by side. A fetch is recorded once it is loaded. If the run stops in between, the
-    load is repeated, which changes nothing.
+    are loaded side by side. A fetch is recorded once it is loaded. If a run stops before that, or
+    a recorded fetch gains a late response, the loads from there on are undone and made again. So
+    the tables do not depend on when the responses landed.
     """
     pending = pending_fetches(warehouse, responses)
+    if pending:
+        _rewind(warehouse, pending)
+    last = {fetch.feed: fetch for fetch in pending}
+
+    def load_in_turn(fetches: list[Row]) -> None:
+        for fetch in fetches:
+            _load(warehouse, responses, fetch, is_last=fetch is last[fetch.feed])
+
     for _, fetches in itertools.groupby(pending, key=lambda fetch: fetch.feed == ASSETS.name):
-        times = defaultdict(list)
+        feeds = defaultdict(list)
         for fetch in fetches:
-            times[fetch.feed].append(fetch.run_at)
-        feeds = [functools.partial(_load_feed, warehouse, responses, *due) for due in times.items()]
-        side_by_side(warehouse.spark, *feeds)
+            feeds[fetch.feed].append(fetch)
+        steps = [functools.partial(load_in_turn, due) for due in feeds.values()]
+        side_by_side(warehouse.spark, *steps)
     models.build_models(warehouse)
     return table_sizes(warehouse)
 
 
 def pending_fetches(warehouse: Warehouse, responses: DataFrame) -> list[Row]:
-    """``run_at`` and ``feed`` of each fetch not loaded yet: one row per scheduled run, in order."""
-    fetches = responses.where(F.col("feed").isin(*LOADS)).select("run_at", "feed").distinct()
-    finished = warehouse.table(FINISHED_FETCHES)
-    if finished.exists():
-        fetches = without_keys(fetches, finished.read(), fetches.columns)
-    return sorted(fetches.collect())
+    """All fetches from the first that is new or has grown: one row per scheduled run, in order."""
+    landed = responses.where(F.col("feed").isin(*LOADS)).groupBy("run_at", "feed")
+    sizes = F.count("*").alias("responses"), F.max("response_id").alias("last_response")
+    finished = {row[:2]: row for row in _finished(warehouse).collect()}
+
+    def is_loaded(fetch: Row) -> bool:
+        then = finished.get(fetch[:2])
+        if then is None or then.responses is None:
+            return then is not None
+        return fetch.responses <= then.responses and fetch.last_response <= then.last_response
+
+    return list(itertools.dropwhile(is_loaded, sorted(landed.agg(*sizes).collect())))
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:
@@ -74,12 +102,48 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _load_feed(
-    warehouse: Warehouse, responses: DataFrame, feed: str, times: list[datetime]
-) -> None:
-    one_row = warehouse.spark.range(1, numPartitions=1)
-    for run_at in times:
-        log.info("Loading the %s fetched at %s", feed, run_at)
-        LOADS[feed](warehouse, responses, run_at)
-        record = one_row.select(moment(run_at).alias("run_at"), F.lit(feed).alias("feed"))
-        warehouse.table(FINISHED_FETCHES).append(record)
+def _finished(warehouse: Warehouse) -> DataFrame:
+    return conform(warehouse.table(FINISHED_FETCHES, schema=FINISHED_SCHEMA).read(), FINISHED_SCHEMA)
+
+
+def _rewind(warehouse: Warehouse, pending: list[Row]) -> None:
+    """Forget the pending fetches, and undo whatever earlier runs have loaded of them."""
+    record, finished = warehouse.table(FINISHED_FETCHES), _finished(warehouse)
+    first = F.struct(moment(pending[0].run_at).alias("run_at"), F.lit(pending[0].feed).alias("feed"))
+    is_pending = F.struct("run_at", "feed") >= first
+    since = {fetch.feed: fetch.run_at for fetch in reversed(pending)}
+    tables = {feed: warehouse.table(LOADS[feed][1]) for feed in since}
+
+    current = {feed: table.version().number for feed, table in tables.items()}
+    unfinished = {feed: tag for feed, tag in record.version().tags.items() if tag != _IDLE}
+    repeated = finished.where(is_pending).groupBy("feed").min("version_before").dropna()
+    starts = current | unfinished | dict(repeated.collect())
+    record.replace(finished.where(~is_pending), tags=starts)
+    for feed, table in tables.items():
+        if starts[feed] != current[feed]:
+            log.info("Undoing the %s loaded since %s", feed, since[feed])
+            _undo(feed, table, starts[feed], since[feed])
+
+
+def _undo(feed: str, table: Table, version: int, since: datetime) -> None:
+    """Give the rows that a feed's loads ``since`` can have changed their state of ``version``."""
+    if feed == HISTORY.name:
+        cutoff = since - REFRESH_WINDOW
+        earlier = table.read(days_from(cutoff), version)
+        table.rewrite(lambda stored: replace_window(stored, earlier, cutoff), days_from(cutoff))
+    elif feed == NEWS.name:
+        mark = newest_story(table.read_last_partition(version))
+        table.delete_where(is_after(moment(mark)), mark and months_from(mark))
+    else:
+        table.replace(table.read(version=version))
+
+
+def _load(warehouse: Warehouse, responses: DataFrame, fetch: Row, is_last: bool) -> None:
+    log.info("Loading the %s fetched at %s", fetch.feed, fetch.run_at)
+    load, table_name = LOADS[fetch.feed]
+    table = warehouse.table(table_name)
+    values = [moment(fetch.run_at), *map(F.lit, [*fetch[1:], table.version().number])]
+    load(warehouse, responses, fetch.run_at)
+    row = warehouse.spark.range(1, numPartitions=1).select(values).toDF(*FINISHED_SCHEMA.names)
+    tags = {fetch.feed: _IDLE if is_last else table.version().number}
+    warehouse.table(FINISHED_FETCHES).append(row, tags)

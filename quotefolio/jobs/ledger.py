@@ -4,22 +4,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotefolio import schemas, scratch
-from quotefolio.sources.ledger_csv import read_ledger_lines, trades_of
+from quotefolio.operators.columns import stack
+from quotefolio.sources.ledger_csv import read_ledger_lines, typed_trade
 from quotefolio.sources.warehouse import Warehouse
 
 REJECTED_LINES = "rejected_ledger_lines"
 
 
-def import_ledger_files(warehouse: Warehouse, folder: str, multi_line: bool = True) -> DataFrame:
+def import_ledger_files(warehouse: Warehouse, folder: str) -> DataFrame:
     """Add the trades of a CSV folder to the ledger, and return the ledger.
 
-    Lines that are unreadable or incomplete are set aside with a reason. Entry numbers that are
-    stored already are skipped, so loading the same files again adds nothing.
+    Lines that are unreadable or incomplete are set aside with a reason. Lines that say the same
+    count once, so overlapping exports, or loading the same files again, add nothing. Lines that
+    give one entry number different values are set aside too, and a stored entry stays as it is.
     """
-    lines = read_ledger_lines(warehouse.spark, folder, multi_line)
-    lines = scratch.write_and_read(lines, "ledger-lines")
-    rejected = lines.where(F.col("reason").isNotNull())
+    lines = scratch.write_and_read(read_ledger_lines(warehouse.spark, folder), "ledger-lines")
+    ledger, trade = warehouse.table(schemas.TRADES), F.col("trade")
+    readable = lines.where(F.col("reason").isNull()).withColumn("trade", typed_trade())
+    stored = ledger.read().select(F.struct(*schemas.TRADE_SCHEMA.names).alias("stored"))
+    entries = scratch.write_and_read(
+        stack([readable.select(trade), stored])
+        .groupBy(F.coalesce(trade, "stored")["transac_id"].alias("entry"))
+        .agg(F.min(trade).alias("new"), F.max(trade).alias("other"), F.max("stored").alias("stored"))
+        .where(F.col("new").isNotNull())
+        .withColumn("disputed", F.expr("new != other OR new != coalesce(stored, new)"))
+        .drop("other"),
+        "ledger-entries",
+    )
+    disputed = (
+        readable.join(entries.where("disputed"), trade["transac_id"] == F.col("entry"))
+        .where(~trade.eqNullSafe(F.col("stored")))
+        .withColumn("reason", F.lit("transac_id used with other values"))
+    )
+    rejected = lines.where(F.col("reason").isNotNull()).union(disputed.select(lines.columns))
     warehouse.table(REJECTED_LINES).append_missing(rejected, rejected.columns)
-    ledger = warehouse.table(schemas.TRADES)
-    ledger.append_missing(trades_of(lines), ["transac_id"])
+    ledger.append(entries.where("NOT disputed AND stored IS NULL").select("new.*"))
     return ledger.read()

@@ -31,6 +31,13 @@ def first_listings(asset_records: DataFrame) -> DataFrame:
     )
 
 
+def history_before(history: DataFrame, run_at: datetime) -> DataFrame:
+    """The history as it stood before the asset list of ``run_at`` and all later ones."""
+    now, valid_to = moment(run_at), F.col("valid_to")
+    begun = history.where(F.col("valid_from") < now)
+    return begun.withColumn("valid_to", F.when(valid_to < now, valid_to))
+
+
 def merge_listing(history: DataFrame, listings: DataFrame, run_at: datetime) -> DataFrame:
     """End the periods of changed and vanished assets at ``run_at``, and begin those of new ones."""
     now, is_open = moment(run_at), F.col("valid_to").isNull()

@@ -35,11 +35,14 @@ def write_ledger_csv(trades: DataFrame, folder: str) -> None:
     as_text(trades).write.options(**CSV_OPTIONS).csv(folder)
 
 
-def read_ledger_lines(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:
+def read_ledger_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line with its fields as text, its ``file``, and the ``reason`` to reject it, if any.
 
-    Without ``multi_line`` no value may hold a line break, but Spark can split a large file.
+    Spark can split a large file over many tasks only if no value holds a line break. Such a break
+    leaves a line with an odd number of quotes, so a quick pass first looks for one.
     """
+    quotes = F.regexp_count("value", F.lit('"'))
+    multi_line = not spark.read.text(folder).where(quotes % 2 == 1).isEmpty()
     names = [*TRADE_SCHEMA.names, _MALFORMED]
     lines = (
         spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
@@ -55,10 +58,9 @@ def read_ledger_lines(spark: SparkSession, folder: str, multi_line: bool = True)
     return lines.select("*", F.col("_metadata.file_path").alias("file"), reason.alias("reason"))
 
 
-def trades_of(lines: DataFrame) -> DataFrame:
-    """The accepted lines in the ledger's column types."""
-    accepted = lines.where(F.col("reason").isNull())
-    return accepted.select([_typed(column).alias(column.name) for column in TRADE_SCHEMA])
+def typed_trade() -> Column:
+    """A line as a struct in the ledger's column types."""
+    return F.struct([_typed(column).alias(column.name) for column in TRADE_SCHEMA])
 
 
 def _typed(column: StructField) -> Column:

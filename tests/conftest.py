@@ -6,7 +6,9 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from quotefolio import scratch
 from quotefolio.session import build_session, side_by_side
 from quotefolio.sources.manifests import Manifests
 from quotefolio.sources.warehouse import Warehouse
@@ -30,6 +32,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def test_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -89,6 +93,24 @@ def stop_before_publishing(monkeypatch):
     return stopping
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The physical plan of everything that is written or checkpointed during the test."""
+    plans, write, checkpoint = [], DataFrameWriter.parquet, scratch.checkpoint
+
+    def noted(rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return rows
+
+    def note_and_write(writer, path):
+        noted(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    monkeypatch.setattr(scratch, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    return plans
+
+
 @pytest.fixture
 def spark_settings(spark):
     """Change session settings until the end of the test."""

@@ -49,6 +49,24 @@ def test_bad_lines_are_set_aside_once_with_a_reason(warehouse, tmp_path):
     )
 
 
+def test_overlapping_exports_give_each_entry_once(warehouse, tmp_path):
+    folder = Path(tmp_path, "csv")
+    folder.mkdir()
+
+    def export(name, *entries):
+        lines = [f"{number},2025-01-02,AAA,1,{price}," for number, price in entries]
+        Path(folder, f"{name}.csv").write_text("\n".join([",".join(TRADE_SCHEMA.names), *lines]))
+
+    export("first", (1, 10), (2, 20))
+    export("second", (1, "10.0"), (2, 21), (3, 30))
+    import_ledger_files(warehouse, str(folder))
+    export("third", (3, 31), (4, 40))
+    stored = import_ledger_files(warehouse, str(folder)).select("transac_id", "price")
+    assert_rows(stored, [(1, 10), (3, 30), (4, 40)])
+    rejected = warehouse.read(REJECTED_LINES).select("transac_id", "price")
+    assert_rows(rejected, [("2", "20"), ("2", "21"), ("3", "31")])
+
+
 @pytest.fixture
 def database(spark, tmp_path):
     """The Derby engine that ships with Spark, inside this process. It opens no port."""

@@ -186,6 +186,26 @@ def test_asset_history_and_archive_take_each_list_once(spark, warehouse):
     assert warehouse.read(assets.ASSET_ARCHIVE).count() == 6
 
 
+def test_asset_history_and_archive_take_a_late_page(spark, warehouse):
+    weeks = ["2025-01-05", "2025-01-12", "2025-01-19"]
+    responses = landed(
+        ("assets", None, weeks[0], asset_list("AAA", "BBB")),
+        ("assets", None, weeks[1], asset_list("AAA")),
+        ("assets", None, weeks[2], asset_list("BBB")),
+        ("assets", None, weeks[1], asset_list("BBB")),
+    )
+    for known in (responses[:3], responses):
+        assets.update_asset_history(warehouse, frame(spark, RESPONSES, known))
+        assets.archive_asset_lists(warehouse, frame(spark, RESPONSES, known))
+    first, second, third = map(time, weeks)
+    assert_rows(
+        warehouse.read(assets.ASSET_HISTORY).select("stock", "valid_from", "valid_to"),
+        [("AAA", first, third), ("BBB", first, None)],
+    )
+    archived = warehouse.read(assets.ASSET_ARCHIVE).groupBy("run_at").count()
+    assert_rows(archived, [(first, 2), (second, 2), (third, 1)])
+
+
 def test_the_retry_list_has_failed_and_missing_requests(spark, warehouse):
     store(warehouse, ASSETS, listed("AAA", "BBB", "CCC"))
     responses = landed(("news", "AAA.SA", RUN_AT, []), ("news", "BBB.SA", RUN_AT, "{}"))
@@ -227,3 +247,82 @@ def test_catching_up_follows_the_changing_list_and_resumes(
     stories = warehouse.read(NEWS).select("ticker", "id")
     assert_rows(stories, [("AAA.SA", "2025-01-02"), ("BBB.SA", "2025-01-20")])
     assert catch_up.pending_fetches(warehouse, responses) == []
+
+
+def test_catching_up_takes_late_responses_as_if_they_had_been_in_time(
+    spark, warehouse, stop_before_publishing
+):
+    store(warehouse, QUOTES, [bar("AAA", "2025-01-01", 1.0), bar("AAA", "2025-02-01", 1.0)])
+    in_time = [
+        ("assets", None, "2025-01-09", asset_list("AAA")),
+        ("history", "BBB", RUN_AT, ""),
+        ("news", "AAA.SA", RUN_AT, ""),
+        ("news", "AAA.SA", "2025-01-11", news_body(("older", "2025-01-08"))),
+    ]
+    late = [
+        ("assets", None, "2025-01-09", asset_list("BBB")),
+        ("history", "BBB", RUN_AT, history_body(("2025-01-09", 2.0))),
+        ("news", "AAA.SA", RUN_AT, news_body(("newer", "2025-01-09"))),
+    ]
+    catch_up.run_all_jobs(warehouse, frame(spark, RESPONSES, landed(*in_time)))
+    responses = frame(spark, RESPONSES, landed(*in_time, *late))
+    with stop_before_publishing(NEWS):
+        catch_up.run_all_jobs(warehouse, responses)
+    catch_up.run_all_jobs(warehouse, responses)
+    assert_rows(warehouse.read(ASSETS).select("stock"), [("AAA",), ("BBB",)])
+    assert_rows(warehouse.read(QUOTES).select("ticker", "close"), [("AAA", 1.0), ("BBB", 2.0)])
+    assert_rows(warehouse.read(NEWS).select("id"), [("newer",)])
+    assert catch_up.pending_fetches(warehouse, responses) == []
+
+
+def test_catching_up_gives_bars_back_that_a_late_empty_try_spares(spark, warehouse):
+    store(warehouse, ASSETS, listed("AAA"))
+    store(warehouse, QUOTES, [bar("AAA", "2025-01-09", 1.0)])
+    tries = landed(
+        ("history", "AAA", RUN_AT, history_body(("2025-01-09", 2.0))),
+        ("history", "AAA", RUN_AT, history_body()),
+    )
+    for known, close in [(tries[:1], 2.0), (tries, 1.0)]:
+        catch_up.run_all_jobs(warehouse, frame(spark, RESPONSES, known))
+        assert_rows(warehouse.read(QUOTES).select("close"), [(close,)])
+
+
+def test_a_further_bar_field_is_kept_once_the_table_has_its_column(spark, warehouse):
+    store(warehouse, ASSETS, listed("AAA"))
+    store(warehouse, QUOTES, [bar("AAA", "2024-12-02", 1.0)])
+    for _ in range(2):
+        quotes.add_quote_column(warehouse, "adjustedClose", "double")
+    body = history_body(("2024-12-03", 2.0), ("2025-01-09", 3.0))
+    for each in body["results"][0]["historicalDataPrice"]:
+        each |= {"adjustedClose": each["close"] / 2, "unknown": 1, "ticker": "OWN"}
+    responses = frame(spark, RESPONSES, landed(("history", "AAA", RUN_AT, body)))
+
+    def assert_stored(*closes):
+        stored = warehouse.read(QUOTES)
+        assert "unknown" not in stored.columns
+        expected = [("AAA", close, close / 2 if close > 1 else None) for close in closes]
+        assert_rows(stored.select("ticker", "close", "adjustedClose"), expected)
+
+    quotes.refresh_quote_window(warehouse, responses)
+    assert_stored(1, 3)
+    merging.upsert_quotes(warehouse)
+    assert_stored(1, 2, 3)
+    quotes.backfill_quotes(warehouse, responses)
+    assert_stored(2, 3)
+
+
+@pytest.mark.parametrize(
+    "load",
+    [
+        assets.refresh_assets,
+        companies.refresh_stock_info,
+        quotes.refresh_quote_window,
+        quotes.decode_quote_archive,
+        news.append_new_news,
+    ],
+)
+def test_a_load_parses_the_bodies_in_one_step_only(spark, awkward_folder, stored_plans, load):
+    tables = InputFolder(spark, awkward_folder)
+    load(tables.working_copy(ASSETS), tables.read(RESPONSES))
+    parsing = [plan for plan in stored_plans if "responses.parquet" in plan or "parseJson" in plan]
+    assert [plan.count("from_json(") for plan in parsing] == [1]

@@ -27,7 +27,7 @@ LOAD_STATEMENTS = {
 
 
 @pytest.mark.parametrize("plan", WITH_SQL)
-def test_plan_equals_its_statement(spark, on_every_folder, plan):
+def test_plan_equals_its_statement(spark, on_every_folder, stored_plans, plan):
     statement = getattr(importlib.import_module(f"{plan.__module__}_sql"), plan.__name__.upper())
 
     def check(folder):
@@ -37,6 +37,7 @@ def test_plan_equals_its_statement(spark, on_every_folder, plan):
 
     sample_rows, awkward_rows, _ = on_every_folder(check)
     assert sample_rows and awkward_rows
+    assert not re.search(UNSCALABLE_STEPS, "".join(stored_plans))
 
 
 def test_catching_up_equals_the_loads_statements_run_fetch_by_fetch(spark, on_every_folder):
