@@ -8,7 +8,8 @@ import functools
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,8 @@ from quotefolio.sources.manifests import Manifests
 from quotefolio.sources.tables import Table
 from quotefolio.sources.warehouse import PRODUCTION, STAGING, Warehouse, area_of
 
+_FINGERPRINT = "{row_count} rows, checksum {checksum}"
+
 
 class BadSnapshotError(RuntimeError):
     """A snapshot is unfinished, or a copy does not hold the rows that it should."""
@@ -47,7 +50,11 @@ def take_snapshot(
         ]
         copies.update(zip(names, side_by_side(spark, *steps), strict=True))
     manifests.publish(number, copies)
-    return stack(_profile(name, _read_copy(spark, folder, copy)) for name, copy in copies.items())
+    lines = [
+        {"area": area_of(name), "table_name": name, **copy["profile"]}
+        for name, copy in copies.items()
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(lines))
 
 
 def restore_table(warehouse: Warehouse, folder: str, table_name: str) -> None:
@@ -57,7 +64,9 @@ def restore_table(warehouse: Warehouse, folder: str, table_name: str) -> None:
     copy = manifests.read(number).get(table_name) if number else None
     if copy is None:
         raise BadSnapshotError(f"{folder} holds no finished snapshot of {table_name}")
-    warehouse.table(table_name).replace(_checked_copy(warehouse.spark, folder, copy), copy["tags"])
+    rows = _read_copy(warehouse.spark, folder, copy)
+    _check(copy, fingerprint(rows))
+    warehouse.table(table_name).replace(rows, copy["tags"])
 
 
 def restore_quotes(warehouse: Warehouse, folder: str) -> DataFrame:
@@ -77,10 +86,18 @@ def restore_quotes(warehouse: Warehouse, folder: str) -> DataFrame:
 
 def fingerprint(rows: DataFrame) -> str:
     """The number of rows and a checksum over them that does not depend on their order."""
+    return _FINGERPRINT.format(**rows.agg(*_totals(_row_hash(rows), F.lit(1))).first().asDict())
+
+
+def _row_hash(rows: DataFrame, seed: int = 0) -> Column:
     # A hash skips nulls, so it is also told where they are.
     cells = [part for name in rows.columns for part in (F.col(name), F.col(name).isNull())]
-    checksum = F.sum(F.xxhash64(*cells).cast("decimal(38,0)"))
-    return "{} rows, checksum {}".format(*rows.agg(F.count("*"), or_zero(checksum)).first())
+    return F.xxhash64(F.lit(seed), *cells) if seed else F.xxhash64(*cells)
+
+
+def _totals(row_hash: Column, copies: Column) -> list[Column]:
+    checksum = F.sum(row_hash.cast("decimal(38,0)") * copies)
+    return [or_zero(F.sum(copies)).alias("row_count"), or_zero(checksum).cast("string").alias("checksum")]
 
 
 def _manifests(spark: SparkSession, folder: str) -> Manifests:
@@ -88,17 +105,20 @@ def _manifests(spark: SparkSession, folder: str) -> Manifests:
 
 
 def _copy(table: Table, folder: str, path: str) -> dict:
-    version = table.version()
+    """Read the table once, to copy and checksum it, and the copy once, to check and profile it."""
+    version, source = table.version(), Observation()
     rows = table.read(version=version.number)
-    rows.write.parquet(f"{folder}/{path}")
+    rows.observe(source, *_totals(_row_hash(rows), F.lit(1))).write.parquet(f"{folder}/{path}")
     copy = {
         "path": path,
         "schema": rows.schema.jsonValue(),
         "tags": version.content_tags,
-        "fingerprint": fingerprint(rows),
+        "fingerprint": _FINGERPRINT.format(**source.get),
     }
-    _checked_copy(table.spark, folder, copy)
-    return copy
+    profile = _profile(_read_copy(table.spark, folder, copy))
+    _check(copy, _FINGERPRINT.format(**profile))
+    del profile["checksum"]
+    return copy | {"profile": profile}
 
 
 def _read_copy(spark: SparkSession, folder: str, copy: dict) -> DataFrame:
@@ -106,21 +126,18 @@ def _read_copy(spark: SparkSession, folder: str, copy: dict) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/{copy['path']}")
 
 
-def _checked_copy(spark: SparkSession, folder: str, copy: dict) -> DataFrame:
-    rows = _read_copy(spark, folder, copy)
-    found = fingerprint(rows)
+def _check(copy: dict, found: str) -> None:
     if found != copy["fingerprint"]:
         raise BadSnapshotError(f"{copy['path']} has {found} instead of {copy['fingerprint']}")
-    return rows
 
 
-def _profile(table_name: str, rows: DataFrame) -> DataFrame:
+def _profile(rows: DataFrame) -> dict:
+    """The totals, distinct rows and null values. Rows are shuffled as digests of 128 bits."""
     nulls = F.size(F.array_remove(F.array(*[F.isnull(name) for name in rows.columns]), False))
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("equal_rows"))
-    return distinct.agg(
-        F.lit(area_of(table_name)).alias("area"),
-        F.lit(table_name).alias("table_name"),
-        or_zero(F.sum("equal_rows")).alias("row_count"),
+    digests = rows.select(_row_hash(rows), _row_hash(rows, seed=1), nulls).toDF("hash", "other", "nulls")
+    measures = (
+        *_totals(F.col("hash"), F.col("count")),
         F.count("*").alias("distinct_rows"),
-        or_zero(F.sum(F.col("equal_rows") * nulls)).alias("null_cells"),
+        or_zero(F.sum(F.col("count") * F.col("nulls"))).alias("null_cells"),
     )
+    return digests.groupBy(digests.columns).count().agg(*measures).first().asDict()

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotefolio import scratch
+from quotefolio.functions.logic import is_not_true
 from quotefolio.learning.return_matrix import RETURN_LIMIT, ReturnMatrix, dot, unit_rows
+from quotefolio.operators.joins import BLOCK_MEMBERS, pairs_within, with_group_total
 
 SIGNATURE_WORDS = 8
 WORD_BITS = 63
@@ -50,7 +52,7 @@ def correlated_pairs(
     series = tickers.select("ticker", "series")
     correlation = F.least(dot(F.col("series_a"), F.col("series_b")), F.lit(1.0))
     return (
-        _candidates(tickers, separated)
+        _candidates(tickers, separated, bands)
         .join(series.toDF("ticker_a", "series_a"), "ticker_a")
         .join(series.toDF("ticker_b", "series_b"), "ticker_b")
         .select("ticker_a", "ticker_b", correlation.alias("correlation"))
@@ -65,8 +67,12 @@ def _sign_words(rows: np.ndarray, planes: np.random.Generator, words: int, bits:
     return np.column_stack([(coarse @ normal > 0) @ place_values for normal in normals])
 
 
-def _candidates(tickers: DataFrame, separated: float) -> DataFrame:
-    """The distinct pairs that share a bucket and whose signatures are close enough."""
+def _candidates(tickers: DataFrame, separated: float, bands: int) -> DataFrame:
+    """The distinct pairs that share a bucket and whose signatures are close enough.
+
+    A crowd that moves alike would meet again in every band. So the members of a crowded bucket
+    bring their earlier buckets along, and a pair that has one of these in common is passed over.
+    """
     bits = SIGNATURE_WORDS * WORD_BITS
     most_differing = bits * separated + SCREENING_DEVIATIONS * math.sqrt(
         bits * separated * (1 - separated)
@@ -74,16 +80,23 @@ def _candidates(tickers: DataFrame, separated: float) -> DataFrame:
     differing = functools.reduce(
         operator.add,
         (
-            F.bit_count(F.col("signature_a")[word].bitwiseXOR(F.col("signature_b")[word]))
+            F.bit_count(F.col("a.signature")[word].bitwiseXOR(F.col("b.signature")[word]))
             for word in range(SIGNATURE_WORDS)
         ),
     )
-    members = tickers.select("ticker", "signature", F.explode("buckets"))
-    # Size estimates overlook the explosion by band, so a broadcast is ruled out.
+    members = tickers.select("ticker", F.explode("buckets").alias("bucket"))
+    sized = with_group_total(members, ["bucket"], "ticker", size=(F.sum, F.lit(1)))
+    earlier = F.slice("buckets", 1, (F.col("bucket") % bands).cast("int"))
+    earlier = F.when(F.col("size") > BLOCK_MEMBERS, earlier).alias("earlier")
+    described = (
+        sized.where(F.col("size") > 1)
+        .join(tickers, "ticker")
+        .select("bucket", "size", F.struct("ticker", "signature", earlier))
+    )
+    is_first_meeting = is_not_true(F.arrays_overlap("a.earlier", "b.earlier"))
     return (
-        members.toDF("ticker_a", "signature_a", "bucket")
-        .join(members.toDF("ticker_b", "signature_b", "bucket").hint("merge"), "bucket")
-        .where((F.col("ticker_a") < F.col("ticker_b")) & (differing <= most_differing))
-        .select("ticker_a", "ticker_b")
+        pairs_within(scratch.checkpoint(described))
+        .where((differing <= most_differing) & is_first_meeting)
+        .select(F.col("a.ticker").alias("ticker_a"), F.col("b.ticker").alias("ticker_b"))
         .distinct()
     )

@@ -1,7 +1,8 @@
 """Tickers that appear in the same stories. Two are linked once they share two stories.
 
 A market summary can name a large part of all tickers, and a famous ticker appears in a large part
-of all stories. Both results are exact, yet neither pairs up the members of such a group.
+of all stories. Both results are exact. The groups never need such a story paired up. The pairs do
+only where its tickers have a still larger story, and that work is spread over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from quotefolio import scratch
 from quotefolio.functions.money import or_zero
 from quotefolio.operators.columns import stack
 from quotefolio.operators.components import connected_components
-from quotefolio.operators.joins import with_group_total
+from quotefolio.operators.joins import pairs_within, with_group_total
 
 
 def news_co_mentions(news: DataFrame) -> DataFrame:
@@ -26,13 +27,11 @@ def news_co_mentions(news: DataFrame) -> DataFrame:
     offered = (
         with_group_total(mentions, ["ticker"], "id", held_back=(F.max, rank))
         .where(rank != F.col("held_back"))
-        .select("id", F.struct("ticker", "stories", "held_back"))
+        .select("id", "story_size", F.struct("ticker", "stories", "held_back"))
     )
     a_is_lower = F.col("a.held_back") <= F.col("b.held_back")
     pairs = (
-        offered.toDF("id", "a")
-        .join(offered.toDF("id", "b"), "id")
-        .where(F.col("a.ticker") < F.col("b.ticker"))
+        pairs_within(offered)
         .groupBy(
             F.col("a.ticker").alias("ticker_a"),
             F.col("b.ticker").alias("ticker_b"),

@@ -2,9 +2,9 @@
 
 Both methods go through a ticker's trades in order of date and entry, and neither lets a position
 go short: shares sold beyond those held stay unmatched. One ticker may hold much of the ledger, so
-its trades are never walked in one task. They are cut into blocks (a ticker, a date and a slice of
-the entry numbers). Each block is summed on its own, a window over the sums finds what every block
-opens with, and the blocks are then worked through in parallel.
+its trades are never walked in one task. They are cut into blocks (a ticker, a date and, on a very
+busy day, a slice of the entry numbers). Each block is summed on its own, a window over the sums
+finds what every block opens with, and the blocks are then worked through in parallel.
 """
 
 import math
@@ -29,6 +29,7 @@ from quotefolio.functions.times import month_of
 from quotefolio.functions.windows import before, by_ticker, so_far, throughout
 from quotefolio.operators.closes import latest_closes
 from quotefolio.operators.columns import stack
+from quotefolio.operators.joins import look_up
 from quotefolio.operators.recurrence import linear_recurrence
 from quotefolio.schemas import REQUIRED_TRADE_COLUMNS
 
@@ -36,6 +37,9 @@ BLOCK_ORDER = ["transac_date", "slice"]
 BLOCK = ["ticker", *BLOCK_ORDER]
 # The finest cut that a quantile sketch of the largest size resolves.
 MOST_SLICES = 16_000
+# A ticker's day is busy from about this many trades on, as estimated from this share of the ledger.
+BUSY_TRADES = 10_000
+PROBED_SHARE = 0.01
 
 
 def fifo_realized_gains(trades: DataFrame, slices: int | None = None) -> DataFrame:
@@ -87,7 +91,8 @@ def open_lots(trades: DataFrame, quotes: DataFrame, slices: int | None = None) -
     )
     bought = F.sum(quantity).over(so_far(Window.partitionBy(*BLOCK).orderBy("transac_id")))
     return (
-        _trades_of(sliced.where(quantity > 0), open_blocks)
+        sliced.where(quantity > 0)
+        .join(open_blocks, BLOCK)
         .withColumn("shares", _clamp(bought - F.col("taken"), quantity))
         .where(shares > 0)
         .select(
@@ -159,22 +164,41 @@ def _average_cost_per_day(blocks: DataFrame) -> DataFrame:
 def sliced_trades(trades: DataFrame, slices: int | None = None) -> DataFrame:
     """The complete trades, each with the ``slice`` of the entry numbers that it falls in.
 
-    Slices hold about equally many trades, however unevenly the numbers are spaced. By default there
-    are more of them with the square root of the ledger's length, so that both the trades of a block
-    and the blocks of a ticker stay few. No result depends on where they are cut.
+    Only busy days are cut, or all days if ``slices`` is given; the others are one slice. Slices
+    hold about equally many trades, however unevenly the numbers are spaced. By default their number
+    grows with the square root of the busy trades, so that both the trades of a block and the blocks
+    of a ticker stay few. No result depends on which days are cut, or where.
     """
     complete = trades.where(all_present(*REQUIRED_TRADE_COLUMNS))
     complete = complete.select("transac_id", *REQUIRED_TRADE_COLUMNS)
-    count = trades.count()
-    slices = min(slices or math.isqrt(count) // 16, count, MOST_SLICES)
-    if slices < 2:
+    if slices:
+        return _with_slices(complete, complete, min(slices, complete.count()))
+    day = ["ticker", "transac_date"]
+    busy_days = scratch.checkpoint(
+        complete.sample(PROBED_SHARE, seed=0)
+        .groupBy(day)
+        .agg((F.count("*") / PROBED_SHARE).alias("busy"))
+        .where(F.col("busy") >= BUSY_TRADES)
+    )
+    count = busy_days.agg(F.sum("busy")).first()[0]
+    if not count:
         return complete.withColumn("slice", F.lit(0))
+    marked, is_busy = look_up(complete, busy_days, day, "left"), F.col("busy").isNotNull()
+    sliced = _with_slices(marked, marked.where(is_busy), math.isqrt(int(count)) // 16)
+    return sliced.withColumn("slice", F.when(is_busy, F.col("slice")).otherwise(0)).drop("busy")
+
+
+def _with_slices(trades: DataFrame, measured: DataFrame, slices: int) -> DataFrame:
+    """Cut the trades at the quantiles of the ``measured`` trades' entry numbers."""
+    slices = min(slices, MOST_SLICES)
+    if slices < 2:
+        return trades.withColumn("slice", F.lit(0))
     sketch = F.kll_sketch_agg_bigint("transac_id", max(200, 4 * slices))
     ranks = F.lit([part / slices for part in range(1, slices)])
-    cuts = trades.agg(F.kll_sketch_get_quantile_bigint(sketch, ranks)).first()[0]
+    cuts = measured.agg(F.kll_sketch_get_quantile_bigint(sketch, ranks)).first()[0]
     splits = sorted({-math.inf, *map(float, cuts), math.inf})
     slicer = Bucketizer(splits=splits, inputCol="transac_id", outputCol="slice")
-    return slicer.transform(complete).withColumn("slice", F.col("slice").cast("int"))
+    return slicer.transform(trades).withColumn("slice", F.col("slice").cast("int"))
 
 
 def _blocks(sliced: DataFrame) -> DataFrame:
@@ -227,11 +251,6 @@ def _held_before() -> Column:
     return F.col("net_before") + F.greatest("opening", -F.col("lowest_before"))
 
 
-def _trades_of(sliced: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The trades of some blocks, partitioned by block rather than brought to their ticker."""
-    return sliced.join(blocks.hint("shuffle_hash"), BLOCK)
-
-
 def _last_lots_sold(months: DataFrame, blocks: DataFrame) -> DataFrame:
     """For each month, the block that bought the last share sold so far.
 
@@ -269,7 +288,7 @@ def _amounts_within_blocks(sliced: DataFrame, questions: DataFrame) -> DataFrame
     unmatched = F.when(~asks_cost, _clamp(-quantity - _held_before(), -quantity))
     taken = F.when(asks_cost, _clamp(F.col("taken") - F.col("bought_earlier"), quantity))
     return (
-        _with_course(_trades_of(sliced, questions), group)
+        _with_course(sliced.join(questions, BLOCK), group)
         .withColumn("bought_earlier", bought_earlier)
         .groupBy("ticker", "month")
         .agg(

@@ -18,6 +18,9 @@ LEAST_HOT_ROWS = 10_000
 
 SALTS = 1024
 
+# A group is paired up in blocks of about this many members.
+BLOCK_MEMBERS = 256
+
 
 def look_up(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -74,6 +77,26 @@ def with_group_total(
     return salted.join(wholes, [*keys, "salt"]).select(*rows.columns, *totals)
 
 
+def pairs_within(members: DataFrame) -> DataFrame:
+    """Each two members ``a < b`` of every group, from rows of a group, its size and a member.
+
+    A group is cut into blocks, and each two blocks meet in a task of their own. The number of
+    partitions is fixed, since adaptive execution would merge them by their few bytes of input.
+    """
+    members = members.toDF("group", "size", "member")
+    blocks = F.ceil(F.col("size") / BLOCK_MEMBERS)
+    own, every = F.pmod(F.xxhash64("member"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    meeting = ["group", "block_a", "block_b"]
+    parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def side(name: str, block_a: Column, block_b: Column) -> DataFrame:
+        placed = members.select("group", block_a.alias("one"), block_b.alias("other"), "member")
+        return placed.toDF(*meeting, name).repartition(parts, *meeting)
+
+    pairs = side("a", own, every).join(side("b", every, own).hint("merge"), meeting)
+    return pairs.where(F.col("a") < F.col("b")).select("a", "b")
+
+
 def join_per_day(rows: DataFrame, days: DataFrame) -> DataFrame:
     """Join on ``dt`` to a table with one short row per day: some 36,500 rows for a century."""
     return rows.join(F.broadcast(days), "dt")

@@ -35,7 +35,7 @@ def top_movers(quotes: DataFrame, trades: DataFrame, places: int = 10) -> DataFr
 
 def market_beta(quotes: DataFrame, least_days: int = 30) -> DataFrame:
     """Each ticker's least-squares line against the mean return of all tickers on its days."""
-    returns = daily_returns(quotes)
+    returns = scratch.checkpoint(daily_returns(quotes).drop("close"))
     market = returns.groupBy("dt").agg(F.avg("day_return").alias("market"))
     beta = F.when(varies("market"), ratio(F.covar_pop("day_return", "market"), F.var_pop("market")))
     return (

@@ -1,6 +1,6 @@
 """What the positions are worth at the quoted prices."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotefolio import scratch
@@ -12,8 +12,8 @@ from quotefolio.functions.money import (
     ratio,
     subtract,
 )
-from quotefolio.functions.times import day_of, each_day
-from quotefolio.functions.windows import by_ticker, so_far
+from quotefolio.functions.times import day_of, each_day, month_of
+from quotefolio.functions.windows import across_days, by_ticker, so_far
 from quotefolio.operators.closes import daily_closes, last_quote_day, latest_closes
 from quotefolio.operators.columns import stack
 from quotefolio.operators.companies import main_records
@@ -59,7 +59,7 @@ def timeline(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """
     totals = daily_trade_totals(trades.where(F.col("ticker").isNotNull()))
     events = stack([totals.withColumnRenamed("transac_date", "dt"), daily_closes(quotes)])
-    in_order = by_ticker("dt", F.col("close").asc_nulls_first())
+    in_order = _along_timeline()
     to_date = so_far(in_order)
     return events.select(
         "ticker",
@@ -74,23 +74,29 @@ def timeline(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
-def _marked_days(trades: DataFrame, quotes: DataFrame, end: Column) -> DataFrame:
-    """Every held position on every day up to ``end``, with the last known price."""
-    last_day = F.least(F.date_sub("next_day", 1), end)
+def _along_timeline() -> WindowSpec:
+    return by_ticker("dt", F.col("close").asc_nulls_first())
+
+
+def _marked_spans(trades: DataFrame, quotes: DataFrame, end: Column) -> DataFrame:
+    """Every held position with its last known price, from ``dt`` to its ``last_day`` unchanged."""
     return (
         timeline(trades, quotes)
+        .withColumn("last_day", F.least(F.date_sub("next_day", 1), end))
         .where((F.col("total_quantity") > 0) & (F.col("dt") <= end))
-        .withColumn("dt", each_day(F.col("dt"), last_day))
-        .select("dt", "ticker", "total_position", "total_quantity", "price_day", "price")
+        .where(F.col("dt") <= F.col("last_day"))
     )
 
 
 def positions_marked_daily(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Every held position on every calendar day, valued at its last known close, however old."""
-    return (
-        _marked_days(trades, quotes, last_quote_day(quotes))
-        .drop("total_position")
-        .withColumn("market_value", F.col("price") * F.col("total_quantity"))
+    return _marked_spans(trades, quotes, last_quote_day(quotes)).select(
+        each_day(F.col("dt"), F.col("last_day")).alias("dt"),
+        "ticker",
+        "total_quantity",
+        "price_day",
+        "price",
+        (F.col("price") * F.col("total_quantity")).alias("market_value"),
     )
 
 
@@ -101,20 +107,34 @@ def portfolio_calendar(trades: DataFrame, end: Column) -> DataFrame:
 
 
 def portfolio_daily_value(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The whole portfolio on every calendar day. The amounts cover the holdings with a price."""
-    end = last_quote_day(quotes)
-    priced = F.col("price").isNotNull()
-    measures = {
-        "holdings": F.count("*"),
-        "priced": F.count("price"),
-        "invested": F.sum(F.when(priced, F.col("total_position"))),
-        "market_value": F.sum(market_value(F.col("price"), F.col("total_quantity"))),
+    """The whole portfolio on every calendar day. The amounts cover the holdings with a price.
+
+    Each trade date and close only says how it changes its ticker's part. The changes are summed
+    per day, and one running sum over the calendar gives the totals.
+    """
+    held = F.col("total_quantity") > 0
+    priced = held & F.col("price").isNotNull()
+    parts = {
+        "holdings": F.when(held, 1),
+        "priced": F.when(priced, 1),
+        "invested": F.when(priced, F.col("total_position")),
+        "market_value": F.when(priced, market_value(F.col("price"), F.col("total_quantity"))),
     }
-    days = _marked_days(trades, quotes, end).groupBy("dt")
+    events = (
+        timeline(trades, quotes)
+        .withColumns(parts)
+        .withColumns({f"old_{name}": F.lag(name).over(_along_timeline()) for name in parts})
+    )
+
+    def change(name: str) -> Column:
+        new, old = or_zero(F.sum(name)), or_zero(F.sum(f"old_{name}"))
+        return (new - old if name in ("holdings", "priced") else subtract(new, old)).alias(name)
+
+    to_date = so_far(across_days("dt"))
     return (
-        portfolio_calendar(trades, end)
-        .join(days.agg(*[value.alias(name) for name, value in measures.items()]), "dt", "left")
-        .withColumns({name: or_zero(name) for name in measures})
+        portfolio_calendar(trades, last_quote_day(quotes))
+        .join(events.groupBy("dt").agg(*map(change, parts)), "dt", "left")
+        .withColumns({name: or_zero(F.sum(name).over(to_date)) for name in parts})
         .withColumn("gain", subtract(F.col("market_value"), F.col("invested")))
     )
 
@@ -162,11 +182,15 @@ def sector_exposure_monthly(
     trades: DataFrame, quotes: DataFrame, companies: DataFrame
 ) -> DataFrame:
     """The value held in each sector at every month's end and on the day of the latest quote."""
-    is_report_day = (F.col("dt") == F.last_day("dt")) | (F.col("dt") == last_quote_day(quotes))
+    end, last_day = last_quote_day(quotes), F.col("last_day")
+    months = F.sequence(month_of("dt"), month_of(last_day), F.expr("INTERVAL 1 MONTH"))
     day_total = F.sum("market_value").over(Window.partitionBy("dt"))
     return (
-        positions_marked_daily(trades, quotes)
-        .where(is_report_day & F.col("price").isNotNull())
+        _marked_spans(trades, quotes, end)
+        .where(F.col("price").isNotNull() & (F.least(F.last_day("dt"), end) <= last_day))
+        .withColumn("month", F.explode(months))
+        .withColumn("dt", F.least(F.last_day("month"), end))
+        .where(F.col("dt") <= last_day)
         .join(main_records(companies, "sector"), "ticker", "left")
         .groupBy("dt", F.coalesce("sector", F.lit(UNKNOWN_SECTOR)).alias("sector"))
         .agg(F.count("*").alias("holdings"), F.sum("market_value").alias("market_value"))

@@ -70,6 +70,13 @@ def test_correlated_pairs_are_true_and_nearly_complete(spark):
     assert len(set(found)) == len(found) >= 0.9 * len(true) > 20
 
 
+def test_a_crowd_that_moves_alike_gives_each_of_its_pairs_once(spark):
+    bars = [bar(f"T{ticker}", on_day(n), 10.0 + n % 3) for ticker in range(300) for n in range(62)]
+    pairs = correlated_pairs(frame(spark, QUOTES, bars))
+    counts = pairs.agg(F.count("*"), F.count_distinct("ticker_a", "ticker_b"))
+    assert_rows(counts, [(300 * 299 // 2,) * 2])
+
+
 @pytest.mark.parametrize("most_cells", [2**22, 91 * 30])
 def test_factors_are_the_principal_components(spark, most_cells):
     bars, returns = market()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotefolio.functions.times import moment
-from quotefolio.operators import co_mentions, cost_basis, news_impact
+from quotefolio.operators import co_mentions, cost_basis, joins, news_impact
 from quotefolio.plans import feeds, market, portfolio
 from tests.building import day, time
 from tests.comparing import assert_rows, physical_plan
@@ -25,6 +25,21 @@ def test_one_story_about_everything_links_nothing_by_itself(spark):
     assert_rows(pairs, [("1", "2", 2, 2, 2, 1.0)])
 
 
+def test_two_large_stories_link_all_their_pairs(spark):
+    news = mentioned_together(spark, F.lit("one"), F.lit("two")).where(F.col("ticker") < 1000)
+    pairs = co_mentions.news_co_mentions(news).where("ticker_a < ticker_b")
+    assert_rows(pairs.groupBy("shared", "jaccard").count(), [(2, 1.0, 1000 * 999 // 2)])
+
+
+def test_no_task_makes_more_than_a_small_part_of_a_groups_pairs(spark, spark_settings):
+    spark_settings({"spark.sql.shuffle.partitions": "32"})
+    pairs = joins.pairs_within(spark.range(3000).select(F.lit("story"), F.lit(3000), "id"))
+    per_task = pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    most, total = per_task.agg(F.max("count"), F.sum("count")).first()
+    assert total == 3000 * 2999 // 2
+    assert most < total / 10
+
+
 def test_two_stories_about_everything_make_one_group(spark):
     groups = co_mentions.co_mention_groups(mentioned_together(spark, F.lit("one"), F.lit("two")))
     assert_rows(groups.groupBy("group_id", "group_size").count(), [("0", MANY, MANY)])
