@@ -22,6 +22,7 @@ from quotefolio.jobs import (
     news,
     quarantine,
     quotes,
+    total_returns,
     upkeep,
     validation,
 )
@@ -54,6 +55,8 @@ JOBS = (
     database_sync.sync_database,
     models.build_models,
     models.update_positions,
+    models.model_catalog,
+    total_returns.build_total_returns,
     catch_up.run_all_jobs,
     quarantine.set_aside,
     quarantine.write_retry_list,

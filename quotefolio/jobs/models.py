@@ -10,17 +10,16 @@ from pyspark.sql import functions as F
 from quotefolio import schemas
 from quotefolio.functions.money import or_zero
 from quotefolio.functions.times import day_of
+from quotefolio.jobs.descriptions import COMMENT, DESCRIPTION_TAG, MODELS, described
 from quotefolio.operators.columns import stack
-from quotefolio.operators.position_changes import apply_changes, position_changes
+from quotefolio.operators.position_changes import apply_changes, first_open_day, position_changes
 from quotefolio.operators.positions import daily_positions, flag_owned
 from quotefolio.operators.quality import not_null_report
 from quotefolio.operators.valuation import portfolio_returns
+from quotefolio.schemas import OWNED, POSITIONS, RETURNS
 from quotefolio.session import side_by_side
-from quotefolio.sources.warehouse import Warehouse, monthly
+from quotefolio.sources.warehouse import Warehouse, months_from
 
-POSITIONS = "daily_positions"
-RETURNS = "portfolio_returns"
-OWNED = "stocks_owned"
 MODEL_TESTS = "model_tests"
 POSITION_CHANGES = "position_changes"
 
@@ -42,19 +41,19 @@ def build_positions(warehouse: Warehouse, until: date | None = None) -> DataFram
 
 def store_positions(warehouse: Warehouse, positions: DataFrame, until: date | None) -> DataFrame:
     """Replace the positions table, and note the day from which ``update_positions`` goes on."""
-    return warehouse.table(POSITIONS).replace(positions, _covering(until))
+    return _store(warehouse, POSITIONS, positions, **_covering(until))
 
 
 def build_returns(warehouse: Warehouse, positions: DataFrame) -> DataFrame:
     """Rebuild the returns table from the given positions and the stored quotes."""
     returns = portfolio_returns(positions, warehouse.read(schemas.QUOTES))
-    return warehouse.table(RETURNS).replace(returns)
+    return _store(warehouse, RETURNS, returns)
 
 
 def build_owned(warehouse: Warehouse) -> DataFrame:
     """Rebuild the company table with its ``owned`` flag."""
     owned = flag_owned(warehouse.read(schemas.COMPANIES), warehouse.read(schemas.TRADES))
-    return warehouse.table(OWNED).replace(owned)
+    return _store(warehouse, OWNED, owned)
 
 
 def build_models(warehouse: Warehouse) -> DataFrame:
@@ -92,20 +91,23 @@ def check_models(models: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def model_catalog(warehouse: Warehouse) -> DataFrame:
+    """List every column of the stored models with its description, its test and how full it is."""
+    return stack(_catalog_lines(warehouse, name) for name in MODELS)
+
+
 def update_positions(warehouse: Warehouse) -> DataFrame:
     """Bring the stored positions up to the latest quote, and return the changes.
 
     The result equals a rebuild as long as trades are only ever added, with their time of booking.
-    Only the months with changes are rewritten, in one step with the day that the table covers.
+    Only the months that can have changed are read, and only those that have are rewritten, in one
+    step with the day that the table covers.
     """
-    table, until = warehouse.table(POSITIONS, monthly("dt")), last_quoted_day(warehouse)
-    covered = table.version().tags.get(_COVERED_UNTIL)
-    changes = position_changes(
-        table.read(),
-        warehouse.read(schemas.TRADES),
-        stored_until=min(date.fromisoformat(covered), until) if covered and until else None,
-        end=F.lit(until).cast("date"),
-    )
+    table, until = warehouse.table(POSITIONS), last_quoted_day(warehouse)
+    trades, covered = warehouse.read(schemas.TRADES), table.version().tags.get(_COVERED_UNTIL)
+    stored_until = min(date.fromisoformat(covered), until) if covered and until else None
+    stored = table.read(stored_until and months_from(first_open_day(trades, stored_until)))
+    changes = position_changes(stored, trades, stored_until, end=F.lit(until).cast("date"))
     changes = warehouse.table(POSITION_CHANGES).replace(changes)
     months = table.partitions_of(changes)
     table.rewrite(lambda stored: apply_changes(stored, changes), months, _covering(until))
@@ -113,9 +115,33 @@ def update_positions(warehouse: Warehouse) -> DataFrame:
 
 
 def last_quoted_day(warehouse: Warehouse) -> date | None:
-    """The day of the latest stored bar, for which only the latest month is read."""
-    latest_month = warehouse.table(schemas.QUOTES).read_last_partition()
-    return latest_month.agg(day_of(F.max("date"))).first()[0]
+    """The day of the latest stored bar, for which only the latest partition is read."""
+    latest = warehouse.table(schemas.QUOTES).read_last_partition()
+    return latest.agg(day_of(F.max("date"))).first()[0]
+
+
+def _store(warehouse: Warehouse, name: str, rows: DataFrame, **tags: str) -> DataFrame:
+    return warehouse.table(name).replace(described(rows), {DESCRIPTION_TAG: MODELS[name], **tags})
+
+
+def _catalog_lines(warehouse: Warehouse, model: str) -> DataFrame:
+    table = warehouse.table(model)
+    version = table.version()
+    lines = [
+        F.struct(
+            F.lit(model).alias("model"),
+            F.lit(column.name).alias("column_name"),
+            F.lit(place).alias("place"),
+            F.lit(version.tags[DESCRIPTION_TAG]).alias("model_description"),
+            F.lit(column.metadata[COMMENT]).alias("description"),
+            F.lit(column.name in NOT_NULL_COLUMNS.get(model, ())).alias("not_null_test"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(column.name)).alias("null_count"),
+        )
+        for place, column in enumerate(version.schema)
+    ]
+    counted = table.read(version=version.number).agg(F.array(*lines).alias("lines"))
+    return counted.select(F.inline("lines"))
 
 
 def _covering(until: date | None) -> dict[str, str]:

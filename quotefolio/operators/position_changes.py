@@ -20,6 +20,12 @@ def booked_after(day: date | None) -> Column:
     return F.coalesce(day_of("booked_at") > F.lit(day), F.lit(False))
 
 
+def first_open_day(trades: DataFrame, stored_until: date) -> date:
+    """A day before which the trades booked after ``stored_until`` change no position."""
+    backdated_to = trades.where(booked_after(stored_until)).agg(F.min("transac_date")).first()[0]
+    return min(backdated_to or stored_until, stored_until)
+
+
 def position_changes(
     stored: DataFrame, trades: DataFrame, stored_until: date | None, end: Column
 ) -> DataFrame:
@@ -34,14 +40,14 @@ def position_changes(
         .groupBy(F.col("ticker").alias("backdated_ticker"))
         .agg(F.min("transac_date").alias("backdated_to"))
     )
-    first_open_day = F.least("backdated_to", F.date_add(F.lit(stored_until).cast("date"), 1))
+    reopened_from = F.least("backdated_to", F.date_add(F.lit(stored_until).cast("date"), 1))
 
     def with_backdating(rows: DataFrame) -> DataFrame:
         return rows.join(backdated, F.col("ticker").eqNullSafe(F.col("backdated_ticker")), "left")
 
     spans = with_backdating(held_spans(trades, end))
-    new = days_of_spans(spans.withColumn("first_day", F.greatest("first_day", first_open_day)))
-    old = with_backdating(stored).where(is_not_true(F.col("dt") < first_open_day))
+    new = days_of_spans(spans.withColumn("first_day", F.greatest("first_day", reopened_from)))
+    old = with_backdating(stored).where(is_not_true(F.col("dt") < reopened_from))
     return _differences(old, new)
 
 

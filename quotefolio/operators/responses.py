@@ -90,6 +90,11 @@ def of_fetch(responses: DataFrame, feed: Feed, run_at: datetime | None = None) -
     )
 
 
+def fetch_times(responses: DataFrame, feed: Feed) -> list[datetime]:
+    """The times of the feed's fetches in order: one for each scheduled run."""
+    return sorted(of_feed(responses, feed).agg(F.collect_set("run_at")).first()[0])
+
+
 def first_fetch(responses: DataFrame, feed: Feed) -> datetime | None:
     """The time of the feed's earliest fetch, if it has any."""
     return of_feed(responses, feed).agg(F.min("run_at")).first()[0]

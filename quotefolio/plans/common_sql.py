@@ -77,6 +77,12 @@ latest AS (
     SELECT ticker, max(dt) AS price_day, arg_max(close, dt) AS price FROM closes GROUP BY ticker
 )"""
 
+NOTICES = """
+notices AS (
+    FROM corporate_actions WHERE ticker IS NOT NULL AND ex_date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY ticker, ex_date ORDER BY action_id DESC) = 1
+)"""
+
 COMPANIES = """
 companies AS (
     SELECT * FROM stock_info QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY "index") = 1

@@ -45,6 +45,16 @@ def refresh_quote_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(QUOTES)
 
 
+def evolve_quote_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored quotes with a column for the bars' ``adjusted`` flag, after all pending fetches."""
+    tables = InputFolder(spark, data_dir)
+    warehouse, responses = tables.working_copy(ASSETS, QUOTES), tables.read(RESPONSES)
+    quotes.add_quote_column(warehouse, "adjusted", "boolean")
+    for run_at in landed.fetch_times(responses, landed.HISTORY):
+        quotes.refresh_quote_window(warehouse, responses, run_at)
+    return warehouse.read(QUOTES)
+
+
 def append_new_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored news after the earliest pending fetch has added its new stories."""
     tables = InputFolder(spark, data_dir)

@@ -42,6 +42,23 @@ UNION ALL
 FROM staged WHERE date >= loaded_at - INTERVAL 7 DAY
 """
 
+EVOLVE_QUOTE_TABLE = f"""
+WITH {BARS},
+staged AS (
+    SELECT date, open, high, low, close, volume, bars.ticker, loaded_at,
+           TRY_CAST(record ->> 'adjusted' AS BOOLEAN) AS adjusted
+    FROM bars JOIN records USING (response_id, place)
+    WHERE bars.is_last_try AND bars.ticker IN {LISTED_STOCKS}
+),
+refreshes AS (SELECT DISTINCT loaded_at AS as_of, loaded_at - INTERVAL 7 DAY AS cutoff FROM staged)
+SELECT *, CAST(NULL AS BOOLEAN) AS adjusted FROM stock_quotes_history
+WHERE NOT EXISTS (FROM refreshes WHERE date >= cutoff)
+UNION ALL
+FROM staged
+WHERE date >= loaded_at - INTERVAL 7 DAY
+  AND NOT EXISTS (FROM refreshes WHERE as_of > loaded_at AND date >= cutoff)
+"""
+
 APPEND_NEW_NEWS = f"""
 WITH {STORIES}
 FROM stock_news

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotefolio.operators import co_mentions, market, news_impact, price_series
-from quotefolio.schemas import COMPANIES, NEWS, QUOTES, TRADES
+from quotefolio.operators import co_mentions, corporate_actions, market, news_impact, price_series
+from quotefolio.schemas import ACTIONS, COMPANIES, NEWS, QUOTES, TRADES
 from quotefolio.sources.folder import InputFolder
 
 
@@ -17,6 +17,12 @@ def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_series.split_adjusted_closes(InputFolder(spark, data_dir).read(QUOTES))
 
 
+def reconcile_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared splits and the lasting jumps in the prices, and whether they agree."""
+    tables = InputFolder(spark, data_dir).read_all(QUOTES, ACTIONS)
+    return corporate_actions.reconcile_splits(*tables)
+
+
 def rolling_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's daily return, 20-day mean and volatility, and 52-week high."""
     return price_series.rolling_price_stats(InputFolder(spark, data_dir).read(QUOTES))

@@ -1,7 +1,14 @@
 """The market plans stated in DuckDB SQL."""
 
 from quotefolio.operators.price_series import SPLIT_RATIOS
-from quotefolio.plans.common_sql import CLOSES, COMPANIES, MENTIONS, PLAIN_TICKER, POSITIONS
+from quotefolio.plans.common_sql import (
+    CLOSES,
+    COMPANIES,
+    MENTIONS,
+    NOTICES,
+    PLAIN_TICKER,
+    POSITIONS,
+)
 from quotefolio.plans.quality_sql import PRICE_JUMPS
 
 RESAMPLE_BARS = """
@@ -50,6 +57,29 @@ FROM kept LEFT JOIN splits ON splits.ticker = kept.ticker AND split_day > dt
 GROUP BY kept.ticker, dt, close
 """
 
+RECONCILE_SPLITS = f"""
+WITH {CLOSES}, {NOTICES},
+placed AS (
+    SELECT ticker, split_ratio, min(dt) AS dt FROM notices JOIN closes USING (ticker)
+    WHERE split_ratio > 0 AND split_ratio <> 1 AND dt >= ex_date
+    GROUP BY ticker, ex_date, split_ratio
+),
+splits AS (SELECT ticker, dt, product(split_ratio) AS declared FROM placed GROUP BY ticker, dt),
+shifts AS (SELECT ticker, dt FROM ({PRICE_JUMPS}) WHERE kind = 'shift'),
+ratios AS (
+    SELECT ticker, dt, median(close) OVER (w ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
+           / median(close) OVER (w ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS observed
+    FROM closes WINDOW w AS (PARTITION BY ticker ORDER BY dt)
+)
+SELECT ticker, dt, declared, observed,
+       CASE WHEN declared IS NULL THEN 'undeclared'
+            WHEN abs(ln(observed) - ln(declared)) >= abs(ln(observed)) THEN 'not_shown'
+            WHEN greatest(observed, declared) / least(observed, declared) > 1.25
+            THEN 'ratio_differs' ELSE 'confirmed' END AS status
+FROM splits FULL JOIN shifts USING (ticker, dt) JOIN ratios USING (ticker, dt)
+WHERE observed IS NOT NULL
+"""
+
 ROLLING_PRICE_STATS = f"""
 WITH {CLOSES}
 SELECT ticker, dt, close, day_return,

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotefolio.jobs import models
+from quotefolio.jobs.total_returns import build_total_returns
 from quotefolio.operators import cost_basis, performance, positions, valuation
 from quotefolio.operators.closes import last_quote_day
-from quotefolio.schemas import COMPANIES, QUOTES, TRADES
+from quotefolio.schemas import ACTIONS, COMPANIES, QUOTES, TRADES
 from quotefolio.sources.folder import InputFolder
 
 
@@ -31,6 +32,18 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.build_models(InputFolder(spark, data_dir).working_copy(TRADES, QUOTES, COMPANIES))
 
 
+def model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the rebuilt models, with its stored description, its test and its nulls."""
+    warehouse = InputFolder(spark, data_dir).working_copy(TRADES, QUOTES, COMPANIES)
+    models.build_models(warehouse)
+    return models.model_catalog(warehouse)
+
+
+def total_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's shares, dividend income and gain on every quoted day, with splits booked."""
+    return build_total_returns(InputFolder(spark, data_dir).working_copy(TRADES, ACTIONS, QUOTES))
+
+
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net cash and shares per ticker and trade date, with their running sums."""
     return positions.running_totals(InputFolder(spark, data_dir).read(TRADES))

@@ -4,6 +4,7 @@ from quotefolio.plans.common_sql import (
     CLOSES,
     COMPANIES,
     LAST_QUOTE_DAY,
+    NOTICES,
     PM,
     POSITIONS,
     TRADE_CASH,
@@ -43,6 +44,30 @@ BUILD_MODELS = " UNION ALL ".join(
     )
 )
 
+TOTAL_RETURNS = f"""
+WITH RECURSIVE {TRADE_DAYS}, {CLOSES}, {NOTICES},
+events AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY day) AS step
+    FROM (SELECT * RENAME (transac_date AS day) FROM trade_days)
+    FULL JOIN (SELECT * RENAME (ex_date AS day) FROM notices) USING (ticker, day)
+),
+walk AS (
+    SELECT DISTINCT ticker, CAST(0 AS BIGINT) AS step, CAST(NULL AS DATE) AS day, false AS begun,
+           CAST(0 AS BIGINT) AS shares, CAST(0 AS DECIMAL(38, 12)) AS invested, invested AS dividends
+    FROM events
+    UNION ALL
+    SELECT events.ticker, events.step, events.day, begun OR trades IS NOT NULL,
+           round(shares * if(split_ratio > 0, split_ratio, 1)) + coalesce(day_quantity, 0),
+           invested + coalesce(day_cash, 0),
+           dividends + if(shares > 0 AND dividend > 0, shares * dividend, 0)
+    FROM walk JOIN events ON events.ticker = walk.ticker AND events.step = walk.step + 1
+)
+SELECT closes.ticker, dt, shares, invested, dividends, {worth("close", "shares")} AS market_value,
+       market_value + dividends - invested AS gain
+FROM closes ASOF JOIN (FROM walk WHERE begun) states
+ON closes.ticker = states.ticker AND dt >= day
+"""
+
 RUNNING_TOTALS = f"""
 WITH {TRADE_DAYS},
 totals AS (

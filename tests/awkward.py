@@ -70,6 +70,7 @@ class AwkwardMarket:
                 self._stored_story(DAYS - 7, 60) for _ in range(150)
             ),
             schemas.RESPONSES: self._responses(),
+            schemas.ACTIONS: [self._action(number) for number in range(150)],
         }
 
     def _pick(self, *values):
@@ -124,6 +125,16 @@ class AwkwardMarket:
                     )
         return bars
 
+    def _action(self, number):
+        ex_date = START + timedelta(days=3 * self.random.randrange(-2, DAYS // 3 + 2))
+        return {
+            "action_id": number,
+            "ticker": self._rarely(self._ticker(), None, "UNLISTED"),
+            "ex_date": self._rarely(ex_date.date(), None),
+            "split_ratio": exact(self._pick(None, None, None, 2, 0.5, 1.05, 1, 0)),
+            "dividend": exact(self._pick(None, 0.25, 0.000001, 0, -1)),
+        }
+
     def _asset(self):
         return {
             "stock": self._rarely(self._pick(*TICKERS), None),
@@ -190,6 +201,7 @@ class AwkwardMarket:
             "close": self._pick(10, 10.5, None),
             "volume": self._rarely(5, None, 6),
             "ticker": "OWN",
+            "adjusted": [True, False, None][at.day % 3],
         }
 
     def _open_fields(self):

@@ -7,7 +7,7 @@ from quotefolio.operators.position_changes import booked_after
 from quotefolio.operators.quote_merging import in_window
 from quotefolio.schemas import COMPANIES, QUOTES, TRADES
 from quotefolio.sources.folder import InputFolder
-from tests.building import day, time
+from tests.building import bar, day, ledger, store, time
 from tests.comparing import assert_rows, rows_of
 
 
@@ -45,6 +45,45 @@ def test_updated_positions_equal_a_rebuild_also_after_a_stop(filled, stop_before
     assert_rows(filled.read(models.POSITIONS), rebuilt)
 
 
+def test_an_update_right_after_a_build_keeps_the_files_of_other_months(warehouse):
+    trades = [("AAA", "2024-11-30", 1, 1), ("AAA", "2025-01-02", 1, 1, "2025-01-06")]
+    store(warehouse, QUOTES, [bar("AAA", "2025-01-07", 1.0)])
+    store(warehouse, TRADES, ledger(*trades[:1]))
+    files = set(models.build_positions(warehouse, until=day("2025-01-05")).inputFiles())
+    store(warehouse, TRADES, ledger(*trades))
+    assert models.update_positions(warehouse).count() == 6
+    updated = warehouse.read(models.POSITIONS)
+    kept = files & set(updated.inputFiles())
+    assert sorted(path.split("/")[-2] for path in kept) == ["part=202411", "part=202412"]
+    assert all(column.metadata["comment"] for column in updated.schema)
+
+
+def test_the_catalog_describes_and_counts_every_stored_column(warehouse):
+    store(warehouse, TRADES, ledger(("AAA", "2025-01-02", 1, 1), (None, "2025-01-03", 1, None)))
+    store(warehouse, QUOTES, [bar("AAA", "2025-01-03", 1.0, high=None)])
+    for _ in range(2):
+        models.build_models(warehouse)
+    catalog = models.model_catalog(warehouse)
+    assert_rows(
+        catalog.where("not_null_test OR null_count > 0").drop("model_description", "description"),
+        [
+            (models.POSITIONS, "dt", 0, True, 3, 0),
+            (models.POSITIONS, "ticker", 1, True, 3, 1),
+            (models.POSITIONS, "total_position", 2, False, 3, 1),
+            (models.POSITIONS, "pm", 4, False, 3, 1),
+            (models.RETURNS, "dt", 0, True, 1, 0),
+            (models.RETURNS, "ticker", 1, True, 1, 0),
+            (models.RETURNS, "position_high", 7, False, 1, 1),
+            (models.RETURNS, "pl_high", 10, False, 1, 1),
+        ],
+    )
+    texts = catalog.select("model", "model_description", "description").dropna().distinct()
+    assert_rows(
+        texts.groupBy("model", "model_description").count().drop("model_description"),
+        [(models.POSITIONS, 5), (models.RETURNS, 11), (models.OWNED, 10)],
+    )
+
+
 def test_updated_positions_shrink_when_the_latest_quotes_are_withdrawn(filled):
     models.build_positions(filled)
     filled.table(QUOTES).delete_where(in_window(time("2025-02-01")))

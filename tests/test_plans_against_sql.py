@@ -6,14 +6,14 @@ import re
 import pytest
 
 from quotefolio.jobs import catch_up, models
-from quotefolio.plans import estimates, load_steps, loads, loads_sql, portfolio_sql
+from quotefolio.plans import estimates, load_steps, loads, loads_sql, portfolio, portfolio_sql
 from quotefolio.plans.catalog import all_plans
 from quotefolio.schemas import ASSETS, COMPANIES, NEWS, QUOTES, RESPONSES, TABLE_SCHEMAS, TRADES
 from quotefolio.sources.folder import InputFolder
 from tests.comparing import assert_matches_sql, assert_rows, database_of, physical_plan, rows_of
 
 ESTIMATES = [plan for plan in all_plans().values() if plan.__module__ == estimates.__name__]
-WITHOUT_SQL = [*ESTIMATES, loads.run_all_jobs, load_steps.flat_companies]
+WITHOUT_SQL = [*ESTIMATES, loads.run_all_jobs, load_steps.flat_companies, portfolio.model_catalog]
 WITH_SQL = [plan for plan in all_plans().values() if plan not in WITHOUT_SQL]
 
 UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
