@@ -12,6 +12,8 @@ import numpy as np
 
 # A fit that has not converged after this many steps raises.
 MOST_STEPS = 2000
+# The second derivative of the loss at a row that is fitted well. It affects only the speed.
+TYPICAL_CURVATURE = 0.003
 
 
 class SparseRows(NamedTuple):
@@ -67,11 +69,20 @@ def fit_cumulative_link(
 
     if not top:
         return np.zeros(width), np.empty(0)
-    fitted = _minimise(objective, np.zeros(width + top))
+
+    # Common columns bend the loss far more than rare ones. Evening that out saves most steps.
+    squares = rows._replace(values=rows.values**2).transposed_times(counts, width)
+    scale = (penalty + TYPICAL_CURVATURE * np.append(squares, [counts.sum()] * top)) ** -0.5
+
+    def scaled(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, gradient = objective(parameters * scale)
+        return loss, gradient * scale
+
+    fitted = _minimise(scaled, np.zeros(width + top)) * scale
     return fitted[:width], thresholds_of(fitted[width:])
 
 
-def _minimise(objective: Callable, point: np.ndarray, tolerance: float = 1e-7) -> np.ndarray:
+def _minimise(objective: Callable, point: np.ndarray, tolerance: float = 1e-5) -> np.ndarray:
     """Limited-memory BFGS with backtracking, until a step gains under ``tolerance`` of the loss."""
     history = collections.deque(maxlen=8)
     loss, gradient = objective(point)

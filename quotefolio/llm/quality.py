@@ -45,7 +45,7 @@ class QualityModel:
 def fit_quality_model(
     docs: DataFrame,
     ratings: DataFrame,
-    max_rows: int = 10_000,
+    max_rows: int = 8000,
     features: int = 1 << 16,
     penalty: float = 0.01,
 ) -> QualityModel:

@@ -187,12 +187,18 @@ def _distinct_expressions(texts: list[bytes]) -> np.ndarray:
 
 
 def _bigrams(texts: list[bytes], telling: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The context and the symbol of every word, and the words per text."""
+    """The context and the symbol of every word, and the words per text.
+
+    A word that merely repeats the one before it is no further evidence.
+    """
     hashes, lengths = _word_hashes(texts)
     places = find(telling, hashes)
-    symbols = np.where(places < 0, OTHER, places + FIRST_WORD)
+    firsts = (np.cumsum(lengths) - lengths)[lengths > 0]
+    is_new = changes(hashes)
+    is_new[firsts] = True
+    symbols = np.where(is_new & (places >= 0), places + FIRST_WORD, OTHER)
     contexts = np.roll(symbols, 1)
-    contexts[(np.cumsum(lengths) - lengths)[lengths > 0]] = START
+    contexts[firsts] = START
     return contexts, symbols, lengths
 
 
