@@ -81,8 +81,8 @@ def _item(name: str | None, text: bytes, min_words: int, min_coverage: float) ->
 
 
 def _nothing_found(docs: DataFrame) -> DataFrame:
-    nothing = F.lit(None)
-    return docs.withColumns({"spans": nothing.cast(_SPANS), "item_ids": nothing.cast("array<string>")})
+    types = {"spans": _SPANS, "item_ids": "array<string>"}
+    return docs.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
 
 
 def _hits(docs: DataFrame, automaton: Broadcast) -> DataFrame:
@@ -135,4 +135,5 @@ def _scan(automaton: Automaton, text: bytes, known: list[dict], item_ids: list[s
     begins = [0, *(places[end - 1][1] for _, end in spans)]
     stops = [*(places[start][0] for start, _ in spans), len(text)]
     clean = b"".join(text[part] for part in map(slice, begins, stops))
-    return len(words), sum(end - start for start, end in spans), spans, sorted(names - {None}), clean
+    n_hit = sum(end - start for start, end in spans)
+    return len(words), n_hit, spans, sorted(names - {None}), clean

@@ -55,9 +55,15 @@ class Forest:
         return lows, highs
 
     def _ascend(
-        self, own_id: int, query: np.ndarray, lows: np.ndarray, highs: np.ndarray, k: int, recall: float
+        self,
+        own_id: int,
+        query: np.ndarray,
+        lows: np.ndarray,
+        highs: np.ndarray,
+        k: int,
+        recall: float,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """From the longest matching prefix, shorten it in all trees at once until enough is seen."""
+        """Shorten the longest matching prefix in all trees at once, until enough is seen."""
         seen = self.ids == own_id
         best_ids, best = np.empty(0, np.int64), np.empty(0)
         deepest = np.flatnonzero((highs > lows).any(axis=1))[-1]
@@ -69,7 +75,8 @@ class Forest:
             gaps = self.vectors[new] - query
             distances = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
             near = distances <= (best[-1] if len(best) == k else np.inf)
-            best_ids, best = np.append(best_ids, self.ids[new[near]]), np.append(best, distances[near])
+            best_ids = np.append(best_ids, self.ids[new[near]])
+            best = np.append(best, distances[near])
             order = np.lexsort((best_ids, best))[:k]
             best_ids, best = best_ids[order], best[order]
             if len(best) == k and self._miss_chance(query, best[-1], depth) < 1 - recall:

@@ -75,7 +75,8 @@ def with_facts(docs: DataFrame, facts: DataFrame) -> DataFrame:
     """
     key = unused_name(docs, "document")
     facts = facts.withColumnRenamed("document", key)
-    return docs.drop(*facts.columns).withColumn(key, document_key()).join(facts, key, "left").drop(key)
+    keyed = docs.drop(*facts.columns).withColumn(key, document_key())
+    return keyed.join(facts, key, "left").drop(key)
 
 
 def join_skewed(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -108,9 +109,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: Column, most: int
     number bounds the broadcast that spares the texts a shuffle. Null ids and labels are ignored,
     and an id with several labels gets the highest.
     """
-    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), label.alias("label")).dropna()
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), label.alias("label"))
     chosen = (
-        known.groupBy("doc_id")
+        known.dropna()
+        .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(most)

@@ -36,7 +36,9 @@ class ClassModels:
         return chances
 
 
-def estimate_models(counts: DataFrame, symbols: int, discount: float, max_pairs: int) -> ClassModels:
+def estimate_models(
+    counts: DataFrame, symbols: int, discount: float, max_pairs: int
+) -> ClassModels:
     """The models for a row per seen ``(context, symbol)``, with a count for each of the classes.
 
     Totals and continuation counts are taken over all pairs. Only the ``max_pairs`` most frequent
@@ -50,7 +52,8 @@ def estimate_models(counts: DataFrame, symbols: int, discount: float, max_pairs:
         return filled
 
     totals = per_symbol("context", [F.sum(name) for name in CLASSES])
-    *own, shared = per_symbol("symbol", [*(F.count_if(F.col(n) > 0) for n in CLASSES), F.count("*")])
+    contexts = [F.count_if(F.col(name) > 0) for name in CLASSES]
+    *own, shared = per_symbol("symbol", [*contexts, F.count("*")])
     own_shares = _discounted(np.array(own), np.sum(own, axis=1, keepdims=True), discount)
     shared_chances = (shared + 1) / (shared.sum() + symbols)
     continuation = own_shares + (1 - own_shares.sum(axis=1, keepdims=True)) * shared_chances

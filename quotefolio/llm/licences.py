@@ -67,7 +67,9 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     if catalogue.count() <= MOST_BROADCAST_DIGESTS:
         known = F.broadcast(known)
 
-    marked = docs.select(document_key().alias("document"), _marked_canonical(F.col("text")).alias("marked"))
+    marked = docs.select(
+        document_key().alias("document"), _marked_canonical(F.col("text")).alias("marked")
+    )
     lined = F.replace("marked", F.lit("\t"), F.lit(""))
     scopes = {
         "text": F.array("marked"),
@@ -77,6 +79,7 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     }
     by_scope = F.map_from_arrays(F.array(*map(F.lit, scopes)), F.array(*scopes.values()))
     is_whole, is_known = F.col("scope") == "text", F.col("licence").isNotNull()
+    match = F.when(is_known, F.struct("licence", "scope"))
     return (
         marked.select("document", F.explode(by_scope).alias("scope", "parts"))
         .select("document", "scope", F.explode("parts").alias("part"))
@@ -88,7 +91,7 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
             F.collect_set(F.when(is_whole, F.col("digest")))[0].alias("digest"),
             F.max(is_whole & is_known).alias("is_licence"),
             F.sort_array(F.collect_set("licence")).alias("licences"),
-            F.sort_array(F.collect_set(F.when(is_known, F.struct("licence", "scope")))).alias("matches"),
+            F.sort_array(F.collect_set(match)).alias("matches"),
             F.count_if(is_whole).alias("wholes"),
             F.size(F.collect_set(F.when(is_whole, F.col("licence")))).alias("whole_licences"),
         )

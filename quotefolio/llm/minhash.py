@@ -146,6 +146,7 @@ class _InvertedIndex:
         rows = np.flatnonzero(matches)
         while len(long) and len(rows):
             now, long = long[:32], long[32:]
-            matches[rows] += (self.tokens[rows[:, None], now] == self.tokens[probe, now]).sum(axis=1)
+            is_listed = self.tokens[rows[:, None], now] == self.tokens[probe, now]
+            matches[rows] += is_listed.sum(axis=1)
             rows = rows[matches[rows] + len(long) >= min_matches]
         return rows[np.argsort(-matches[rows])]

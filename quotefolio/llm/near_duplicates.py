@@ -79,7 +79,8 @@ def _groups(docs: DataFrame, minhash: MinHash, block_weight: int) -> DataFrame:
     """``document``, ``n_shingles`` and the group's ``first`` document, for all texts with words."""
     sketches = store(_sketches(docs, minhash), "sketches")
     firsts = sketches.groupBy("digest").agg(F.min("row").alias("node"))
-    members = store(join_skewed(sketches.drop("tokens"), firsts, ["digest"]).drop("digest"), "members")
+    members = join_skewed(sketches.drop("tokens"), firsts, ["digest"])
+    members = store(members.drop("digest"), "members")
     nodes = members.where(F.col("row") == F.col("node")).drop("row")
 
     signatures = sketches.select(F.col("row").alias("node"), "tokens").join(nodes, "node", "semi")
@@ -194,7 +195,8 @@ class _Linker:
             .distinct()
             .select("tile", F.posexplode("tile").alias("side", "block"))
         )
-        return tiles.join(placed, "block").select("node", "tile", (F.col("side") > 0).alias("visitor"))
+        visitor = (F.col("side") > 0).alias("visitor")
+        return tiles.join(placed, "block").select("node", "tile", visitor)
 
     def _link(self, tiles: DataFrame) -> None:
         """Join within each tile of ``(node, tile, visitor)`` and merge the components it links."""

@@ -41,7 +41,11 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def fit_cumulative_link(
-    rows: SparseRows, levels: np.ndarray, width: int, penalty: float, counts: np.ndarray | None = None
+    rows: SparseRows,
+    levels: np.ndarray,
+    width: int,
+    penalty: float,
+    counts: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest likelihood, less ``penalty / 2`` times weights².
 
@@ -55,14 +59,16 @@ def fit_cumulative_link(
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, free = parameters[:width], parameters[width:]
-        cuts, scores = np.concatenate([[-np.inf], thresholds_of(free), [np.inf]]), rows.times(weights)
+        cuts = np.concatenate([[-np.inf], thresholds_of(free), [np.inf]])
+        scores = rows.times(weights)
         above, below = scores - cuts[levels], cuts[levels + 1] - scores
         # A level's chance is sigmoid(above) * sigmoid(below) * room, which cancels no digits.
         room = -np.expm1(-(above + below))
         loss = counts @ (np.logaddexp(0, -above) + np.logaddexp(0, -below) - np.log(room))
         by_above = counts * (1 - 1 / room - sigmoid(-above))
         by_below = counts * (1 - 1 / room - sigmoid(-below))
-        by_cuts = np.bincount(levels + 1, by_below, top + 2) - np.bincount(levels, by_above, top + 2)
+        by_cuts = np.bincount(levels + 1, by_below, len(cuts))
+        by_cuts -= np.bincount(levels, by_above, len(cuts))
         by_free = np.cumsum(by_cuts[-2:0:-1])[::-1] * np.append(1, np.exp(free[1:]))
         by_weights = rows.transposed_times(by_above - by_below, width) + penalty * weights
         return loss + penalty / 2 * weights @ weights, np.append(by_weights, by_free)

@@ -65,10 +65,11 @@ def plan_batches(
         tokenizer.token_count(text_bytes()).alias("total"),
     )
     starts = F.sequence(F.lit(0), F.greatest(total - 1, F.lit(0)), F.lit(max_length))
+    length = F.least(total - F.col("token_start"), F.lit(max_length))
     sequences = (
         scratch.write_and_read(counted, "lengths")
         .withColumn("token_start", F.explode(starts))
-        .withColumn("n_tokens", F.least(total - F.col("token_start"), F.lit(max_length)).cast("int"))
+        .withColumn("n_tokens", length.cast("int"))
         .drop("total")
     )
     filled, empty = sequences.where("n_tokens > 0"), sequences.where("n_tokens = 0")
@@ -90,9 +91,10 @@ def plan_batches(
 
 
 def fill_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer, pad_id: int) -> DataFrame:
-    """A row per batch of the plan: ``batch_id``, ``doc_ids``, ``lengths`` and padded ``input_ids``."""
+    """A row per planned batch: ``batch_id``, ``doc_ids``, ``lengths`` and padded ``input_ids``."""
     texts = docs.select(document_key().alias("key"), text_bytes().alias("text"))
-    tokens = texts.dropDuplicates(["key"]).select("key", tokenizer.token_ids(F.col("text")).alias("ids"))
+    ids = tokenizer.token_ids(F.col("text")).alias("ids")
+    tokens = texts.dropDuplicates(["key"]).select("key", ids)
     wanted = plan.where(F.col("batch_id").isNotNull()).withColumn(
         "key", F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
     )

@@ -149,7 +149,8 @@ class _SuffixSort:
     def send_windows(self, rows: pa.Table, shared: pa.Table) -> pa.Table:
         block = _Block(rows, self.width)
         windows, buckets = self._route(block, shared)
-        firsts, lengths = runs(windows - np.arange(len(windows)), buckets, block.document_at(windows))
+        documents = block.document_at(windows)
+        firsts, lengths = runs(windows - np.arange(len(windows)), buckets, documents)
         starts = windows[firsts]
         stretches = _deal(
             rows,
@@ -252,11 +253,12 @@ def _deal(group: pa.Table, to: str, receivers: np.ndarray, **entries: np.ndarray
     order = np.argsort(receivers, kind="stable")
     firsts, _ = runs(receivers[order])
     offsets = _int32(np.append(firsts, len(order)))
+    lists = {name: pa.ListArray.from_arrays(offsets, each[order]) for name, each in entries.items()}
     return pa.table(
         {
             to: _int32(receivers[order[firsts]]),
             sender: np.full(len(firsts), group[sender][0].as_py(), np.int32),
-            **{name: pa.ListArray.from_arrays(offsets, each[order]) for name, each in entries.items()},
+            **lists,
         }
     )
 

@@ -129,7 +129,7 @@ def _features(texts: list[bytes], width: int) -> SparseRows:
 
 
 def _repetition(words: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Per text, a 1 for every triple of words that it has had before and a 0 for each other word."""
+    """Per text, a 1 for each triple of words that it has had before, and a 0 for each other."""
     triples = words.copy()
     for back in (1, 2):
         triples[back:] += mix(words[:-back] + back) * (text[back:] == text[:-back])

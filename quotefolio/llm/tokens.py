@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
@@ -45,8 +46,8 @@ class Tokenizer:
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoding = self.encoding()
             for texts in batches:
-                ids = [pa.array(encoding.encode_ordinary(one), pa.int32()) for one in _decode(texts)]
-                yield pa.array([one.to_numpy() for one in ids], pa.list_(pa.int32()))
+                ids = [np.array(encoding.encode_ordinary(one), np.int32) for one in _decode(texts)]
+                yield pa.array(ids, pa.list_(pa.int32()))
 
         return encode(text)
 

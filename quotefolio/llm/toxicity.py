@@ -75,7 +75,7 @@ def fit_toxicity_model(
     labelled = labelled_sample(docs, labels, (F.col("toxic").cast("int") > 0), max_rows)
     sizes = dict(labelled.groupBy("label").count().collect())
     sizes = sizes.get(False, 0), sizes.get(True, 0)
-    words = _telling_words(labelled, sizes, max_expressions) if all(sizes) else np.empty(0, np.int64)
+    words = _telling_words(labelled, sizes, max_expressions)
     width = len(words) + FIRST_WORD
 
     def pairs_in(texts: list[bytes]) -> np.ndarray:
@@ -119,6 +119,8 @@ def _telling_words(labelled: DataFrame, sizes: tuple[int, int], most: int) -> np
     The test is Dunning's log-likelihood ratio. It counts documents, so that a text that repeats
     itself proves nothing. The bar rises with the corpus, and is twice as high for a pair.
     """
+    if not all(sizes):
+        return np.empty(0, np.int64)
     having = [F.col(name) for name in CLASSES]
     lacking = [size - count for size, count in zip(sizes, having, strict=True)]
     evidence = _evidence(having, sizes) + _evidence(lacking, sizes)
@@ -143,7 +145,7 @@ def _evidence(counts: list[Column], sizes: tuple[int, int]) -> Column:
 
 
 def _count_by_class(labelled: DataFrame, keys_in: Callable[[list], np.ndarray]) -> DataFrame:
-    """``key`` and how often ``keys_in(texts)`` gives it in each class, summed before the shuffle."""
+    """``key`` and how often ``keys_in(texts)`` gives it per class, summed before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -22,7 +22,7 @@ def spans_of(flags: list[bool]) -> list[dict]:
 
 def without_repeated_passages(rows: list[Document], width: int) -> list[tuple]:
     """``(doc_id, n_bytes, spans, kept)`` for each row."""
-    texts = [(math.inf if doc_id is None else doc_id, (text or "").encode()) for doc_id, text in rows]
+    texts = [(math.inf if owner is None else owner, (text or "").encode()) for owner, text in rows]
     first_owner = {}
     for owner, text in sorted(texts):
         for start in range(len(text) - width + 1):
@@ -61,7 +61,8 @@ def benchmark_hits(
                 if words[start : start + size] in windows:
                     hit[start : start + size] = [True] * size
                     found |= windows[words[start : start + size]]
-        results.append((doc_id, len(words), sum(hit), spans_of(hit), sorted(map(str, found - {None}))))
+        item_ids = sorted(map(str, found - {None}))
+        results.append((doc_id, len(words), sum(hit), spans_of(hit), item_ids))
     return results
 
 

@@ -56,7 +56,7 @@ def test_long_runs_and_whole_short_items_are_cut_out(spark):
     assert "Exchange" not in physical_plan(result)
 
 
-@pytest.mark.parametrize("min_coverage, automaton_bytes", [(1.0, 1 << 20), (0.5, 1 << 20), (1.0, 200)])
+@pytest.mark.parametrize("min_coverage, automaton_bytes", [(1, 1 << 20), (0.5, 1 << 20), (1, 200)])
 def test_overlapping_items_match_brute_force(spark, min_coverage, automaton_bytes):
     items = [(number, prose(("item", number), 3 + number, vocabulary=4)) for number in range(14)]
     rows = [(number, prose(number, 5 * number, vocabulary=5)) for number in range(60)]

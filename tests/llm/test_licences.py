@@ -21,16 +21,19 @@ def catalogue(spark, rows):
 
 def test_layout_spelling_and_copyright_lines_make_no_difference(spark):
     # The copyright holders are made up for this test.
+    relettered = BSD.replace("1.", "a)").replace("2.", "*")
+    secure = licence_texts.APACHE_HEADER.replace("http", "https")
     cases = [
         (f"MIT Licence\r\n\r\nCopyright (c) 2031 Nobody Ltd.\r\n{licence_texts.MIT}", ["MIT"]),
         (licence_texts.MIT.upper().replace('"', "“").replace("SUBLICENSE", "sub-licence"), ["MIT"]),
         (textwrap.indent(f"© Nobody\n{textwrap.fill(licence_texts.ISC, 31)}", " * "), ["ISC"]),
         (textwrap.fill(licence_texts.MIT, 16, break_long_words=False), ["MIT"]),
-        (BSD.replace("1.", "a)").replace("2.", "*").replace(" HOLDER", "\nOWNER"), ["BSD-3-Clause"]),
+        (relettered.replace(" HOLDER", "\nOWNER"), ["BSD-3-Clause"]),
         (f"Copyright 2031 Nobody. All rights reserved.\n{BSD}", ["BSD-3-Clause", RESERVED]),
-        (licence_texts.APACHE_HEADER.replace("http", "https").replace(" and ", " & "), ["Apache-2.0"]),
+        (secure.replace(" and ", " & "), ["Apache-2.0"]),
     ]
-    result = scan_licences(documents(spark, enumerate(text for text, _ in cases)), known_licences(spark))
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    result = scan_licences(docs, known_licences(spark))
     assert_same_rows(
         result.select("doc_id", "is_licence", "licences"),
         [(doc_id, True, found) for doc_id, (_, found) in enumerate(cases)],
@@ -64,13 +67,11 @@ def test_odd_rows(spark):
     rows = odd_documents()
     result = scan_licences(documents(spark, rows, "digest", "licence"), catalogue(spark, known))
 
-    def digest(text):
-        return hashlib.sha256("".join(filter(str.isalnum, (text or "").lower())).encode()).hexdigest()
+    def findings(text):
+        digest = hashlib.sha256("".join(filter(str.isalnum, text.lower())).encode()).hexdigest()
+        return digest, text == shared, ["A", "B"] * (shared in text)
 
-    assert_same_rows(
-        result.drop("matches"),
-        [(n, digest(text), text == shared, ["A", "B"] * (shared in (text or ""))) for n, text in rows],
-    )
+    assert_same_rows(result.drop("matches"), [(n, *findings(text or "")) for n, text in rows])
 
 
 @pytest.mark.parametrize("rows, known", [([], [("A", "a")]), ([(1, "a")], [])])
@@ -81,7 +82,8 @@ def test_empty_tables(spark, rows, known):
 
 def test_a_catalogue_can_be_read_from_files(spark, tmp_path):
     (tmp_path / "Own-1.0.txt").write_text("Do as\nyou like.")
-    result = scan_licences(documents(spark, [(1, "do as you like")]), read_licences(spark, str(tmp_path)))
+    known = read_licences(spark, str(tmp_path))
+    result = scan_licences(documents(spark, [(1, "do as you like")]), known)
     assert result.first().licences == ["Own-1.0"]
 
 

@@ -33,7 +33,8 @@ def test_the_suffix_array_is_sorted_and_its_intervals_give_the_earlier_repeats(s
     def shared(one, other):
         return len(os.path.commonprefix([one, other]))
 
-    ordered = suffix_array(spark.createDataFrame(elements, "at long, symbol long, before int, room int"))
+    columns = "at long, symbol long, before int, room int"
+    ordered = suffix_array(spark.createDataFrame(elements, columns))
     indexes, starts, lcps = zip(*sorted(ordered.collect()), strict=True)
     in_order = [suffixes[at] for at in starts]
     assert indexes == tuple(range(len(elements)))

@@ -105,4 +105,5 @@ def test_an_empty_table(spark):
 
 def test_the_query_matches_brute_force_on_the_sample(spark, sample_folder):
     rows = sample_rows(sample_folder, "documents", "doc_id", "text")
-    assert_same_rows(queries.near_duplicate_groups(spark, sample_folder), near_duplicate_groups(rows))
+    result = queries.near_duplicate_groups(spark, sample_folder)
+    assert_same_rows(result, near_duplicate_groups(rows))

@@ -1,8 +1,8 @@
 """Length buckets against trying all boundaries, and batches by a round trip to the texts."""
 
-import bisect
 import collections
 import itertools
+from bisect import bisect_left
 
 import pytest
 from hypothesis import given
@@ -14,6 +14,8 @@ from quotefolio.llm.packing import fill_batches, optimal_boundaries, plan_batche
 from quotefolio.llm.tokens import Tokenizer
 from tests.llm.corpus import assert_same_rows, documents, odd_documents, prose, sample_rows
 
+HISTOGRAMS = st.dictionaries(st.integers(1, 30), st.integers(1, 50), min_size=1, max_size=9)
+
 
 @pytest.fixture(scope="module")
 def tokenizer():
@@ -21,7 +23,7 @@ def tokenizer():
 
 
 def padded_size(histogram, boundaries):
-    return sum(n * boundaries[bisect.bisect_left(boundaries, size)] for size, n in histogram.items())
+    return sum(n * boundaries[bisect_left(boundaries, size)] for size, n in histogram.items())
 
 
 def assert_full_batches(plan, budget):
@@ -38,7 +40,7 @@ def assert_full_batches(plan, budget):
     assert len(with_room) == len(set(with_room))
 
 
-@given(st.dictionaries(st.integers(1, 30), st.integers(1, 50), min_size=1, max_size=9), st.integers(1, 4))
+@given(HISTOGRAMS, st.integers(1, 4))
 def test_no_other_boundaries_pad_less(histogram, buckets):
     *shorter, longest = sorted(histogram)
     choices = itertools.combinations(shorter, min(buckets - 1, len(shorter)))
@@ -93,7 +95,8 @@ def test_the_query_packs_the_whole_sample_with_little_padding(spark, tokenizer,
     rows = sample_rows(sample_folder, "documents", "doc_id", "text")
     plan = queries.length_batches(spark, sample_folder)
     assert_same_rows(
-        plan.groupBy("doc_id").sum("n_tokens"), [(doc_id, len(encode(text))) for doc_id, text in rows]
+        plan.groupBy("doc_id").sum("n_tokens"),
+        [(doc_id, len(encode(text))) for doc_id, text in rows],
     )
     assert_full_batches(plan, 32_768)
     tokens, padded = plan.groupBy().sum("n_tokens", "padded_length").first()

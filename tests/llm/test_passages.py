@@ -13,8 +13,10 @@ from quotefolio.llm.passages import remove_repeated_passages
 from tests.llm.brute_force import without_repeated_passages
 from tests.llm.corpus import assert_same_rows, documents, odd_documents, prose, sample_rows
 
+REPETITIVE_BYTES = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"a" * 9])).map(b"".join)
 
-@given(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"a" * 9])).map(b"".join), st.integers(1, 20))
+
+@given(REPETITIVE_BYTES, st.integers(1, 20))
 def test_the_radix_sort_orders_suffixes_through_the_width(data, width):
     starts = np.arange(max(len(data) - width + 1, 0))
     order, firsts = radix.sort_windows(data, starts, width)

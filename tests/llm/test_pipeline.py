@@ -51,7 +51,8 @@ def test_every_stage_removes_what_was_planted_for_it(spark, tmp_path):
         44: f"Answer: {ITEM}",
     }
     folder = write_tables(tmp_path, texts.items(), labels)
-    *cleaned, batches = through_stages(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    *cleaned, batches = through_stages(spark, docs, folder)
 
     changes = [
         dict.fromkeys(range(30, 40)),

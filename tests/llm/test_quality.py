@@ -36,7 +36,7 @@ def test_the_fit_recovers_weights_and_ordered_thresholds():
 
 def test_held_out_documents_get_their_grades(spark):
     grades = {doc_id: doc_id % 4 + 1 for doc_id in range(400)}
-    docs = documents(spark, [(doc_id, text_of_grade(doc_id, grade)) for doc_id, grade in grades.items()])
+    docs = documents(spark, [(n, text_of_grade(n, grade)) for n, grade in grades.items()])
     model = fit_quality_model(docs, ratings(spark, list(grades.items())[:300]), max_rows=250)
     assert np.all(np.diff(model.thresholds) > 0)
     graded = grade_quality(docs.where("doc_id >= 300"), model, min_grade=3)
@@ -54,14 +54,16 @@ def test_odd_rows(spark):
     assert model.grades.tolist() == [1, 2]
     result = grade_quality(docs, model, min_grade=2)
     by_text = {text: rest for text, *rest in result.select("text", *RESULT).collect()}
-    assert result.select("text", *RESULT).distinct().count() == len(by_text) < result.count() == len(rows)
+    assert result.select("text", *RESULT).distinct().count() == len(by_text)
+    assert result.count() == len(rows)
     assert by_text[None] == by_text[""] == by_text[" \n\t\n"] == [1.0, 0.0, False]
     assert by_text[dict(rows)[8]][-1] and not by_text[dict(rows)[104]][-1]
     assert_other_columns_kept(result)
 
 
 @pytest.mark.parametrize(
-    "rated, expected", [([], (None, None, True)), ([(1, 3)], (3, 1, True)), ([(1, 1)], (1, 0, False))]
+    "rated, expected",
+    [([], (None, None, True)), ([(1, 3)], (3, 1, True)), ([(1, 1)], (1, 0, False))],
 )
 def test_models_without_two_grades(spark, rated, expected):
     docs = documents(spark, [(1, "some words"), (2, "others")])

@@ -77,7 +77,7 @@ def test_the_query_on_the_sample(spark, sample_folder):
     result = queries.document_shards(spark, sample_folder)
     assert_same_rows(
         result.select("doc_id", "size", "text_crc32", "law"),
-        [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "key") for doc_id, text in rows],
+        [(n, len(text.encode()) + 1, zlib.crc32(text.encode()), "key") for n, text in rows],
     )
     moves = {tuple(row) for row in result.select("shard", "grown_shard").collect()}
     assert moves == {(shard, grown) for shard in range(8) for grown in (shard, 8)}

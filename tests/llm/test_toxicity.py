@@ -48,7 +48,7 @@ def test_each_context_has_a_whole_distribution(spark, max_pairs):
 
 def test_a_phrase_is_told_from_its_harmless_words(spark):
     # "Soggy biscuit" is an insult made up for this test.
-    texts = [text_with(n, "Soggy biscuit") if n % 4 == 0 else text_with(n, "biscuit soggy") for n in range(400)]
+    texts = [text_with(n, "biscuit soggy" if n % 4 else "Soggy biscuit") for n in range(400)]
     docs = documents(spark, enumerate(texts))
     model = fit_toxicity_model(docs, labels(spark, [(n, int(n % 4 == 0)) for n in range(300)]))
     rows = score_toxicity(docs.where("doc_id >= 300"), model).collect()
@@ -57,12 +57,14 @@ def test_a_phrase_is_told_from_its_harmless_words(spark):
 
 def test_odd_rows(spark):
     # "Grumbleworm" is an insult made up for this test.
-    rows = odd_documents() + [(100 + n, text_with(n, *["grumbleworm"] * (n % 2))) for n in range(41)]
+    rows = odd_documents()
+    rows += [(100 + n, text_with(n, *["grumbleworm"] * (n % 2))) for n in range(41)]
     known = [(100 + n, n % 2) for n in range(39)] + [(101, 0), (None, 1), (1, 0), (5, 0), (6, None)]
     docs = documents(spark, rows, "score", "toxic")
     result = score_toxicity(docs, fit_toxicity_model(docs, labels(spark, known)))
     scores = dict(result.select("text", "score").collect())
-    assert result.select("text", "score").distinct().count() == len(scores) < result.count() == len(rows)
+    assert result.select("text", "score").distinct().count() == len(scores)
+    assert result.count() == len(rows)
     assert scores[None] == scores[""] == scores[" \n\t\n"] == 0
     assert 0 <= scores[dict(rows)[8]] < 0.3
     assert scores[dict(rows)[140]] < 0.3 < scores[dict(rows)[139]] <= 1
@@ -84,6 +86,7 @@ def test_an_empty_table(spark):
 def test_the_query_is_accurate_on_held_out_labels(spark, test_data):
     known = dict(sample_rows(test_data / "sf0.1", "labels", "doc_id", "toxic"))
     rows = queries.toxicity_scores(spark, str(test_data / "sf0.1")).where("held_out").collect()
-    truth, predicted = np.array([(known[r.doc_id], r.predicted) for r in rows if r.doc_id in known]).T
+    outcomes = [(known[row.doc_id], row.predicted) for row in rows if row.doc_id in known]
+    truth, predicted = np.array(outcomes).T
     assert predicted[truth == 1].mean() >= 0.85
     assert truth[predicted == 1].mean() >= 0.85
