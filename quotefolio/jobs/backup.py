@@ -96,8 +96,8 @@ def _row_hash(rows: DataFrame, seed: int = 0) -> Column:
 
 
 def _totals(row_hash: Column, copies: Column) -> list[Column]:
-    checksum = F.sum(row_hash.cast("decimal(38,0)") * copies)
-    return [or_zero(F.sum(copies)).alias("row_count"), or_zero(checksum).cast("string").alias("checksum")]
+    checksum = or_zero(F.sum(row_hash.cast("decimal(38,0)") * copies)).cast("string")
+    return [or_zero(F.sum(copies)).alias("row_count"), checksum.alias("checksum")]
 
 
 def _manifests(spark: SparkSession, folder: str) -> Manifests:
@@ -134,7 +134,9 @@ def _check(copy: dict, found: str) -> None:
 def _profile(rows: DataFrame) -> dict:
     """The totals, distinct rows and null values. Rows are shuffled as digests of 128 bits."""
     nulls = F.size(F.array_remove(F.array(*[F.isnull(name) for name in rows.columns]), False))
-    digests = rows.select(_row_hash(rows), _row_hash(rows, seed=1), nulls).toDF("hash", "other", "nulls")
+    digests = rows.select(
+        _row_hash(rows).alias("hash"), _row_hash(rows, seed=1).alias("other"), nulls.alias("nulls")
+    )
     measures = (
         *_totals(F.col("hash"), F.col("count")),
         F.count("*").alias("distinct_rows"),

@@ -103,14 +103,15 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
 
 
 def _finished(warehouse: Warehouse) -> DataFrame:
-    return conform(warehouse.table(FINISHED_FETCHES, schema=FINISHED_SCHEMA).read(), FINISHED_SCHEMA)
+    record = warehouse.table(FINISHED_FETCHES, schema=FINISHED_SCHEMA)
+    return conform(record.read(), FINISHED_SCHEMA)
 
 
 def _rewind(warehouse: Warehouse, pending: list[Row]) -> None:
     """Forget the pending fetches, and undo whatever earlier runs have loaded of them."""
     record, finished = warehouse.table(FINISHED_FETCHES), _finished(warehouse)
-    first = F.struct(moment(pending[0].run_at).alias("run_at"), F.lit(pending[0].feed).alias("feed"))
-    is_pending = F.struct("run_at", "feed") >= first
+    first = moment(pending[0].run_at).alias("run_at"), F.lit(pending[0].feed).alias("feed")
+    is_pending = F.struct("run_at", "feed") >= F.struct(*first)
     since = {fetch.feed: fetch.run_at for fetch in reversed(pending)}
     tables = {feed: warehouse.table(LOADS[feed][1]) for feed in since}
 

@@ -44,6 +44,6 @@ def described(model: DataFrame) -> DataFrame:
     """The model with a comment on each column. Company data may bring columns of its own."""
 
     def comment(name: str) -> dict[str, str]:
-        return {COMMENT: COLUMNS.get(name, f"The field {name}, as the market-data service gives it.")}
+        return {COMMENT: COLUMNS.get(name, f"The field {name} of the market-data service.")}
 
     return model.select([F.col(name).alias(name, metadata=comment(name)) for name in model.columns])

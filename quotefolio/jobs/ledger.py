@@ -25,7 +25,9 @@ def import_ledger_files(warehouse: Warehouse, folder: str) -> DataFrame:
     entries = scratch.write_and_read(
         stack([readable.select(trade), stored])
         .groupBy(F.coalesce(trade, "stored")["transac_id"].alias("entry"))
-        .agg(F.min(trade).alias("new"), F.max(trade).alias("other"), F.max("stored").alias("stored"))
+        .agg(
+            F.min(trade).alias("new"), F.max(trade).alias("other"), F.max("stored").alias("stored")
+        )
         .where(F.col("new").isNotNull())
         .withColumn("disputed", F.expr("new != other OR new != coalesce(stored, new)"))
         .drop("other"),

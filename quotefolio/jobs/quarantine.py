@@ -23,7 +23,9 @@ def set_aside(warehouse: Warehouse, responses: DataFrame) -> None:
     _store_failed(warehouse, with_failure_reason(responses))
 
 
-def load_and_set_aside(warehouse: Warehouse, decoded: DataFrame, load: Callable[[DataFrame], T]) -> T:
+def load_and_set_aside(
+    warehouse: Warehouse, decoded: DataFrame, load: Callable[[DataFrame], T]
+) -> T:
     """Hand the good ones of some decoded responses to ``load``, and set the failed ones aside.
 
     Both come from one pass over the bodies, whose outcome is kept in the shared folder.

@@ -34,13 +34,17 @@ def predict_news_direction(news: DataFrame, quotes: DataFrame, test_days: int =
     if rises in (0, stories):
         return test.drop("words").withColumn("score", F.lit((rises + 1) / (stories + 2)))
 
-    vectorizer = HashingTF(numFeatures=WORD_SLOTS, binary=True, inputCol="words", outputCol="features")
+    hasher = HashingTF(numFeatures=WORD_SLOTS, binary=True, inputCol="words", outputCol="features")
     model = LogisticRegression(
-        labelCol="went_up", regParam=stories**-0.5, elasticNetParam=0.7, maxIter=MOST_STEPS, tol=1e-4
-    ).fit(vectorizer.transform(training))
+        labelCol="went_up",
+        regParam=stories**-0.5,
+        elasticNetParam=0.7,
+        maxIter=MOST_STEPS,
+        tol=1e-4,
+    ).fit(hasher.transform(training))
     if model.summary.totalIterations >= MOST_STEPS:
         raise ArithmeticError(f"The model did not converge within {MOST_STEPS} steps")
-    return model.transform(vectorizer.transform(test)).select(
+    return model.transform(hasher.transform(test)).select(
         "id", "ticker", "dt", "went_up", vector_to_array(F.col("probability"))[1].alias("score")
     )
 

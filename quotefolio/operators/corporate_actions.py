@@ -51,9 +51,8 @@ def booked_days(trades: DataFrame, actions: DataFrame, quotes: DataFrame) -> Dat
     so the few splits so far are folded one by one. All the rest is running sums.
     """
     totals = daily_trade_totals(trades.where(F.col("ticker").isNotNull()))
-    events = stack(
-        [totals.withColumnRenamed("transac_date", "dt"), current_notices(actions), daily_closes(quotes)]
-    )
+    totals = totals.withColumnRenamed("transac_date", "dt")
+    events = stack([totals, current_notices(actions), daily_closes(quotes)])
     values = [F.max(name).alias(name) for name in events.columns if name not in ("ticker", "dt")]
     in_order, ratio, shares_before = by_ticker("dt"), F.col("split_ratio"), F.col("shares_before")
     traded_before = F.col("traded") - or_zero("day_quantity")
@@ -63,6 +62,7 @@ def booked_days(trades: DataFrame, actions: DataFrame, quotes: DataFrame) -> Dat
         return F.round((each.traded + earlier) * each.ratio).try_cast("bigint") - each.traded
 
     by_splits = F.aggregate("splits", F.lit(0).cast("bigint"), gained)
+    income = F.when(shares_before > 0, shares_before * F.col("dividend"))
     return (
         events.repartition("ticker")
         .groupBy("ticker", "dt")
@@ -78,7 +78,7 @@ def booked_days(trades: DataFrame, actions: DataFrame, quotes: DataFrame) -> Dat
         .withColumn("splits", F.collect_list(split).over(so_far(in_order)))
         .withColumn("shares", F.col("traded") + by_splits)
         .withColumn("shares_before", F.lag("shares", 1, 0).over(in_order))
-        .withColumn("income", F.when(shares_before > 0, shares_before * F.col("dividend")).try_cast(MONEY))
+        .withColumn("income", income.try_cast(MONEY))
         .withColumn("dividends", or_zero(F.sum("income").over(so_far(in_order))))
         .drop("begun", "traded", "splits", "trades", "day_cash")
     )
@@ -113,7 +113,7 @@ def total_returns(days: DataFrame) -> DataFrame:
 
 
 def reconcile_splits(quotes: DataFrame, actions: DataFrame) -> DataFrame:
-    """Each day with a ``declared`` split or a lasting jump, and the ratio ``observed`` in the prices.
+    """Each day with a ``declared`` split or a lasting jump, and the ratio ``observed`` then.
 
     A split falls on the ticker's first close from its date on, and needs a close before that. The
     ``status`` is 'undeclared', 'not_shown', 'ratio_differs' or 'confirmed'.

@@ -188,7 +188,7 @@ def quote_gaps(quotes: DataFrame) -> DataFrame:
 def with_jump_kind(closes: DataFrame) -> DataFrame:
     """Add the ``kind`` of each jump and the levels around it. They are null for other closes."""
     close, before_jump, after_jump = map(F.col, ("close", "level_before", "level_after"))
-    leaves_previous = spread(close, F.col("earlier")[0]) > JUMP_FACTOR
+    leaves_previous = spread(close, F.element_at("earlier", -1)) > JUMP_FACTOR
     kind = (
         F.when(after_jump.isNull(), "unknown")
         .when(spread(after_jump, before_jump) > JUMP_FACTOR, "shift")

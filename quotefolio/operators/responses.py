@@ -128,7 +128,9 @@ def error_messages(responses: DataFrame) -> DataFrame:
     )
 
 
-def decoded_responses(responses: DataFrame, feed: Feed, record_type: str = OPEN_RECORD) -> DataFrame:
+def decoded_responses(
+    responses: DataFrame, feed: Feed, record_type: str = OPEN_RECORD
+) -> DataFrame:
     """The feed's responses, each with its ``records`` as the given SQL type, or else a ``reason``.
 
     Only failed responses keep their ``body``. A field that does not fit its type becomes null and

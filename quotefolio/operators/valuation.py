@@ -183,16 +183,17 @@ def sector_exposure_monthly(
 ) -> DataFrame:
     """The value held in each sector at every month's end and on the day of the latest quote."""
     end, last_day = last_quote_day(quotes), F.col("last_day")
-    months = F.sequence(month_of("dt"), month_of(last_day), F.expr("INTERVAL 1 MONTH"))
+    months = F.months_between(month_of(last_day), month_of("dt")).cast("int")
+    value = F.col("price") * F.col("total_quantity")
     day_total = F.sum("market_value").over(Window.partitionBy("dt"))
     return (
         _marked_spans(trades, quotes, end)
         .where(F.col("price").isNotNull() & (F.least(F.last_day("dt"), end) <= last_day))
-        .withColumn("month", F.explode(months))
-        .withColumn("dt", F.least(F.last_day("month"), end))
+        .withColumn("month", F.explode(F.sequence(F.lit(0), months)))
+        .withColumn("dt", F.least(F.last_day(F.add_months("dt", "month")), end))
         .where(F.col("dt") <= last_day)
         .join(main_records(companies, "sector"), "ticker", "left")
         .groupBy("dt", F.coalesce("sector", F.lit(UNKNOWN_SECTOR)).alias("sector"))
-        .agg(F.count("*").alias("holdings"), F.sum("market_value").alias("market_value"))
+        .agg(F.count("*").alias("holdings"), F.sum(value).alias("market_value"))
         .withColumn("share", ratio(F.col("market_value"), day_total))
     )

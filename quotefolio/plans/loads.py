@@ -46,7 +46,7 @@ def refresh_quote_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evolve_quote_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored quotes with a column for the bars' ``adjusted`` flag, after all pending fetches."""
+    """The stored quotes with a column for the bars' ``adjusted`` flag, after all fetches."""
     tables = InputFolder(spark, data_dir)
     warehouse, responses = tables.working_copy(ASSETS, QUOTES), tables.read(RESPONSES)
     quotes.add_quote_column(warehouse, "adjusted", "boolean")

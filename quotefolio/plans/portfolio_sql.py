@@ -53,7 +53,8 @@ events AS MATERIALIZED (
 ),
 walk AS (
     SELECT DISTINCT ticker, CAST(0 AS BIGINT) AS step, CAST(NULL AS DATE) AS day, false AS begun,
-           CAST(0 AS BIGINT) AS shares, CAST(0 AS DECIMAL(38, 12)) AS invested, invested AS dividends
+           CAST(0 AS BIGINT) AS shares, CAST(0 AS DECIMAL(38, 12)) AS invested,
+           invested AS dividends
     FROM events
     UNION ALL
     SELECT events.ticker, events.step, events.day, begun OR trades IS NOT NULL,

@@ -30,8 +30,9 @@ def test_a_day_pays_then_splits_then_trades(warehouse):
     store(warehouse, TRADES, ledger(*[(t, january(on), n, price) for t, on, n, price in trades]))
     closes = [("A", 1, 9.0), ("A", 3, 7.0), ("A", 6, 15.0), ("SHORT", 6, 20.0)]
     store(warehouse, QUOTES, [bar(ticker, january(on), close) for ticker, on, close in closes])
-    actions = [("A", 2, 9, 9), ("A", 3, 1.5, 2), ("A", 4, 7, 7), ("A", 4, None, None), ("A", 5, 0.5, 0)]
-    store(warehouse, ACTIONS, notices(*actions, ("SHORT", 3, 0.5, 1), ("UNQUOTED", 3, None, 0.25)))
+    actions = [("A", 2, 9, 9), ("A", 3, 1.5, 2), ("A", 4, 7, 7), ("A", 4, None, None)]
+    actions += [("A", 5, 0.5, 0), ("SHORT", 3, 0.5, 1), ("UNQUOTED", 3, None, 0.25)]
+    store(warehouse, ACTIONS, notices(*actions))
 
     assert_rows(
         build_total_returns(warehouse),
