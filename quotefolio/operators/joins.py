@@ -86,14 +86,14 @@ def pairs_within(members: DataFrame) -> DataFrame:
     members = members.toDF("group", "size", "member")
     blocks = F.ceil(F.col("size") / BLOCK_MEMBERS)
     own, every = F.pmod(F.xxhash64("member"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
-    meeting = F.struct("group", "block_a", "block_b").alias("meeting")
+    meeting = ["group", "block_a", "block_b"]
     parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def side(name: str, block_a: Column, block_b: Column) -> DataFrame:
         placed = members.withColumn("block_a", block_a).withColumn("block_b", block_b)
-        return placed.select(meeting, F.col("member").alias(name)).repartition(parts, "meeting")
+        return placed.select(*meeting, F.col("member").alias(name)).repartition(parts, *meeting)
 
-    pairs = side("a", own, every).join(side("b", every, own).hint("merge"), "meeting")
+    pairs = side("a", own, every).join(side("b", every, own).hint("merge"), meeting)
     return pairs.where(F.col("a") < F.col("b")).select("a", "b")
 
 

@@ -11,7 +11,7 @@ from quotefolio.plans.common_sql import (
     STORY_COLUMNS,
     published,
 )
-from quotefolio.schemas import TABLE_SCHEMAS
+from quotefolio.schemas import ACTIONS, TABLE_SCHEMAS
 from quotefolio.schemas import RESPONSES as RESPONSE_TABLE
 
 REFRESH_ASSETS = f"""
@@ -137,5 +137,5 @@ TABLE_SNAPSHOT = " UNION ALL ".join(
            {" + ".join(f'count(*) - count("{column}")' for column in schema.names)} AS null_cells
     FROM {name}"""
     for name, schema in TABLE_SCHEMAS.items()
-    if name != RESPONSE_TABLE
+    if name not in (RESPONSE_TABLE, ACTIONS)
 )

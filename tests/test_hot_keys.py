@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from quotefolio import scratch
 from quotefolio.functions.times import moment
 from quotefolio.operators import co_mentions, cost_basis, joins, news_impact
 from quotefolio.plans import feeds, market, portfolio
@@ -33,7 +34,8 @@ def test_two_large_stories_link_all_their_pairs(spark):
 
 def test_no_task_makes_more_than_a_small_part_of_a_groups_pairs(spark, spark_settings):
     spark_settings({"spark.sql.shuffle.partitions": "32"})
-    pairs = joins.pairs_within(spark.range(3000).select(F.lit("story"), F.lit(3000), "id"))
+    members = scratch.checkpoint(spark.range(3000).select(F.lit("story"), F.lit(3000), "id"))
+    pairs = joins.pairs_within(members)
     per_task = pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     most, total = per_task.agg(F.max("count"), F.sum("count")).first()
     assert total == 3000 * 2999 // 2
