@@ -5,7 +5,9 @@ Aumüller et al., "PUFFINN", and gives a wanted recall on any data: where hashes
 search simply ascends further.
 """
 
+import itertools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -14,6 +16,8 @@ from quotefolio.llm.arrays import ranges
 HASH_BITS = 64
 # Rows that are hashed, and queries that are located, at a time.
 ROWS_AT_ONCE = 256
+# Every search looks at this many rows at least, for each neighbour that it is to find.
+LEAST_CANDIDATES = 4
 
 
 def hash_strings(vectors: np.ndarray, trees: int, seed: int) -> np.ndarray:
@@ -24,6 +28,15 @@ def hash_strings(vectors: np.ndarray, trees: int, seed: int) -> np.ndarray:
     return np.concatenate(bits).view(">u8").astype(np.uint64)
 
 
+class Query(NamedTuple):
+    """A vector whose neighbours need to be found for sure only within ``reach``."""
+
+    own_id: int
+    vector: np.ndarray
+    strings: np.ndarray
+    reach: float
+
+
 class Forest:
     """Each tree is a sorted array of hash strings, in which a prefix is a range."""
 
@@ -35,13 +48,13 @@ class Forest:
         self.norm_range = norms.min(), norms.max()
 
     def search(
-        self, ids: np.ndarray, queries: np.ndarray, strings: np.ndarray, k: int, recall: float
+        self, queries: list[Query], k: int, recall: float
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, the ids and distances of its ``k`` nearest rows with another id."""
-        for first in range(0, len(ids), ROWS_AT_ONCE):
-            part = slice(first, first + ROWS_AT_ONCE)
-            for query in zip(ids[part], queries[part], *self._descend(strings[part]), strict=True):
-                yield self._ascend(*query, k, recall)
+        """For each query, the ids and distances of the ``k`` nearest rows found with another id."""
+        for part in itertools.batched(queries, ROWS_AT_ONCE):
+            lows, highs = self._descend(np.stack([query.strings for query in part]))
+            for located in zip(part, lows, highs, strict=True):
+                yield self._ascend(*located, k, recall)
 
     def _descend(self, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """By query, depth and tree: the range of ``rows.flat`` that has the query's prefix."""
@@ -55,16 +68,10 @@ class Forest:
         return lows, highs
 
     def _ascend(
-        self,
-        own_id: int,
-        query: np.ndarray,
-        lows: np.ndarray,
-        highs: np.ndarray,
-        k: int,
-        recall: float,
+        self, query: Query, lows: np.ndarray, highs: np.ndarray, k: int, recall: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """Shorten the longest matching prefix in all trees at once, until enough is seen."""
-        seen = self.ids == own_id
+        seen = self.ids == query.own_id
         best_ids, best = np.empty(0, np.int64), np.empty(0)
         deepest = np.flatnonzero((highs > lows).any(axis=1))[-1]
         for depth in range(deepest, -1, -1):
@@ -72,15 +79,17 @@ class Forest:
             reached[self.rows.ravel()[ranges(lows[depth], highs[depth] - lows[depth])]] = True
             new = np.flatnonzero(reached & ~seen)
             seen |= reached
-            gaps = self.vectors[new] - query
+            gaps = self.vectors[new] - query.vector
             distances = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
             near = distances <= (best[-1] if len(best) == k else np.inf)
             best_ids = np.append(best_ids, self.ids[new[near]])
             best = np.append(best, distances[near])
             order = np.lexsort((best_ids, best))[:k]
             best_ids, best = best_ids[order], best[order]
-            if len(best) == k and self._miss_chance(query, best[-1], depth) < 1 - recall:
-                break
+            if len(best) == k and np.count_nonzero(seen) >= LEAST_CANDIDATES * k:
+                reach = min(query.reach, best[-1])
+                if self._miss_chance(query.vector, reach, depth) < 1 - recall:
+                    break
         return best_ids, best
 
     def _miss_chance(self, query: np.ndarray, distance: float, depth: int) -> float:

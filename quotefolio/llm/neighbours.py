@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotefolio import scratch
 from quotefolio.llm.arrays import runs
-from quotefolio.llm.forest import Forest, hash_strings
+from quotefolio.llm.forest import Forest, Query, hash_strings
 from quotefolio.operators.numbering import number_rows
 
 _FOUND = "query long, query_id long, vec_id long, score double"
@@ -56,7 +56,10 @@ def nearest_neighbours(
     the smaller id. Each true neighbour is found with a chance of at least ``recall``; 1 makes the
     search exact. Rows with the query's own id or another number of components are no candidates.
     Queries that could not be indexed give no rows, and a repeated query is answered each time.
-    Every block of ``block_rows`` queries visits every shard.
+
+    Every block of ``block_rows`` queries visits every shard twice. The first visit takes only the
+    longest matches, and the best of all shards bound how far the true neighbours can be. The second
+    ascends as far as that bound calls for, so a shard with nothing near is left almost at once.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be at least 1, and recall in (0, 1]")
@@ -68,14 +71,21 @@ def nearest_neighbours(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search(shard, block, k, recall)
 
-    found = (
-        index.rows.withColumn("part", every_block)
-        .groupBy(meeting)
-        .cogroup(asked.withColumn("shard", every_shard).groupBy(meeting))
-        .applyInArrow(search, _FOUND)
-    )
-    rank = F.row_number().over(Window.partitionBy("query").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    def visit(reaching: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query").orderBy("score", "vec_id"))
+        return (
+            index.rows.withColumn("part", every_block)
+            .groupBy(meeting)
+            .cogroup(reaching.withColumn("shard", every_shard).groupBy(meeting))
+            .applyInArrow(search, _FOUND)
+            .withColumn("rank", rank)
+            .where(F.col("rank") <= k)
+        )
+
+    farthest = visit(asked.withColumn("reach", F.lit(0.0))).where(F.col("rank") == k)
+    reaches = farthest.select(F.col("query").alias("index"), F.col("score").alias("reach"))
+    bounded = asked.join(reaches, "index", "left").fillna({"reach": float("inf")})
+    return visit(bounded).select("query_id", "rank", "vec_id", "score")
 
 
 def _hashed_parts(vectors: DataFrame, part_rows: int, trees: int, seed: int) -> DataFrame:
@@ -115,7 +125,8 @@ def _hash_strings(vectors: pa.Array, trees: int, seed: int) -> pa.Array:
 def _search(shard: pa.Table, block: pa.Table, k: int, recall: float) -> pa.Table:
     if not len(shard) or not len(block):
         return _ARROW_FOUND.empty_table()
-    ids, distances = zip(*Forest(*_arrays(shard)).search(*_arrays(block), k, recall), strict=True)
+    queries = list(map(Query, *_arrays(block), block["reach"].to_numpy()))
+    ids, distances = zip(*Forest(*_arrays(shard)).search(queries, k, recall), strict=True)
     asked = np.repeat(np.arange(len(block)), [len(found) for found in ids])
     queries = block.select(["index", "vec_id"]).take(asked).columns
     return pa.table([*queries, np.concatenate(ids), np.concatenate(distances)], schema=_ARROW_FOUND)

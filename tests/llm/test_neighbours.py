@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from quotefolio.llm import queries
-from quotefolio.llm.forest import Forest, hash_strings
+from quotefolio.llm.forest import Forest, Query, hash_strings
 from quotefolio.llm.neighbours import build_index, nearest_neighbours
 from tests.comparing import assert_rows
 from tests.llm.corpus import sample_rows
@@ -48,10 +48,16 @@ def test_clustered_vectors_are_found_without_looking_at_most_rows():
     ids, strings = np.arange(4000), hash_strings(points, trees=32, seed=0)
     forest = Forest(ids, points, strings)
     forest.vectors = points.view(Watched)
-    found = forest.search(ids[::100], points[::100], strings[::100], k=10, recall=0.95)
+    asked = [Query(own, points[own], strings[own], math.inf) for own in ids[::100]]
+    found = forest.search(asked, k=10, recall=0.95)
     assert [set(near // 20) for near, _ in found] == [{own // 20} for own in ids[::100]]
     assert sum(looked_at) < 0.02 * 40 * 4000
 
+    looked_at.clear()
+    stranger = chance.normal(size=(1, 32))
+    list(forest.search([Query(-1, stranger[0], hash_strings(stranger, 32, 0)[0], 1.6)], 10, 0.95))
+    assert sum(looked_at) < 0.03 * 4000
+
 
 @pytest.mark.parametrize("norm_spread, shift", [(0, 0), (1, 0), (0, 50)])
 def test_recall_holds_over_many_shards_whatever_the_norms(spark, norm_spread, shift):
