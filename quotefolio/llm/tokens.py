@@ -1,9 +1,10 @@
 """Byte-level BPE tokens, from a published file of merge ranks."""
 
 import base64
+import itertools
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,12 @@ PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # By that pattern, a new piece begins at every space that stands before anything but white space.
 _WORD_START = re.compile(r" (?=\S)")
+# Merging takes quadratic time, so a longer run without such a space is merged in parts this long.
+LONGEST_MERGED = 4096
+
+# A task remembers this many words, if they are no longer than this.
 REMEMBERED_WORDS = 500_000
+LONGEST_REMEMBERED = 64
 
 
 class Tokenizer:
@@ -42,43 +48,47 @@ class Tokenizer:
         )
 
     def token_ids(self, text: Column) -> Column:
+        """The tokens of a text."""
+
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoding = self.encoding()
+            words = _Words(self.encoding(), tuple)
             for texts in batches:
-                ids = [np.array(encoding.encode_ordinary(one), np.int32) for one in _decode(texts)]
-                yield pa.array(ids, pa.list_(pa.int32()))
+                ids = (itertools.chain.from_iterable(words.of_text(one)) for one in texts)
+                yield pa.array([np.fromiter(each, np.int32) for each in ids], pa.list_(pa.int32()))
 
         return encode(text)
 
     def token_count(self, text: Column) -> Column:
-        """The exact number of tokens. A word that was met before is not merged again."""
+        """The length of ``token_ids``, without making them."""
 
         @F.arrow_udf("long")
         def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            counts = _TokenCounts(self.encoding())
+            words = _Words(self.encoding(), len)
             for texts in batches:
-                yield pa.array(map(counts.of_text, _decode(texts)), pa.int64())
+                yield pa.array([sum(words.of_text(one)) for one in texts], pa.int64())
 
         return count(text)
 
 
-class _TokenCounts(dict):
-    """The number of tokens in a word and the space before it."""
+class _Words(dict):
+    """``keep`` of the tokens of a word and the space before it. Most words are merged only once."""
 
-    def __init__(self, encoding: tiktoken.Encoding):
-        self.encode = encoding.encode_ordinary
+    def __init__(self, encoding: tiktoken.Encoding, keep: Callable[[list[int]], object]):
+        self.encoding, self.keep = encoding, keep
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: str) -> object:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        self[word] = count = len(self.encode(" " + word))
-        return count
-
-    def of_text(self, text: str) -> int:
-        first, *words = _WORD_START.split(text)
-        return len(self.encode(first)) + sum(map(self.__getitem__, words))
-
-
-def _decode(texts: pa.Array) -> Iterator[str]:
-    return (text.as_py().decode(errors="replace") for text in texts)
+        kept = self._merge(" " + word)
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = kept
+        return kept
+
+    def of_text(self, text: pa.BinaryScalar) -> Iterator:
+        first, *words = _WORD_START.split(text.as_py().decode(errors="replace"))
+        return itertools.chain([self._merge(first)], map(self.__getitem__, words))
+
+    def _merge(self, run: str) -> object:
+        parts = (run[at : at + LONGEST_MERGED] for at in range(0, len(run), LONGEST_MERGED))
+        return self.keep([token for part in parts for token in self.encoding.encode_ordinary(part)])

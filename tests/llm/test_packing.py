@@ -64,6 +64,14 @@ def test_counting_by_words_equals_encoding_whole_texts(spark, tokenizer):
     assert_same_rows(counted, [(text, len(encode(text))) for text in texts])
 
 
+def test_enormous_runs_without_spaces_read_back_exactly(spark, tokenizer):
+    text = "é" + "a" * 1_000_000 + "\n" * 100_000 + " end"
+    columns = tokenizer.token_ids(text_bytes()), tokenizer.token_count(text_bytes())
+    ids, count = (documents(spark, [(1, text)]).select(column).first()[0] for column in columns)
+    assert len(ids) == count
+    assert tokenizer.encoding().decode(ids) == text
+
+
 def test_batches_of_odd_rows_hold_every_token_once(spark, tokenizer):
     rows = odd_documents() + [(100 + number, prose(number, number % 40)) for number in range(200)]
     docs = documents(spark, rows, "bucket", "n_tokens")
