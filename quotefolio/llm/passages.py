@@ -31,9 +31,12 @@ from pyspark.sql import functions as F
 from quotefolio.llm import radix
 from quotefolio.llm.arrays import changes, eight_bytes, find, mix, ranges, runs
 from quotefolio.llm.frames import as_task, text_bytes
+from quotefolio.operators.joins import hot_key_hashes
 
 # Signatures are computed for this many windows at a time, to stay within the processor's cache.
 WINDOWS_AT_ONCE = 1 << 15
+# The most equal rows that one folded row stands for.
+MOST_COPIES = 1000
 NO_ID = np.iinfo(np.int64).max
 
 _CENSUS = "bucket int, block int, mark array<int>, uses array<int>"
@@ -42,7 +45,10 @@ _STRETCHES = (
     "bucket int, block int, start array<int>, windows array<int>, owner array<long>, text binary"
 )
 _LOST = "block int, bucket int, start array<int>, windows array<int>"
-_RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+_RESULT = (
+    "doc_id long, copies long, n_bytes long, "
+    "spans array<struct<start: long, end: long>>, kept binary"
+)
 
 
 def remove_repeated_passages(
@@ -65,13 +71,33 @@ def remove_repeated_passages(
     total = texts.agg(F.sum(F.length("text") + width)).first()[0] or 0
     sort = _SuffixSort(width, total // block_bytes + 1, crowd=max(block_bytes // width, 2))
 
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(sort.parts)).cast("int")
-    blocks = texts.withColumn("block", block).groupBy("block")
+    block = F.pmod(F.xxhash64("doc_id", "text", "salt"), F.lit(sort.parts)).cast("int")
+    blocks = _folded(texts).withColumn("block", block).groupBy("block")
     census = blocks.applyInArrow(as_task(sort.report_signatures), _CENSUS).groupBy("bucket")
     shared = census.applyInArrow(as_task(sort.find_shared_signatures), _SHARED).groupBy("block")
     stretches = blocks.cogroup(shared).applyInArrow(as_task(sort.send_windows), _STRETCHES)
     lost = stretches.groupBy("bucket").applyInArrow(as_task(sort.find_later_copies), _LOST)
-    return blocks.cogroup(lost.groupBy("block")).applyInArrow(as_task(sort.cut), _RESULT)
+    cut = blocks.cogroup(lost.groupBy("block")).applyInArrow(as_task(sort.cut), _RESULT)
+    return cut.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+
+
+def _folded(texts: DataFrame) -> DataFrame:
+    """The rows with their number of ``copies``, and a ``salt`` that spreads them over the blocks.
+
+    No hash tells apart rows that repeat both id and text. If they are many, they are counted, and
+    go on as a few rows that each stand for a share of them.
+    """
+    hot = hot_key_hashes(texts, texts.columns)
+    is_hot = F.xxhash64(*texts.columns).isin(hot)
+    single = texts.where(~is_hot).withColumns({"salt": F.lit(0), "copies": F.lit(1)})
+    shares = (
+        texts.where(is_hot)
+        .groupBy(texts.columns)
+        .count()
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(MOST_COPIES))))
+        .withColumn("copies", F.least(F.col("count") - F.col("salt"), F.lit(MOST_COPIES)))
+    )
+    return single.union(shares.drop("count"))
 
 
 class _Block:
@@ -80,7 +106,7 @@ class _Block:
     def __init__(self, rows: pa.Table, width: int):
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.width = width
-        self.doc_ids = rows["doc_id"]
+        self.doc_ids, self.copies = rows["doc_id"], rows["copies"]
         self.data = b"".join(rows["text"].to_pylist())
         self.bounds = np.append(0, np.cumsum(pc.binary_length(rows["text"]).to_numpy()))
 
@@ -210,6 +236,7 @@ class _SuffixSort:
         return pa.table(
             {
                 "doc_id": block.doc_ids,
+                "copies": block.copies,
                 "n_bytes": np.diff(block.bounds),
                 "spans": pa.ListArray.from_arrays(_int32(first_spans), spans),
                 "kept": pa.array(kept, pa.binary()),

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 
 from quotefolio.llm import queries, radix
 from quotefolio.llm.passages import remove_repeated_passages
+from tests.comparing import physical_plan
 from tests.llm.brute_force import without_repeated_passages
 from tests.llm.corpus import assert_same_rows, documents, odd_documents, prose, sample_rows
 
@@ -54,6 +56,18 @@ def test_copies_boilerplate_and_periodic_text_match_brute_force(spark, width, bl
     assert_same_rows(result, without_repeated_passages(rows, width))
 
 
+def test_a_row_that_repeats_very_often_comes_back_as_often(spark):
+    rows = [(1, prose("hot", 12)), (3, prose("hot", 30))] + [(2, prose("hot", 20))] * 10_500
+    result = remove_repeated_passages(documents(spark, rows), block_bytes=200_000)
+    assert_same_rows(result, without_repeated_passages(rows, 50))
+
+
+def test_the_texts_are_shuffled_only_once(spark, sample_folder):
+    result = queries.repeated_passages(spark, sample_folder)
+    result.collect()
+    assert len(re.findall(r"^\(\d+\) ReusedExchange", physical_plan(result), re.MULTILINE)) == 2
+
+
 def test_odd_rows(spark):
     rows = odd_documents()
     result = remove_repeated_passages(documents(spark, rows, "kept"), block_bytes=100_000)
