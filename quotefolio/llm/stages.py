@@ -5,7 +5,7 @@ the last give back the columns of ``docs``, whatever these are called, with ``n_
 to date. No rows give no rows. Odd rows fare as the operators describe, unless a step says more.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotefolio.llm.decontamination import decontaminate
@@ -22,13 +22,14 @@ MOST_CONTAMINATED_SHARE = 0.5
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects. Without any labels, all stay."""
     graded = grade_by_labels(_packed(docs), read_table(spark, data_dir, "labels"))
-    return graded.where("kept").select("row.*")
+    return _unpacked(graded.where("kept"), F.col("text"))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Delete later copies of runs of lines, and the documents that this leaves blank."""
     cut = remove_repeated_lines(_packed(docs))
-    return _rewritten(cut.where((F.size("removed_runs") == 0) | F.col("clean_text").rlike(r"\S")))
+    stays = (F.size("removed_runs") == 0) | F.col("clean_text").rlike(r"\S")
+    return _unpacked(cut.where(stays), F.col("clean_text"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,7 +40,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def cut_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out passages of the benchmark, and drop the documents that are mostly such passages."""
     marked = decontaminate(_packed(docs), read_table(spark, data_dir, "benchmark"))
-    return _rewritten(marked.where(F.col("n_hit") <= MOST_CONTAMINATED_SHARE * F.col("n_words")))
+    stays = F.col("n_hit") <= MOST_CONTAMINATED_SHARE * F.col("n_words")
+    return _unpacked(marked.where(stays), F.col("clean_text"))
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,15 +50,15 @@ def pack_into_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """Put the caller's columns out of the way of those that an operator adds."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """Put the caller's other columns out of the way of those that an operator adds."""
+    others = F.struct("*").withField("text", F.lit(""))
+    return docs.select("doc_id", "text", others.alias("row"))
 
 
-def _rewritten(packed: DataFrame) -> DataFrame:
-    """The caller's columns, with ``clean_text`` as their text."""
-    row = F.col("row").withField("text", F.col("clean_text"))
+def _unpacked(packed: DataFrame, text: Column) -> DataFrame:
+    """The caller's columns, with the given text."""
+    row = F.col("row").withField("text", text)
     if "n_chars" in packed.schema["row"].dataType.names:
-        changed = F.col("clean_text") != F.col("text")
-        n_chars = F.when(changed, F.length("clean_text")).otherwise(F.col("row.n_chars"))
+        n_chars = F.when(text != F.col("text"), F.length(text)).otherwise(F.col("row.n_chars"))
         row = row.withField("n_chars", n_chars)
     return packed.select(row.alias("row")).select("row.*")
