@@ -15,8 +15,9 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and continue from there.
 
-    Spark is asked to release the shuffle files behind them at once. Otherwise those of all steps
-    of an operator would pile up until the next garbage collection. The setting is then put back.
+    What the step leaves behind is released at once, or that of an operator's many steps would pile
+    up: its shuffle files by a setting, which is then put back, and its plans and broadcasts by a
+    garbage collection, which Spark by itself starts only every half hour.
     """
     settings = rows.sparkSession.conf
     earlier = settings.get(_RELEASE_SHUFFLES)
@@ -25,6 +26,7 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return scratch.write_and_read(rows, label)
     finally:
         settings.set(_RELEASE_SHUFFLES, earlier)
+        rows.sparkSession._jvm.java.lang.System.gc()
 
 
 def as_task(method: Callable) -> Callable:
