@@ -1,7 +1,8 @@
 """Deleting later copies of repeated runs of lines, found with a suffix array over line ids.
 
 A line that occurs once can be part of no repeat. So the sequences that are sorted are the stretches
-of repeated lines between such lines, and the texts themselves are shuffled only once, to be cut.
+of repeated lines between such lines, and of equal stretches only the earliest, since the others
+are repeats as a whole. The texts themselves are shuffled only once, to be cut.
 """
 
 import itertools
@@ -46,11 +47,15 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     Different texts with one id are ordered by their hashes. Rows that repeat both id and text are
     one document and get the same result. A long text only adds passes: one for each doubling.
     """
-    lines = store(_repeated_lines(docs), "lines")
+    stretches = store(_stretches(docs), "stretches")
+    lines = store(_earliest_lines(stretches), "lines")
+    later = stretches.join(lines.where(F.col("before") == 0), ["document", "line"], "anti")
     repeats = (
         longest_earlier_repeats(suffix_array(lines))
-        .where(F.col("repeated") >= min_lines)
         .join(lines, "at")
+        .select("document", "line", "repeated")
+        .union(later.select("document", "line", F.size("symbols")))
+        .where(F.col("repeated") >= min_lines)
         .groupBy("document")
         .agg(F.collect_list(F.array("line", "repeated")).alias("removed_runs"))
     )
@@ -58,8 +63,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     return cut.withColumn("clean_text", F.coalesce(F.col("clean_text").cast("string"), "text"))
 
 
-def _repeated_lines(docs: DataFrame) -> DataFrame:
-    """The lines that occur more than once, as the elements of a suffix array.
+def _stretches(docs: DataFrame) -> DataFrame:
+    """``document``, first ``line`` and ids (``symbols``) of each stretch of lines that recur.
 
     A line's id is the rank of its 128-bit digest.
     """
@@ -72,17 +77,26 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     lines = documents.select("document", F.posexplode("digests").alias("line", "digest"))
     repeated = lines.groupBy("digest").count().where(F.col("count") > 1).select("digest")
 
-    stretch = Window.partitionBy("document", "stretch")
     place = F.row_number().over(Window.partitionBy("document").orderBy("line"))
     return (
         join_skewed(lines, rank_distinct(repeated, "symbol"), ["digest"])
-        .drop("digest")
-        .repartitionByRange("document")
         .withColumn("stretch", F.col("line") - place)
-        .withColumn("before", F.col("line") - F.min("line").over(stretch))
-        .withColumn("room", F.max("line").over(stretch) - F.col("line") + 1)
-        .drop("stretch")
-        .sortWithinPartitions("document", "line")
+        .groupBy("document", "stretch")
+        .agg(F.sort_array(F.collect_list(F.struct("line", "symbol"))).alias("lines"))
+        .selectExpr("document", "lines[0].line AS line", "lines.symbol AS symbols")
+    )
+
+
+def _earliest_lines(stretches: DataFrame) -> DataFrame:
+    """The lines of the earliest of equal stretches, as the elements of a suffix array."""
+    before = F.col("before")
+    return (
+        stretches.groupBy("symbols")
+        .agg(F.min(F.struct("document", "line")).alias("start"))
+        .orderBy("start")
+        .select("start.*", F.size("symbols").alias("size"), F.posexplode("symbols"))
+        .toDF("document", "line", "size", "before", "symbol")
+        .withColumns({"line": F.col("line") + before, "room": F.col("size") - before})
         .withColumn("at", F.monotonically_increasing_id())
     )
 

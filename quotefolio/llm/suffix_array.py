@@ -40,7 +40,7 @@ def suffix_array(elements: DataFrame) -> DataFrame:
         *[F.col(name).alias(f"other_{name}") for name in suffixes.columns],
     )
     pairs = ordered.join(previous, "index", "left").withColumn("lcp", F.lit(0).cast("long"))
-    return _measure_common_prefixes(pairs, suffixes)
+    return _measure_common_prefixes(pairs, ordered.select(suffixes.columns))
 
 
 def longest_earlier_repeats(ordered: DataFrame, chunk_rows: int = 1 << 16) -> DataFrame:
@@ -70,30 +70,30 @@ def _double_prefixes(elements: DataFrame) -> DataFrame:
     """``at``, ``room`` and ``ranks``: the ranks of a suffix's first 1, 2, 4, ... symbols.
 
     A doubled prefix is ranked by the ranks of its two halves. A suffix drops out once it is ranked
-    to its end, so late passes see only the long sequences. Lists of ranks sort like their suffixes.
+    to its end and can be no other's second half, so late passes see only the long sequences. Lists
+    of ranks sort like their suffixes. The length ranked so far is a column, ``reach``, so that all
+    passes run the same generated code.
     """
-    longest = elements.agg(F.max("room")).first()[0] or 0
-    current = elements.select("at", "before", "room", F.array("symbol").alias("ranks"))
-    finished, reach = [], 1
-    while reach < longest:
-        second_halves = (
-            _stack([*finished, current])
-            .where(F.col("before") >= reach)
-            .select((F.col("at") - reach).alias("at"), F.col("ranks").alias("second"))
-        )
-        finished.append(current.where(F.col("room") <= reach))
-        halves = (
-            current.where(F.col("room") > reach)
-            .join(second_halves, "at")
-            .withColumn("first", F.element_at("ranks", -1))
+    longest = elements.agg(F.max("room")).first()[0] or 1
+    reach, room = F.col("reach"), F.col("room")
+    current = elements.select(
+        "at", "before", room, F.array("symbol").alias("ranks"), F.lit(1).cast("long").alias("reach")
+    )
+    finished = [current.where(room == 1)]
+    for _ in range((longest - 1).bit_length()):
+        second_halves = current.where(F.col("before") >= reach).select(
+            (F.col("at") - reach).alias("at"), F.col("ranks").alias("second")
         )
+        halves = current.where(room > reach).join(second_halves, "at")
+        halves = halves.withColumn("first", F.element_at("ranks", -1))
         doubled = rank_distinct(halves.select("first", "second").distinct(), "rank")
-        ranked = join_skewed(halves, doubled, ["first", "second"]).select(
-            "at", "before", "room", F.array_append("ranks", F.col("rank")).alias("ranks")
-        )
-        current = store(ranked, "ranks")
-        reach *= 2
-    return _stack([*finished, current]).drop("before")
+        ranked = join_skewed(halves, doubled, ["first", "second"])
+        ranked = ranked.withColumn("ranks", F.array_append("ranks", F.col("rank")))
+        still_needed = current.where((room <= reach) & (F.col("before") >= 2 * reach))
+        following = ranked.select(current.columns).union(still_needed)
+        current = store(following.withColumn("reach", 2 * reach), "ranks")
+        finished.append(current.where((room <= reach) & (room > F.shiftright(reach, 1))))
+    return _stack(finished).select("at", "room", "ranks")
 
 
 def _measure_common_prefixes(pairs: DataFrame, suffixes: DataFrame) -> DataFrame:
