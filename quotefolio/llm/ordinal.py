@@ -5,7 +5,7 @@ the weights that make the score, and the thresholds ascend.
 """
 
 import collections
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -41,7 +41,7 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def fit_cumulative_link(
-    rows: SparseRows,
+    blocks: Sequence[SparseRows],
     levels: np.ndarray,
     width: int,
     penalty: float,
@@ -49,10 +49,12 @@ def fit_cumulative_link(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest likelihood, less ``penalty / 2`` times weights².
 
-    ``levels`` must hold each of 0, 1, ... up to its greatest. ``counts`` repeats the rows.
+    The rows come in ``blocks``, which keeps the working arrays small. ``levels`` must hold each of
+    0, 1, ... up to its greatest. ``counts`` repeats the rows.
     """
     counts = np.ones(len(levels)) if counts is None else counts
     top = levels.max()
+    block_starts = np.cumsum([len(block.sizes) for block in blocks])[:-1]
 
     def thresholds_of(free: np.ndarray) -> np.ndarray:
         return np.cumsum(np.append(free[:1], np.exp(free[1:])))
@@ -60,7 +62,7 @@ def fit_cumulative_link(
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, free = parameters[:width], parameters[width:]
         cuts = np.concatenate([[-np.inf], thresholds_of(free), [np.inf]])
-        scores = rows.times(weights)
+        scores = np.concatenate([block.times(weights) for block in blocks])
         above, below = scores - cuts[levels], cuts[levels + 1] - scores
         # A level's chance is sigmoid(above) * sigmoid(below) * room, which cancels no digits.
         room = -np.expm1(-(above + below))
@@ -70,14 +72,19 @@ def fit_cumulative_link(
         by_cuts = np.bincount(levels + 1, by_below, len(cuts))
         by_cuts -= np.bincount(levels, by_above, len(cuts))
         by_free = np.cumsum(by_cuts[-2:0:-1])[::-1] * np.append(1, np.exp(free[1:]))
-        by_weights = rows.transposed_times(by_above - by_below, width) + penalty * weights
+        by_weights = penalty * weights
+        for block, factors in zip(blocks, np.split(by_above - by_below, block_starts), strict=True):
+            by_weights += block.transposed_times(factors, width)
         return loss + penalty / 2 * weights @ weights, np.append(by_weights, by_free)
 
     if not top:
         return np.zeros(width), np.empty(0)
 
     # Common columns bend the loss far more than rare ones. Evening that out saves most steps.
-    squares = rows._replace(values=rows.values**2).transposed_times(counts, width)
+    squares = sum(
+        block._replace(values=block.values**2).transposed_times(factors, width)
+        for block, factors in zip(blocks, np.split(counts, block_starts), strict=True)
+    )
     scale = (penalty + TYPICAL_CURVATURE * np.append(squares, [counts.sum()] * top)) ** -0.5
 
     def scaled(parameters: np.ndarray) -> tuple[float, np.ndarray]:

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,14 +67,13 @@ def fit_quality_model(
     vectors = rated.select("doc_id", "label", vectorise("text").alias("vector"))
     # One vector per id keeps the bound even if ids repeat.
     vectors = vectors.groupBy("doc_id", "label").agg(F.max("vector").alias("vector"))
-    sample = vectors.select("doc_id", "label", "vector.*").toArrow().sort_by("doc_id")
-    sizes = pc.list_value_length(sample["columns"]).to_numpy()
-    grades, levels = np.unique(sample["label"].to_numpy()[sizes > 0], return_inverse=True)
+    vectors = vectors.select("doc_id", "label", "vector.*").where(F.size("columns") > 0)
+    sample = vectors.orderBy("doc_id").toArrow()
+    grades, levels = np.unique(sample["label"].to_numpy(), return_inverse=True)
     if not len(grades):
         return QualityModel(grades, np.empty(0), np.zeros(features))
-    columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
-    rows = SparseRows(sizes[sizes > 0], columns.astype(np.intp), values)
-    weights, thresholds = fit_cumulative_link(rows, levels, features, penalty)
+    blocks = [_sparse_rows(batch) for batch in sample.to_batches(max_chunksize=512)]
+    weights, thresholds = fit_cumulative_link(blocks, levels, features, penalty)
     return QualityModel(grades, thresholds, weights)
 
 
@@ -112,6 +110,11 @@ def grade_quality(
     return with_fields(docs, grade.asNondeterministic()(text_bytes()))
 
 
+def _sparse_rows(batch: pa.RecordBatch) -> SparseRows:
+    parts = batch["columns"].value_lengths(), batch["columns"].flatten(), batch["values"].flatten()
+    return SparseRows(*(part.to_numpy() for part in parts))
+
+
 def _features(texts: list[bytes], width: int) -> SparseRows:
     """Each word counts under itself, under its shape, and under how much of it is a repeat.
 

@@ -167,7 +167,7 @@ def _calibrate(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
     values, toxic, counts = np.array(sorted(histogram), float).T
     ones = np.ones(len(values), np.intp)
     [slope], [threshold] = fit_cumulative_link(
-        SparseRows(ones, ones - 1, values), toxic.astype(int), width=1, penalty=1.0, counts=counts
+        [SparseRows(ones, ones - 1, values)], toxic.astype(int), width=1, penalty=1, counts=counts
     )
     return replace(model, slope=slope, offset=-threshold)
 

@@ -71,7 +71,8 @@ def test_every_stage_removes_what_was_planted_for_it(spark, tmp_path):
 def test_odd_rows_and_clashing_columns_pass_through(spark, tmp_path):
     docs = documents(spark, odd_documents(), "kept", "clean_text", "n_hit", "component_id")
     *_, cleaned, batches = through_stages(spark, docs, write_tables(tmp_path, odd_documents(), []))
-    staying = [(doc_id,) for doc_id in (1, 2, 3, 4, 5, 5, 6, -7, 8, None, None)]
+    # Without its repeated line, document 6 is a near copy of document 5.
+    staying = [(doc_id,) for doc_id in (1, 2, 3, 4, 5, 5, -7, 8, None, None)]
     assert_same_rows(cleaned.select("doc_id"), staying)
     assert_same_rows(batches.where("token_start = 0").select("doc_id"), staying)
     assert cleaned.drop("doc_id", "text").distinct().collect() == [tuple(docs.columns[2:])]

@@ -30,7 +30,7 @@ def test_the_fit_recovers_weights_and_ordered_thresholds():
     features, weights, thresholds = chance.normal(size=(20_000, 2)), [1.5, -0.5], [-1, 0.2, 2]
     levels = np.searchsorted(thresholds, features @ weights + chance.logistic(size=20_000))
     rows = SparseRows(np.full(20_000, 2), np.tile([0, 1], 20_000), features.ravel())
-    fitted = fit_cumulative_link(rows, levels, width=2, penalty=0.01)
+    fitted = fit_cumulative_link([rows], levels, width=2, penalty=0.01)
     assert np.concatenate(fitted) == pytest.approx(weights + thresholds, abs=0.06)
 
 
