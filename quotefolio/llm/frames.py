@@ -25,7 +25,9 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     try:
         return scratch.write_and_read(rows, label)
     finally:
-        settings.set(_RELEASE_SHUFFLES, earlier)
+        # A step that overlaps another may have met its "true", and must not put that back.
+        if earlier != "true":
+            settings.set(_RELEASE_SHUFFLES, earlier)
         rows.sparkSession._jvm.java.lang.System.gc()
 
 
