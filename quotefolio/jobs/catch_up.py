@@ -17,7 +17,7 @@ from quotefolio.jobs.assets import refresh_assets
 from quotefolio.jobs.companies import refresh_stock_info
 from quotefolio.jobs.news import append_new_news, newest_story
 from quotefolio.jobs.quotes import refresh_quote_window
-from quotefolio.operators.columns import conform, stack
+from quotefolio.operators.columns import stack
 from quotefolio.operators.news_merging import is_after
 from quotefolio.operators.quote_merging import REFRESH_WINDOW, replace_window
 from quotefolio.operators.responses import ASSETS, HISTORY, INFO, NEWS
@@ -82,8 +82,8 @@ def pending_fetches(warehouse: Warehouse, responses: DataFrame) -> list[Row]:
 
     def is_loaded(fetch: Row) -> bool:
         then = finished.get(fetch[:2])
-        if then is None or then.responses is None:
-            return then is not None
+        if then is None:
+            return False
         return fetch.responses <= then.responses and fetch.last_response <= then.last_response
 
     return list(itertools.dropwhile(is_loaded, sorted(landed.agg(*sizes).collect())))
@@ -103,8 +103,7 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
 
 
 def _finished(warehouse: Warehouse) -> DataFrame:
-    record = warehouse.table(FINISHED_FETCHES, schema=FINISHED_SCHEMA)
-    return conform(record.read(), FINISHED_SCHEMA)
+    return warehouse.table(FINISHED_FETCHES, schema=FINISHED_SCHEMA).read()
 
 
 def _rewind(warehouse: Warehouse, pending: list[Row]) -> None:
@@ -117,7 +116,7 @@ def _rewind(warehouse: Warehouse, pending: list[Row]) -> None:
 
     current = {feed: table.version().number for feed, table in tables.items()}
     unfinished = {feed: tag for feed, tag in record.version().tags.items() if tag != _IDLE}
-    repeated = finished.where(is_pending).groupBy("feed").min("version_before").dropna()
+    repeated = finished.where(is_pending).groupBy("feed").min("version_before")
     starts = current | unfinished | dict(repeated.collect())
     record.replace(finished.where(~is_pending), tags=starts)
     for feed, table in tables.items():
