@@ -1,9 +1,10 @@
 """Whether a ticker's next close is higher, from the wording of a story, by logistic regression."""
 
-from pyspark.ml.classification import LogisticRegression
+import json
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotefolio import scratch
@@ -44,9 +45,19 @@ def predict_news_direction(news: DataFrame, quotes: DataFrame, test_days: int =
     ).fit(hasher.transform(training))
     if model.summary.totalIterations >= MOST_STEPS:
         raise ArithmeticError(f"The model did not converge within {MOST_STEPS} steps")
-    return model.transform(hasher.transform(test)).select(
-        "id", "ticker", "dt", "went_up", vector_to_array(F.col("probability"))[1].alias("score")
-    )
+    return hasher.transform(test).select("id", "ticker", "dt", "went_up", _score(model))
+
+
+def _score(model: LogisticRegressionModel) -> Column:
+    """The model's chance for the binary ``features``, from its weights alone.
+
+    ``model.transform`` would send the model to the tasks together with its session, which cannot
+    be serialised once any job has used an ``Observation``.
+    """
+    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    slots = F.unwrap_udt("features")["indices"]
+    margin = F.aggregate(slots, F.lit(model.intercept), lambda total, slot: total + weights[slot])
+    return (1 / (1 + F.exp(-margin))).alias("score")
 
 
 def _examples(news: DataFrame, quotes: DataFrame) -> DataFrame:

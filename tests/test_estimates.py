@@ -6,6 +6,7 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from quotefolio.learning import factors
@@ -186,7 +187,8 @@ def test_range_forecast_never_looks_ahead(spark):
     assert_rows(after, rows_of(before))
 
 
-def test_news_direction_ranks_held_out_stories(spark, sample_folder):
+def test_news_direction_ranks_held_out_stories_also_after_an_observed_job(spark, sample_folder):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     result = estimates.predict_news_direction(spark, sample_folder).toPandas()
     up, down = (result.score[result.went_up == label].to_numpy() for label in (1, 0))
     assert result.score.between(0, 1).all()
