@@ -3,7 +3,6 @@
 import json
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +11,12 @@ from quotefolio.functions.text import words
 from quotefolio.functions.tickers import plain_ticker
 from quotefolio.functions.times import day_of, each_day
 from quotefolio.functions.windows import by_ticker
+from quotefolio.learning.hashed_words import fit_hasher
 from quotefolio.learning.holdout import split_by_time
 from quotefolio.operators.closes import daily_closes
 from quotefolio.operators.joins import look_up
 from quotefolio.operators.news_impact import dated_stories
 
-# Every word is hashed into one of this many weights.
-WORD_SLOTS = 2**16
 # The tolerance ends the fit. One that has not converged after this many steps raises.
 MOST_STEPS = 1000
 
@@ -35,7 +33,7 @@ def predict_news_direction(news: DataFrame, quotes: DataFrame, test_days: int =
     if rises in (0, stories):
         return test.drop("words").withColumn("score", F.lit((rises + 1) / (stories + 2)))
 
-    hasher = HashingTF(numFeatures=WORD_SLOTS, binary=True, inputCol="words", outputCol="features")
+    hasher = fit_hasher(training, "words", binary=True)
     model = LogisticRegression(
         labelCol="went_up",
         regParam=stories**-0.5,

@@ -1,16 +1,13 @@
 """A company's sector from the words of its business summary, by naive Bayes."""
 
-from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer, VarianceThresholdSelector
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotefolio import scratch
 from quotefolio.functions.text import words
-
-# Every word is hashed into one of this many slots.
-WORD_SLOTS = 2**16
+from quotefolio.learning.hashed_words import fit_hasher
 
 
 def fill_missing_sector(companies: DataFrame, hold_out_every: int = 5) -> DataFrame:
@@ -26,23 +23,10 @@ def fill_missing_sector(companies: DataFrame, hold_out_every: int = 5) -> DataFr
     asked, training = described.where(is_asked), scratch.checkpoint(described.where(~is_asked))
     if training.isEmpty():
         return asked.drop("words").withColumn("predicted", F.lit(None).cast("string"))
-    vectorizer = _fit_vectorizer(training)
+    vectorizer = fit_hasher(training, "words", binary=True)
     sectors = StringIndexer(inputCol="sector", outputCol="label").fit(training)
     model = NaiveBayes(smoothing=0.5).fit(sectors.transform(vectorizer.transform(training)))
     predicted = F.lit(list(sectors.labels))[F.col("prediction").cast("int")]
     return model.transform(vectorizer.transform(asked)).select(
         "index", "ticker", "sector", predicted.alias("predicted")
     )
-
-
-def _fit_vectorizer(training: DataFrame) -> Transformer:
-    """Hashed words, without the slots that are the same in all rows and so say nothing.
-
-    Most of these are empty, and smoothing them too would favour the largest sector.
-    """
-    hasher = HashingTF(numFeatures=WORD_SLOTS, binary=True, inputCol="words", outputCol="slots")
-    selector = VarianceThresholdSelector(featuresCol="slots", outputCol="features")
-    varying = selector.fit(hasher.transform(training))
-    if not varying.selectedFeatures:
-        return hasher.setOutputCol("features")
-    return PipelineModel([hasher, varying])

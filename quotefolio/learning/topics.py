@@ -1,7 +1,8 @@
 """The recurring topics of the news, by latent Dirichlet allocation."""
 
+from pyspark.ml import Transformer
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import HashingTF, StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +10,13 @@ from pyspark.sql import functions as F
 from quotefolio import scratch
 from quotefolio.functions.text import words
 from quotefolio.functions.times import month_of
+from quotefolio.learning.hashed_words import fit_hasher
 from quotefolio.operators.joins import look_up
 from quotefolio.operators.news_impact import dated_stories
 
 # A word in more than this share of the stories is filler, in any language. There can be no more of
 # them than the words of five average stories.
 FILLER_SHARE = 0.2
-# Every other word is hashed into one of this many slots.
-WORD_SLOTS = 2**16
 
 # Each pass learns from every story.
 TRAINING_PASSES = 20
@@ -58,8 +58,9 @@ def _topic_mixes(texts: DataFrame, topics: int, seed: int) -> tuple[DataFrame, C
     remover = StopWordsRemover(
         stopWords=filler, caseSensitive=True, locale="en_US", inputCol="words", outputCol="terms"
     )
-    hasher = HashingTF(numFeatures=WORD_SLOTS, inputCol="terms", outputCol="features")
-    counted = hasher.transform(remover.transform(texts))
+    terms = remover.transform(texts)
+    hasher = fit_hasher(terms, "terms")
+    counted = hasher.transform(terms)
     # With an offset near zero, the first pass wholly replaces the random start.
     model = LDA(
         k=topics,
@@ -78,10 +79,10 @@ def _topic_mixes(texts: DataFrame, topics: int, seed: int) -> tuple[DataFrame, C
     return scratch.checkpoint(mixes.withColumn("mix", mix)), top_words
 
 
-def _top_words(model: LDAModel, hasher: HashingTF, usage: DataFrame) -> list[str]:
+def _top_words(model: LDAModel, hasher: Transformer, usage: DataFrame) -> list[str]:
     """Each topic's heaviest slots, named by the commonest word that falls into them."""
     ranked = (-model.topicsMatrix().toArray()).argsort(axis=0, kind="stable")[:WORDS_PER_TOPIC]
-    slot = F.unwrap_udt("features")["indices"][0]
+    slot = F.get(F.unwrap_udt("features")["indices"], 0)
     names = dict(
         hasher.transform(usage.withColumn("terms", F.array("word")))
         .where(slot.isin(ranked.ravel().tolist()))
