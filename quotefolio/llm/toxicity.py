@@ -6,6 +6,9 @@ words: those of the expressions (words and pairs of words) that are significantl
 in one class. All other words are one symbol, within which both classes share their counts. That
 shared factor cancels from the likelihood ratio and is never computed.
 
+An insult comes in many inflections and compounds, most of them too rare to be telling alone. So the
+beginnings of words, their *stems*, are tested as well, and a rare word shares its stem's counts.
+
 Spark does all the counting. What is collected is bounded by ``max_expressions`` and ``max_pairs``.
 """
 
@@ -23,11 +26,17 @@ from quotefolio.llm.arrays import changes, find, runs
 from quotefolio.llm.frames import labelled_sample, text_bytes, with_fields
 from quotefolio.llm.kneser_ney import CLASSES, ClassModels, estimate_models
 from quotefolio.llm.ordinal import SparseRows, fit_cumulative_link, sigmoid
-from quotefolio.llm.words import ALPHANUMERIC, hash_words, portions
+from quotefolio.llm.words import ALPHANUMERIC, Words, portions
 
 # The symbols for the start of a text and for all words that are not telling. Telling words follow.
 START, OTHER, FIRST_WORD = range(3)
 
+# The lengths of the stems that a word backs off to, longest first.
+STEM_BYTES = (8, 7, 6, 5, 4)
+# Stems come in bursts with a text's language and topic. So one is telling only if toxic texts have
+# it significantly more than this many times as often as ordinary ones.
+STEM_EXCESS = 2
+
 # The ratio is taken per word as if a text had this many neutral words more, to calm short texts.
 EXTRA_WORDS = 20
 # Ratios are calibrated on a scale that is linear up to about this size and logarithmic beyond.
@@ -36,7 +45,7 @@ RATIO_SCALE = 0.01
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the telling words, the two models, and the curve from ratio to score."""
+    """The hashes of the telling words and stems, both models, and the curve from ratio to score."""
 
     words: np.ndarray
     classes: ClassModels
@@ -118,13 +127,17 @@ def _telling_words(labelled: DataFrame, sizes: tuple[int, int], most: int) -> np
 
     The test is Dunning's log-likelihood ratio. It counts documents, so that a text that repeats
     itself proves nothing. The bar rises with the corpus, and is twice as high for a pair.
+    A stem counts once for each different word that continues it in a document.
     """
     if not all(sizes):
         return np.empty(0, np.int64)
     having = [F.col(name) for name in CLASSES]
     lacking = [size - count for size, count in zip(sizes, having, strict=True)]
     evidence = _evidence(having, sizes) + _evidence(lacking, sizes)
-    margin = evidence / F.when(F.col("key") < 2**31, 1).otherwise(2)
+    tilted = sizes[0], STEM_EXCESS * sizes[1]
+    of_stem = F.when(having[1] / tilted[1] > having[0] / tilted[0], _evidence(having, tilted))
+    key = F.col("key")
+    margin = F.when(key < 0, of_stem).when(key < 2**31, evidence).otherwise(evidence / 2)
     telling = (
         _count_by_class(labelled, _distinct_expressions)
         .where(margin > math.log(sum(sizes)))
@@ -132,7 +145,7 @@ def _telling_words(labelled: DataFrame, sizes: tuple[int, int], most: int) -> np
         .limit(most)
     )
     keys = telling.select("key").toArrow()["key"].to_numpy()
-    return np.setdiff1d(np.divmod(keys, 2**31), [0])
+    return np.setdiff1d(np.divmod(np.abs(keys), 2**31), [0])
 
 
 def _evidence(counts: list[Column], sizes: tuple[int, int]) -> Column:
@@ -172,33 +185,40 @@ def _calibrate(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
     return replace(model, slope=slope, offset=-threshold)
 
 
-def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Words as numbers from 1 to 2^31 - 1, so that two fit a long, and the words per text."""
-    hashes, lengths = hash_words(texts, ALPHANUMERIC)
-    return np.maximum(hashes >> 33, 1).view(np.int64), lengths
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """Hashes as numbers from 1 to 2^31 - 1, so that two fit a long."""
+    return np.maximum(hashes >> 33, 1).view(np.int64)
 
 
 def _distinct_expressions(texts: list[bytes]) -> np.ndarray:
-    """Each word and each pair of neighbouring words, once per text that has it."""
-    hashes, lengths = _word_hashes(texts)
-    found = []
-    for words in np.split(hashes, np.cumsum(lengths)[:-1]):
-        expressions = np.sort(np.append(words, words[:-1] << 31 | words[1:]))
-        found.append(expressions[changes(expressions)])
+    """Per text: its distinct words, their stems (negated), and its distinct pairs of neighbours."""
+    words = Words(texts, ALPHANUMERIC)
+    hashes, text = _short(words.hashes()), np.repeat(np.arange(len(texts)), words.counts)
+    order = np.argsort(text << 31 | hashes)
+    distinct = order[changes(text, hashes[order])]
+    found = [hashes[distinct], *(-_short(words.stems(distinct, size)[1]) for size in STEM_BYTES)]
+    for own in np.split(hashes, np.cumsum(words.counts)[:-1]):
+        pairs = np.sort(own[:-1] << 31 | own[1:])
+        found.append(pairs[changes(pairs)])
     return np.concatenate(found)
 
 
 def _bigrams(texts: list[bytes], telling: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The context and the symbol of every word, and the words per text.
 
-    A word that merely repeats the one before it is no further evidence.
+    A word that is not telling itself takes the symbol of its longest telling stem. One that merely
+    repeats the word before it is no further evidence.
     """
-    hashes, lengths = _word_hashes(texts)
-    places = find(telling, hashes)
+    words = Words(texts, ALPHANUMERIC)
+    hashes, lengths = _short(words.hashes()), words.counts
+    known = find(telling, hashes)
+    for size in STEM_BYTES:
+        places, stems = words.stems(np.flatnonzero(known < 0), size)
+        known[places] = find(telling, _short(stems))
     firsts = (np.cumsum(lengths) - lengths)[lengths > 0]
     is_new = changes(hashes)
     is_new[firsts] = True
-    symbols = np.where(is_new & (places >= 0), places + FIRST_WORD, OTHER)
+    symbols = np.where(is_new & (known >= 0), known + FIRST_WORD, OTHER)
     contexts = np.roll(symbols, 1)
     contexts[firsts] = START
     return contexts, symbols, lengths

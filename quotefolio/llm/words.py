@@ -38,22 +38,38 @@ def portions(texts: pa.Array | pa.ChunkedArray) -> Iterator[list[bytes]]:
         yield portion
 
 
+class Words:
+    """The words of several texts, text after text. ``counts`` has their number in each text."""
+
+    def __init__(self, texts: list[bytes], table: bytes):
+        data = b" ".join([b"", *texts, b""]).translate(table)
+        in_word = np.frombuffer(data, np.uint8) != ord(" ")
+        edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+        self.starts, self.lengths = edges[::2], edges[1::2] - edges[::2]
+        text_ends = np.cumsum([len(text) + 1 for text in texts])
+        self.counts = np.diff(np.searchsorted(self.starts, text_ends), prepend=0)
+        self.pieces = eight_bytes(data)
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of every word."""
+        hashes = _hash_pieces(self.pieces[self.starts], self.lengths)
+        long = np.flatnonzero(self.lengths > 8)
+        further = (self.lengths[long] - 1) // 8
+        word, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
+        rest = _hash_pieces(self.pieces[self.starts[word] + skipped], self.lengths[word] - skipped)
+        np.add.at(hashes, word, rest)
+        return hashes
+
+    def stems(self, places: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``places`` whose words go on after ``size`` bytes (up to 8), and hashes of these."""
+        longer = places[self.lengths[places] > size]
+        return longer, mix((self.pieces[self.starts[longer]] << 64 - 8 * size) - size)
+
+
 def hash_words(texts: list[bytes], table: bytes) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, text after text, and the number of words in each text."""
-    data = b" ".join([b"", *texts, b""]).translate(table)
-    in_word = np.frombuffer(data, np.uint8) != ord(" ")
-    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    text_ends = np.cumsum([len(text) + 1 for text in texts])
-    counts = np.diff(np.searchsorted(starts, text_ends), prepend=0)
-
-    pieces = eight_bytes(data)
-    hashes = _hash_pieces(pieces[starts], lengths)
-    long = np.flatnonzero(lengths > 8)
-    further = (lengths[long] - 1) // 8
-    word, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
-    np.add.at(hashes, word, _hash_pieces(pieces[starts[word] + skipped], lengths[word] - skipped))
-    return hashes, counts
+    words = Words(texts, table)
+    return words.hashes(), words.counts
 
 
 def _hash_pieces(pieces: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:

@@ -55,6 +55,15 @@ def test_a_phrase_is_told_from_its_harmless_words(spark):
     assert np.mean([(row.score > 0.5) == (row.doc_id % 4 == 0) for row in rows]) >= 0.97
 
 
+def test_an_unseen_inflection_backs_off_to_its_stem(spark):
+    # "Snarg" with any ending is an insult made up for this test. No two texts have the same one.
+    texts = [text_with(n, "snarg" if n % 4 else f"snarg{prose(n, 1)}{n}") for n in range(200)]
+    docs = documents(spark, enumerate(texts))
+    model = fit_toxicity_model(docs, labels(spark, [(n, int(n % 4 == 0)) for n in range(120)]))
+    rows = score_toxicity(docs.where("doc_id >= 120"), model).collect()
+    assert {row.doc_id for row in rows if row.score >= 0.3} == set(range(120, 200, 4))
+
+
 def test_odd_rows(spark):
     # "Grumbleworm" is an insult made up for this test.
     rows = odd_documents()
@@ -88,5 +97,5 @@ def test_the_query_is_accurate_on_held_out_labels(spark, test_data):
     rows = queries.toxicity_scores(spark, str(test_data / "sf0.1")).where("held_out").collect()
     outcomes = [(known[row.doc_id], row.predicted) for row in rows if row.doc_id in known]
     truth, predicted = np.array(outcomes).T
-    assert predicted[truth == 1].mean() >= 0.85
+    assert predicted[truth == 1].mean() >= 0.93
     assert truth[predicted == 1].mean() >= 0.85
