@@ -4,6 +4,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotefolio.llm.licences import catalogue_of
+
 # The usual names of common licences.
 NAMES = {
     "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the GNU AGPL v3"],
@@ -127,9 +129,26 @@ TEXTS = {
     "MIT": (MIT, ["MIT License", "The MIT License", "The MIT License (MIT)"]),
 }
 
+# The long licences, as Debian ships their full texts, by the digests that ``catalogue_of`` gives.
+LONG_TEXT_DIGESTS = {
+    "Apache-2.0": "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
+    "Artistic-1.0-Perl": "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c",
+    "CC0-1.0": "2fcc0a733ca86eb3d1d620d7edf798a1d8fb5566e70adccc61d5e430c420b60f",
+    "GFDL-1.2": "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9",
+    "GFDL-1.3": "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103",
+    "GPL-1.0": "415e1cbe182c8e01d8eef529a7989e725e12684f9996e71989919c2c294624d8",
+    "GPL-2.0": "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",
+    "GPL-3.0": "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e",
+    "LGPL-2.0": "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
+    "LGPL-2.1": "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+    "LGPL-3.0": "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",
+    "MPL-1.1": "53c8158fd9e5836e06dd3720254f8992253d1b60fdcc6326be976d618adef4f3",
+    "MPL-2.0": "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d",
+}
+
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``licence`` and ``text`` for every text and notice above."""
+    """``licence`` and ``digest`` for every text and notice above."""
     rows = [
         (licence, f"{title}\n{text}")
         for licence, (text, titles) in TEXTS.items()
@@ -141,11 +160,13 @@ def known_licences(spark: SparkSession) -> DataFrame:
         for name in [licence, *names]
         for notice in NOTICES
     ]
-    return spark.createDataFrame(pa.table(list(zip(*rows, strict=True)), ["licence", "text"]))
+    texts = pa.table(list(zip(*rows, strict=True)), ["licence", "text"])
+    long = pa.table({"licence": [*LONG_TEXT_DIGESTS], "digest": [*LONG_TEXT_DIGESTS.values()]})
+    return catalogue_of(spark.createDataFrame(texts)).union(spark.createDataFrame(long))
 
 
 def read_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """``licence`` and ``text`` from files named ``<identifier>.txt``, as the SPDX list has them."""
+    """A catalogue from files named ``<identifier>.txt``, as the SPDX list has them."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
     licence = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
-    return files.select(licence.alias("licence"), F.col("value").alias("text"))
+    return catalogue_of(files.select(licence.alias("licence"), F.col("value").alias("text")))

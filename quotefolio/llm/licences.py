@@ -44,8 +44,17 @@ _LINE_OPENING = rf"\n[^\p{{L}}\p{{N}}\n]{{0,40}}?(?:{_COPYRIGHT}|{_LIST_MARKER})
 MOST_BROADCAST_DIGESTS = 200_000
 
 
+def catalogue_of(texts: DataFrame) -> DataFrame:
+    """``licence`` and ``digest`` for ``texts(licence, text)``, but for empty canonical forms."""
+    return (
+        texts.select("licence", _squeeze(_marked_canonical(F.col("text"))).alias("canonical"))
+        .where(F.col("canonical") != "")
+        .select("licence", F.sha2("canonical", 256).alias("digest"))
+    )
+
+
 def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Look up every text in ``catalogue(licence, text)``, as a whole and by its parts.
+    """Look up every text in ``catalogue(licence, digest)``, as a whole and by its parts.
 
     The parts are its paragraphs, its lines and the sentences of each line, since a notice mostly
     stands within other text. A part must equal an entire entry too. Gives a row per input row:
@@ -53,17 +62,12 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     known one), ``licences`` (all that were found, ascending) and ``matches``, their places as
     ``(licence, scope)``.
 
-    Null and empty texts, and those with an empty canonical form, match nothing. Entries with such
-    texts or a null licence are ignored, and a text known under two licences gives both. Null ids
+    Null and empty texts, and those with an empty canonical form, match nothing. Entries with a
+    null licence or digest are ignored, and a text known under two licences gives both. Null ids
     and repeated rows are scanned like any other, and other columns are ignored. Only digests and
     matches are shuffled, never texts.
     """
-    known = (
-        catalogue.select("licence", _squeeze(_marked_canonical(F.col("text"))).alias("canonical"))
-        .where(F.col("licence").isNotNull() & (F.col("canonical") != ""))
-        .select("licence", F.sha2("canonical", 256).alias("digest"))
-        .distinct()
-    )
+    known = catalogue.select("licence", "digest").dropna().distinct()
     if catalogue.count() <= MOST_BROADCAST_DIGESTS:
         known = F.broadcast(known)
 

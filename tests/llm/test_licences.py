@@ -2,21 +2,23 @@
 
 import hashlib
 import textwrap
+from pathlib import Path
 
 import pytest
 
 from quotefolio.llm import licence_texts, queries
 from quotefolio.llm.licence_texts import known_licences, read_licences
-from quotefolio.llm.licences import scan_licences
+from quotefolio.llm.licences import catalogue_of, scan_licences
 from tests.comparing import physical_plan
 from tests.llm.corpus import assert_same_rows, documents, odd_documents, prose, sample_rows
 
 BSD = licence_texts.TEXTS["BSD-3-Clause"][0]
 RESERVED = "LicenseRef-All-Rights-Reserved"
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
 
 
 def catalogue(spark, rows):
-    return spark.createDataFrame(rows, "licence string, text string")
+    return catalogue_of(spark.createDataFrame(rows, "licence string, text string"))
 
 
 def test_layout_spelling_and_copyright_lines_make_no_difference(spark):
@@ -40,6 +42,22 @@ def test_layout_spelling_and_copyright_lines_make_no_difference(spark):
     )
 
 
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="needs the licence texts of Debian")
+def test_whole_long_licences_are_known_by_their_digests(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-3.0": "GPL-3", "MPL-2.0": "MPL-2.0"}
+    cases = []
+    for licence, name in files.items():
+        text = (SYSTEM_LICENCES / name).read_text()
+        commented = textwrap.indent(text.upper().replace("LICENSE", "LICENCE"), "# ")
+        cases += [(text, licence), (commented, licence), (text.replace(" not ", " ", 1), None)]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    matches = scan_licences(docs, known_licences(spark)).selectExpr("doc_id", "inline(matches)")
+    assert_same_rows(
+        matches.where("scope = 'text'").drop("scope"),
+        [(doc_id, licence) for doc_id, (_, licence) in enumerate(cases) if licence],
+    )
+
+
 def test_a_changed_word_or_a_mention_is_no_match(spark):
     texts = [
         licence_texts.MIT.replace("is hereby granted", "is not granted"),
