@@ -4,21 +4,21 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # JSON may repeat a field name, and the last value counts. By default Spark rejects such text.
 REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 DEFAULT_SETTINGS = {
-    **REQUIRED_SETTINGS,
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split the hot partitions of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting once every partition of one side has measured this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # A table kept by day has many small folders. By default, each is listed in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # A run of many short jobs would otherwise compile the same stages again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -30,11 +30,19 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the defaults above. The library also runs on any session of the caller's."""
-    conf = SparkConf().setAppName("quotefolio")
-    conf.setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
+    """A session with the defaults above, unless ``settings`` or ``spark-submit`` give other values.
+
+    The library also runs on any session of the caller's.
+    """
+    conf = SparkConf().setAppName("quotefolio").set("spark.ui.showConsoleProgress", "false")
+    conf.setAll(list({**REQUIRED_SETTINGS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
+    # What was submitted can be read only from the JVM.
+    SparkContext._ensure_initialized(conf=conf)
+    submitted = SparkConf()
+    for name, default in DEFAULT_SETTINGS.items():
+        conf.setIfMissing(name, submitted.get(name, default))
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 

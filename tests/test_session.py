@@ -1,0 +1,28 @@
+"""Which settings a new session starts with."""
+
+import os
+import subprocess
+import sys
+from pathlib import Path
+
+import quotefolio
+
+JOB = """
+from quotefolio.session import build_session
+
+spark = build_session("local[1]", {"spark.sql.codegen.cache.maxEntries": "7"})
+names = "sql.codegen.cache.maxEntries", "sql.session.timeZone", "ui.enabled"
+print(*[spark.conf.get(f"spark.{name}") for name in names])
+"""
+
+
+def test_given_settings_come_before_submitted_ones_and_these_before_the_defaults():
+    submitted = "--conf spark.sql.codegen.cache.maxEntries=9 --conf spark.sql.session.timeZone=CET"
+    printed = subprocess.check_output(
+        [sys.executable, "-c", JOB],
+        cwd=Path(quotefolio.__file__).parents[1],
+        env={**os.environ, "PYSPARK_SUBMIT_ARGS": f"{submitted} pyspark-shell"},
+        text=True,
+        timeout=300,
+    )
+    assert printed.split()[-3:] == ["7", "CET", "false"]
