@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from quotefolio.learning import factors
+from quotefolio.learning import factors, news_direction
 from quotefolio.learning.correlated_pairs import correlated_pairs
 from quotefolio.learning.factors import return_factors
 from quotefolio.learning.news_direction import predict_news_direction
@@ -212,6 +212,15 @@ def test_news_direction_learns_only_from_the_earlier_stories(spark):
     assert ((result.score > 0.5) == (result.went_up == 0)).all()
 
 
+def test_a_news_model_that_has_not_converged_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(news_direction, "MOST_STEPS", 1)
+    quotes = frame(spark, QUOTES, [bar("AAA", on_day(n), 10.0 + n % 2) for n in range(61)])
+    titles = ["Soars", "Sinks"] * 30
+    stories = [story(str(n), "AAA.SA", on_day(n), title=title) for n, title in enumerate(titles)]
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        predict_news_direction(frame(spark, NEWS, stories), quotes)
+
+
 def test_news_direction_labels_each_story_from_its_first_day(spark):
     closes = {"2025-01-02": 10.0, "2025-01-06": 11.0, "2025-01-07": 11.0}
     stories = [
@@ -280,6 +289,16 @@ def test_topics_recover_the_themes_that_tickers_write_about(spark):
         assert set(top_words.split(", ")) & set(THEMES[theme])
 
 
+def test_one_story_among_thousands_can_make_a_topic(spark):
+    published = "2025-01-05T10:00:00Z"
+    stories = [story(str(n), "AAA", published, summary="markets opened") for n in range(2000)]
+    stories.append(story("rare", "BBB", published, summary=" ".join(THEMES["Mining"] * 8)))
+    result = news_topics(frame(spark, NEWS, stories), topics=2).where("ticker = 'BBB'")
+    leading = result.orderBy(F.desc("share")).first()
+    assert leading.share > 0.9
+    assert set(leading.top_words.split(", ")) >= set(THEMES["Mining"])
+
+
 @pytest.fixture
 def many_trades(spark):
     """More tickers than a sketch has counters, a few of them frequent, and some nulls."""
