@@ -3,27 +3,38 @@
 A random hyperplane separates two series with a chance proportional to the angle between them
 (Charikar's SimHash). Tickers meet only where a whole band of such signs agrees, and bands grow
 longer with the market, so that chance meetings stay rare. A meeting is screened by a short
-signature inside the join, and the few pairs that pass get their exact correlation.
+signature, and the pairs that pass get their exact correlation.
+
+Tickers of one sector resemble each other, so meetings grow much faster than the market, and they
+are never shuffled. The tickers are dealt into groups instead, and each two groups make a tile that
+one task searches. A series travels once per group, and a crowd is spread over all tiles.
 """
 
-import functools
+import itertools
 import math
-import operator
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotefolio import scratch
-from quotefolio.functions.logic import is_not_true
-from quotefolio.learning.return_matrix import RETURN_LIMIT, ReturnMatrix, dot, unit_rows
-from quotefolio.operators.joins import BLOCK_MEMBERS, pairs_within, with_group_total
+from quotefolio.learning.return_matrix import RETURN_LIMIT, ReturnMatrix, unit_rows
 
 SIGNATURE_WORDS = 8
 WORD_BITS = 63
 # A pair at the threshold fails the screening once in several thousand times.
 SCREENING_DEVIATIONS = 3.5
 
+# There are more groups only if one would hold over this many returns: 128 MB of doubles.
+LEAST_GROUPS = 8
+GROUP_CELLS = 2**24
+
+MEETINGS_AT_ONCE = 2**18
+_CELLS_AT_ONCE = 2**16
+_WORDS_AT_ONCE = 8
+
 
 def correlated_pairs(
     quotes: DataFrame, threshold: float = 0.8, miss_rate: float = 0.01, seed: int = 0
@@ -37,66 +48,107 @@ def correlated_pairs(
     separated = math.acos(threshold) / math.pi
     band_bits = matrix.tickers.bit_length() + 2
     bands = math.ceil(-math.log(miss_rate) / (1 - separated) ** band_bits)
+    bits = SIGNATURE_WORDS * WORD_BITS
+    most_differing = bits * separated + SCREENING_DEVIATIONS * math.sqrt(
+        bits * separated * (1 - separated)
+    )
+    search = _Search(threshold, bands, band_bits, most_differing, seed)
+    return (
+        _tiles(matrix)
+        .mapInArrow(search.pairs_in_tile, "a string, b string, correlation double")
+        .select(
+            F.least("a", "b").alias("ticker_a"),
+            F.greatest("a", "b").alias("ticker_b"),
+            F.least("correlation", F.lit(1.0)).alias("correlation"),
+        )
+    )
 
-    def describe(block: np.ndarray) -> dict[str, np.ndarray]:
-        rows, planes = unit_rows(block), np.random.default_rng(seed)
-        return {
-            "series": rows,
-            "signature": _sign_words(rows, planes, SIGNATURE_WORDS, WORD_BITS),
-            # One number for band and bucket together lets the join use a radix sort.
-            "buckets": _sign_words(rows, planes, bands, band_bits) * bands + np.arange(bands),
-        }
-
-    columns = "series array<double>, signature array<bigint>, buckets array<bigint>"
-    tickers = scratch.checkpoint(matrix.map_blocks(describe, columns))
-    series = tickers.select("ticker", "series")
-    correlation = F.least(dot(F.col("series_a"), F.col("series_b")), F.lit(1.0))
+
+def _tiles(matrix: ReturnMatrix) -> DataFrame:
+    """A partition per tile: each ``ticker``, its ``series``, its ``group`` and the ``other``."""
+    groups = max(LEAST_GROUPS, math.ceil(matrix.tickers * matrix.days / GROUP_CELLS))
+    low, high = F.least("group", "other"), F.greatest("group", "other")
     return (
-        _candidates(tickers, separated, bands)
-        .join(series.toDF("ticker_a", "series_a"), "ticker_a")
-        .join(series.toDF("ticker_b", "series_b"), "ticker_b")
-        .select("ticker_a", "ticker_b", correlation.alias("correlation"))
-        .where(F.col("correlation") >= threshold)
+        matrix.map_blocks(lambda block: {"series": unit_rows(block)}, "series array<double>")
+        .where(F.col("ticker").isNotNull())
+        .withColumn("group", F.pmod(F.hash("ticker"), F.lit(groups)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+        .withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
+        .repartitionById(groups * (groups + 1) // 2, "tile")
     )
 
 
-def _sign_words(rows: np.ndarray, planes: np.random.Generator, words: int, bits: int) -> np.ndarray:
-    """For each row, ``words`` integers whose bits say on which side of a random plane it lies."""
+@dataclass(frozen=True)
+class _Search:
+    """What all tiles agree on, so that no result depends on how the tickers were dealt."""
+
+    threshold: float
+    bands: int
+    band_bits: int
+    most_differing: float
+    seed: int
+
+    def pairs_in_tile(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The true pairs found across the tile's two groups, or within its only one."""
+        batches = list(batches)
+        if not batches:
+            return
+        tile = pa.concat_batches(batches)
+        batches.clear()
+        tickers, rows = tile["ticker"], tile["series"].flatten().to_numpy().reshape(len(tile), -1)
+        group, other = tile["group"].to_numpy(), tile["other"].to_numpy()
+        left, right = np.flatnonzero(group <= other), np.flatnonzero(group >= other)
+        planes = np.random.default_rng(self.seed)
+        signatures = np.column_stack([*_sign_words(rows, planes, SIGNATURE_WORDS, WORD_BITS)])
+        buckets = _sign_words(rows, planes, self.bands, self.band_bits)
+        for a, b in _meetings(buckets, self.bands, left, right):
+            differing = np.bitwise_count(signatures[a] ^ signatures[b]).sum(axis=1)
+            passes = (differing <= self.most_differing) & ((a < b) | (group[a] != group[b]))
+            a, b = a[passes], b[passes]
+            correlation = _dot_products(rows, a, b)
+            is_true = correlation >= self.threshold
+            found = tickers.take(a[is_true]), tickers.take(b[is_true]), correlation[is_true]
+            yield pa.record_batch(list(found), names=["a", "b", "correlation"])
+
+
+def _sign_words(
+    rows: np.ndarray, planes: np.random.Generator, words: int, bits: int
+) -> Iterator[np.ndarray]:
+    """``words`` times, an integer per row whose bits say on which side of a plane that row lies."""
     place_values, coarse = 1 << np.arange(bits, dtype=np.int64), rows.astype(np.float32)
     normals = (planes.standard_normal((rows.shape[1], bits), np.float32) for _ in range(words))
-    return np.column_stack([(coarse @ normal > 0) @ place_values for normal in normals])
+    for some in itertools.batched(normals, _WORDS_AT_ONCE):
+        for signs in np.hsplit(coarse @ np.hstack(some) > 0, len(some)):
+            yield signs @ place_values
 
 
-def _candidates(tickers: DataFrame, separated: float, bands: int) -> DataFrame:
-    """The distinct pairs that share a bucket and whose signatures are close enough.
+def _meetings(
+    buckets: Iterator[np.ndarray], bands: int, left: np.ndarray, right: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each pair of a ``left`` and a ``right`` row that share a bucket in any band, once.
 
-    A crowd that moves alike would meet again in every band. So the members of a crowded bucket
-    bring their earlier buckets along, and a pair that has one of these in common is passed over.
+    The left rows are taken a few at a time, so a crowd's pairs never have to fit in memory.
     """
-    bits = SIGNATURE_WORDS * WORD_BITS
-    most_differing = bits * separated + SCREENING_DEVIATIONS * math.sqrt(
-        bits * separated * (1 - separated)
-    )
-    differing = functools.reduce(
-        operator.add,
-        (
-            F.bit_count(F.col("a.signature")[word].bitwiseXOR(F.col("b.signature")[word]))
-            for word in range(SIGNATURE_WORDS)
-        ),
-    )
-    members = tickers.select("ticker", F.explode("buckets").alias("bucket"))
-    sized = with_group_total(members, ["bucket"], "ticker", size=(F.sum, F.lit(1)))
-    earlier = F.slice("buckets", 1, (F.col("bucket") % bands).cast("int"))
-    earlier = F.when(F.col("size") > BLOCK_MEMBERS, earlier).alias("earlier")
-    described = (
-        sized.where(F.col("size") > 1)
-        .join(tickers, "ticker")
-        .select("bucket", "size", F.struct("ticker", "signature", earlier))
-    )
-    is_first_meeting = is_not_true(F.arrays_overlap("a.earlier", "b.earlier"))
-    return (
-        pairs_within(scratch.checkpoint(described))
-        .where((differing <= most_differing) & is_first_meeting)
-        .select(F.col("a.ticker").alias("ticker_a"), F.col("b.ticker").alias("ticker_b"))
-        .distinct()
-    )
+    index = np.min_scalar_type(len(right))
+    members = np.empty((bands, len(right)), index)
+    firsts, sizes = np.empty((2, bands, len(left)), index)
+    for band, bucket in enumerate(buckets):
+        members[band], asking = np.argsort(bucket[right]), np.argsort(bucket[left])
+        known, wanted = bucket[right[members[band]]], bucket[left[asking]]
+        first, end = (np.searchsorted(known, wanted, side) for side in ("left", "right"))
+        firsts[band, asking], sizes[band, asking] = first, end - first
+    turns = np.cumsum(sizes.sum(axis=0)) // MEETINGS_AT_ONCE
+    for some in np.split(np.arange(len(left)), np.flatnonzero(np.diff(turns)) + 1):
+        size = sizes[:, some].ravel().astype(np.int64)
+        first = (firsts[:, some] + np.arange(bands)[:, None] * len(right)).ravel()
+        places = np.repeat(first - (np.cumsum(size) - size), size) + np.arange(size.sum())
+        met = np.sort(np.repeat(np.tile(some, bands), size) * len(right) + members.ravel()[places])
+        a, b = np.divmod(met[np.diff(met, prepend=-1) > 0], len(right))
+        yield left[a], right[b]
+
+
+def _dot_products(rows: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Of the rows ``a`` with the rows ``b``, pair by pair."""
+    parts = 1 + len(a) * rows.shape[1] // _CELLS_AT_ONCE
+    pairs = zip(np.array_split(a, parts), np.array_split(b, parts), strict=True)
+    return np.concatenate([np.einsum("ij,ij->i", rows[x], rows[y]) for x, y in pairs])
