@@ -40,6 +40,8 @@ MOST_SLICES = 16_000
 # A ticker's day is busy from about this many trades on, as estimated from this share of the ledger.
 BUSY_TRADES = 10_000
 PROBED_SHARE = 0.01
+# A task sorts about this many trades at most, however long the ledger is.
+TRADES_PER_TASK = 400_000
 
 
 def fifo_realized_gains(trades: DataFrame, slices: int | None = None) -> DataFrame:
@@ -48,8 +50,9 @@ def fifo_realized_gains(trades: DataFrame, slices: int | None = None) -> DataFra
     Shares leave in the order they came, so the first n shares sold are the first n bought. It is
     enough to look up what those had cost at each month's end, and to take the differences.
     """
-    sliced = sliced_trades(trades, slices)
-    blocks = scratch.checkpoint(_blocks(sliced))
+    tasks = _task_count(trades)
+    sliced = sliced_trades(trades, slices, tasks)
+    blocks = scratch.checkpoint(_blocks(sliced, tasks))
     sales = blocks.where(F.col("offered") > 0).withColumn("month", month_of("transac_date"))
     months = (
         sales.groupBy("ticker", "month")
@@ -81,10 +84,12 @@ def open_lots(trades: DataFrame, quotes: DataFrame, slices: int | None = None) -
     Each has its remaining ``shares``, their ``cost``, and the ``gain`` that selling them at the
     latest close would realize; null without a close.
     """
-    sliced, quantity, shares = sliced_trades(trades, slices), F.col("quantity"), F.col("shares")
+    tasks = _task_count(trades)
+    sliced = sliced_trades(trades, slices, tasks)
+    quantity, shares = F.col("quantity"), F.col("shares")
     all_sold = F.sum("sold").over(throughout(by_ticker(*BLOCK_ORDER)))
     open_blocks = (
-        _blocks(sliced)
+        _blocks(sliced, tasks)
         .select(*BLOCK, "bought", (all_sold - F.col("bought_before")).alias("taken"))
         .where((F.col("bought") > 0) & (F.col("bought") > F.col("taken")))
         .join(latest_closes(quotes).withColumnRenamed("price", "close"), "ticker", "left")
@@ -113,7 +118,8 @@ def moving_average_cost(trades: DataFrame, slices: int | None = None) -> DataFra
     earlier purchase's cost. So at the end of a block, a purchase's cost has shrunk by the product
     of the fractions that the later sales left, which a window computes as a sum of logarithms.
     """
-    sliced = sliced_trades(trades, slices)
+    tasks = _task_count(trades)
+    sliced = sliced_trades(trades, slices, tasks)
     quantity, held, removed = F.col("quantity"), _held_before(), F.col("removed")
     log_left = (
         F.when(removed == 0, 0.0)
@@ -123,7 +129,7 @@ def moving_average_cost(trades: DataFrame, slices: int | None = None) -> DataFra
     later_trades = before(Window.partitionBy(*BLOCK).orderBy(F.desc("transac_id")))
     paid = F.when(quantity > 0, quantity.cast("double") * F.col("price")).otherwise(0.0)
     # The trades are sorted by block already, so a merge join leaves them where they are.
-    holdings = _blocks(sliced).select(*BLOCK, "opening", "closing").hint("merge")
+    holdings = _blocks(sliced, tasks).select(*BLOCK, "opening", "closing").hint("merge")
     blocks = (
         _with_course(sliced, BLOCK)
         .join(holdings, BLOCK)
@@ -139,7 +145,7 @@ def moving_average_cost(trades: DataFrame, slices: int | None = None) -> DataFra
             F.sum(paid * -F.expm1("log_left_later")).alias("cost_sold"),
         )
     )
-    return _average_cost_per_day(blocks)
+    return _average_cost_per_day(blocks.repartition(tasks, "ticker"))
 
 
 def _average_cost_per_day(blocks: DataFrame) -> DataFrame:
@@ -161,18 +167,23 @@ def _average_cost_per_day(blocks: DataFrame) -> DataFrame:
     )
 
 
-def sliced_trades(trades: DataFrame, slices: int | None = None) -> DataFrame:
+def sliced_trades(
+    trades: DataFrame, slices: int | None = None, tasks: int | None = None
+) -> DataFrame:
     """The complete trades, each with the ``slice`` of the entry numbers that it falls in.
 
     Only busy days are cut, or all days if ``slices`` is given; the others are one slice. Slices
     hold about equally many trades, however unevenly the numbers are spaced. By default their number
     grows with the square root of the busy trades, so that both the trades of a block and the blocks
-    of a ticker stay few. No result depends on which days are cut, or where.
+    of a ticker stay few. No result depends on which days are cut, or where. The blocks are dealt
+    out whole to ``tasks`` partitions.
     """
     complete = trades.where(all_present(*REQUIRED_TRADE_COLUMNS))
     complete = complete.select("transac_id", *REQUIRED_TRADE_COLUMNS)
+    tasks = tasks or _task_count(trades)
     if slices:
-        return _with_slices(complete, complete, min(slices, complete.count()))
+        sliced = _with_slices(complete, complete, min(slices, complete.count()))
+        return sliced.repartition(tasks, *BLOCK)
     day = ["ticker", "transac_date"]
     busy_days = scratch.checkpoint(
         complete.sample(PROBED_SHARE, seed=0)
@@ -182,10 +193,12 @@ def sliced_trades(trades: DataFrame, slices: int | None = None) -> DataFrame:
     )
     count = busy_days.agg(F.sum("busy")).first()[0]
     if not count:
-        return complete.withColumn("slice", F.lit(0))
+        # With the constant slice among the keys, Spark would shuffle again for the windows.
+        return complete.repartition(tasks, *day).withColumn("slice", F.lit(0))
     marked, is_busy = look_up(complete, busy_days, day, "left"), F.col("busy").isNotNull()
     sliced = _with_slices(marked, marked.where(is_busy), math.isqrt(int(count)) // 16)
-    return sliced.withColumn("slice", F.when(is_busy, F.col("slice")).otherwise(0)).drop("busy")
+    sliced = sliced.withColumn("slice", F.when(is_busy, F.col("slice")).otherwise(0))
+    return sliced.drop("busy").repartition(tasks, *BLOCK)
 
 
 def _with_slices(trades: DataFrame, measured: DataFrame, slices: int) -> DataFrame:
@@ -201,7 +214,17 @@ def _with_slices(trades: DataFrame, measured: DataFrame, slices: int) -> DataFra
     return slicer.transform(trades).withColumn("slice", F.col("slice").cast("int"))
 
 
-def _blocks(sliced: DataFrame) -> DataFrame:
+def _task_count(trades: DataFrame) -> int:
+    """A number of partitions that follows the count of trades.
+
+    Adaptive execution would go by their compressed bytes, a small part of what the sorts need, and
+    would never exceed the session's shuffle partitions.
+    """
+    cores = trades.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(trades.count() / TRADES_PER_TASK))
+
+
+def _blocks(sliced: DataFrame, tasks: int) -> DataFrame:
     """Each block's sums, the shares held at its ``opening`` and ``closing``, and those ``sold``.
 
     A holding that cannot go below zero is the plain running sum of the quantities, less the
@@ -225,7 +248,8 @@ def _blocks(sliced: DataFrame) -> DataFrame:
     in_order = by_ticker(*BLOCK_ORDER)
     lowest = F.min(F.col("running") - F.col("net") + F.col("lowest")).over(so_far(in_order))
     return (
-        sums.withColumn("running", F.sum("net").over(so_far(in_order)))
+        sums.repartition(tasks, "ticker")
+        .withColumn("running", F.sum("net").over(so_far(in_order)))
         .withColumn("closing", F.col("running") - F.least(lowest, F.lit(0)))
         .withColumns(
             {

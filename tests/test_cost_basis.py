@@ -1,16 +1,19 @@
 """The block-wise cost methods against walking the ledger trade by trade."""
 
+import re
 from collections import defaultdict, deque
 from decimal import Decimal
 from fractions import Fraction
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from quotefolio.operators.cost_basis import fifo_realized_gains, moving_average_cost, open_lots
 from quotefolio.schemas import QUOTES, REQUIRED_TRADE_COLUMNS, TRADES
 from tests.building import day, frame, ledger
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 
 LEDGERS = st.lists(
     st.tuples(
@@ -97,3 +100,17 @@ def test_shares_sold_short_are_never_covered_later(spark):
         fifo_realized_gains(frame(spark, TRADES, trades)),
         [("AAA", day("2025-01-01"), 5, 3, 60, 50, 10), ("AAA", day("2025-02-01"), 1, 0, 21, 20, 1)],
     )
+
+
+@pytest.mark.parametrize("slices", [None, 2])
+def test_a_long_ledger_is_sorted_in_more_tasks_than_the_session_has(spark, slices):
+    tasks = spark.sparkContext.defaultParallelism + 9
+    trades = spark.range(tasks * 400_000).select(
+        F.col("id").alias("transac_id"),
+        F.date_add(F.lit(day("2025-01-02")), (F.col("id") % 7).cast("int")).alias("transac_date"),
+        (F.col("id") % 5000).alias("ticker"),
+        *[F.lit(1).alias(name) for name in ("quantity", "price")],
+    )
+    plan = physical_plan(moving_average_cost(trades, slices))
+    *before_sorts, _ = map(int, re.findall(r"hashpartitioning\(.*, (\d+)\), [A-Z]", plan))
+    assert set(before_sorts) == {tasks}
