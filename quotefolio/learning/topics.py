@@ -1,9 +1,7 @@
 """The recurring topics of the news, by latent Dirichlet allocation."""
 
 from pyspark.ml import Transformer
-from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from quotefolio import scratch
 from quotefolio.functions.text import words
 from quotefolio.functions.times import month_of
 from quotefolio.learning.hashed_words import fit_hasher
+from quotefolio.learning.lda import TopicModel, bags_of_words, fit_topics, topic_mixes
 from quotefolio.operators.joins import look_up
 from quotefolio.operators.news_impact import dated_stories
 
@@ -18,7 +17,7 @@ from quotefolio.operators.news_impact import dated_stories
 # them than the words of five average stories.
 FILLER_SHARE = 0.2
 
-# Each pass learns from every story.
+# Each pass learns from about as many stories as there are, drawn anew from all of them.
 TRAINING_PASSES = 20
 WORDS_PER_TOPIC = 6
 
@@ -61,27 +60,15 @@ def _topic_mixes(texts: DataFrame, topics: int, seed: int) -> tuple[DataFrame, C
     terms = remover.transform(texts)
     hasher = fit_hasher(terms, "terms")
     counted = hasher.transform(terms)
-    # With an offset near zero, the first pass wholly replaces the random start.
-    model = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=TRAINING_PASSES,
-        subsamplingRate=1.0,
-        learningOffset=1e-9,
-        topicConcentration=0.001,
-    ).fit(counted)
-    # A story of nothing but filler gets no mix from the model. It counts for all topics alike.
-    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.lit([1 / topics] * topics))
-    mixes = model.transform(counted).select(
-        "id", vector_to_array(F.col("topicDistribution")).alias("mix")
-    )
+    bags, slots = bags_of_words(counted), counted.select("features").first()[0].size
+    model = fit_topics(bags, slots, topics, TRAINING_PASSES, seed)
     top_words = F.lit(_top_words(model, hasher, usage.where(~is_filler)))
-    return scratch.checkpoint(mixes.withColumn("mix", mix)), top_words
+    return scratch.checkpoint(topic_mixes(bags, model)), top_words
 
 
-def _top_words(model: LDAModel, hasher: Transformer, usage: DataFrame) -> list[str]:
+def _top_words(model: TopicModel, hasher: Transformer, usage: DataFrame) -> list[str]:
     """Each topic's heaviest slots, named by the commonest word that falls into them."""
-    ranked = (-model.topicsMatrix().toArray()).argsort(axis=0, kind="stable")[:WORDS_PER_TOPIC]
+    ranked = (-model.weights).argsort(axis=0, kind="stable")[:WORDS_PER_TOPIC]
     slot = F.get(F.unwrap_udt("features")["indices"], 0)
     names = dict(
         hasher.transform(usage.withColumn("terms", F.array("word")))
