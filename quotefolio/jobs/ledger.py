import_ledger_files: type and scan the lines once

Symptom: Importing 4 million ledger lines read 32 million rows and wrote 444 MB of shuffle, of which only 163 MB was ever read.
Evidence: The parsed lines were kept as text and scanned three times. Two scans typed every line again (20 s of CPU each), one only to shuffle 282 MB for a join with no disputed entry.
Fix: Keep the typed values with the lines, store rejected lines apart from readable ones, and go back to the lines only if an entry is disputed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1277 -> 1007 s, shuffle 4.76 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 9.21 -> 8.05 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6203 -> 4585 s, shuffle 28.62 -> 9.98 GB, spill 6.52 -> 0.00 GB, read 56.94 -> 49.88 GB, longest task 49 -> 25 s, peak JVM execution memory of a task 1007 -> 738 MB; with hot keys, at 1 GB of input CPU 1227 -> 892 s, shuffle 4.71 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 9.20 -> 8.04 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotefolio import schemas, scratch
 from quotefolio.operators.columns import stack
-from quotefolio.sources.ledger_csv import read_ledger_lines, typed_trade
+from quotefolio.sources.ledger_csv import read_ledger_lines
 from quotefolio.sources.warehouse import Warehouse
 
 REJECTED_LINES = "rejected_ledger_lines"
@@ -18,9 +18,9 @@ def import_ledger_files(warehouse: Warehouse, folder: str) -> DataFrame:
     count once, so overlapping exports, or loading the same files again, add nothing. Lines that
     give one entry number different values are set aside too, and a stored entry stays as it is.
     """
-    lines = scratch.write_and_read(read_ledger_lines(warehouse.spark, folder), "ledger-lines")
+    lines = read_ledger_lines(warehouse.spark, folder)
+    readable, rejected = scratch.write_and_split(lines, F.col("reason").isNull(), "ledger-lines")
     ledger, trade = warehouse.table(schemas.TRADES), F.col("trade")
-    readable = lines.where(F.col("reason").isNull()).withColumn("trade", typed_trade())
     stored = ledger.read().select(F.struct(*schemas.TRADE_SCHEMA.names).alias("stored"))
     entries = scratch.write_and_read(
         stack([readable.select(trade), stored])
@@ -33,12 +33,22 @@ def import_ledger_files(warehouse: Warehouse, folder: str) -> DataFrame:
         .drop("other"),
         "ledger-entries",
     )
-    disputed = (
-        readable.join(entries.where("disputed"), trade["transac_id"] == F.col("entry"))
-        .where(~trade.eqNullSafe(F.col("stored")))
-        .withColumn("reason", F.lit("transac_id used with other values"))
-    )
-    rejected = lines.where(F.col("reason").isNotNull()).union(disputed.select(lines.columns))
+    disputed = entries.where("disputed").select("entry", "stored")
+    if not disputed.isEmpty():
+        rejected = rejected.unionByName(_disputed_lines(readable, disputed))
+    rejected = rejected.drop("trade")
     warehouse.table(REJECTED_LINES).append_missing(rejected, rejected.columns)
     ledger.append(entries.where("NOT disputed AND stored IS NULL").select("new.*"))
     return ledger.read()
+
+
+def _disputed_lines(readable: DataFrame, disputed: DataFrame) -> DataFrame:
+    """The lines of the disputed entries, but for those that say what is stored."""
+    # Written by themselves, the entries show their true size, so a few shuffle none of the lines.
+    disputed, trade = scratch.write_and_read(disputed, "ledger-disputes"), F.col("trade")
+    return (
+        readable.join(disputed, trade["transac_id"] == F.col("entry"))
+        .where(~trade.eqNullSafe(F.col("stored")))
+        .withColumn("reason", F.lit("transac_id used with other values"))
+        .select(readable.columns)
+    )

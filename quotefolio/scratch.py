@@ -6,12 +6,14 @@ import uuid
 from pathlib import Path
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from quotefolio.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -49,3 +51,21 @@ def write_and_read(rows: DataFrame, label: str) -> DataFrame:
     folder = new_folder(spark, label)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def write_and_split(rows: DataFrame, condition: Column, label: str) -> tuple[DataFrame, DataFrame]:
+    """Compute ``rows`` once, and return those that meet ``condition`` and all others.
+
+    Each part has a folder of its own, so reading one does not read the other.
+    """
+    spark = rows.sparkSession
+    folder, earlier = new_folder(spark, label), spark.conf.get(_OPEN_FILES_SETTING)
+    marked = rows.withColumn("met", condition.eqNullSafe(True))
+    # Unless a task may keep more files open than it needs, it first sorts all its rows by folder.
+    spark.conf.set(_OPEN_FILES_SETTING, "3")
+    try:
+        marked.write.partitionBy("met").parquet(folder)
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, earlier)
+    stored = spark.read.schema(marked.schema).parquet(folder)
+    return stored.where("met").drop("met"), stored.where("NOT met").drop("met")

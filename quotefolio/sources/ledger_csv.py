@@ -38,6 +38,8 @@ def write_ledger_csv(trades: DataFrame, folder: str) -> None:
 def read_ledger_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line with its fields as text, its ``file``, and the ``reason`` to reject it, if any.
 
+    ``trade`` has the fields in the ledger's types, so that no later step has to parse them again.
+
     Spark can split a large file over many tasks only if no value holds a line break. Such a break
     leaves a line with an odd number of quotes, so a quick pass first looks for one.
     """
@@ -52,10 +54,12 @@ def read_ledger_lines(spark: SparkSession, folder: str) -> DataFrame:
     reason = F.when(F.col(_MALFORMED).isNotNull(), "wrong number of fields")
     for column in TRADE_SCHEMA:
         is_empty = F.coalesce(F.col(column.name) == "", F.lit(True))
-        reason = reason.when(~is_empty & _typed(column).isNull(), f"unreadable {column.name}")
+        value = F.col("trade")[column.name]
+        reason = reason.when(~is_empty & value.isNull(), f"unreadable {column.name}")
         if column.name in ("transac_id", *REQUIRED_TRADE_COLUMNS):
             reason = reason.when(is_empty, f"missing {column.name}")
-    return lines.select("*", F.col("_metadata.file_path").alias("file"), reason.alias("reason"))
+    typed = lines.withColumns({"file": F.col("_metadata.file_path"), "trade": typed_trade()})
+    return typed.withColumn("reason", reason)
 
 
 def typed_trade() -> Column:

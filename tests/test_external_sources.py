@@ -67,6 +67,48 @@ def test_overlapping_exports_give_each_entry_once(warehouse, tmp_path):
     assert_rows(rejected, [("2", "20"), ("2", "21"), ("3", "31")])
 
 
+def csv_folder(tmp_path, lines):
+    folder = Path(tmp_path, "csv")
+    folder.mkdir()
+    Path(folder, "ledger.csv").write_text("\n".join([",".join(TRADE_SCHEMA.names), *lines]))
+    return str(folder)
+
+
+def test_an_import_types_each_line_once_and_joins_nothing_without_a_dispute(
+    warehouse, tmp_path, stored_plans
+):
+    folder = csv_folder(tmp_path, ["1,2025-01-02,AAA,1,10,", "2,2025-01-02,AAA,1,n/a,"])
+    import_ledger_files(warehouse, folder)
+    parsing = [plan for plan in stored_plans if "regexp_replace(" in plan]
+    assert [plan.count("regexp_replace(transac_date") for plan in parsing] == [1]
+    assert not any("Join" in plan for plan in stored_plans)
+
+
+def test_one_dispute_does_not_shuffle_all_lines(warehouse, tmp_path, stored_plans, spark_settings):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    lines = [f"{number},2025-01-02,AAA,1,{number}," for number in range(20_000)]
+    stored = import_ledger_files(warehouse, csv_folder(tmp_path, [*lines, "7,2025-01-02,AAA,1,8,"]))
+    assert stored.count() == len(lines) - 1
+    assert_rows(warehouse.read(REJECTED_LINES).select("price"), [("7",), ("8",)])
+    assert ["BroadcastHashJoin" in plan for plan in stored_plans if "Join" in plan] == [True]
+
+
+@pytest.mark.parametrize(
+    ("lines", "entries", "reasons"),
+    [
+        ([], [], []),
+        ([",2025-01-02,AAA,1,10,", ",,,,,"] * 2, [], ["missing transac_id"] * 4),
+        (["1,2025-01-02,AAA,1,10,"] * 2 + ["1,2025-01-02,,1,11,"], [1], ["missing ticker"]),
+    ],
+)
+def test_empty_and_repeated_lines_dispute_nothing(warehouse, tmp_path, lines, entries, reasons):
+    stored = import_ledger_files(warehouse, csv_folder(tmp_path, lines))
+    assert_rows(stored.select("transac_id"), [(entry,) for entry in entries])
+    rejected = warehouse.read(REJECTED_LINES)
+    assert rejected.columns == [*TRADE_SCHEMA.names, "malformed_line", "file", "reason"]
+    assert_rows(rejected.select("reason"), [(reason,) for reason in reasons])
+
+
 @pytest.fixture
 def database(spark, tmp_path):
     """The Derby engine that ships with Spark, inside this process. It opens no port."""

@@ -122,6 +122,16 @@ def test_scratch_goes_to_the_folder_that_the_session_names(spark):
     assert scratch.new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_split_rows_share_no_file_and_leave_the_settings_alone(spark):
+    number = F.col("id")
+    even, others = scratch.write_and_split(spark.range(9), F.when(number < 6, number % 2 == 0), "x")
+    assert_rows(even, numbers([0, 2, 4]))
+    assert_rows(others, numbers([1, 3], range(5, 9)))
+    files = [set(part.select(F.input_file_name()).collect()) for part in (even, others)]
+    assert files[0].isdisjoint(files[1])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
