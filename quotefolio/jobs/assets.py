@@ -21,6 +21,7 @@ from quotefolio.operators.numbering import number_rows
 from quotefolio.operators.records import widen
 from quotefolio.operators.responses import (
     ASSETS,
+    Arrivals,
     decoded_responses,
     each_record,
     good_responses,
@@ -35,14 +36,17 @@ ASSET_HISTORY = "asset_history"
 
 
 def refresh_assets(
-    warehouse: Warehouse, responses: DataFrame, run_at: datetime | None = None
+    warehouse: Warehouse,
+    responses: DataFrame,
+    run_at: datetime | None = None,
+    arrivals: Arrivals | None = None,
 ) -> bool:
     """Replace the asset table, rows and schema, by one fetch: by default the latest.
 
     Every field that any asset carries becomes a column. A fetch without any asset leaves the table
     alone. Returns whether it was replaced.
     """
-    decoded = decoded_responses(of_fetch(responses, ASSETS, run_at), ASSETS)
+    decoded = decoded_responses(of_fetch(responses, ASSETS, run_at, arrivals), ASSETS)
 
     def load(good: DataFrame) -> bool:
         records = number_rows(each_record(good), "response_id", "place")

@@ -15,7 +15,7 @@ from quotefolio.functions.times import moment
 from quotefolio.jobs import models
 from quotefolio.jobs.assets import refresh_assets
 from quotefolio.jobs.companies import refresh_stock_info
-from quotefolio.jobs.news import append_new_news, newest_story
+from quotefolio.jobs.news import NewsLoad, append_new_news, newest_story
 from quotefolio.jobs.quotes import refresh_quote_window
 from quotefolio.operators.columns import stack
 from quotefolio.operators.news_merging import is_after
@@ -59,10 +59,12 @@ def run_all_jobs(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     if pending:
         _rewind(warehouse, pending)
     last = {fetch.feed: fetch for fetch in pending}
+    outcomes = {}
 
     def load_in_turn(fetches: list[Row]) -> None:
         for fetch in fetches:
-            _load(warehouse, responses, fetch, is_last=fetch is last[fetch.feed])
+            previous, is_last = outcomes.get(fetch.feed), fetch is last[fetch.feed]
+            outcomes[fetch.feed] = _load(warehouse, responses, fetch, previous, is_last)
 
     for _, fetches in itertools.groupby(pending, key=lambda fetch: fetch.feed == ASSETS.name):
         feeds = defaultdict(list)
@@ -70,14 +72,17 @@ def run_all_jobs(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
             feeds[fetch.feed].append(fetch)
         steps = [functools.partial(load_in_turn, due) for due in feeds.values()]
         side_by_side(warehouse.spark, *steps)
-    models.build_models(warehouse)
-    return table_sizes(warehouse)
+    return table_sizes(warehouse, models.build_models(warehouse))
 
 
 def pending_fetches(warehouse: Warehouse, responses: DataFrame) -> list[Row]:
     """All fetches from the first that is new or has grown: one row per scheduled run, in order."""
     landed = responses.where(F.col("feed").isin(*LOADS)).groupBy("run_at", "feed")
-    sizes = F.count("*").alias("responses"), F.max("response_id").alias("last_response")
+    sizes = (
+        F.count("*").alias("responses"),
+        F.max("response_id").alias("last_response"),
+        F.min("response_id").alias("first_response"),
+    )
     finished = {row[:2]: row for row in _finished(warehouse).collect()}
 
     def is_loaded(fetch: Row) -> bool:
@@ -89,17 +94,17 @@ def pending_fetches(warehouse: Warehouse, responses: DataFrame) -> list[Row]:
     return list(itertools.dropwhile(is_loaded, sorted(landed.agg(*sizes).collect())))
 
 
-def table_sizes(warehouse: Warehouse) -> DataFrame:
-    """The rows and distinct tickers of each loaded table and each model."""
-    loaded = (schemas.ASSETS, schemas.COMPANIES, schemas.QUOTES, schemas.NEWS)
-    return stack(
+def table_sizes(warehouse: Warehouse, built: DataFrame) -> DataFrame:
+    """The rows and distinct tickers of each loaded table, and of each model in a build's report."""
+    loaded = stack(
         warehouse.read(name).agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.count_distinct("stock" if name == schemas.ASSETS else "ticker").alias("tickers"),
         )
-        for name in (*loaded, models.POSITIONS, models.RETURNS, models.OWNED)
+        for name in (schemas.ASSETS, schemas.COMPANIES, schemas.QUOTES, schemas.NEWS)
     )
+    return loaded.union(built.select("model", "row_count", "tickers"))
 
 
 def _finished(warehouse: Warehouse) -> DataFrame:
@@ -138,12 +143,20 @@ def _undo(feed: str, table: Table, version: int, since: datetime) -> None:
         table.replace(table.read(version=version))
 
 
-def _load(warehouse: Warehouse, responses: DataFrame, fetch: Row, is_last: bool) -> None:
+def _load(
+    warehouse: Warehouse, responses: DataFrame, fetch: Row, previous: object, is_last: bool
+) -> object:
+    """Load and record a fetch. Returns the outcome, which is ``previous`` to the feed's next."""
     log.info("Loading the %s fetched at %s", fetch.feed, fetch.run_at)
     load, table_name = LOADS[fetch.feed]
     table = warehouse.table(table_name)
-    values = [moment(fetch.run_at), *map(F.lit, [*fetch[1:], table.version().number])]
-    load(warehouse, responses, fetch.run_at)
+    facts = fetch.feed, fetch.responses, fetch.last_response, table.version().number
+    values = [moment(fetch.run_at), *map(F.lit, facts)]
+    known = {"arrivals": (fetch.first_response, fetch.last_response)}
+    if isinstance(previous, NewsLoad):
+        known["mark"] = previous.newest_after
+    outcome = load(warehouse, responses, fetch.run_at, **known)
     row = warehouse.spark.range(1, numPartitions=1).select(values).toDF(*FINISHED_SCHEMA.names)
     tags = {fetch.feed: _IDLE if is_last else table.version().number}
     warehouse.table(FINISHED_FETCHES).append(row, tags)
+    return outcome

@@ -12,6 +12,7 @@ from quotefolio.operators.records import flat_records, leaves, widen, with_plain
 from quotefolio.operators.requests import answers_for_listed_stocks
 from quotefolio.operators.responses import (
     INFO,
+    Arrivals,
     decoded_responses,
     each_record,
     good_responses,
@@ -23,14 +24,17 @@ FLAT_COMPANIES = "stock_info_flat"
 
 
 def refresh_stock_info(
-    warehouse: Warehouse, responses: DataFrame, run_at: datetime | None = None
+    warehouse: Warehouse,
+    responses: DataFrame,
+    run_at: datetime | None = None,
+    arrivals: Arrivals | None = None,
 ) -> bool:
     """Replace the company table by the listed stocks' records of one fetch: by default the latest.
 
     Every field that any record carries becomes a column. A fetch without any record leaves the
     table alone. Returns whether it was replaced.
     """
-    decoded = decoded_responses(of_fetch(responses, INFO, run_at), INFO)
+    decoded = decoded_responses(of_fetch(responses, INFO, run_at, arrivals), INFO)
     assets = warehouse.read(schemas.ASSETS)
 
     def load(good: DataFrame) -> bool:

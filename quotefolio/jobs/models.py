@@ -4,10 +4,10 @@ import logging
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotefolio import schemas
+from quotefolio import schemas, scratch
 from quotefolio.functions.money import or_zero
 from quotefolio.functions.times import day_of
 from quotefolio.jobs.descriptions import COMMENT, DESCRIPTION_TAG, MODELS, described
@@ -67,28 +67,30 @@ def build_models(warehouse: Warehouse) -> DataFrame:
         lambda: build_returns(warehouse, build_positions(warehouse)),
         lambda: build_owned(warehouse),
     )
-    tests = check_models({name: warehouse.read(name) for name in NOT_NULL_COLUMNS})
-    for test in warehouse.table(MODEL_TESTS).replace(tests).collect():
+    tested = {name: warehouse.read(name) for name in NOT_NULL_COLUMNS}
+    tests = scratch.checkpoint(check_models(tested, with_summary=True))
+    for test in warehouse.table(MODEL_TESTS).replace(tests.drop("summary")).collect():
         level = logging.INFO if test.passed else logging.WARNING
         log.log(level, "Not-null test: %s", test.asDict())
-    return stack(
-        warehouse.read(name).agg(
-            F.lit(name).alias("model"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("ticker").alias("tickers"),
-            F.count_if(F.col("ticker").isNull()).alias("null_tickers"),
-            or_zero(F.sum(column)).alias("total"),
-        )
-        for name, column in CONTROL_TOTALS.items()
-    )
+    untested = [
+        warehouse.read(name).agg(_summary(name).alias("summary"))
+        for name in CONTROL_TOTALS
+        if name not in tested
+    ]
+    return stack([tests.select("summary").distinct(), *untested]).select("summary.*")
 
 
-def check_models(models: Mapping[str, DataFrame]) -> DataFrame:
-    """The outcome of every declared not-null test, whether or not another has failed."""
-    return stack(
-        not_null_report(models[name], columns).select(F.lit(name).alias("model"), "*")
-        for name, columns in NOT_NULL_COLUMNS.items()
-    )
+def check_models(models: Mapping[str, DataFrame], with_summary: bool = False) -> DataFrame:
+    """The outcome of every declared not-null test, whether or not another has failed.
+
+    ``with_summary`` adds the ``summary`` of each test's model, from the same pass over its rows.
+    """
+    reports = []
+    for name, columns in NOT_NULL_COLUMNS.items():
+        measures = {"summary": _summary(name)} if with_summary else {}
+        report = not_null_report(models[name], columns, **measures)
+        reports.append(report.select(F.lit(name).alias("model"), "*"))
+    return stack(reports)
 
 
 def model_catalog(warehouse: Warehouse) -> DataFrame:
@@ -124,6 +126,16 @@ def _store(warehouse: Warehouse, name: str, rows: DataFrame, **tags: str) -> Dat
     return warehouse.table(name).replace(described(rows), {DESCRIPTION_TAG: MODELS[name], **tags})
 
 
+def _summary(model: str) -> Column:
+    return F.struct(
+        F.lit(model).alias("model"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("ticker").alias("tickers"),
+        F.count_if(F.col("ticker").isNull()).alias("null_tickers"),
+        or_zero(F.sum(CONTROL_TOTALS[model])).alias("total"),
+    )
+
+
 def _catalog_lines(warehouse: Warehouse, model: str) -> DataFrame:
     table = warehouse.table(model)
     version = table.version()

@@ -15,7 +15,7 @@ from quotefolio.operators.feeds import decoded_news, stories_of
 from quotefolio.operators.news_merging import high_water_mark, is_after, with_published
 from quotefolio.operators.numbering import number_rows
 from quotefolio.operators.requests import answers_for_listed_stocks
-from quotefolio.operators.responses import NEWS, of_fetch
+from quotefolio.operators.responses import NEWS, Arrivals, of_fetch
 from quotefolio.sources.warehouse import Warehouse
 
 FETCHED_STORIES = "fetched_stories"
@@ -33,12 +33,16 @@ class NewsLoad:
 
 
 def append_new_news(
-    warehouse: Warehouse, responses: DataFrame, run_at: datetime | None = None
+    warehouse: Warehouse,
+    responses: DataFrame,
+    run_at: datetime | None = None,
+    arrivals: Arrivals | None = None,
+    mark: datetime | None = None,
 ) -> NewsLoad:
     """Stage the listed stocks' stories of one fetch, by default the latest, then promote them."""
-    decoded = decoded_news(of_fetch(responses, NEWS, run_at))
+    decoded = decoded_news(of_fetch(responses, NEWS, run_at, arrivals))
     load_and_set_aside(warehouse, decoded, lambda good: stage_news(warehouse, good))
-    return promote_staged_news(warehouse)
+    return promote_staged_news(warehouse, mark)
 
 
 def stage_news(warehouse: Warehouse, good: DataFrame) -> DataFrame:
@@ -53,13 +57,14 @@ def newest_story(news: DataFrame) -> datetime | None:
     return high_water_mark(news).first()["mark"]
 
 
-def promote_staged_news(warehouse: Warehouse) -> NewsLoad:
+def promote_staged_news(warehouse: Warehouse, mark: datetime | None = None) -> NewsLoad:
     """Append the staged stories that are later than all stored ones, then empty staging.
 
-    The append moves the mark past every story that it added, so a repeat adds nothing.
+    The append moves the mark past every story that it added, so a repeat adds nothing. The mark is
+    read from the stored news, unless the load just before hands on the ``mark`` that it left.
     """
     news, staging = warehouse.table(schemas.NEWS), warehouse.table(schemas.STAGED_NEWS)
-    mark = newest_story(news.read_last_partition())
+    mark = mark or newest_story(news.read_last_partition())
     added = news.append(staging.read().where(is_after(moment(mark))))
     staging.truncate()
     appended, newest = with_published(added).agg(F.count("*"), F.max("published")).first()

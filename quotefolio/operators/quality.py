@@ -19,14 +19,18 @@ BACKDATED_AFTER_DAYS = 7
 DOUBLE_ENTRY_SECONDS = 120
 
 
-def not_null_report(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column: the rows ``checked``, the ``failures``, and whether it ``passed``."""
+def not_null_report(rows: DataFrame, columns: Sequence[str], **measures: Column) -> DataFrame:
+    """One row per column: the rows ``checked``, the ``failures``, and whether it ``passed``.
+
+    Further aggregates, given as ``measures``, are taken in the same pass and added to each row.
+    """
     counts = rows.agg(
         F.count("*").alias("checked"),
         *[F.count_if(F.col(name).isNull()).alias(name) for name in columns],
+        *[measure.alias(name) for name, measure in measures.items()],
     )
-    return counts.unpivot("checked", list(columns), "column_name", "failures").select(
-        "column_name", "checked", "failures", (F.col("failures") == 0).alias("passed")
+    return counts.unpivot(["checked", *measures], list(columns), "column_name", "failures").select(
+        "column_name", "checked", "failures", (F.col("failures") == 0).alias("passed"), *measures
     )
 
 

@@ -26,6 +26,9 @@ OPEN_RECORD = "map<string,variant>"
 # Every object and nothing else converts to a struct, at no cost if it lacks the struct's field.
 _ANY_OBJECT = "struct<unused:boolean>"
 
+# The first and last ``response_id`` of a fetch. Responses of other fetches may lie between them.
+Arrivals = tuple[int, int]
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -74,15 +77,23 @@ def of_feed(responses: DataFrame, feed: Feed) -> DataFrame:
     return responses.where(F.col("feed") == feed.name)
 
 
-def of_fetch(responses: DataFrame, feed: Feed, run_at: datetime | None = None) -> DataFrame:
+def of_fetch(
+    responses: DataFrame,
+    feed: Feed,
+    run_at: datetime | None = None,
+    arrivals: Arrivals | None = None,
+) -> DataFrame:
     """The responses of the fetch at ``run_at``, by default the feed's latest.
 
     Parquet scans cannot skip data by a zone-less timestamp, but they can by a number. So the range
-    of the fetch's arrival numbers is looked up first, which spares reading the other bodies.
+    of the fetch's arrival numbers is looked up first, which spares reading the other bodies. A
+    caller that knows these ``arrivals`` along with ``run_at`` saves that pass over all responses.
     """
     candidates = of_feed(responses, feed)
     if run_at:
         candidates = candidates.where(F.col("run_at") == moment(run_at))
+        if arrivals:
+            return candidates.where(F.col("response_id").between(*arrivals))
     fetches = candidates.groupBy("run_at").agg(F.min("response_id"), F.max("response_id"))
     run_at, first, last = fetches.orderBy(F.desc("run_at")).first() or (None, None, None)
     return of_feed(responses, feed).where(

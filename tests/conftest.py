@@ -111,6 +111,21 @@ def stored_plans(monkeypatch):
     return plans
 
 
+@pytest.fixture
+def collected_plans(spark, monkeypatch, spark_settings):
+    """The physical plan, with whole paths, of everything that is collected during the test."""
+    spark_settings({"spark.sql.maxMetadataStringLength": "2000"})
+    frame_type = type(spark.range(0))
+    plans, collect = [], frame_type.collect
+
+    def note_and_collect(rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return collect(rows)
+
+    monkeypatch.setattr(frame_type, "collect", note_and_collect)
+    return plans
+
+
 @pytest.fixture
 def spark_settings(spark):
     """Change session settings until the end of the test."""

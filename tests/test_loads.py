@@ -28,6 +28,7 @@ from tests.building import (
     store,
     story,
     time,
+    write_folder,
 )
 from tests.comparing import assert_rows, rows_of
 
@@ -287,6 +288,47 @@ def test_catching_up_gives_bars_back_that_a_late_empty_try_spares(spark, warehou
         assert_rows(warehouse.read(QUOTES).select("close"), [(close,)])
 
 
+def test_catching_up_looks_up_its_fetches_and_the_stored_mark_once(
+    spark, tmp_path, collected_plans
+):
+    def answer(ticker, run_at, *stories):
+        return "news", ticker, run_at, news_body(*stories)
+
+    # The fetches arrive interleaved, and the second adds nothing.
+    responses = landed(
+        answer("AAA.SA", "2025-01-12", ("tied", "2025-01-09"), *[("twice", "2025-02-01")] * 2),
+        answer("AAA.SA", "2025-01-10", ("superseded", "2025-03-01")),
+        answer("AAA.SA", "2025-01-11", ("late", "2025-01-08"), ("undated", None)),
+        answer("AAA.SA", "2025-01-10", ("first", "2025-01-09"), ("known", "2025-01-04")),
+        answer(None, "2025-01-12", ("unasked", "2025-03-01")),
+        ("news", "AAA.SA", "2025-01-11", None),
+    )
+    stored = [story("stored", "AAA.SA", "2025-01-05"), story(None, "AAA.SA", None)]
+    folder = write_folder(tmp_path, {RESPONSES: responses, ASSETS: listed("AAA"), NEWS: stored})
+    tables = InputFolder(spark, folder)
+    warehouse = tables.working_copy(ASSETS, NEWS)
+    catch_up.run_all_jobs(warehouse, tables.read(RESPONSES))
+    expected = ["stored", None, "first", "twice", "twice"]
+    assert_rows(warehouse.read(NEWS).select("id"), [(name,) for name in expected])
+    assert_rows(warehouse.read(quarantine.FAILED_RESPONSES).select("response_id"), [(6,)])
+    for name in (RESPONSES, NEWS):
+        assert sum(f"{name}.parquet" in plan for plan in collected_plans) == 1
+
+
+def test_a_refresh_does_not_scan_its_staged_bars_for_the_cutoff(spark, warehouse, collected_plans):
+    store(warehouse, ASSETS, listed("AAA"))
+    answer = ("history", "AAA", RUN_AT, history_body((None, 1.0), ("2025-01-09", 2.0)))
+    cutoff = quotes.refresh_quote_window(warehouse, frame(spark, RESPONSES, landed(answer)))
+    assert cutoff == time("2025-01-03T13:00")
+    assert ["Limit 1" in plan for plan in collected_plans if STAGED_QUOTES in plan] == [True]
+
+
+def test_staging_of_several_loads_is_promoted_from_the_latest(warehouse):
+    loads = ("2025-01-08", RUN_AT, "2025-01-09")
+    store(warehouse, STAGED_QUOTES, [bar("AAA", "2025-01-07", 1.0, loaded=at) for at in loads])
+    assert quotes.promote_staged_quotes(warehouse) == time("2025-01-03T13:00")
+
+
 def test_a_further_bar_field_is_kept_once_the_table_has_its_column(spark, warehouse):
     store(warehouse, ASSETS, listed("AAA"))
     store(warehouse, QUOTES, [bar("AAA", "2024-12-02", 1.0)])

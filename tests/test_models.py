@@ -29,6 +29,21 @@ def test_a_failed_data_test_is_stored_and_stops_nothing(filled):
     assert_rows(failed, [(models.POSITIONS, "ticker")])
 
 
+def test_the_report_of_a_build_does_not_read_the_tested_models_again(warehouse):
+    trades = [("AAA", "2025-01-02", 1, 1)] * 2 + [(None, "2025-01-03", 1, None)]
+    store(warehouse, TRADES, ledger(*trades))
+    store(warehouse, QUOTES, [bar("AAA", "2025-01-03", 1.0)] * 2)
+    report = models.build_models(warehouse)
+    assert_rows(
+        report,
+        [(models.POSITIONS, 3, 1, 1, 5), (models.RETURNS, 2, 1, 0, 4), (models.OWNED, 0, 0, 0, 0)],
+    )
+    tests = warehouse.read(models.MODEL_TESTS)
+    assert tests.columns == ["model", "column_name", "checked", "failures", "passed"]
+    for name in models.NOT_NULL_COLUMNS:
+        assert set(warehouse.read(name).inputFiles()).isdisjoint(report.inputFiles())
+
+
 def test_updated_positions_equal_a_rebuild_also_after_a_stop(filled, stop_before_publishing):
     rebuilt = rows_of(models.build_positions(filled))
     ledger, last_build = filled.table(TRADES), day("2025-01-15")
