@@ -18,7 +18,7 @@ from quotefolio.operators.quality import not_null_report
 from quotefolio.operators.valuation import portfolio_returns
 from quotefolio.schemas import OWNED, POSITIONS, RETURNS
 from quotefolio.session import side_by_side
-from quotefolio.sources.warehouse import Warehouse, months_from
+from quotefolio.sources.warehouse import Warehouse, daily, months_from
 
 MODEL_TESTS = "model_tests"
 POSITION_CHANGES = "position_changes"
@@ -46,7 +46,11 @@ def store_positions(warehouse: Warehouse, positions: DataFrame, until: date | No
 
 def build_returns(warehouse: Warehouse, positions: DataFrame) -> DataFrame:
     """Rebuild the returns table from the given positions and the stored quotes."""
-    returns = portfolio_returns(positions, warehouse.read(schemas.QUOTES))
+    quotes = warehouse.table(schemas.QUOTES)
+    version = quotes.version().number
+    # Positions run through weekends and holidays. Days without any bar stay out of the join.
+    quoted = positions.where(daily("dt").isin(quotes.stored_partitions(version)))
+    returns = portfolio_returns(quoted, quotes.read(version=version))
     return _store(warehouse, RETURNS, returns)
 
 

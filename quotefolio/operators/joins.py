@@ -31,16 +31,18 @@ def look_up(
     scanned once beforehand to find these keys, so it should be cheap to compute.
     """
     hot = hot_key_hashes(rows, keys)
+    fact_keys = {key: f"fact {key}" for key in keys}
+    facts = facts.withColumnsRenamed(fact_keys)
+    row_hash, fact_hash = F.xxhash64(*keys), F.xxhash64(*fact_keys.values())
     # Adaptive execution splits lesser skew, but only if both sides come straight out of a shuffle.
     # With the hash among the join keys, they do even if the facts were just grouped by the keys.
-    on = ["key_hash", *keys]
-    left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, facts))
-    is_hot = F.col("key_hash").isin(hot)
-    joined = left.where(~is_hot).join(right, on, how)
+    # As a column, it would add eight bytes that do not compress to every shuffled row.
+    on = [row_hash == fact_hash, *[F.col(key) == F.col(fact_keys[key]) for key in keys]]
+    joined = rows.where(~row_hash.isin(hot)).join(facts, on, how)
     if hot:
-        joined = joined.union(left.where(is_hot).join(F.broadcast(right.where(is_hot)), on, how))
-    added = [name for name in joined.columns if name not in left.columns]
-    return joined.select(*rows.columns, *added)
+        hot_facts = F.broadcast(facts.where(fact_hash.isin(hot)))
+        joined = joined.union(rows.where(row_hash.isin(hot)).join(hot_facts, on, how))
+    return joined.drop(*fact_keys.values())
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:

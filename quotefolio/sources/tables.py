@@ -108,7 +108,15 @@ class Table:
         """A filter for the partitions that ``rows`` belong to; None if it would spare nothing."""
         if self._partition_by is None or not self.exists():
             return None
-        return set(rows.agg(F.collect_set(self._partition_by)).first()[0]).__contains__
+        return self._partitions_in(rows).__contains__
+
+    def stored_partitions(self, version: int | None = None) -> list[int]:
+        """The partitions that hold rows. Only adopted folders have to be read to tell."""
+        state = self.version(version)
+        found = set(state.folders.values())
+        if None in found:
+            found |= self._partitions_in(self._read(state, lambda partition: False))
+        return sorted(found - {None})
 
     def adopt(self, parquet_path: str, schema: StructType | None = None) -> None:
         """Make existing Parquet data the table's content. It is neither copied nor ever changed."""
@@ -221,6 +229,9 @@ class Table:
             return no_rows(self.spark, version.schema)
         return self.spark.read.schema(version.schema).parquet(*paths)
 
+    def _partitions_in(self, rows: DataFrame) -> set[int]:
+        return set(rows.agg(F.collect_set(self._partition_by)).first()[0])
+
     def _append(
         self, base: Version, schema: StructType, rows: DataFrame, tags: Tags | None
     ) -> DataFrame:

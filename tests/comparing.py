@@ -3,6 +3,7 @@
 import contextlib
 import io
 import math
+import re
 import threading
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -59,6 +60,12 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_columns(frame: DataFrame) -> set[str]:
+    """The names of the columns that any shuffle of the plan carries."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", physical_plan(frame))
+    return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))
+
+
 def _same(found: object, expected: object) -> bool:
     if isinstance(found, float) and expected is not None:
         both_nan = math.isnan(found) and math.isnan(expected)

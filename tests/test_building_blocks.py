@@ -9,7 +9,7 @@ from quotefolio.operators.components import connected_components
 from quotefolio.operators.joins import hot_key_hashes, look_up, with_group_total, without_keys
 from quotefolio.operators.numbering import number_rows
 from quotefolio.operators.recurrence import linear_recurrence
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, physical_plan, rows_of, shuffled_columns
 
 
 def test_numbers_run_on_across_partitions(spark, spark_settings):
@@ -68,6 +68,14 @@ def test_looking_up_hot_keys_equals_a_plain_join(spark, how):
     assert_rows(found, rows_of(rows.join(facts, "key", how).select(found.columns)))
 
 
+def test_looking_up_shuffles_both_sides_with_only_their_own_columns(spark, spark_settings):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(100).withColumn("key", F.col("id") % 10)
+    found = look_up(rows, rows.groupBy("key").count(), ["key"])
+    assert shuffled_columns(found) == {"id", "key", "count"}
+    assert physical_plan(found).count("hashpartitioning(xxhash64(") == 2
+
+
 def test_null_is_a_key_like_any_other(spark):
     rows = spark.createDataFrame([("a",), ("b",), (None,)], "key string")
     assert_rows(without_keys(rows, rows.where("key IS DISTINCT FROM 'b'"), ["key"]), [("b",)])

@@ -3,11 +3,12 @@
 import pytest
 
 from quotefolio.jobs import backup, models, validation
+from quotefolio.operators import valuation
 from quotefolio.operators.position_changes import booked_after
 from quotefolio.operators.quote_merging import in_window
 from quotefolio.schemas import COMPANIES, QUOTES, TRADES
 from quotefolio.sources.folder import InputFolder
-from tests.building import bar, day, ledger, store, time
+from tests.building import bar, day, frame, ledger, store, time, write_folder
 from tests.comparing import assert_rows, rows_of
 
 
@@ -44,6 +45,32 @@ def test_the_report_of_a_build_does_not_read_the_tested_models_again(warehouse):
         assert set(warehouse.read(name).inputFiles()).isdisjoint(report.inputFiles())
 
 
+def test_only_the_positions_of_quoted_days_meet_the_bars(spark, tmp_path, monkeypatch):
+    trades = ledger(*[("AAA", "2025-01-02", 1, 1)] * 2, (None, "2025-01-02", 1, 1))
+    adopted = [*[bar("AAA", "2025-01-03T23:59", 2.0)] * 2, bar("AAA", None, 9.0)]
+    folder = write_folder(tmp_path, {TRADES: trades, QUOTES: adopted})
+    warehouse = InputFolder(spark, folder).working_copy(TRADES, QUOTES)
+    appended = [bar("AAA", "2025-02-01", None), bar(None, "2025-02-01", 9.0)]
+    warehouse.table(QUOTES).append(frame(spark, QUOTES, appended))
+    joined, join = [], valuation.positions_with_bars
+
+    def note_and_join(positions, quotes):
+        joined.append(positions)
+        return join(positions, quotes)
+
+    monkeypatch.setattr(valuation, "positions_with_bars", note_and_join)
+    returns = models.build_returns(warehouse, models.build_positions(warehouse))
+    friday, saturday = day("2025-01-03"), day("2025-02-01")
+    assert_rows(returns.select("dt", "pl_close"), [(friday, -2), (friday, -2), (saturday, None)])
+    assert_rows(joined[0].select("dt").distinct(), [(friday,), (saturday,)])
+
+
+def test_positions_without_any_quotes_have_no_returns(warehouse):
+    store(warehouse, TRADES, ledger(("AAA", "2025-01-02", 1, 1)))
+    positions = models.build_positions(warehouse, until=day("2025-01-05"))
+    assert_rows(models.build_returns(warehouse, positions), [])
+
+
 def test_updated_positions_equal_a_rebuild_also_after_a_stop(filled, stop_before_publishing):
     rebuilt = rows_of(models.build_positions(filled))
     ledger, last_build = filled.table(TRADES), day("2025-01-15")
